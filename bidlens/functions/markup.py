@@ -1,4 +1,4 @@
-"""Picks raw text out of one HTML page. This is the library's only per-row Python.
+"""Picks raw text out of HTML pages. This is the library's only per-row Python.
 
 Captured pages are not XML, so Spark's ``xpath`` functions reject them. This helper only locates
 elements; all typing, validation and ordering happens afterwards in Spark. It imports nothing
@@ -8,18 +8,19 @@ outside the standard library, which lets it travel to the executors inside the t
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html import unescape
 from html.entities import html5
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-_MARKUP = re.compile(
-    rf"<(?:!(?=--).*?(?:--!?>|\Z)"
-    rf"|(script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)"
-    rf"|[!?][^>]*+>?)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+_RAW_TEXT = "|".join(
+    rf"{name}[\s/>].*?(?:</{name}(?=[\s/>])[^>]*>|\Z)"
+    for name in ("script", "style", "title", "textarea")
 )
+_TAG = r"""(/?+[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+)>?"""
+_COMMENT = r"!(?=--).*?(?:--!?>|\Z)|[!?][^>]*+>?"
+_MARKUP = re.compile(rf"<(?:(?i:{_RAW_TEXT})|{_TAG}|{_COMMENT})", re.ASCII | re.DOTALL)
+_NAME = re.compile(r"/?[^\s/]*", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
@@ -43,128 +44,140 @@ _ENDED_BY_START = {
 }
 
 
+def _split(html: str) -> tuple[tuple[str | None, ...], list[str]]:
+    """The page's tags, None for a comment or script, and the text that follows each."""
+    parts = _MARKUP.split(html)
+    return tuple(parts[1::2]), parts[2::2]
+
+
+def _text(texts: list[str], span: slice | None) -> str | None:
+    return None if span is None else "".join(map(unescape, texts[span]))
+
+
 def _decode_entity(match: re.Match) -> str:
+    """Unlike text, an attribute keeps the ``&copy`` of a link such as ``?a=1&copy=2``."""
     return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
 
-class Page:
-    """The elements of a page, each known by the position of its start tag."""
-
-    def __init__(self, html: str):
-        parts = _MARKUP.split(html)
-        self._tags = [tag.lower() if tag else "" for tag in parts[2::4]]
-        self._attributes = parts[3::4]
-        self._text_after = parts[4::4]
-        self._ends = self._match_tags()
-        self._attributed = [at for at, text in enumerate(self._attributes) if text]
-
-    def _match_tags(self) -> list[int]:
-        tags, opened = self._tags, []
-        ends = [len(tags)] * len(tags)
-        for at, tag in enumerate(tags):
-            if tag[:1] == "/":
-                if opened and tags[opened[-1]] == tag[1:]:
-                    ends[opened.pop()] = at
-                else:
-                    self._close(_HEADINGS if tag[1:] in _HEADINGS else {tag[1:]}, at, opened, ends)
-            elif tag:
-                if tag in _ENDED_BY_START:
-                    self._close(_ENDED_BY_START[tag], at, opened, ends)
-                if tag in _VOID:
-                    ends[at] = at
+class _Layout:
+    """Finds elements in a sequence of tags. An element is the slice of tags that it spans."""
+
+    def __init__(self, tags: tuple[str | None, ...]):
+        self._tags = tags
+        self._names = [_NAME.match(tag or "")[0].lower() for tag in tags]
+        self._ends = [len(tags)] * len(tags)
+        opened: list[int] = []
+        for at, name in enumerate(self._names):
+            if opened and name == "/" + self._names[opened[-1]]:
+                self._ends[opened.pop()] = at
+            elif name[:1] == "/":
+                self._close(_HEADINGS if name[1:] in _HEADINGS else {name[1:]}, at, opened)
+            elif name:
+                if name in _ENDED_BY_START:
+                    self._close(_ENDED_BY_START[name], at, opened)
+                if name in _VOID:
+                    self._ends[at] = at
                 else:
                     opened.append(at)
-        return ends
 
-    def _close(self, names: set[str], at: int, opened: list[int], ends: list[int]) -> None:
+    def _close(self, names: set[str], at: int, opened: list[int]) -> None:
         """End the open ``names`` of the innermost table, with all that is still open in them."""
         for depth in range(len(opened) - 1, -1, -1):
-            tag = self._tags[opened[depth]]
-            if tag in names:
+            name = self._names[opened[depth]]
+            if name in names:
                 while len(opened) > depth:
-                    ends[opened.pop()] = at
-            if tag == "table" or (tag in names and tag not in _TABLE_PARTS):
+                    self._ends[opened.pop()] = at
+            if name == "table" or (name in names and name not in _TABLE_PARTS):
                 return
 
-    def attribute(self, element: int | None, name: str) -> str | None:
+    def attribute(self, element: slice | None, name: str) -> str | None:
         """The decoded value of an attribute, or None."""
         if element is not None:
-            for found, *values in _ATTRIBUTE.findall(self._attributes[element]):
+            for found, *values in _ATTRIBUTE.findall(self._tags[element.start])[1:]:
                 if found.lower() == name:
                     return _ENTITY.sub(_decode_entity, "".join(values))
         return None
 
-    def text(self, element: int | None) -> str | None:
-        """The decoded text of an element, nested elements included."""
-        if element is None:
-            return None
-        return "".join(map(unescape, self._text_after[element : self._ends[element]]))
-
-    def tagged(self, tag: str, inside: int) -> list[int]:
-        """The ``tag`` elements inside another element."""
-        return [at for at in range(inside + 1, self._ends[inside]) if self._tags[at] == tag]
-
-    def having(
-        self, name: str, part: str, tag: str | None = None, inside: int | None = None
-    ) -> Iterator[int]:
-        """Elements whose attribute ``name`` contains ``part``."""
-        for at in self._attributed if inside is None else range(inside + 1, self._ends[inside]):
-            source, found = self._attributes[at] or "", self._tags[at]
-            if (part in source or "&" in source) and found[0] != "/" and tag in (None, found):
-                if part in (self.attribute(at, name) or ""):
-                    yield at
-
-    def of_class(self, *tokens: str, inside: int | None = None) -> int | None:
+    def find(self, name: str = "", inside: slice | None = None, **parts: str) -> Iterator[slice]:
+        """Elements called ``name``, or anything, whose attributes contain the given ``parts``."""
+        for at in range(inside.start + 1, inside.stop) if inside else range(len(self._tags)):
+            if self._names[at] == name if name else self._names[at][:1].isalpha():
+                element = slice(at, self._ends[at])
+                if all(self._contains(element, key, part) for key, part in parts.items()):
+                    yield element
+
+    def _contains(self, element: slice, key: str, part: str) -> bool:
+        tag = self._tags[element.start]
+        is_possible = part in tag or "&" in tag
+        return is_possible and part in (self.attribute(element, key.rstrip("_")) or "")
+
+    def first(self, name: str, inside: slice | None = None, **parts: str) -> slice | None:
+        """The first element that :meth:`find` gives, or None."""
+        return next(self.find(name, inside, **parts), None)
+
+    def of_class(self, *tokens: str, inside: slice | None = None) -> slice | None:
         """The first element that has all the whole class ``tokens``, or None."""
-        for at in self.having("class", tokens[-1], inside=inside):
-            if set(tokens) <= set(self.attribute(at, "class").split()):
-                return at
+        for element in self.find(inside=inside, class_=tokens[-1]):
+            if set(tokens) <= set(self.attribute(element, "class").split()):
+                return element
         return None
 
 
+def _locate_fields(tags: tuple[str | None, ...]) -> tuple[dict, dict, list[list[slice]]]:
+    """The flags of an auction page, the elements that hold its texts, and its bid cells."""
+    page = _Layout(tags)
+    if won_price := page.of_class("won_price"):
+        breakdown = page.of_class("price-breakdown")
+        elements = {
+            "won_price": won_price,
+            "winner": page.of_class("won_username"),
+            "retail_value": breakdown and page.of_class("float-right", inside=breakdown),
+            "voucher": page.of_class("tooltip-bottom", "voucher-on"),
+        }
+        badge = page.of_class("tooltip-bottom", "bidomatic-on")
+        return {"has_bidomatic": badge is not None}, elements, []
+    for table in page.find(id="bid-history"):
+        if page.attribute(table, "id") == "bid-history":
+            lock = page.first("div", class_="tooltip-bottom locked big", style="display: block;")
+            timer = page.first("p", class_="time large-timer")
+            rows = [list(page.find("td", row)) for row in page.find("tr", table)]
+            return {"is_locked": lock is not None}, {"timer": timer}, rows
+    return {}, {}, []
+
+
 AUCTION_PAGE_FIELDS = (
     "struct<won_price: string, winner: string, retail_value: string, voucher: string,"
     " has_bidomatic: boolean, timer: string, is_locked: boolean, rows: array<array<string>>>"
 )
 
 
-def read_auction_page(html: str) -> dict:
-    """The outcome texts of a closing page, or else the timer, lock and bid cells of a live one."""
-    page = Page(html)
-    won_price = page.of_class("won_price")
-    if won_price is not None:
-        breakdown = page.of_class("price-breakdown")
-        retail = None if breakdown is None else page.of_class("float-right", inside=breakdown)
-        return {
-            "won_price": page.text(won_price),
-            "winner": page.text(page.of_class("won_username")),
-            "retail_value": page.text(retail),
-            "voucher": page.text(page.of_class("tooltip-bottom", "voucher-on")),
-            "has_bidomatic": page.of_class("tooltip-bottom", "bidomatic-on") is not None,
+def read_auction_pages(pages: Iterable[str], max_rows: int) -> Iterator[dict]:
+    """The outcome texts of each closing page, or the timer, lock and bid cells of a live one.
+
+    Successive polls mostly differ in their text alone, so each sequence of tags is searched once.
+    """
+    locate = lru_cache(maxsize=1024)(_locate_fields)
+    for tags, texts in map(_split, pages):
+        flags, elements, rows = locate(tags)
+        yield {
+            **flags,
+            **{name: _text(texts, element) for name, element in elements.items()},
+            "rows": [[_text(texts, cell) for cell in cells] for cells in rows[:max_rows]],
         }
-    tables = page.having("id", "bid-history")
-    table = next((at for at in tables if page.attribute(at, "id") == "bid-history"), None)
-    if table is None:
-        return {}
-    locks = page.having("class", "tooltip-bottom locked big", "div")
-    return {
-        "timer": page.text(next(page.having("class", "time large-timer", "p"), None)),
-        "is_locked": any("display: block;" in (page.attribute(at, "style") or "") for at in locks),
-        "rows": [list(map(page.text, page.tagged("td", row))) for row in page.tagged("tr", table)],
-    }
 
 
 LISTING_PAGE_FIELDS = "array<struct<href: string, price: string, timer: string>>"
 
 
-def read_listing_page(html: str) -> list[dict]:
-    """The link, price and timer texts of every auction tile on a home page."""
-    page = Page(html)
-    return [
-        {
-            "href": page.attribute(min(page.tagged("a", card), default=None), "href"),
-            "price": page.text(min(page.tagged("h3", card), default=None)),
-            "timer": page.text(next(page.having("class", "time bold", "h2", card), None)),
-        }
-        for card in page.having("class", "auction-item-wrapper normal", "div")
-    ]
+def read_listing_pages(pages: Iterable[str]) -> Iterator[list[dict]]:
+    """The link, price and timer texts of every auction tile on each home page."""
+    for tags, texts in map(_split, pages):
+        page = _Layout(tags)
+        yield [
+            {
+                "href": page.attribute(page.first("a", card), "href"),
+                "price": _text(texts, page.first("h3", card)),
+                "timer": _text(texts, page.first("h2", card, class_="time bold")),
+            }
+            for card in page.find("div", class_="auction-item-wrapper normal")
+        ]

@@ -23,3 +23,19 @@ def from_cents(amount: Column) -> Column:
 def cost_of(count_bids: Column, bid_cost: Decimal | float | str) -> Column:
     """What ``count_bids`` bids cost, in decimal arithmetic."""
     return (count_bids * F.lit(Decimal(str(bid_cost)))).cast(MONEY_TOTAL)
+
+
+def price_word(price: str) -> Column:
+    """Number of the group of 64 consecutive prices that holds the named price column.
+
+    With :func:`price_bit` this packs a set of prices into a few integers, which ``bit_or`` merges
+    and ``bit_count`` counts exactly. An auction's prices are dense, so far less is shuffled than
+    for a distinct count.
+    """
+    return F.shiftright(cents(price), 6)
+
+
+def price_bit(price: str) -> Column:
+    """The bit that stands for the named price column within its :func:`price_word`."""
+    position = cents(price).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)

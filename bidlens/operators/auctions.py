@@ -1,8 +1,4 @@
-"""Reports with one or a few rows per auction.
-
-``auctions`` has one row per auction and ``bids`` one per auction and price, as
-:mod:`bidlens.operators.cleaning` leaves them. Bids are ordered by price; their numbers are unused.
-"""
+"""Reports with one or a few rows per auction. ``auctions`` are cleaned."""
 
 from __future__ import annotations
 
@@ -11,10 +7,10 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.money import cents
 from bidlens.functions.times import seconds_between
-from bidlens.operators.skew import Ordering, attach, counter_block, running_sum
+from bidlens.operators.cleaning import clean_bids, in_bid_order
+from bidlens.operators.ordering import BlockedOrdering, counter_block, min_of, sum_of
 from bidlens.rules import AUTOMATIC_BID, NO_WINNER, SINGLE_BID
 from bidlens.schemas import AUCTION
-from bidlens.sources.scratch import materialize
 
 # Lower edge, upper edge and number of the bands of retail value.
 PRICE_BANDS = {"small_bucket": (0, 100, 20), "large_bucket": (100, 500, 20)}
@@ -104,39 +100,37 @@ def price_histogram(auctions: DataFrame, bucket: str = "small_bucket") -> DataFr
     )
 
 
-def recent_bids(auctions: DataFrame, bids: DataFrame, limit: int = 10) -> DataFrame:
-    """Each auction's header beside its last ``limit`` bids, oldest first."""
-    newest_first = Window.partitionBy("auction_id").orderBy(F.desc("price"))
+def recent_bids(auctions: DataFrame, raw_bids: DataFrame, limit: int = 10) -> DataFrame:
+    """Each auction's header beside its last ``limit`` bids, oldest first.
+
+    Every task cuts its own rows to the last ``limit`` first, so a long auction is never gathered.
+    """
+    newest_first = Window.partitionBy("auction_id").orderBy(F.desc("bid_number"))
     latest = (
-        bids.withColumn("from_end", F.row_number().over(newest_first))
+        clean_bids(raw_bids)
+        .withColumn("from_end", F.row_number().over(newest_first))
         .where(F.col("from_end") <= limit)
-        .join(bids.groupBy("auction_id").count(), "auction_id")
-        .select(
-            "auction_id",
-            (F.col("count") - F.col("from_end")).cast("int").alias("bid_number"),
-            "bidder",
-            "price",
-            "bid_method",
-            "seconds_remaining",
-            "retrieval_time",
-        )
+        .drop("from_end", "lock_state")
     )
     headers = auctions.select(AUCTION.names).drop("voucher", "bidomatic_on")
     return headers.join(latest, "auction_id", "left").orderBy("auction_id", "bid_number")
 
 
-def lock_effect(bids: DataFrame) -> DataFrame:
+def lock_effect(raw_bids: DataFrame) -> DataFrame:
     """Bids and bidders before and after the price at which each auction locked."""
-    locks = bids.where("lock_state").groupBy("auction_id")
-    locks = locks.agg(F.min("price").alias("price_when_locked"))
-    is_early = F.col("price") < F.col("price_when_locked")
+    lock_price = min_of(F.when(F.col("lock_state"), F.col("price")))
+    placed = in_bid_order(raw_bids, lambda bids, order: order.running(bids, locked_at=lock_price))
     before, after = (F.isnotnull("bidder") & (F.col(side) > 0) for side in ("early", "late"))
     return (
-        attach(bids, locks, ["auction_id"])
-        .groupBy("auction_id", "price_when_locked", "bidder")
-        .agg(F.count_if(is_early).alias("early"), F.count_if(~is_early).alias("late"))
-        .groupBy("auction_id", "price_when_locked")
+        placed.groupBy("auction_id", "bidder")
         .agg(
+            F.min("locked_at").alias("locked_at"),
+            F.count_if(F.isnull("locked_at")).alias("early"),
+            F.count("locked_at").alias("late"),
+        )
+        .groupBy("auction_id")
+        .agg(
+            F.min("locked_at").alias("price_when_locked"),
             F.sum("early").alias("bids_before"),
             F.sum("late").alias("bids_after"),
             F.count_if(before).alias("bidders_before"),
@@ -144,18 +138,22 @@ def lock_effect(bids: DataFrame) -> DataFrame:
             F.count_if(before & after).alias("bidders_stayed"),
             F.count_if(after & ~before).alias("bidders_new"),
         )
+        .where(F.isnotnull("price_when_locked"))
     )
 
 
-def bid_timing_profile(auctions: DataFrame, bids: DataFrame, last_seconds: int = 10) -> DataFrame:
+def bid_timing_profile(
+    auctions: DataFrame, raw_bids: DataFrame, last_seconds: int = 10
+) -> DataFrame:
     """How often a bid won, by method, lock state and countdown second.
 
     All timers above ``last_seconds`` form one group, reported as one second more.
     """
+    won = won_auctions(auctions).select("auction_id", "win_price")
     timer = F.col("seconds_remaining")
     timer_second = F.when(timer > last_seconds, last_seconds + 1).otherwise(timer)
     return (
-        attach(bids, won_auctions(auctions).select("auction_id", "win_price"), ["auction_id"])
+        in_bid_order(raw_bids, lambda bids, by_auction: by_auction.joined(bids, won))
         .groupBy("bid_method", timer_second.alias("timer_second"), "lock_state")
         .agg(
             F.count("*").alias("count_bids"),
@@ -165,32 +163,30 @@ def bid_timing_profile(auctions: DataFrame, bids: DataFrame, last_seconds: int =
     )
 
 
-def auction_survival(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+def auction_survival(auctions: DataFrame, raw_bids: DataFrame) -> DataFrame:
     """Kaplan-Meier estimate of an auction's chance to go on past each winning price.
 
     Auctions that have bids but no outcome count as censored at their highest captured price.
-    ``bids`` may be raw.
     """
     closed = won_auctions(auctions).select(F.col("win_price").alias("price"), F.lit(1).alias("won"))
     censored = (
-        bids.groupBy("auction_id")
+        raw_bids.groupBy("auction_id")
         .agg(F.max("price").alias("price"))
         .join(auctions, "auction_id", "left_anti")
-        .select("price", F.lit(0))
+        .select("price", F.lit(0).alias("won"))
     )
-    exits = materialize(
+    exits = (
         closed.union(censored)
         .groupBy("price")
         .agg(F.count("*").alias("exits"), F.sum("won").alias("count_closed"))
     )
-    block = counter_block(cents("price"))
-    hazard = F.col("hazard")
+    block, hazard = counter_block(cents("price")), F.col("hazard")
     hazards = (
-        Ordering([], [F.desc("price")], -block)
-        .running(exits, at_risk=running_sum(F.col("exits")))
+        BlockedOrdering([], [F.desc("price")], -block)
+        .running(exits, at_risk=sum_of(F.col("exits")))
         .where(F.col("count_closed") > 0)
         .withColumn("hazard", F.col("count_closed") / F.col("at_risk"))
     )
-    curve = Ordering([], ["price"], block).running(hazards, log=running_sum(F.log1p(-hazard)))
+    curve = BlockedOrdering([], ["price"], block).running(hazards, log=sum_of(F.log1p(-hazard)))
     survival = F.when(hazard == 1, 0.0).otherwise(F.exp("log"))
     return curve.select("price", "at_risk", "count_closed", "hazard", survival.alias("survival"))

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.money import cents, from_cents
+from bidlens.functions.money import cents, from_cents, price_bit, price_word
 from bidlens.functions.stats import all_equal
 from bidlens.functions.times import seconds_between
-from bidlens.operators.skew import Ordering, attach, counter_block
+from bidlens.operators.ordering import BlockedOrdering, Ordering, counter_block, in_order
+from bidlens.operators.skew import per_key
 from bidlens.schemas import BID_KEY
+from bidlens.sources.scratch import materialize
 
 
 class RepeatedKey(ValueError):
@@ -25,9 +27,14 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
         raise RepeatedKey(f"more than one row for {offender.asDict()}")
 
 
-def audit_missing_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+def audit_missing_bids(auctions: DataFrame, raw_bids: DataFrame) -> DataFrame:
     """Bids implied by each winning price against the distinct prices captured."""
-    captured = bids.groupBy("auction_id").agg(F.count_distinct("price").alias("captured"))
+    captured = (
+        raw_bids.groupBy("auction_id", price_word("price"))
+        .agg(F.bit_or(price_bit("price")).alias("prices"))
+        .groupBy("auction_id")
+        .agg(F.sum(F.bit_count("prices")).alias("captured"))
+    )
     return auctions.join(captured, "auction_id", "left").select(
         "auction_id",
         "win_price",
@@ -37,43 +44,46 @@ def audit_missing_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     )
 
 
-def missing_bid_ranges(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+def missing_bid_ranges(auctions: DataFrame, raw_bids: DataFrame) -> DataFrame:
     """The runs of prices up to the winning price that were never captured.
 
     Gaps are read off between neighbouring captured prices, with one cent above the winning price
     standing in as a last neighbour, so the expected prices are never listed one by one.
     """
-    ends = auctions.select("auction_id", (cents("win_price") + 1).alias("end"))
-    steps = bids.select("auction_id", cents("price").alias("step")).union(ends)
-    first, last = F.zeroifnull("step_before") + 1, F.col("step") - 1
-    gaps = (
-        Ordering(["auction_id"], ["step"], counter_block(F.col("step")))
-        .lagged(steps.where(F.col("step") > 0).distinct(), step_before=("step", 1))
-        .where(first <= last)
-    )
-    at_start, at_end = first == 1, F.col("step") == F.col("end")
+    ends = materialize(auctions.select("auction_id", (cents("win_price") + 1).alias("end")))
+    steps = raw_bids.select("auction_id", cents("price").alias("step")).union(ends)
+    step = F.col("step")
+    first, last = F.zeroifnull("step_before") + 1, step - 1
+
+    def find_gaps(rows: DataFrame, by_auction: Ordering) -> DataFrame:
+        gaps = by_auction.lagged(rows.distinct(), step_before=("step", 1)).where(first <= last)
+        return by_auction.joined(gaps, ends).where(step <= F.col("end"))
+
+    by_step = BlockedOrdering(["auction_id"], ["step"], counter_block(step))
+    at_start, at_end = first == 1, step == F.col("end")
     place = F.when(at_start & at_end, "whole").when(at_start, "start").when(at_end, "end")
-    return (
-        attach(gaps, ends, ["auction_id"])
-        .where(F.col("step") <= F.col("end"))
-        .select(
-            "auction_id",
-            from_cents(first).alias("first_price"),
-            from_cents(last).alias("last_price"),
-            (last - first + 1).alias("missing_bids"),
-            place.otherwise("middle").alias("gap_place"),
-        )
+    return in_order(steps.where(step > 0), by_step, find_gaps).select(
+        "auction_id",
+        from_cents(first).alias("first_price"),
+        from_cents(last).alias("last_price"),
+        (last - first + 1).alias("missing_bids"),
+        place.otherwise("middle").alias("gap_place"),
     )
 
 
-def duplicate_bid_audit(bids: DataFrame) -> DataFrame:
+def _variants(rows: DataFrame, clustered_by: str) -> DataFrame:
+    """The distinct rows, each with its number of ``_copies``."""
+    copies = F.count("*").alias("_copies")
+    return per_key(rows, [clustered_by], lambda part: part.groupBy(rows.columns).agg(copies))
+
+
+def duplicate_bid_audit(raw_bids: DataFrame) -> DataFrame:
     """Per auction, how many raw rows are copies and where the copies disagree."""
     prices = (
-        bids.groupBy(bids.columns)
-        .agg(F.count("*").alias("rows"))
+        _variants(raw_bids, "auction_id")
         .groupBy(BID_KEY)
         .agg(
-            F.sum("rows").alias("rows"),
+            F.sum("_copies").alias("rows"),
             F.count("*").alias("variants"),
             (~all_equal("bidder")).alias("bidder_conflict"),
             (~all_equal("lock_state")).alias("lock_conflict"),
@@ -103,9 +113,8 @@ def key_audit(
     With a ``counterpart`` table, the auction ids that it lacks are counted as well.
     """
     lacks_value = F.array_contains(F.array(F.lit(False), *map(F.isnull, required)), True)
-    per_key = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
+    keys = (
+        _variants(rows, key[0])
         .groupBy(*key)
         .agg(
             F.sum("_copies").alias("_rows"),
@@ -120,7 +129,7 @@ def key_audit(
         "null_required": F.sum("_incomplete"),
         "row_count": F.sum("_rows"),
     }
-    totals = per_key.agg(*[F.zeroifnull(total).alias(name) for name, total in rules.items()])
+    totals = keys.agg(*[F.zeroifnull(total).alias(name) for name, total in rules.items()])
     if counterpart is not None:
         own_ids, other_ids = (side.select("auction_id").distinct() for side in (rows, counterpart))
         unmatched = own_ids.join(other_ids, "auction_id", "left_anti")

@@ -1,4 +1,4 @@
-"""How each bidder behaves, wins and spends. Inputs are cleaned; names compare exactly."""
+"""How each bidder behaves, wins and spends. ``auctions`` are cleaned; names compare exactly."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.money import cost_of
 from bidlens.functions.times import MINUTE, date_of, period_index, seconds_between, week_start
-from bidlens.operators.cleaning import bid_order
+from bidlens.operators.cleaning import in_bid_order
+from bidlens.operators.ordering import Ordering, sum_of
 from bidlens.operators.skew import attach
 from bidlens.rules import AUTOMATIC_BID, BID_COST
 from bidlens.schemas import BID_KEY, MONEY_TOTAL
@@ -23,36 +24,28 @@ def named(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("bidder"))
 
 
-def bid_responses(bids: DataFrame) -> DataFrame:
-    """Each bid with the seconds since its auction's previous bid, and whether it bids straight back
-    at another bidder who had just outbid the same name."""
-    ordered = bid_order().lagged(
-        bids.select(
-            *BID_KEY,
-            "bidder",
-            "retrieval_time",
-            (F.col("bid_method") == AUTOMATIC_BID).alias("is_automatic"),
-        ),
-        time_before=("retrieval_time", 1),
-        one_before=("bidder", 1),
-        two_before=("bidder", 2),
-    )
+def _responses(bids: DataFrame, by_auction: Ordering) -> DataFrame:
+    is_automatic = (F.col("bid_method") == AUTOMATIC_BID).alias("is_automatic")
+    own = bids.select(*BID_KEY, "bidder", "retrieval_time", is_automatic)
     bidder = F.col("bidder")
-    return ordered.withColumns(
-        {
-            "response_seconds": seconds_between("time_before", "retrieval_time"),
-            "is_bid_back": (F.col("two_before") == bidder) & (F.col("one_before") != bidder),
-        }
-    ).drop("time_before", "one_before", "two_before")
+    return by_auction.lagged(
+        own, time_before=("retrieval_time", 1), one_before=("bidder", 1), two_before=("bidder", 2)
+    ).select(
+        *own.columns,
+        seconds_between("time_before", "retrieval_time").alias("response_seconds"),
+        ((F.col("two_before") == bidder) & (F.col("one_before") != bidder)).alias("is_bid_back"),
+    )
 
 
-def bid_activity(bids: DataFrame) -> DataFrame:
-    """Additive totals per auction, bidder and date, unknown bidders included.
+def bid_responses(raw_bids: DataFrame) -> DataFrame:
+    """Each bid with the seconds since its auction's previous bid, and whether it bids straight back
+    at another bidder who had just outbid the same name."""
+    return in_bid_order(raw_bids, _responses)
 
-    A row depends on its own auction only, so a stored copy can be refreshed auction by auction.
-    """
-    return (
-        bid_responses(bids)
+
+def _activity(bids: DataFrame, by_auction: Ordering) -> DataFrame:
+    days = (
+        _responses(bids, by_auction)
         .groupBy("auction_id", "bidder", date_of("retrieval_time").alias("bid_date"))
         .agg(
             F.count("*").alias("bids"),
@@ -65,49 +58,52 @@ def bid_activity(bids: DataFrame) -> DataFrame:
             F.max("retrieval_time").alias("last_at"),
         )
     )
+    # One row per date, so this window stays small for any bidder and auction.
+    entry = Window.partitionBy("auction_id", "bidder")
+    return by_auction.overall(days, auction_bids=sum_of(F.col("bids"))).select(
+        *days.columns,
+        (F.col("bid_date") == F.min("bid_date").over(entry)).alias("is_entry_date"),
+        (F.sum("bids").over(entry) / F.col("auction_bids")).alias("auction_share"),
+    )
 
 
-def user_summary(
-    activity: DataFrame,
-    auctions: DataFrame,
-    bid_cost: Decimal = BID_COST,
-    only: DataFrame | None = None,
-) -> DataFrame:
-    """Behaviour, winnings and cost for each bidder, or for the bidders listed in ``only``.
+def bid_activity(raw_bids: DataFrame) -> DataFrame:
+    """Totals per auction, known bidder and date, with the bidder's share of the whole auction.
 
-    ``activity`` is a stored :func:`bid_activity`. Lots that include a voucher are paid partly in
-    bids, so they are left out of the winnings and of the cost.
+    A row depends on its own auction only, so a stored copy can be refreshed auction by auction.
     """
-    chosen = activity if only is None else attach(activity, only, ["bidder"], "left_semi")
-    habits = (
-        named(chosen)
+    return named(in_bid_order(raw_bids, _activity))
+
+
+def _habits(activity: DataFrame, auctions: DataFrame) -> DataFrame:
+    vouchers = auctions.select("auction_id", "voucher").dropna()
+    return (
+        attach(activity, vouchers, ["auction_id"], "left")
         .groupBy("bidder")
         .agg(
             F.sum("bids").alias("count_bids"),
             F.sum("automatic_bids").alias("automatic_bids"),
+            F.sum(F.when(F.isnull("voucher"), 0).otherwise(F.col("bids"))).alias("voucher_bids"),
             F.sum("bid_backs").alias("bid_backs"),
+            F.count_if("is_entry_date").alias("count_auctions"),
+            F.count_distinct("bid_date").alias("active_days"),
             F.try_divide(F.sum("response_total"), F.sum("responses")).alias("response_mean"),
             F.max("response_max").alias("response_max"),
-            F.count_distinct("bid_date").alias("active_days"),
+            F.max("auction_share").alias("max_bid_ratio"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
         )
     )
-    lots = (
-        activity.groupBy("auction_id")
-        .agg(F.sum("bids").alias("auction_bids"))
-        .join(auctions.select("auction_id", "voucher"), "auction_id", "left")
-    )
-    stakes = named(chosen).groupBy("auction_id", "bidder").agg(F.sum("bids").alias("bids"))
-    entries = (
-        attach(stakes, lots, ["auction_id"])
-        .groupBy("bidder")
-        .agg(
-            F.count("*").alias("count_auctions"),
-            F.sum(F.when(F.isnull("voucher"), 0).otherwise(F.col("bids"))).alias("voucher_bids"),
-            F.max(F.col("bids") / F.col("auction_bids")).alias("max_bid_ratio"),
-        )
-    )
+
+
+def user_summary(
+    activity: DataFrame, auctions: DataFrame, bid_cost: Decimal = BID_COST
+) -> DataFrame:
+    """Behaviour, winnings and cost for each bidder of a :func:`bid_activity`.
+
+    Lots that include a voucher are paid partly in bids, so they are left out of the winnings and
+    of the cost.
+    """
     winnings = (
         auctions.where(F.isnull("voucher"))
         .groupBy(F.col("winner").alias("bidder"))
@@ -118,7 +114,7 @@ def user_summary(
     value_won = F.zeroifnull("value_won").cast(MONEY_TOTAL)
     value_per_auction = value_won.cast("double") / F.col("count_auctions")
     return (
-        habits.join(entries, "bidder")
+        _habits(activity, auctions)
         .join(winnings, "bidder", "left")
         .select(
             "bidder",
@@ -141,25 +137,23 @@ def user_summary(
 
 
 def bidder_auction_results(
-    auctions: DataFrame, bids: DataFrame, bid_cost: Decimal = BID_COST
+    auctions: DataFrame, raw_bids: DataFrame, bid_cost: Decimal = BID_COST
 ) -> DataFrame:
     """What each bidder spent and gained in each auction; unknown where the winner is unknown."""
-    stakes = materialize(
-        bids.groupBy("auction_id", "bidder").agg(
+
+    def stakes_in_lots(bids: DataFrame, by_auction: Ordering) -> DataFrame:
+        stakes = bids.groupBy("auction_id", "bidder").agg(
             F.count("*").alias("count_bids"),
             F.min("price").alias("entry_price"),
             F.max("price").alias("exit_price"),
         )
-    )
-    lots = (
-        stakes.groupBy("auction_id")
-        .agg(F.sum("count_bids").alias("auction_bids"))
-        .join(auctions, "auction_id", "left")
-    )
+        totalled = by_auction.overall(stakes, auction_bids=sum_of(F.col("count_bids")))
+        return by_auction.joined(named(totalled), auctions, "left")
+
     cost = cost_of(F.col("count_bids"), bid_cost)
     is_winner = F.col("winner") == F.col("bidder")
     gain = F.when(is_winner, F.col("actual_price") - F.col("win_price")).when(~is_winner, 0)
-    return attach(named(stakes), lots, ["auction_id"]).select(
+    return in_bid_order(raw_bids, stakes_in_lots).select(
         "bidder",
         "auction_id",
         "count_bids",

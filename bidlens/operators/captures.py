@@ -1,8 +1,7 @@
 """Bid histories and outcomes rebuilt from the polled pages of each capture.
 
-``facts`` is the result of :func:`bidlens.operators.pages.page_facts`. It is read more than once
-here, so materialize it first. Pages follow ``snapshot_seq``, because several polls can share one
-timestamp.
+``facts`` is a stored :func:`bidlens.operators.pages.page_facts` and may hold repeated pages. Pages
+follow ``snapshot_seq``, because several polls can share one timestamp.
 """
 
 from __future__ import annotations
@@ -11,67 +10,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.text import link_pieces
-from bidlens.functions.times import HOUR, period_index, seconds_between
-from bidlens.operators.pages import with_link_pieces
-from bidlens.operators.skew import (
-    BLOCK_WIDTH,
+from bidlens.operators.ordering import (
+    BlockedOrdering,
+    OrderedStep,
     Ordering,
-    attach,
     counter_block,
-    first_by,
-    running_sum,
+    in_order,
+    max_of,
 )
-from bidlens.schemas import AUCTION, BID_HISTORY, CAPTURE_KEY, PAGE_KEY
-from bidlens.sources.scratch import materialize
+from bidlens.operators.pages import distinct_pages, with_link_pieces
+from bidlens.operators.skew import attach, first_by
+from bidlens.schemas import AUCTION, BID_HISTORY, CAPTURE_KEY, CAPTURED_BIDS, PAGE_KEY
 
 
-def _page_order(*then_by) -> Ordering:
-    return Ordering(CAPTURE_KEY, ["snapshot_seq", *then_by], counter_block(F.col("snapshot_seq")))
+def in_page_order(pages: DataFrame, work: OrderedStep) -> DataFrame:
+    """Run ``work`` on each capture's pages in the order in which they were polled."""
+    by_poll = BlockedOrdering(CAPTURE_KEY, ["snapshot_seq"], counter_block(F.col("snapshot_seq")))
+    return in_order(pages, by_poll, work)
 
 
-def with_closing_seq(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add ``closing_seq``, the number of the capture's first ended page; null if it has none."""
-    closes = (
-        facts.where(F.col("phase") == "ended")
-        .groupBy(CAPTURE_KEY)
-        .agg(F.min("snapshot_seq").alias("closing_seq"))
+def until_close(facts: DataFrame, by_capture: Ordering) -> DataFrame:
+    """Each capture's distinct pages up to and including its first ended page."""
+    placed = by_capture.running(
+        distinct_pages(facts), inclusive=False, was_closed=max_of(F.col("phase") == "ended")
     )
-    return attach(rows, closes, CAPTURE_KEY, "left")
-
+    return placed.where(~F.col("was_closed").eqNullSafe(True)).select(facts.columns)
 
-def until_close(facts: DataFrame) -> DataFrame:
-    """Each capture's pages up to and including its first ended page."""
-    after_close = F.col("snapshot_seq") > F.col("closing_seq")
-    return with_closing_seq(facts, facts).where(~after_close.eqNullSafe(True)).drop("closing_seq")
 
-
-def previous_timer(facts: DataFrame) -> DataFrame:
+def previous_timer(pages: DataFrame, by_capture: Ordering) -> DataFrame:
     """The live pages, each with the timer of the live page before it as ``seconds_remaining``.
 
     A bid resets the countdown before it shows in the table, so the earlier timer is the one that
     tells how late the bid came.
     """
-    live = facts.where(F.col("phase") == "live")
-    return _page_order().lagged(live, seconds_remaining=("timer", 1))
+    return by_capture.lagged(pages.where(F.col("phase") == "live"), seconds_remaining=("timer", 1))
 
 
-def first_seen_bids(live_pages: DataFrame) -> DataFrame:
-    """The first sighting of each price in each capture, with the columns of its page."""
+def first_seen_bids(live_pages: DataFrame, by_capture: Ordering) -> DataFrame:
+    """The first sighting of each price, numbered from 0 with a page's bottom row first."""
+    by_sighting = by_capture.then_by(F.desc("row_pos"))
     sightings = live_pages.select("*", F.inline("bids")).drop("bids")
-    return first_by(sightings, [*CAPTURE_KEY, "price"], ["snapshot_seq", F.desc("row_pos")])
-
-
-def number_sightings(sightings: DataFrame) -> DataFrame:
-    """Add ``bid_number`` from 0 in order of appearance, a page's bottom row first."""
-    return _page_order(F.desc("row_pos")).numbered(sightings, "bid_number", start=0)
+    firsts = first_by(sightings, [*CAPTURE_KEY, "price"], by_sighting.order)
+    return by_sighting.numbered(firsts, "bid_number", start=0)
 
 
 def capture_bids(facts: DataFrame) -> DataFrame:
     """The bids that each capture with a well-formed link saw before its auction closed."""
-    usable = facts.where(link_pieces(F.col("auction_link")).isNotNull())
-    sightings = first_seen_bids(previous_timer(until_close(usable)))
-    numbered = number_sightings(materialize(sightings.drop("phase", "timer", "outcome")))
-    return with_link_pieces(numbered).select(*CAPTURE_KEY, *BID_HISTORY.names)
+
+    def rebuild(pages: DataFrame, by_capture: Ordering) -> DataFrame:
+        return (
+            pages.transform(until_close, by_capture)
+            .transform(previous_timer, by_capture)
+            .transform(first_seen_bids, by_capture)
+        )
+
+    usable = facts.where(link_pieces(F.col("auction_link")).isNotNull()).drop("outcome")
+    return with_link_pieces(in_page_order(usable, rebuild)).select(CAPTURED_BIDS.names)
 
 
 def auction_outcomes(facts: DataFrame) -> DataFrame:
@@ -98,8 +92,8 @@ def rows_of_captures(rows: DataFrame, captures: DataFrame) -> DataFrame:
 
 def closed_auctions(facts: DataFrame) -> DataFrame:
     """Each finished capture as one record, with its bids nested in ``bid_number`` order."""
-    outcomes = auction_outcomes(facts)
     bid = F.struct(*[name for name in BID_HISTORY.names if name != "auction_id"])
+    outcomes = auction_outcomes(facts)
     nested = (
         capture_bids(rows_of_captures(facts, outcomes))
         .groupBy(CAPTURE_KEY)
@@ -118,83 +112,14 @@ def unusable_pages(facts: DataFrame) -> DataFrame:
     ``bad_link`` marks every page of a malformed link, ``unreadable`` a page before the close that
     is neither live nor closing, and ``bad_outcome`` a first ended page that gives no outcome.
     """
-    seq, closing_seq = F.col("snapshot_seq"), F.col("closing_seq")
-    before_close = closing_seq.isNull() | (seq < closing_seq)
+    is_bad_link = link_pieces(F.col("auction_link")).isNull()
     reason = (
-        F.when(link_pieces(F.col("auction_link")).isNull(), "bad_link")
-        .when((F.col("phase") == "unreadable") & before_close, "unreadable")
-        .when((seq == closing_seq) & F.isnull("outcome"), "bad_outcome")
-    )
-    return (
-        with_closing_seq(facts, facts)
-        .select(*PAGE_KEY, "retrieval_time", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
-
-
-def capture_health(pages: DataFrame, slow_seconds: int = 1) -> DataFrame:
-    """Lost pages, repeated pages and the pauses between polls for each capture."""
-    polls = pages.groupBy(*PAGE_KEY, "retrieval_time").agg(F.count("*").alias("copies"))
-    gap = seconds_between("previous_time", "retrieval_time")
-    return (
-        _page_order()
-        .lagged(polls, previous_time=("retrieval_time", 1))
-        .groupBy(CAPTURE_KEY)
-        .agg(
-            F.count("*").alias("count_pages"),
-            F.sum(F.col("copies") - 1).alias("repeated_pages"),
-            (F.max("snapshot_seq") - F.count("*") + 1).alias("lost_pages"),
-            F.avg(gap).alias("avg_gap_seconds"),
-            F.max(gap).alias("max_gap_seconds"),
-            F.count_if(gap > slow_seconds).alias("slow_polls"),
-        )
-    )
-
-
-def _start_ranks(spans: DataFrame) -> DataFrame:
-    """Add ``rank``, the capture's place by start among those of its auction, and ``last_rank``,
-    the place of the last capture to start while it was still running."""
-    edges = spans.withColumn("is_end", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
-        "time", F.when(F.col("is_end"), F.col("end")).otherwise(F.col("start"))
-    )
-    timeline = Ordering(["auction_id"], ["time", "is_end", *CAPTURE_KEY], period_index("time", HOUR))
-    return (
-        timeline.running(edges, starts=running_sum((~F.col("is_end")).cast("int")))
-        .groupBy(spans.columns)
-        .agg(F.min("starts").alias("rank"), F.max("starts").alias("last_rank"))
-    )
-
-
-def capture_overlaps(pages: DataFrame) -> DataFrame:
-    """Pairs of captures that watched the same auction at the same time.
-
-    A capture overlaps exactly those ranked after it up to its ``last_rank``, so only true pairs
-    are ever generated, in runs of bounded length.
-    """
-    spans = pages.groupBy(CAPTURE_KEY).agg(
-        F.min("retrieval_time").alias("start"), F.max("retrieval_time").alias("end")
-    )
-    spans = with_link_pieces(spans).where(F.isnotnull("auction_id")).drop("item_id", "item_name")
-    ranked = materialize(_start_ranks(spans)).withColumn("capture", F.struct(*CAPTURE_KEY))
-    run_starts = F.sequence(F.col("rank") + 1, "last_rank", F.lit(BLOCK_WIDTH))
-    run = F.sequence("run_start", F.least(F.col("run_start") + BLOCK_WIDTH - 1, "last_rank"))
-    earlier = (
-        ranked.where(F.col("last_rank") > F.col("rank"))
-        .withColumn("run_start", F.explode(run_starts))
-        .repartition("auction_id", "rank", "run_start")
-        .select(
-            "auction_id",
-            F.explode(run).alias("rank"),
-            F.col("capture").alias("earlier"),
-            F.col("end").alias("earlier_end"),
-        )
-    )
-    sides = {"a": F.least("earlier", "capture"), "b": F.greatest("earlier", "capture")}
-    overlap_end = F.least("earlier_end", "end")
-    return earlier.join(ranked, ["auction_id", "rank"]).select(
-        "auction_id",
-        *[side[name].alias(f"{name}_{tag}") for tag, side in sides.items() for name in CAPTURE_KEY],
-        F.col("start").alias("overlap_start"),
-        overlap_end.alias("overlap_end"),
-        seconds_between("start", overlap_end).alias("overlap_seconds"),
+        F.when(is_bad_link, "bad_link")
+        .when(F.col("phase") == "unreadable", "unreadable")
+        .when((F.col("phase") == "ended") & F.isnull("outcome"), "bad_outcome")
     )
+    # Without phases a malformed link never closes, so all its pages stay.
+    phase = F.when(~is_bad_link, F.col("phase"))
+    judged = facts.select(*PAGE_KEY, "retrieval_time", phase.alias("phase"), reason.alias("reason"))
+    relevant = judged.where(F.isnotnull("reason") | (F.col("phase") == "ended"))
+    return in_page_order(relevant, until_close).where(F.isnotnull("reason")).drop("phase")

@@ -1,4 +1,9 @@
-"""Removal of the copies that overlapping collectors and retried loads leave behind."""
+"""Removal of the copies that overlapping collectors and retried loads leave behind.
+
+Throughout the operators, ``bids`` has one row per auction and price. An operator that takes
+``raw_bids`` copes with copies itself, usually in the same shuffle as its own work, and accepts
+cleaned bids just as well.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.money import cents
-from bidlens.operators.skew import Ordering, counter_block, first_by
+from bidlens.operators.ordering import BlockedOrdering, OrderedStep, counter_block, in_order
+from bidlens.operators.skew import first_by, per_key
 from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY
 
 # What a collector recorded about a bid, apart from its key and its number.
 BID_DETAILS = ["bidder", "bid_method", "seconds_remaining", "retrieval_time", "lock_state"]
 
 
-def bid_order() -> Ordering:
-    """The bids of each auction in the order in which they were placed."""
-    return Ordering(["auction_id"], ["price"], counter_block(cents("price")))
-
-
-def surviving_bids(bids: DataFrame) -> DataFrame:
+def best_copies(raw_bids: DataFrame) -> DataFrame:
     """The best copy of every bid, with the ``bid_number`` that its collector gave it.
 
     A copy with a timer was seen as it happened and beats one found on a watch's first page; after
@@ -26,17 +27,24 @@ def surviving_bids(bids: DataFrame) -> DataFrame:
     """
     tie_breaks = ["bidder", "bid_method", "seconds_remaining", "lock_state"]
     order = [F.isnull("seconds_remaining"), "retrieval_time", *map(F.asc_nulls_last, tie_breaks)]
-    return first_by(bids, BID_KEY, order)
+    return first_by(raw_bids, BID_KEY, order)
+
+
+def distinct_bids(raw_bids: DataFrame) -> DataFrame:
+    """The best copies without their numbers, partitioned for further work per auction."""
+    return per_key(raw_bids.drop("bid_number"), ["auction_id"], best_copies)
 
 
-def renumber_bids(bids: DataFrame) -> DataFrame:
-    """Number each auction's distinct bids by price from 0, replacing ``bid_number``."""
-    return bid_order().numbered(bids, "bid_number", start=0)
+def in_bid_order(raw_bids: DataFrame, work: OrderedStep) -> DataFrame:
+    """Run ``work`` on the best copies, each auction's in the order in which they were placed."""
+    by_price = BlockedOrdering(["auction_id"], ["price"], counter_block(cents("price")))
+    return in_order(raw_bids, by_price, lambda rows, order: work(best_copies(rows), order))
 
 
-def clean_bids(bids: DataFrame) -> DataFrame:
-    """One renumbered row per auction and price."""
-    return renumber_bids(surviving_bids(bids)).select(BID_HISTORY.names)
+def clean_bids(raw_bids: DataFrame) -> DataFrame:
+    """One row per auction and price, renumbered by price from 0."""
+    numbered = in_bid_order(raw_bids, lambda bids, order: order.numbered(bids, "bid_number", 0))
+    return numbered.select(BID_HISTORY.names)
 
 
 def clean_auctions(auctions: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.money import cents
 from bidlens.functions.times import HOUR, period_index
+from bidlens.operators.cleaning import distinct_bids
+from bidlens.operators.ordering import BlockedOrdering, Ordering, in_order, max_of
 from bidlens.operators.pages import with_link_pieces
-from bidlens.operators.skew import Ordering, attach, first_by, running_max
+from bidlens.operators.skew import attach, first_by
 from bidlens.schemas import CARD_KEY, MONEY, QUEUE_KEY
 from bidlens.sources.scratch import materialize
 
 _CYCLES_PER_BLOCK = 256
+_MOMENT = ["auction_id", "retrieval_time"]
 
 
 def _with_link(cards: DataFrame) -> DataFrame:
@@ -44,37 +47,47 @@ def worth_watching(
 
 
 def new_links(offers: DataFrame, in_flight: DataFrame) -> DataFrame:
-    """Offered links that their collector does not have in flight, numbered in order of discovery."""
-    order = ["cycle_no", "card_pos"]
-    fresh = first_by(offers, QUEUE_KEY, order).join(in_flight, QUEUE_KEY, "left_anti")
-    queue = Ordering(["collector_id"], order, F.floor(F.col("cycle_no") / _CYCLES_PER_BLOCK))
-    numbered = queue.numbered(materialize(fresh), "queue_position", start=1)
+    """Offered links that their collector does not have in flight, in order of discovery."""
+    by_discovery = BlockedOrdering(
+        ["collector_id"], ["cycle_no", "card_pos"], F.floor(F.col("cycle_no") / _CYCLES_PER_BLOCK)
+    )
+    fresh = first_by(offers, QUEUE_KEY, by_discovery.order).join(in_flight, QUEUE_KEY, "left_anti")
+    numbered = in_order(
+        materialize(fresh),
+        by_discovery,
+        lambda links, order: order.numbered(links, "queue_position", start=1),
+    )
     return numbered.select(*QUEUE_KEY, "cycle_no", "queue_position")
 
 
-def listing_price_lag(cards: DataFrame, bids: DataFrame) -> DataFrame:
+def _captured_by_then(instants: DataFrame, by_auction: Ordering) -> DataFrame:
+    """The highest bid up to each tile's instant, for the auctions that have any bid."""
+    highest = max_of(F.col("price"))
+    return (
+        by_auction.overall(by_auction.running(instants, so_far=highest), ever=highest)
+        .where(F.col("has_card") & F.isnotnull("ever"))
+        .select(*_MOMENT, F.zeroifnull("so_far").cast(MONEY).alias("captured_price"))
+    )
+
+
+def listing_price_lag(cards: DataFrame, raw_bids: DataFrame) -> DataFrame:
     """Each tile's price against the highest bid stored for its auction by the same moment.
 
     This as-of join is a running maximum over one timeline of bid and tile instants, so a popular
     auction never multiplies its tiles by its bids.
     """
-    moment = ["auction_id", "retrieval_time"]
-    priced = with_link_pieces(_with_link(cards)).select(*CARD_KEY, *moment, "current_price")
+    priced = with_link_pieces(_with_link(cards)).select(*CARD_KEY, *_MOMENT, "current_price")
     priced = materialize(priced.dropna())
-    listed = attach(bids, priced.select("auction_id").distinct(), ["auction_id"], "left_semi")
+    listed = materialize(priced.select("auction_id").distinct())
     instants = materialize(
-        listed.select(*moment, "price", F.lit(False).alias("has_card"))
-        .union(priced.select(*moment, F.lit(None), F.lit(True)))
-        .groupBy(moment)
+        distinct_bids(attach(raw_bids, listed, ["auction_id"], "left_semi"))
+        .select(*_MOMENT, "price", F.lit(False).alias("has_card"))
+        .union(priced.select(*_MOMENT, F.lit(None), F.lit(True)))
+        .groupBy(_MOMENT)
         .agg(F.max("price").alias("price"), F.max("has_card").alias("has_card"))
     )
-    with_bids = instants.where(F.isnotnull("price")).select("auction_id").distinct()
-    timeline = Ordering(["auction_id"], ["retrieval_time"], period_index("retrieval_time", HOUR))
-    captured = (
-        timeline.running(instants, highest=running_max(F.col("price")))
-        .where("has_card")
-        .select(*moment, F.zeroifnull("highest").cast(MONEY).alias("captured_price"))
-    )
-    return attach(priced, attach(captured, with_bids, ["auction_id"]), moment).withColumn(
-        "bids_behind", cents("current_price") - cents("captured_price")
+    timeline = BlockedOrdering(
+        ["auction_id"], ["retrieval_time"], period_index("retrieval_time", HOUR)
     )
+    compared = attach(priced, in_order(instants, timeline, _captured_by_then), _MOMENT)
+    return compared.withColumn("bids_behind", cents("current_price") - cents("captured_price"))

@@ -12,7 +12,8 @@ from bidlens.functions.money import cents, cost_of
 from bidlens.functions.stats import all_equal, describe, flag_ratio
 from bidlens.functions.times import HOUR, WEEK, add_seconds, period_index, week_start
 from bidlens.operators.auctions import won_auctions
-from bidlens.operators.skew import Ordering, attach, counter_block, running_sum
+from bidlens.operators.ordering import BlockedOrdering, Ordering, counter_block, in_order, sum_of
+from bidlens.operators.skew import attach
 from bidlens.rules import BID_COST
 from bidlens.schemas import MONEY_TOTAL
 from bidlens.sources.scratch import materialize
@@ -87,23 +88,29 @@ def item_vouchers(auctions: DataFrame) -> DataFrame:
     )
 
 
+def _lot() -> Column:
+    """Item and voucher as one key that is never null."""
+    return F.struct("item_id", "voucher").alias("lot")
+
+
 def item_price_quantiles(auctions: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
     """Exact discrete quantiles of the winning price per item and voucher.
 
     They are read from a running count over distinct prices, so no task holds a whole item.
     """
-    lot = F.struct("item_id", "voucher").alias("lot")
-    prices = won_auctions(auctions).groupBy(lot, "win_price").count()
-    totals = prices.groupBy("lot").agg(F.sum("count").alias("count_auctions"))
-    by_price = Ordering(["lot"], ["win_price"], counter_block(cents("win_price")))
-    ranked = by_price.running(prices, covered=running_sum(F.col("count")))
+    sold = sum_of(F.col("count"))
+
+    def count_up(prices: DataFrame, by_lot: Ordering) -> DataFrame:
+        return by_lot.overall(by_lot.running(prices, covered=sold), count_auctions=sold)
 
     def quantile(percent: int) -> Column:
         reached = F.col("covered") * 100 >= F.col("count_auctions") * percent
         return F.min(F.when(reached, F.col("win_price"))).alias(f"p{percent}_win_price")
 
+    prices = materialize(won_auctions(auctions).groupBy(_lot(), "win_price").count())
+    by_price = BlockedOrdering(["lot"], ["win_price"], counter_block(cents("win_price")))
     return (
-        attach(ranked, totals, ["lot"])
+        in_order(prices, by_price, count_up)
         .groupBy("lot.item_id", "lot.voucher", "count_auctions")
         .agg(*map(quantile, percents))
     )
@@ -152,20 +159,23 @@ def item_price_trend(sales: DataFrame, lookback: int = WEEK) -> DataFrame:
     return attach(sales, history.where(is_sale).drop("is_sale"), ["item_id", "closed_at"])
 
 
-def retail_price_history(sales: DataFrame) -> DataFrame:
-    """The periods during which each item and voucher kept one retail value."""
-    lot = F.struct("item_id", "voucher").alias("lot")
-    sales = materialize(sales.select(lot, "closed_at", "auction_id", "actual_price"))
-    by_close = Ordering(["lot"], ["closed_at", "auction_id"], period_index("closed_at", HOUR))
+def _price_versions(sales: DataFrame, by_lot: Ordering) -> DataFrame:
+    compared = by_lot.lagged(sales, price_before=("actual_price", 1))
     repriced = ~F.col("actual_price").eqNullSafe(F.col("price_before"))
-    versions = materialize(
-        by_close.running(
-            by_close.lagged(sales, price_before=("actual_price", 1)),
-            version_no=running_sum(repriced.cast("int")),
-        )
+    return (
+        by_lot.running(compared, version_no=sum_of(repriced.cast("int")))
         .groupBy("lot", F.col("version_no").cast("int").alias("version_no"), "actual_price")
         .agg(F.min("closed_at").alias("valid_from"), F.count("*").alias("count_auctions"))
     )
+
+
+def retail_price_history(sales: DataFrame) -> DataFrame:
+    """The periods during which each item and voucher kept one retail value."""
+    sales = materialize(sales.select(_lot(), "closed_at", "auction_id", "actual_price"))
+    by_close = BlockedOrdering(
+        ["lot"], ["closed_at", "auction_id"], period_index("closed_at", HOUR)
+    )
+    versions = materialize(in_order(sales, by_close, _price_versions))
     successors = versions.select(
         "lot", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
     )

@@ -10,34 +10,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.times import seconds_between
-from bidlens.operators.skew import Ordering, counter_block, running_max, running_sum
-from bidlens.schemas import QUEUE_KEY
+from bidlens.operators.ordering import (
+    BlockedOrdering,
+    OrderedStep,
+    Ordering,
+    counter_block,
+    in_order,
+    max_of,
+    sum_of,
+)
+from bidlens.schemas import ADMISSIONS, QUEUE_KEY
+from bidlens.sources.scratch import materialize
 
 
 def _seq_of(kind: str) -> Column:
     return F.when(F.col("kind") == kind, F.col("event_seq"))
 
 
-def _event_order() -> Ordering:
-    return Ordering(QUEUE_KEY, ["event_seq"], counter_block(F.col("event_seq")))
+def _is_admission() -> Column:
+    return (F.col("kind") == "seen") & ~F.col("was_in_flight")
 
 
-def queue_stays(events: DataFrame) -> DataFrame:
-    """One row per admission, with its first start, its completion and how often it was seen."""
-    placed = _event_order().running(
+def _in_event_order(events: DataFrame, work: OrderedStep) -> DataFrame:
+    by_seq = BlockedOrdering(QUEUE_KEY, ["event_seq"], counter_block(F.col("event_seq")))
+    return in_order(events, by_seq, work)
+
+
+def _with_flight_state(events: DataFrame, by_link: Ordering) -> DataFrame:
+    """The distinct events, each with its link's ``last_completed`` and ``was_in_flight``."""
+    placed = by_link.running(
         events.distinct(),
         inclusive=False,
-        last_seen=running_max(_seq_of("seen")),
-        last_completed=running_max(_seq_of("completed")),
+        last_seen=max_of(_seq_of("seen")),
+        last_completed=max_of(_seq_of("completed")),
     )
-    in_flight = F.col("last_seen") == F.greatest("last_seen", "last_completed")
+    seen_last = F.col("last_seen") == F.greatest("last_seen", "last_completed")
+    return placed.withColumn("was_in_flight", seen_last.eqNullSafe(True))
+
+
+def queue_stays(events: DataFrame) -> DataFrame:
+    """One row per admission, with its first start, its completion and how often it was seen."""
+    started_in_flight = F.when(F.col("was_in_flight"), _seq_of("started"))
     return (
-        placed.groupBy(*QUEUE_KEY, "last_completed")
+        _in_event_order(events, _with_flight_state)
+        .groupBy(*QUEUE_KEY, "last_completed")
         .agg(
             F.min(_seq_of("seen")).alias("admitted_seq"),
             F.min_by("cycle_no", _seq_of("seen")).alias("admitted_cycle"),
             F.min_by("ts", _seq_of("seen")).alias("admitted_at"),
-            F.min_by("ts", F.when(in_flight, _seq_of("started"))).alias("started_at"),
+            F.min_by("ts", started_in_flight).alias("started_at"),
             F.min_by("ts", _seq_of("completed")).alias("completed_at"),
             F.count(_seq_of("seen")).alias("times_seen"),
         )
@@ -74,30 +95,27 @@ def link_lifecycle(events: DataFrame) -> DataFrame:
     )
 
 
-def admitting_events(events: DataFrame) -> DataFrame:
-    """The ``seen`` events that admitted their link."""
-    relevant = events.where(F.col("kind").isin("seen", "completed")).distinct()
-    return (
-        _event_order()
-        .lagged(relevant, previous_kind=("kind", 1))
-        .where((F.col("kind") == "seen") & ~F.col("previous_kind").eqNullSafe("seen"))
-        .select("event_seq", *QUEUE_KEY, "cycle_no", "ts")
-    )
+def admissions(events: DataFrame) -> DataFrame:
+    """The ``seen`` events that admitted their link, numbered per collector and link from 1."""
 
+    def admit(rows: DataFrame, by_link: Ordering) -> DataFrame:
+        admitted = _with_flight_state(rows, by_link).where(_is_admission())
+        return by_link.numbered(admitted, "admission_no", start=1)
 
-def number_admissions(admissions: DataFrame) -> DataFrame:
-    """Add ``admission_no``, counting the admissions of each collector and link from 1."""
-    numbered = _event_order().numbered(admissions, "admission_no", start=1)
-    return numbered.select(*admissions.columns, "admission_no")
+    return _in_event_order(events, admit).select(ADMISSIONS.names)
 
 
 def capture_backlog(events: DataFrame) -> DataFrame:
     """Admissions and starts per discovery cycle, and the links still waiting for a worker."""
-    cycle = ["collector_id", "cycle_no"]
-    started = events.groupBy(cycle).agg(F.count_distinct(_seq_of("started")).alias("started"))
-    admitted = admitting_events(events).groupBy(cycle).agg(F.count("*").alias("admitted"))
-    counts = started.join(admitted, cycle, "left").fillna(0, ["admitted"])
-    cycles = Ordering(["collector_id"], ["cycle_no"], counter_block(F.col("cycle_no")))
-    return cycles.running(counts, waiting=running_sum(F.col("admitted") - F.col("started"))).select(
-        *cycle, "admitted", "started", "waiting", (F.col("waiting") > 0).alias("is_backlogged")
+    cycles = materialize(
+        _in_event_order(events, _with_flight_state)
+        .groupBy("collector_id", "cycle_no")
+        .agg(
+            F.count_if(_is_admission()).alias("admitted"),
+            F.count(_seq_of("started")).alias("started"),
+        )
     )
+    by_cycle = BlockedOrdering(["collector_id"], ["cycle_no"], counter_block(F.col("cycle_no")))
+    change = sum_of(F.col("admitted") - F.col("started"))
+    backlog = in_order(cycles, by_cycle, lambda rows, order: order.running(rows, waiting=change))
+    return backlog.select(*cycles.columns, "waiting", (F.col("waiting") > 0).alias("is_backlogged"))

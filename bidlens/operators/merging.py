@@ -1,35 +1,94 @@
-"""Incremental merges into stored tables. Only the affected keys are written, and applying the same
-input twice changes nothing, so a stopped merge is simply run again."""
+"""Incremental merges into stored tables.
+
+Only the affected keys are written, and applying the same input twice changes nothing, so a stopped
+merge is simply run again.
+"""
 
 from __future__ import annotations
 
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidlens.functions.times import date_of
+from bidlens.operators.bidders import bid_activity, user_summary
 from bidlens.operators.cleaning import clean_bids
+from bidlens.operators.skew import attach
 from bidlens.schemas import BID_HISTORY
+from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
 
 
+def _auction_ids(rows: DataFrame) -> DataFrame:
+    return rows.select("auction_id").distinct()
+
+
 def merge_bids(target: Table, incoming: DataFrame) -> None:
     """Merge raw bids into a cleaned table keyed by ``auction_id``, renumbering their auctions.
 
     ``bid_date`` is filled in for targets that have such a column.
     """
-    affected = incoming.select("auction_id").distinct()
+    affected = _auction_ids(incoming)
     stored = target.lookup(affected).select(BID_HISTORY.names)
     merged = clean_bids(stored.union(incoming.select(BID_HISTORY.names)))
-    target.upsert(merged.withColumn("bid_date", F.col("retrieval_time").cast("date")), affected)
+    target.upsert(merged.withColumn("bid_date", date_of("retrieval_time")), affected)
+
 
+def with_merge_action(target: Table, key: list[str], compared: list[str]) -> DataFrame:
+    """The table's rows, each ``inserted``, ``updated`` or ``unchanged`` since it was created.
 
-def with_merge_action(
-    after: DataFrame, before: DataFrame, key: list[str], compared: list[str]
-) -> DataFrame:
-    """Label each row of ``after`` as ``inserted``, ``updated`` or ``unchanged`` since ``before``."""
-    earlier = before.select(*key, F.struct(*compared).alias("_before"))
+    Only the auctions that a merge has rewritten are compared with their first version.
+    """
+    untouched, rewritten = target.read_split()
+    before = attach(target.read_initial(), _auction_ids(rewritten), ["auction_id"], "left_semi")
     action = (
         F.when(F.isnull("_before"), "inserted")
         .when(F.col("_before") == F.struct(*compared), "unchanged")
         .otherwise("updated")
     )
-    return after.join(earlier, key, "left").select(*after.columns, action.alias("merge_action"))
+    return (
+        rewritten.join(before.select(*key, F.struct(*compared).alias("_before")), key, "left")
+        .select(*rewritten.columns, action.alias("merge_action"))
+        .union(untouched.withColumn("merge_action", F.lit("unchanged")))
+    )
+
+
+class BidderTables(NamedTuple):
+    """A stored bidder summary and the stored tables that it is computed from."""
+
+    bids: Table
+    auctions: Table
+    activity: Table
+    users: Table
+
+
+def _with_auctions_replaced(rows: DataFrame, ids: DataFrame, newer: DataFrame) -> DataFrame:
+    return attach(rows, ids, ["auction_id"], "left_anti").unionByName(newer)
+
+
+def merge_into_user_summary(
+    tables: BidderTables, new_bids: DataFrame, new_auctions: DataFrame, bid_cost: Decimal
+) -> None:
+    """Merge bids and auction versions, and insert, update or delete the bidders they affect.
+
+    Those are the old and new bidders and winners of the changed auctions. Their rows are rebuilt
+    from stored per-auction totals, so the bids of other auctions are not read again.
+    """
+    rebid, revised = _auction_ids(new_bids), _auction_ids(new_auctions)
+    merge_bids(tables.bids, new_bids)
+    new_activity = materialize(bid_activity(tables.bids.lookup(rebid)))
+
+    entrants = tables.activity.lookup(rebid).union(new_activity).select("bidder")
+    first_versions = tables.auctions.read_initial().join(revised, "auction_id", "left_semi")
+    winners = first_versions.union(tables.auctions.lookup(revised)).union(new_auctions)
+    affected = materialize(entrants.union(winners.select("winner")).dropna().distinct())
+
+    activity = _with_auctions_replaced(tables.activity.read(), rebid, new_activity)
+    auctions = _with_auctions_replaced(tables.auctions.read(), revised, new_auctions)
+    their_activity = attach(activity, affected, ["bidder"], "left_semi")
+    tables.users.upsert(user_summary(their_activity, auctions, bid_cost), affected)
+    # Last, so that a rerun after a stop can still tell who was in the replaced versions.
+    tables.activity.upsert(new_activity, rebid)
+    tables.auctions.upsert(new_auctions, revised)

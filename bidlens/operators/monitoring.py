@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.times import DAY, HOUR, add_seconds, period_index, seconds_between
-from bidlens.operators.skew import Ordering, running_max, running_min
+from bidlens.operators.ordering import BlockedOrdering, max_of, min_of
 
 # Seconds of silence that are normal for each hour of the day.
 HOURLY_THRESHOLDS = {
@@ -47,9 +47,9 @@ def freshness_check(
     """
     writes = objects.select("last_modified").distinct().withColumn("time", F.col("last_modified"))
     events = writes.unionByName(checks.withColumn("time", F.col("as_of")), allowMissingColumns=True)
-    timeline = Ordering([], ["time", F.asc_nulls_first("as_of")], period_index("time", HOUR))
+    timeline = BlockedOrdering([], ["time", F.asc_nulls_first("as_of")], period_index("time", HOUR))
     return (
-        timeline.running(events, newest_modified=running_max(F.col("last_modified")))
+        timeline.running(events, newest_modified=max_of(F.col("last_modified")))
         .where(F.isnotnull("as_of"))
         .select(
             "as_of",
@@ -67,7 +67,7 @@ def freshness_check(
 
 def hour_thresholds(objects: DataFrame) -> DataFrame:
     """The longest silence seen before a write, by the hour of day of that write."""
-    timeline = Ordering([], ["last_modified"], period_index("last_modified", HOUR))
+    timeline = BlockedOrdering([], ["last_modified"], period_index("last_modified", HOUR))
     return (
         timeline.lagged(objects.select("last_modified").distinct(), before=("last_modified", 1))
         .where(F.isnotnull("before"))
@@ -105,10 +105,10 @@ def freshness_backtest(checks: DataFrame, objects: DataFrame, test_days: int = 1
 
 def stale_episodes(verdicts: DataFrame) -> DataFrame:
     """Runs of stale checks. The checks of one run are those that share their next fresh check."""
-    backwards = Ordering([], [F.desc("as_of")], -period_index("as_of", DAY))
+    backwards = BlockedOrdering([], [F.desc("as_of")], -period_index("as_of", DAY))
     fresh_at = F.when(~F.col("is_stale"), F.col("as_of"))
     return (
-        backwards.running(verdicts, next_fresh=running_min(fresh_at))
+        backwards.running(verdicts, next_fresh=min_of(fresh_at))
         .where("is_stale")
         .groupBy("next_fresh")
         .agg(

@@ -5,7 +5,9 @@ Each page is parsed once, where it is scanned. Only the few values found on it a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,19 +25,25 @@ from bidlens.schemas import MONEY, PAGE_KEY
 # How many rows from the top of a page's bid table are read.
 VISIBLE_ROWS = 8
 
+_PAGES_PER_SLICE = 256
+
 # Ships the helper's code with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
 
-def _extract(pages: DataFrame, read_page: Callable[[str], object], fields: str) -> DataFrame:
-    """Replace ``html`` by the column ``found``, holding what ``read_page`` returns for it."""
+def _extract(pages: DataFrame, read: Callable[[Iterable[str]], Iterator], fields: str) -> DataFrame:
+    """Replace ``html`` by the column ``found``, holding what ``read`` yields for it."""
     found_type = DataType.fromDDL(fields)
     arrow_type = to_arrow_type(found_type)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [read_page(html.as_py() or "") for html in batch["html"]]
-            yield batch.drop_columns("html").append_column("found", pa.array(found, arrow_type))
+            results = read(html.as_py() or "" for html in batch["html"])
+            # Short slices keep few Python objects alive, which spares the garbage collector.
+            for start in range(0, batch.num_rows, _PAGES_PER_SLICE):
+                found = pa.array(islice(results, _PAGES_PER_SLICE), arrow_type)
+                part = batch.slice(start, _PAGES_PER_SLICE).drop_columns("html")
+                yield part.append_column("found", found)
 
     schema = StructType([*pages.drop("html").schema, StructField("found", found_type)])
     return spread(pages).mapInArrow(read_batches, schema)
@@ -67,8 +75,8 @@ def _outcome_of(found: Column) -> Column:
     )
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """What each distinct auction page shows.
+def page_facts(pages: DataFrame, visible_rows: int = VISIBLE_ROWS) -> DataFrame:
+    """What each auction page shows, without a shuffle; a repeated page gives a repeated row.
 
     ``phase`` is ``ended`` once a winning price is shown, ``pending`` while its place is still
     blank, ``live`` with a countdown and a bid table, and otherwise ``unreadable``. ``timer``,
@@ -83,8 +91,9 @@ def page_facts(pages: DataFrame) -> DataFrame:
         .otherwise("unreadable")
     )
     is_live = found.timer.isNotNull()
-    rows = F.transform(F.slice(found.rows, 1, VISIBLE_ROWS), _bid_of)
-    facts = _extract(pages, markup.read_auction_page, markup.AUCTION_PAGE_FIELDS).select(
+    rows = F.transform(found.rows, _bid_of)
+    read = partial(markup.read_auction_pages, max_rows=visible_rows)
+    return _extract(pages, read, markup.AUCTION_PAGE_FIELDS).select(
         *PAGE_KEY,
         "retrieval_time",
         phase.alias("phase"),
@@ -93,7 +102,11 @@ def page_facts(pages: DataFrame) -> DataFrame:
         F.when(is_live, F.filter(rows, lambda bid: bid.price.isNotNull())).alias("bids"),
         _outcome_of(found).alias("outcome"),
     )
-    return distinct_pages(facts)
+
+
+def may_have_ended(pages: DataFrame) -> DataFrame:
+    """The pages that could name a winning price, plainly or through character references."""
+    return pages.where(F.col("html").contains("won") | F.col("html").contains("&#"))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -102,20 +115,20 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def snapshot_states(facts: DataFrame) -> DataFrame:
-    """Phase, countdown and lock state of every page."""
-    return facts.select(*PAGE_KEY, "retrieval_time", "phase", "timer", "lock_state")
+    """Phase, countdown and lock state of every distinct page."""
+    return facts.select(*PAGE_KEY, "retrieval_time", "phase", "timer", "lock_state").distinct()
 
 
 def visible_bids(facts: DataFrame) -> DataFrame:
-    """One row per readable bid on a live page; ``row_pos`` 0 is the top, newest row."""
-    return facts.select(*PAGE_KEY, F.inline("bids"))
+    """One row per readable bid on a distinct live page; ``row_pos`` 0 is the newest row."""
+    return distinct_pages(facts).select(*PAGE_KEY, F.inline("bids"))
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per auction tile of each distinct home page; unreadable parts are null."""
     page_columns = ["collector_id", "cycle_no", "url", "retrieval_time"]
     return (
-        _extract(pages, markup.read_listing_page, markup.LISTING_PAGE_FIELDS)
+        _extract(pages, markup.read_listing_pages, markup.LISTING_PAGE_FIELDS)
         .select(*page_columns, F.posexplode("found").alias("card_pos", "card"))
         .select(
             "collector_id",

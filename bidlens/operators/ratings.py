@@ -1,68 +1,100 @@
 """Iterative ratings of bidders over the networks of outbidding and of winning.
 
-The edges are stored once. Each iteration stores one row per bidder, so a lost executor repeats at
-most one iteration. Joins of edges to ratings read both sides from storage, which lets adaptive
-execution broadcast a small rating table and split the edges of a hub.
+The edges are stored once and the ratings every few iterations, so a lost executor repeats only
+those. Adaptive execution broadcasts a rating table that turns out small and splits a hub's edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.auctions import won_auctions
 from bidlens.operators.bidders import named
-from bidlens.operators.rivalry import outbids
+from bidlens.operators.rivalry import answers
 from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
+_RANK_ITERATIONS_PER_WRITE = 5
+
 
 def _tally(edges: DataFrame, end: str, name: str) -> DataFrame:
     return edges.groupBy(F.col(end).alias("bidder")).agg(F.sum("weight").alias(name))
 
 
-def bidder_rank(bids: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def _pooled_name() -> Column:
+    """The bidder's name, or null for the one pool of all bidders who were never outbid."""
+    return F.when(F.col("times_outbid") > 0, F.col("bidder"))
+
+
+def _rank_flows(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """What an iteration sends to each ``rival``: a ``share`` of one score plus a fixed ``base``."""
+    along_edges = attach(edges, nodes, ["bidder"]).select(
+        "bidder",
+        "rival",
+        (damping * F.col("weight") / F.col("times_outbid")).alias("share"),
+        F.lit(0.0).alias("base"),
+    )
+    from_pool = nodes.select(
+        F.lit(None), "bidder", F.lit(damping / size), F.lit((1 - damping) / size)
+    )
+    receivers = nodes.select(F.col("bidder").alias("rival"), _pooled_name().alias("pooled_rival"))
+    return attach(along_edges.union(from_pool), receivers, ["rival"])
+
+
+def bidder_rank(raw_bids: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank in which being outbid passes weight to the rival.
 
-    Bidders who were never outbid pass their weight evenly to everyone.
+    Bidders who were never outbid pass their weight evenly to everyone. Until the last iteration
+    they are pooled in one node (Ipsen and Selee, 2007), so an iteration is one join and one sum.
     """
-    edges = materialize(outbids(bids).groupBy("bidder", "rival").agg(F.count("*").alias("weight")))
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
+    pairs = materialize(
+        answers(raw_bids).groupBy("bidder", "rival").agg(F.count("bidder").alias("weight"))
+    )
     nodes = materialize(
-        named(bids)
-        .select("bidder")
-        .distinct()
-        .join(_tally(edges, "rival", "outbids"), "bidder", "left")
-        .join(_tally(edges, "bidder", "times_outbid"), "bidder", "left")
+        _tally(pairs, "rival", "outbids")
+        .join(_tally(pairs, "bidder", "times_outbid"), "bidder", "left")
         .fillna(0)
     )
     size = max(nodes.count(), 1)
-    shares = materialize(
-        attach(edges, nodes, ["bidder"]).select(
-            "bidder", "rival", (damping * F.col("weight") / F.col("times_outbid")).alias("share")
-        )
-    )
-    # A score is what arrives along edges plus a floor that is the same for all. The scores add up
-    # to one, so the floor is whatever did not travel along an edge.
-    inflow, floor = nodes.select("bidder", F.lit(0.0).alias("inflow")), 1 / size
-    for _ in range(0 if edges.isEmpty() else iterations):
-        moved = Observation()
-        inflow = materialize(
-            attach(shares, inflow, ["bidder"], "left")
-            .groupBy(F.col("rival").alias("bidder"))
-            .agg(F.sum(F.col("share") * (F.zeroifnull("inflow") + floor)).alias("inflow"))
-            .observe(moved, F.sum("inflow").alias("total"))
+    flows = materialize(_rank_flows(named(pairs), nodes, size, damping))
+    scores = nodes.groupBy(_pooled_name().alias("bidder")).agg((F.count("*") / size).alias("score"))
+    received = F.sum(F.col("share") * F.zeroifnull("score") + F.col("base"))
+    for iteration in range(1, iterations + 1):
+        receiver = F.col("rival" if iteration == iterations else "pooled_rival").alias("bidder")
+        sent = attach(flows, scores, ["bidder"], "left")
+        scores = sent.groupBy(receiver).agg(received.alias("score"))
+        if iteration % _RANK_ITERATIONS_PER_WRITE == 0:
+            scores = materialize(scores)
+    return scores.join(nodes, "bidder")
+
+
+def _next_strengths(contests: DataFrame, ratings: DataFrame) -> DataFrame:
+    sides = ("winner", "loser")
+    for side in sides:
+        contests = attach(contests, ratings.toDF(side, f"{side}_strength"), [side])
+    pressure = F.col("weight") / (F.col("winner_strength") + F.col("loser_strength"))
+    terms = [
+        F.struct(
+            F.col(side).alias("bidder"),
+            F.col(f"{side}_strength").alias("strength"),
+            (F.col("weight") * int(side == "winner")).alias("wins"),
+            pressure.alias("pressure"),
         )
-        floor = (1 - moved.get["total"]) / size
-    return nodes.join(inflow, "bidder", "left").select(
-        "bidder", (F.zeroifnull("inflow") + floor).alias("score"), "outbids", "times_outbid"
-    )
+        for side in sides
+    ]
+    strength = (F.sum("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))
+    both_sides = contests.select(F.inline(F.array(*terms)))
+    return both_sides.groupBy("bidder").agg(strength.alias("strength"))
 
 
 def bidder_strength(auctions: DataFrame, bids: DataFrame, iterations: int = 20) -> DataFrame:
     """Bradley-Terry strengths from each winner beating every other bidder of the auction.
 
     Everyone also gets one win and one loss against an opponent of strength 1, which keeps the
-    unbeaten and the winless finite.
+    unbeaten and the winless finite. The update is that of Hunter (2004).
     """
     entries = named(bids).select("auction_id", F.col("bidder").alias("loser")).distinct()
     contests = materialize(
@@ -71,34 +103,12 @@ def bidder_strength(auctions: DataFrame, bids: DataFrame, iterations: int = 20)
         .groupBy("winner", "loser")
         .agg(F.count("*").alias("weight"))
     )
-    ratings = (
+    records = materialize(
         _tally(contests, "winner", "wins")
         .join(_tally(contests, "loser", "losses"), "bidder", "full")
         .fillna(0)
-        .withColumn("strength", F.lit(1.0))
-    )
-    sides = F.array(
-        *[
-            F.struct(
-                F.col(side).alias("bidder"),
-                F.col(f"{side}_strength").alias("strength"),
-                F.lit(int(side == "winner")).alias("won"),
-            )
-            for side in ("winner", "loser")
-        ]
     )
-    pressure = F.col("weight") / (F.col("winner_strength") + F.col("loser_strength"))
-    wins = F.sum(F.col("weight") * F.col("won"))
-    update = [
-        wins.alias("wins"),
-        (F.sum("weight") - wins).alias("losses"),
-        ((wins + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))).alias("strength"),
-    ]
+    ratings = records.select("bidder", F.lit(1.0).alias("strength"))
     for _ in range(iterations):
-        rated = contests
-        for side in ("winner", "loser"):
-            current = ratings.select("bidder", "strength").toDF(side, f"{side}_strength")
-            rated = attach(rated, current, [side])
-        terms = rated.select("weight", pressure.alias("pressure"), F.inline(sides))
-        ratings = materialize(terms.groupBy("bidder").agg(*update))
-    return ratings
+        ratings = materialize(_next_strengths(contests, ratings))
+    return records.join(ratings, "bidder")

@@ -2,56 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions.money import cents, from_cents
+from bidlens.functions.money import cents
 from bidlens.functions.times import seconds_between
 from bidlens.operators.bidders import named
-from bidlens.operators.skew import BLOCK_WIDTH, counter_block
+from bidlens.operators.cleaning import in_bid_order
+from bidlens.operators.ordering import Ordering, max_of
 from bidlens.sources.scratch import materialize
 
 
-def _in_block() -> WindowSpec:
-    return Window.partitionBy("auction_id", "block").orderBy("step")
+def _answers(bids: DataFrame, by_auction: Ordering) -> DataFrame:
+    placed = bids.select(
+        "auction_id",
+        "price",
+        F.col("bidder").alias("rival"),
+        F.col("retrieval_time").alias("outbid_at"),
+    )
+    paired = by_auction.lagged(
+        placed, price_before=("price", 1), bidder=("rival", 1), bid_at=("outbid_at", 1)
+    )
+    is_next_cent = cents("price") == cents("price_before") + 1
+    outbid = F.when(is_next_cent & (F.col("bidder") != F.col("rival")), F.col("bidder"))
+    return paired.withColumn("bidder", outbid).where(F.isnotnull("rival"))
 
 
-def outbids(bids: DataFrame) -> DataFrame:
-    """One row per bid placed exactly one cent above the bid of another known bidder.
+def answers(raw_bids: DataFrame) -> DataFrame:
+    """Each bid of a known ``rival``, with the ``bidder`` whom it outbid.
 
-    ``step`` is the higher price in cents, ``rival`` placed it and ``bidder`` was outbid. Auctions
-    are cut into blocks of prices; a block's last bid is also sent to the next, so one pass suffices.
+    That is the other known bidder exactly one cent below, and null if there is none.
     """
-    step = F.col("step")
-    blocks = F.sequence(counter_block(step), counter_block(step + 1))
-    return (
-        named(bids)
-        .select("auction_id", cents("price").alias("step"), "bidder", "retrieval_time")
-        .withColumn("block", F.explode(blocks))
-        .select(
-            "auction_id",
-            "block",
-            "step",
-            F.lag("step").over(_in_block()).alias("step_before"),
-            F.lag("bidder").over(_in_block()).alias("bidder"),
-            F.lag("retrieval_time").over(_in_block()).alias("bid_at"),
-            F.col("bidder").alias("rival"),
-            F.col("retrieval_time").alias("outbid_at"),
-        )
-        .where((F.col("step_before") == step - 1) & (F.col("bidder") != F.col("rival")))
-        .drop("step_before")
-    )
+    return in_bid_order(raw_bids, _answers)
 
 
-def bidder_rivals(bids: DataFrame, top: int = 3) -> DataFrame:
+def bidder_rivals(raw_bids: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` rivals who most often outbid each bidder."""
     pairs = materialize(
-        outbids(bids)
+        named(answers(raw_bids))
+        .groupBy("auction_id", "bidder", "rival")
+        .count()
         .groupBy("bidder", "rival")
-        .agg(
-            F.count("*").alias("times_outbid"),
-            F.count_distinct("auction_id").alias("count_auctions"),
-        )
+        .agg(F.sum("count").alias("times_outbid"), F.count("*").alias("count_auctions"))
     )
     totals = pairs.groupBy("bidder").agg(F.sum("times_outbid").alias("total"))
     fiercest = Window.partitionBy("bidder").orderBy(F.desc("times_outbid"), "rival")
@@ -70,66 +62,42 @@ def bidder_rivals(bids: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
-def _join_stretches(stretches: DataFrame, group: list[str]) -> DataFrame:
-    """Fuse, within ``group``, the stretches of one pair of bidders that follow on one another."""
-    in_order = Window.partitionBy(*group).orderBy("step")
-
-    def before(name: str) -> Column:
-        return F.lag(name).over(in_order)
-
-    follows = (before("pair") == F.col("pair")) & (before("last_step") + 1 == F.col("step"))
+def _exchanges(bids: DataFrame, by_auction: Ordering) -> DataFrame:
+    """The outbids, each with the ``first_price`` of the unbroken exchange that it belongs to."""
+    steps = by_auction.lagged(
+        named(_answers(bids, by_auction)), last_step_price=("price", 1), last_outbid=("bidder", 1)
+    )
+    follows_on = F.col("last_step_price") == F.col("price_before")
+    strikes_back = F.col("last_outbid") == F.col("rival")
+    opening_price = F.when(~(follows_on & strikes_back).eqNullSafe(True), F.col("price_before"))
+    return by_auction.running(steps, first_price=max_of(opening_price))
+
+
+def bidding_duels(raw_bids: DataFrame, min_bids: int = 10) -> DataFrame:
+    """Longest runs of at least ``min_bids`` bids in which two bidders strictly alternate."""
+    by_responder = (cents("price") - cents("first_price")) % 2 == 1
+    opener = F.when(by_responder, F.col("bidder")).otherwise(F.col("rival"))
+    responder = F.when(by_responder, F.col("rival")).otherwise(F.col("bidder"))
+    count_bids = F.col("count_bids")
+    last_bidder = F.when(count_bids % 2 == 1, F.col("opener")).otherwise(F.col("responder"))
     return (
-        stretches.withColumn("own_start", F.when(~follows.eqNullSafe(True), F.col("step")))
-        .withColumn("start", F.max("own_start").over(in_order))
-        .groupBy(*group, "start", "pair")
+        in_bid_order(raw_bids, _exchanges)
+        .groupBy("auction_id", "first_price", opener.alias("opener"), responder.alias("responder"))
         .agg(
-            F.max("last_step").alias("last_step"),
-            F.min_by("opener_side", "step").alias("opener_side"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
+            F.max("price").alias("last_price"),
+            (F.count("*") + 1).alias("count_bids"),
+            F.min(F.least("bid_at", "outbid_at")).alias("first_at"),
+            F.max(F.greatest("bid_at", "outbid_at")).alias("last_at"),
         )
-        .withColumnRenamed("start", "step")
-    )
-
-
-def bidding_duels(bids: DataFrame, min_bids: int = 10) -> DataFrame:
-    """Longest runs of at least ``min_bids`` bids in which two bidders strictly alternate.
-
-    Runs are found within each block of prices. Only those that touch a block's edge, two at most
-    per block, are then brought together per auction.
-    """
-    single_steps = outbids(bids).select(
-        "auction_id",
-        "block",
-        "step",
-        F.col("step").alias("last_step"),
-        F.array(F.least("bidder", "rival"), F.greatest("bidder", "rival")).alias("pair"),
-        (F.col("bidder") > F.col("rival")).cast("int").alias("opener_side"),
-        F.least("bid_at", "outbid_at").alias("first_at"),
-        F.greatest("bid_at", "outbid_at").alias("last_at"),
-    )
-    count_bids = F.col("last_step") - F.col("step") + 2
-    at_edge = (F.col("step") % BLOCK_WIDTH == 0) | ((F.col("last_step") + 1) % BLOCK_WIDTH == 0)
-    pieces = (
-        _join_stretches(single_steps, ["auction_id", "block"])
-        .where(at_edge | (count_bids >= min_bids))
-        .withColumn("complete_from", F.when(~at_edge, F.col("step")))
-    )
-
-    def bidder_of(turn: Column | int) -> Column:
-        return F.get("pair", ((F.col("opener_side") + turn) % 2).cast("int"))
-
-    return (
-        _join_stretches(pieces, ["auction_id", "complete_from"])
         .where(count_bids >= min_bids)
         .select(
             "auction_id",
-            from_cents(F.col("step") - 1).alias("first_price"),
-            from_cents(F.col("last_step")).alias("last_price"),
-            count_bids.alias("count_bids"),
-            bidder_of(0).alias("opener"),
-            bidder_of(1).alias("responder"),
-            bidder_of(count_bids - 1).alias("last_bidder"),
+            "first_price",
+            "last_price",
+            "count_bids",
+            "opener",
+            "responder",
+            last_bidder.alias("last_bidder"),
             seconds_between("first_at", "last_at").alias("duration_seconds"),
         )
     )

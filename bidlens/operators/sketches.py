@@ -36,7 +36,7 @@ def approx_item_bidders(sketches: DataFrame) -> DataFrame:
 
 
 def approx_response_quantiles(
-    bids: DataFrame, min_responses: int = 50, rank_error: float = 0.001
+    raw_bids: DataFrame, min_responses: int = 50, rank_error: float = 0.001
 ) -> DataFrame:
     """The 10th, 50th and 90th percentile of each busy bidder's response times."""
     percents = (10, 50, 90)
@@ -44,7 +44,7 @@ def approx_response_quantiles(
         "response_seconds", [percent / 100 for percent in percents], ceil(1 / rank_error)
     )
     return (
-        named(bid_responses(bids))
+        named(bid_responses(raw_bids))
         .groupBy("bidder")
         .agg(
             F.count("response_seconds").alias("count_responses"),

@@ -7,19 +7,18 @@ send all its rows to one task, so the operators use these forms instead.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of a block where rows are ordered by a counter, such as cents or a sequence number.
-BLOCK_WIDTH = 16_384
+from bidlens.sources.scratch import materialize
 
+# A key with more rows than this is hot, and its rows are never brought together in one task.
+HOT_KEY_ROWS = 50_000
+# The longest list of hot keys that is broadcast. A longer one is joined by shuffle.
+BROADCAST_KEYS = 100_000
 
-def counter_block(counter: Column) -> Column:
-    """The block that holds an integer position."""
-    return F.floor(counter / BLOCK_WIDTH)
+Step = Callable[[DataFrame], DataFrame]
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -45,6 +44,29 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def per_key(
+    rows: DataFrame, keys: Sequence[str], work: Step, hot_work: Step | None = None
+) -> DataFrame:
+    """Run ``work``, which treats each key on its own, with one shuffle for all but the hot keys.
+
+    Ordinary keys are partitioned once, and every window, grouping and join of ``work`` that
+    includes the key reuses that partitioning. Hot keys are set apart for ``hot_work``, by default
+    ``work`` itself, which must not put a whole key into one task.
+
+    The keys are counted first, so ``rows`` should be stored rather than costly to compute.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot_keys = sizes.where(F.col("_rows") > HOT_KEY_ROWS).select(*keys)
+    if hot_keys.isEmpty():
+        return work(rows.repartition(*keys))
+    hot_keys = materialize(hot_keys)
+    if hot_keys.count() <= BROADCAST_KEYS:
+        hot_keys = F.broadcast(hot_keys)
+    ordinary = attach(rows, hot_keys, keys, "left_anti").repartition(*keys)
+    hot = attach(rows, hot_keys, keys, "left_semi")
+    return work(ordinary).unionByName((hot_work or work)(hot))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan among all cores ahead of costly per-row work, if it has too few splits.
 
@@ -54,95 +76,3 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
-
-
-class Running(NamedTuple):
-    """An aggregate that can be computed per block and carried into later blocks."""
-
-    value: Column
-    fold: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def running_sum(value: Column) -> Running:
-    """Total so far; 0 before the first value."""
-    return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
-
-
-def running_max(value: Column) -> Running:
-    """Greatest non-null value so far."""
-    return Running(value, F.max, F.greatest)
-
-
-def running_min(value: Column) -> Running:
-    """Least non-null value so far."""
-    return Running(value, F.min, F.least)
-
-
-@dataclass(frozen=True)
-class Ordering:
-    """Window functions over ``order`` within ``keys``, computed block by block.
-
-    ``block`` must never decrease along ``order``. Each block is a window partition of its own, and
-    only a few summary rows per block meet in one task per key. Keys must not be null; wrap nullable
-    columns in a struct. With no keys the order is global.
-    """
-
-    keys: Sequence[str]
-    order: Sequence[Column | str]
-    block: Column
-
-    def _within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-
-    def running(self, rows: DataFrame, inclusive: bool = True, **totals: Running) -> DataFrame:
-        """Add running aggregates over the earlier rows and, if ``inclusive``, the row itself."""
-        group = [*self.keys, "_block"]
-        blocked = rows.withColumn("_block", self.block)
-        blocks = Window.partitionBy(*self.keys).orderBy("_block")
-        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            blocked.groupBy(group)
-            .agg(*[total.fold(total.value).alias(f"_{name}") for name, total in totals.items()])
-            .select(
-                *group,
-                F.row_number().over(blocks).alias("_block_no"),
-                *[t.fold(F.col(f"_{n}")).over(earlier).alias(f"_{n}") for n, t in totals.items()],
-            )
-            .where(F.col("_block_no") > 1)
-        )
-        frame = self._within_block().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return (
-            blocked.withColumns({n: t.fold(t.value).over(frame) for n, t in totals.items()})
-            .join(carried, group, "left")
-            .withColumns({n: t.combine(F.col(f"_{n}"), F.col(n)) for n, t in totals.items()})
-            .drop("_block", "_block_no", *[f"_{name}" for name in totals])
-        )
-
-    def numbered(self, rows: DataFrame, name: str, start: int) -> DataFrame:
-        """Number the rows of each key from ``start`` in the integer column ``name``."""
-        counted = self.running(rows, **{name: running_sum(F.lit(1))})
-        return counted.withColumn(name, (F.col(name) + (start - 1)).cast("int"))
-
-    def lagged(self, rows: DataFrame, **lags: tuple[str, int]) -> DataFrame:
-        """Add, for each ``name=(column, offset)``, the column's value ``offset`` rows earlier.
-
-        Only the first rows of a block look into other blocks. They are settled in a second window
-        over just the first and last rows of every block.
-        """
-        depth = max(offset for _, offset in lags.values())
-        within = self._within_block()
-        across = Window.partitionBy(*self.keys).orderBy(*self.order)
-        placed = rows.withColumn("_block", self.block).withColumns(
-            {
-                "_is_head": F.row_number().over(within) <= depth,
-                "_is_tail": F.lead("_block", depth).over(within).isNull(),
-                **{name: F.lag(*lag).over(within) for name, lag in lags.items()},
-            }
-        )
-        heads = (
-            placed.where(F.col("_is_head") | F.col("_is_tail"))
-            .withColumns({name: F.lag(*lag).over(across) for name, lag in lags.items()})
-            .where("_is_head")
-        )
-        return placed.where(~F.col("_is_head")).union(heads).select(*rows.columns, *lags)

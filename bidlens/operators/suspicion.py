@@ -31,7 +31,7 @@ def _timing(bids: DataFrame) -> DataFrame:
     """Hand-placed bids whose response times vary far less than the typical bidder's."""
     manual = ~F.col("is_automatic") & F.col("response_seconds").between(0, MINUTE)
     spreads = materialize(
-        named(bid_responses(bids))
+        named(bids)
         .where(manual)
         .groupBy("bidder")
         .agg(F.stddev_samp("response_seconds").alias("spread"), F.count("*").alias("responses"))
@@ -81,13 +81,13 @@ def _company(bids: DataFrame) -> DataFrame:
     )
 
 
-def suspicious_bidder_scores(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+def suspicious_bidder_scores(auctions: DataFrame, raw_bids: DataFrame) -> DataFrame:
     """Four signals from 0 to 1 for every bidder, their combined score and the strongest of them.
 
     Signals combine like independent chances, each worth at most 0.8: one extreme signal gives a
     high score, and several moderate ones add up.
     """
-    bids = materialize(bids)
+    bids = materialize(bid_responses(raw_bids))
     signals = [_stamina(bids), _timing(bids), _winnings(auctions, bids), _company(bids)]
     scores = {signal: F.col(f"{signal}_score") for signal in SIGNALS}
     innocence = prod(1 - 0.8 * score for score in scores.values())

@@ -9,38 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import archive_records, cleaning, merging
-from bidlens.plans.inputs import auctions_in, objects_in, output_folder
-from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY, REJECTED_RECORDS
+from bidlens.plans import outputs
+from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
+from bidlens.plans.outputs import output_folder
+from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY
 from bidlens.sources.archive import Archive, bid_csv
 from bidlens.sources.scratch import materialize
-from bidlens.sources.store import Table
 from bidlens.sources.tables import publish_view, read_table
 
 
-def _accept(records: DataFrame, output: str | None, quarantine: str) -> DataFrame:
-    """The valid ``records``, once the others are stored in the table ``quarantine``."""
-    spark, records = records.sparkSession, materialize(records)
-    folder = f"{output_folder(spark, output)}/{quarantine}"
-    rejected = archive_records.invalid(records)
-    Table(spark, folder, REJECTED_RECORDS, ["object_key"]).upsert(rejected, keys=records)
-    return archive_records.valid(records)
-
-
-def _clean_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_bids(read_table(spark, data_dir, "bid_history"))
-
-
 def bid_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the cleaned bids as CSV, replacing the same auctions only, and read the folder back."""
+    """Export the cleaned bids as CSV, replacing the same auctions only, and read them back."""
     export = bid_csv(spark, f"{output_folder(spark, output)}/csv")
-    export.upsert(materialize(_clean_bids(spark, data_dir)))
+    export.upsert(cleaning.clean_bids(raw_bids_in(spark, data_dir)), raw_bids_in(spark, data_dir))
     return export.read()
 
 
 def archive_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the cleaned auctions with their bids, and total what reads back for each auction."""
     archive = Archive(spark, f"{output_folder(spark, output)}/archive")
-    archive.store(materialize(auctions_in(spark, data_dir)), materialize(_clean_bids(spark, data_dir)))
+    auctions = materialize(auctions_in(spark, data_dir))
+    archive.store(auctions, cleaning.clean_bids(raw_bids_in(spark, data_dir)))
     totals = (
         archive.bids.read()
         .groupBy("auction_id")
@@ -59,25 +48,18 @@ def archive_read_bids(
     spark: SparkSession, data_dir: str, output: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
     """Read the archive's bids as a typed view, storing bad records in ``bid_quarantine``."""
-    records = archive_records.bid_records(objects_in(spark, data_dir, archive_dir))
-    bids = _accept(records, output, "bid_quarantine").select("object_key", *BID_HISTORY.names)
-    return publish_view(bids, "archive_read_bids")
-
-
-def archived_auctions(
-    spark: SparkSession, data_dir: str, output: str | None, archive_dir: str | None
-) -> DataFrame:
-    """The archive's valid auction records, each with its place in its object."""
-    records = archive_records.auction_records(objects_in(spark, data_dir, archive_dir))
-    return _accept(records, output, "auction_quarantine")
+    objects = objects_in(spark, data_dir, archive_dir)
+    bids = outputs.accepted_bids(objects, output_folder(spark, output))
+    return publish_view(bids.select("object_key", *BID_HISTORY.names), "archive_read_bids")
 
 
 def archive_read_auctions(
     spark: SparkSession, data_dir: str, output: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
-    """Read the archive's auctions as a typed view, storing bad records in ``auction_quarantine``."""
-    auctions = archived_auctions(spark, data_dir, output, archive_dir).drop("record_no")
-    return publish_view(auctions, "archive_read_auctions")
+    """Read the archive's auctions as a typed view; bad records go to ``auction_quarantine``."""
+    objects = objects_in(spark, data_dir, archive_dir)
+    auctions = outputs.accepted_auctions(objects, output_folder(spark, output))
+    return publish_view(auctions.drop("record_no"), "archive_read_auctions")
 
 
 def archive_audit(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
@@ -90,27 +72,15 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_records.archive_manifest(read_table(spark, data_dir, "auction"))
 
 
-def merged_bids(spark: SparkSession, data_dir: str, output: str) -> Table:
-    """The table that archived bids are merged into, created from the cleaned bids if need be."""
-    return Table.starting_as(_clean_bids(spark, data_dir), f"{output}/merged_bids", ["auction_id"])
-
-
-def merged_auctions(spark: SparkSession, data_dir: str, output: str) -> Table:
-    """The table that archived auctions are merged into, created from the cleaned ones if need be."""
-    cleaned = auctions_in(spark, data_dir)
-    return Table.starting_as(cleaned, f"{output}/merged_auctions", ["auction_id"])
-
-
 def merge_archive_bids(
     spark: SparkSession, data_dir: str, output: str | None = None, archive_dir: str | None = None
 ) -> DataFrame:
     """Fill the gaps of the cleaned bid table from the archive, and tell what became of each bid."""
     output = output_folder(spark, output)
-    target = merged_bids(spark, data_dir, output)
-    merging.merge_bids(target, archive_read_bids(spark, data_dir, output, archive_dir))
-    return merging.with_merge_action(
-        target.read(), target.read_initial(), BID_KEY, cleaning.BID_DETAILS
-    )
+    target = outputs.merged_bids(spark, data_dir, output)
+    archived = outputs.accepted_bids(objects_in(spark, data_dir, archive_dir), output)
+    merging.merge_bids(target, archived)
+    return merging.with_merge_action(target, BID_KEY, cleaning.BID_DETAILS)
 
 
 def upsert_archive_auctions(
@@ -118,9 +88,7 @@ def upsert_archive_auctions(
 ) -> DataFrame:
     """Replace stored auctions by their latest archived version, and tell what became of each."""
     output = output_folder(spark, output)
-    target = merged_auctions(spark, data_dir, output)
-    archived = archived_auctions(spark, data_dir, output, archive_dir)
-    target.upsert(archive_records.latest_versions(archived))
-    return merging.with_merge_action(
-        target.read(), target.read_initial(), ["auction_id"], AUCTION.names
-    )
+    target = outputs.merged_auctions(spark, data_dir, output)
+    archived = outputs.accepted_auctions(objects_in(spark, data_dir, archive_dir), output)
+    target.upsert(archive_records.latest_versions(archived), keys=archived)
+    return merging.with_merge_action(target, ["auction_id"], AUCTION.names)

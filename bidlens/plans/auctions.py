@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import auctions, calendar
-from bidlens.plans.inputs import auctions_in, bids_in
-from bidlens.sources.tables import publish_view, read_table
+from bidlens.plans.inputs import auctions_in, bids_in, raw_bids_in
+from bidlens.sources.tables import publish_view
 
 
 def auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,23 +32,22 @@ def price_histogram_large(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_bids(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Show each auction with its last bids, oldest first."""
-    return auctions.recent_bids(auctions_in(spark, data_dir), bids_in(spark, data_dir), limit)
+    return auctions.recent_bids(auctions_in(spark, data_dir), raw_bids_in(spark, data_dir), limit)
 
 
 def lock_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the field of bidders before and after each auction locked."""
-    return auctions.lock_effect(bids_in(spark, data_dir))
+    return auctions.lock_effect(raw_bids_in(spark, data_dir))
 
 
 def bid_timing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the win rate of bids by method, countdown second and lock state."""
-    return auctions.bid_timing_profile(auctions_in(spark, data_dir), bids_in(spark, data_dir))
+    return auctions.bid_timing_profile(auctions_in(spark, data_dir), raw_bids_in(spark, data_dir))
 
 
 def auction_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the chance that an auction outlasts each price."""
-    bids = read_table(spark, data_dir, "bid_history")
-    return auctions.auction_survival(auctions_in(spark, data_dir), bids)
+    return auctions.auction_survival(auctions_in(spark, data_dir), raw_bids_in(spark, data_dir))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,8 @@ def hour_of_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.hour_of_week_prices(auctions_in(spark, data_dir), bids_in(spark, data_dir))
 
 
-def concurrent_auctions(spark: SparkSession, data_dir: str, workers_per_host: int = 15) -> DataFrame:
+def concurrent_auctions(
+    spark: SparkSession, data_dir: str, workers_per_host: int = 15
+) -> DataFrame:
     """Size the collector fleet by each hour's peak of simultaneous auctions."""
-    bids = read_table(spark, data_dir, "bid_history")
-    return calendar.concurrent_auctions(bids, workers_per_host)
+    return calendar.concurrent_auctions(raw_bids_in(spark, data_dir), workers_per_host)

@@ -7,17 +7,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import bidders, cohorts, sketches
-from bidlens.plans.inputs import auctions_in, bids_in, publish_table
+from bidlens.plans.inputs import auctions_in, bids_in, raw_bids_in
+from bidlens.plans.outputs import publish_table
 from bidlens.rules import BID_COST
-from bidlens.sources.scratch import materialize
-from bidlens.sources.tables import publish_view, read_table
+from bidlens.sources.tables import publish_view
 
 
 def user_summary(
     spark: SparkSession, data_dir: str, output: str | None = None, bid_cost: Decimal = BID_COST
 ) -> DataFrame:
     """Publish the table of every bidder's behaviour, winnings and cost."""
-    activity = materialize(bidders.bid_activity(bids_in(spark, data_dir)))
+    activity = bidders.bid_activity(raw_bids_in(spark, data_dir))
     summary = bidders.user_summary(activity, auctions_in(spark, data_dir), bid_cost)
     return publish_table(summary, output, "user_summary")
 
@@ -34,19 +34,19 @@ def user_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the period that the stored bids cover, against which long standing is measured."""
-    return cohorts.observation_span(read_table(spark, data_dir, "bid_history"))
+    return cohorts.observation_span(raw_bids_in(spark, data_dir))
 
 
 def cohort_features(
     spark: SparkSession, data_dir: str, span_share: float = 0.75, min_auctions: int = 20
 ) -> DataFrame:
     """Export the features of the bidders who were around for long and bid often."""
-    bids = read_table(spark, data_dir, "bid_history")
+    bids = raw_bids_in(spark, data_dir)
     return cohorts.cohort_features(user_summary(spark, data_dir), bids, span_share, min_auctions)
 
 
 def _scores_and_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    users, bids = user_summary(spark, data_dir), read_table(spark, data_dir, "bid_history")
+    users, bids = user_summary(spark, data_dir), raw_bids_in(spark, data_dir)
     return cohorts.user_z_scores(users), cohorts.cohort_features(users, bids)
 
 
@@ -69,7 +69,7 @@ def bidder_auction_results(
     spark: SparkSession, data_dir: str, bid_cost: Decimal = BID_COST
 ) -> DataFrame:
     """Work out each bidder's cost and net result in every auction they entered."""
-    auctions, bids = auctions_in(spark, data_dir), bids_in(spark, data_dir)
+    auctions, bids = auctions_in(spark, data_dir), raw_bids_in(spark, data_dir)
     return bidders.bidder_auction_results(auctions, bids, bid_cost)
 
 
@@ -85,16 +85,16 @@ def bidder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_bidders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a bidder sketch per item and week, and estimate each item's audience from them."""
-    bids = read_table(spark, data_dir, "bid_history")
+    bids = raw_bids_in(spark, data_dir)
     weekly = sketches.item_week_sketches(auctions_in(spark, data_dir), bids)
     return sketches.approx_item_bidders(publish_table(weekly, output, "item_week_sketches"))
 
 
 def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how widely each busy bidder's response times are spread."""
-    return sketches.approx_response_quantiles(bids_in(spark, data_dir))
+    return sketches.approx_response_quantiles(raw_bids_in(spark, data_dir))
 
 
 def approx_heavy_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bidders behind a percent or more of each day's raw rows."""
-    return sketches.approx_heavy_bidders(read_table(spark, data_dir, "bid_history"))
+    return sketches.approx_heavy_bidders(raw_bids_in(spark, data_dir))

@@ -7,25 +7,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.operators import captures, pages
+from bidlens.operators import captures, pages, polling
 from bidlens.operators.skew import attach
-from bidlens.plans.inputs import output_folder
-from bidlens.schemas import CAPTURE_KEY, PAGE_KEY, REJECTED_PAGES
+from bidlens.plans.outputs import output_folder
+from bidlens.schemas import CAPTURE_KEY, INPUT_TABLES, PAGE_KEY, REJECTED_PAGES
 from bidlens.sources.archive import Sinks, SinkSettings
 from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
 from bidlens.sources.tables import fingerprint, read_table
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.page_facts(read_table(spark, data_dir, "auction_pages"))
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "auction_pages")
 
 
-def _quarantine(spark: SparkSession, data_dir: str, facts: DataFrame, output: str) -> DataFrame:
+def _quarantine(polled: DataFrame, facts: DataFrame, output: str) -> DataFrame:
     unusable = materialize(captures.unusable_pages(facts).drop("retrieval_time"))
-    with_html = attach(read_table(spark, data_dir, "auction_pages"), unusable, PAGE_KEY)
-    table = Table(spark, f"{output}/page_quarantine", REJECTED_PAGES, CAPTURE_KEY)
-    table.upsert(pages.distinct_pages(with_html), keys=facts)
+    table = Table(polled.sparkSession, f"{output}/page_quarantine", REJECTED_PAGES, CAPTURE_KEY)
+    table.upsert(pages.distinct_pages(attach(polled, unusable, PAGE_KEY)), keys=facts)
     return table.read()
 
 
@@ -40,54 +39,66 @@ def auction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each polled page whether it is live, pending, ended or unreadable."""
-    return pages.snapshot_states(_facts(spark, data_dir))
+    return pages.snapshot_states(pages.page_facts(_pages(spark, data_dir), visible_rows=0))
 
 
 def visible_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bids in the top rows of each live page."""
-    return pages.visible_bids(_facts(spark, data_dir))
+    return pages.visible_bids(pages.page_facts(_pages(spark, data_dir)))
 
 
 def capture_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the bid history that each watch saw, from the first sighting of every price."""
-    return captures.capture_bids(materialize(_facts(spark, data_dir)))
+    return captures.capture_bids(materialize(pages.page_facts(_pages(spark, data_dir))))
 
 
 def auction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the winner, prices and badges from the closing page of each watch."""
-    return captures.auction_outcomes(_facts(spark, data_dir))
+    candidates = pages.may_have_ended(_pages(spark, data_dir))
+    return captures.auction_outcomes(pages.page_facts(candidates, visible_rows=0))
 
 
 def page_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set unusable pages aside with their HTML and a reason, so that no failure goes unnoticed."""
-    facts = materialize(_facts(spark, data_dir).drop("bids"))
-    return _quarantine(spark, data_dir, facts, output_folder(spark, output)).drop("html")
+    polled = _pages(spark, data_dir)
+    facts = materialize(pages.page_facts(polled, visible_rows=0))
+    return _quarantine(polled, facts, output_folder(spark, output)).drop("html")
 
 
 def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report lost pages, repeated pages and slow polls for each watch."""
-    return captures.capture_health(read_table(spark, data_dir, "auction_pages"))
+    return polling.capture_health(_pages(spark, data_dir))
 
 
 def capture_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the watches that wasted a worker by following the same auction at once."""
-    return captures.capture_overlaps(read_table(spark, data_dir, "auction_pages"))
+    return polling.capture_overlaps(_pages(spark, data_dir))
 
 
 def collect_auctions(
-    spark: SparkSession, data_dir: str, output: str | None = None, **sink_settings: str | bool
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    csv_active: bool = True,
+    csv_path: str | None = None,
+    archive_active: bool = True,
+    archive_path: str | None = None,
 ) -> DataFrame:
     """Store every finished auction in the active sinks, and report what the sinks then hold.
 
-    ``sink_settings`` are the fields of :class:`SinkSettings`. Unusable pages go to a quarantine
-    below ``output``. Running again replaces auctions and never duplicates them.
+    The sinks lie below ``output`` unless they are given paths of their own, and unusable pages go
+    to a quarantine there. Running again replaces auctions and never duplicates them.
     """
     output = output_folder(spark, output)
-    sinks = Sinks(spark, SinkSettings.below(output, **sink_settings))
-    facts = materialize(_facts(spark, data_dir))
-    _quarantine(spark, data_dir, facts, output)
+    settings = SinkSettings(
+        csv_path or f"{output}/csv", archive_path or f"{output}/archive", csv_active, archive_active
+    )
+    polled = _pages(spark, data_dir)
+    facts = materialize(pages.page_facts(polled))
+    _quarantine(polled, facts, output)
     finished = materialize(captures.latest_outcomes(captures.auction_outcomes(facts)))
     bids = materialize(captures.capture_bids(captures.rows_of_captures(facts, finished)))
+    sinks = Sinks(spark, settings)
     sinks.store(finished, bids)
     return sinks.contents()
 
@@ -102,17 +113,25 @@ def table_append_load(
     """
     output = output_folder(spark, output)
     load_id = load_id or fingerprint(spark, data_dir, "auction_pages")
-    facts = materialize(_facts(spark, data_dir))
-    outcomes = captures.auction_outcomes(facts)
+
+    def target(name: str) -> Table:
+        table = Table(spark, f"{output}/{name}", INPUT_TABLES[name])
+        return table.or_create(lambda: read_table(spark, data_dir, name))
+
+    stored_bids, stored_auctions = target("bid_history"), target("auction")
+    facts = materialize(pages.page_facts(_pages(spark, data_dir)))
+    outcomes = materialize(captures.auction_outcomes(facts))
     bids = captures.capture_bids(captures.rows_of_captures(facts, outcomes))
-    counted = {}
     # Bids go first, so that an auction row marks a complete load of its watch.
-    for name, kind, rows in (("bid_history", "bid", bids), ("auction", "auction", outcomes)):
-        target = Table.starting_as(read_table(spark, data_dir, name), f"{output}/{name}")
-        target.append(rows, label=load_id)
-        counted[f"{kind}_rows"] = target.read()
-        counted[f"added_{kind}_rows"] = target.read_appended(load_id)
+    added_bids = stored_bids.append(bids, load_id)
+    added_auctions = stored_auctions.append(outcomes, load_id)
+
+    counted = {
+        "auction_rows": stored_auctions.read(),
+        "bid_rows": stored_bids.read(),
+        "added_auction_rows": added_auctions,
+        "added_bid_rows": added_bids,
+    }
     tagged = [rows.select("auction_id", F.lit(name).alias("tag")) for name, rows in counted.items()]
-    names = ["auction_rows", "bid_rows", "added_auction_rows", "added_bid_rows"]
-    counts = [F.count_if(F.col("tag") == name).alias(name) for name in names]
+    counts = [F.count_if(F.col("tag") == name).alias(name) for name in counted]
     return reduce(DataFrame.union, tagged).groupBy("auction_id").agg(*counts)

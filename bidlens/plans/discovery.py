@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import discovery, link_queue, pages
-from bidlens.plans.inputs import bids_in, publish_table
+from bidlens.plans.inputs import raw_bids_in
+from bidlens.plans.outputs import publish_table
 from bidlens.sources.tables import read_table
 
 
@@ -42,4 +43,4 @@ def link_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many bids the capture was behind the price shown on the home page."""
-    return discovery.listing_price_lag(listing_cards(spark, data_dir), bids_in(spark, data_dir))
+    return discovery.listing_price_lag(listing_cards(spark, data_dir), raw_bids_in(spark, data_dir))

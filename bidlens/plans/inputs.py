@@ -1,4 +1,4 @@
-"""The cleaned inputs that most jobs start from, and where a job's output goes."""
+"""The inputs that most jobs start from."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import cleaning
 from bidlens.sources.archive import list_archive
-from bidlens.sources.scratch import new_folder
-from bidlens.sources.store import Table
-from bidlens.sources.tables import publish_view, read_table
+from bidlens.sources.tables import read_table
+
+
+def raw_bids_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bids as the collectors appended them, copies included."""
+    return read_table(spark, data_dir, "bid_history")
 
 
 def bids_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bid. The analyses order bids by price, so the renumbering is skipped."""
-    return cleaning.surviving_bids(read_table(spark, data_dir, "bid_history")).drop("bid_number")
+    return cleaning.distinct_bids(raw_bids_in(spark, data_dir))
 
 
 def auctions_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +29,3 @@ def objects_in(spark: SparkSession, data_dir: str, archive_dir: str | None) -> D
     if archive_dir:
         return list_archive(spark, archive_dir)
     return read_table(spark, data_dir, "archive_objects")
-
-
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """``output``, or a new folder in the shared working space for a one-off run."""
-    return output or new_folder(spark, "output")
-
-
-def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Replace the table ``name`` below ``output`` and make it readable by that name from SQL."""
-    spark = rows.sparkSession
-    table = Table(spark, f"{output_folder(spark, output)}/{name}", rows.schema)
-    return publish_view(table.replace(rows), name)

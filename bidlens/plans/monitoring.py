@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import monitoring
 from bidlens.plans.inputs import objects_in
-from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import publish_view, read_table
 
 
@@ -43,7 +42,7 @@ def freshness_backtest(
 
 def stale_episodes(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Turn runs of stale checks into outages with their time of recovery."""
-    return monitoring.stale_episodes(materialize(freshness_check(spark, data_dir, archive_dir)))
+    return monitoring.stale_episodes(freshness_check(spark, data_dir, archive_dir))
 
 
 def object_ages(

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import company, ratings, rivalry, suspicion
-from bidlens.plans.inputs import auctions_in, bids_in
+from bidlens.plans.inputs import auctions_in, bids_in, raw_bids_in
 
 
 def bidding_duels(spark: SparkSession, data_dir: str, min_bids: int = 10) -> DataFrame:
     """Find the stretches in which two bidders do nothing but answer each other."""
-    return rivalry.bidding_duels(bids_in(spark, data_dir), min_bids)
+    return rivalry.bidding_duels(raw_bids_in(spark, data_dir), min_bids)
 
 
 def bidder_rivals(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Name the rivals who outbid each bidder most often."""
-    return rivalry.bidder_rivals(bids_in(spark, data_dir), top)
+    return rivalry.bidder_rivals(raw_bids_in(spark, data_dir), top)
 
 
 def co_bidding_pairs(spark: SparkSession, data_dir: str, min_shared: int = 5) -> DataFrame:
@@ -30,7 +30,7 @@ def bidder_rings(spark: SparkSession, data_dir: str, min_jaccard: float = 0.3) -
 
 def bidder_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Rank bidders by PageRank over who outbids whom."""
-    return ratings.bidder_rank(bids_in(spark, data_dir), iterations)
+    return ratings.bidder_rank(raw_bids_in(spark, data_dir), iterations)
 
 
 def bidder_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -41,5 +41,5 @@ def bidder_strength(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 
 def suspicious_bidder_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each bidder for signs of a bot or a shill: timing, stamina, winnings and company."""
-    auctions, bids = auctions_in(spark, data_dir), bids_in(spark, data_dir)
+    auctions, bids = auctions_in(spark, data_dir), raw_bids_in(spark, data_dir)
     return suspicion.suspicious_bidder_scores(auctions, bids)

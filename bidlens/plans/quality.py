@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import audits, cleaning
-from bidlens.plans.inputs import auctions_in, publish_table
+from bidlens.plans.inputs import auctions_in, raw_bids_in
+from bidlens.plans.outputs import publish_table
 from bidlens.schemas import BID_KEY, INPUT_TABLES
 from bidlens.sources.tables import publish_view, read_table
 
@@ -21,7 +22,7 @@ REQUIRED_COLUMNS = {
 
 def clean_bids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the bid table with one renumbered row per auction and price."""
-    cleaned = cleaning.clean_bids(read_table(spark, data_dir, "bid_history"))
+    cleaned = cleaning.clean_bids(raw_bids_in(spark, data_dir))
     return publish_table(cleaned, output, "clean_bids")
 
 
@@ -32,20 +33,18 @@ def clean_auctions(spark: SparkSession, data_dir: str, output: str | None = None
 
 def audit_missing_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bids that each auction's winning price implies but no collector captured."""
-    bids = read_table(spark, data_dir, "bid_history")
-    audit = audits.audit_missing_bids(auctions_in(spark, data_dir), bids)
+    audit = audits.audit_missing_bids(auctions_in(spark, data_dir), raw_bids_in(spark, data_dir))
     return publish_view(audit, "audit_missing_bids")
 
 
 def missing_bid_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the runs of missed bids, at the start, middle or end of each auction."""
-    bids = read_table(spark, data_dir, "bid_history")
-    return audits.missing_bid_ranges(auctions_in(spark, data_dir), bids)
+    return audits.missing_bid_ranges(auctions_in(spark, data_dir), raw_bids_in(spark, data_dir))
 
 
 def duplicate_bid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the copies in each auction's raw bids and how far they disagree."""
-    return audits.duplicate_bid_audit(read_table(spark, data_dir, "bid_history"))
+    return audits.duplicate_bid_audit(raw_bids_in(spark, data_dir))
 
 
 def key_audit(

@@ -2,53 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.operators import archive_records, audits, bidders, calendar, cleaning, cohorts, items
+from bidlens.operators import archive_records, merging
 from bidlens.operators.auctions import auction_summary, price_histogram
-from bidlens.operators.merging import merge_bids
-from bidlens.operators.skew import attach
-from bidlens.plans import archive
-from bidlens.plans.inputs import auctions_in, output_folder
+from bidlens.operators.audits import audit_missing_bids, require_unique
+from bidlens.operators.bidders import bid_activity, user_summary
+from bidlens.operators.calendar import date_dimension
+from bidlens.operators.cleaning import clean_bids
+from bidlens.operators.cohorts import cohort_features, user_z_scores
+from bidlens.operators.items import ITEM_KEY, item_summary
+from bidlens.plans import outputs
+from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
 from bidlens.rules import BID_COST
 from bidlens.schemas import BID_KEY
-from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
-from bidlens.sources.tables import fingerprint, publish_view, read_table, validate_table
-
-
-class _Publisher:
-    """Publishes tables below ``output``, skipping those already published for the same ``run``."""
-
-    def __init__(self, spark: SparkSession, output: str, run: str):
-        self.spark = spark
-        self.output = output
-        self.run = run
-
-    def __call__(self, name: str, key: Sequence[str], rows: DataFrame) -> DataFrame:
-        table = Table(self.spark, f"{self.output}/{name}", rows.schema)
-        if not table.is_at(self.run):
-            table.replace(rows, self.run, check=lambda written: audits.require_unique(written, key))
-        return publish_view(table.read(), name)
-
-
-RELATIONS = (
-    "clean_bids",
-    "clean_auctions",
-    "auction_summary",
-    "audit_missing_bids",
-    "item_summary",
-    "price_histogram",
-    "user_summary",
-    "user_z_scores",
-    "cohort_features",
-    "date_dimension",
-)
+from bidlens.sources.tables import fingerprint, publish_in_catalog, publish_view, validate_table
+
+# The published relations and their keys.
+RELATIONS = {
+    "clean_bids": BID_KEY,
+    "clean_auctions": ["auction_id"],
+    "auction_summary": ["auction_id"],
+    "audit_missing_bids": ["auction_id"],
+    "item_summary": ITEM_KEY,
+    "price_histogram": ["small_bucket"],
+    "user_summary": ["bidder"],
+    "user_z_scores": ["bidder"],
+    "cohort_features": ["bidder"],
+    "date_dimension": ["date_dim_id"],
+}
 
 
 def _measure(spark: SparkSession, name: str) -> DataFrame:
@@ -61,42 +49,51 @@ def _measure(spark: SparkSession, name: str) -> DataFrame:
 
 
 def refresh_analytics(
-    spark: SparkSession, data_dir: str, output: str | None = None, bid_cost: Decimal = BID_COST
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str | None = None,
+    bid_cost: Decimal = BID_COST,
 ) -> DataFrame:
     """Clean the stored tables, republish everything derived from them and report the sizes.
 
     Each table becomes visible only after it is completely written and its key has been checked.
     A rerun on the same input files and settings resumes with the tables that are still missing.
+    The names hold in this session and, if a ``database`` is given, in the catalog as well.
     """
+    output = outputs.output_folder(spark, output)
     inputs = ("auction", "bid_history")
     for name in inputs:
         validate_table(spark, data_dir, name)
     run = f"{fingerprint(spark, data_dir, *inputs)} {bid_cost}"
-    publish = _Publisher(spark, output_folder(spark, output), run)
-    raw_bids = read_table(spark, data_dir, "bid_history")
 
-    bids = publish("clean_bids", BID_KEY, cleaning.clean_bids(raw_bids))
-    auctions = publish("clean_auctions", ["auction_id"], auctions_in(spark, data_dir))
-
-    summary = publish("auction_summary", ["auction_id"], auction_summary(auctions, bids))
-    publish("item_summary", items.ITEM_KEY, items.item_summary(summary))
-    publish("audit_missing_bids", ["auction_id"], audits.audit_missing_bids(auctions, bids))
-    publish("price_histogram", ["small_bucket"], price_histogram(auctions))
-
-    activity = publish("bid_activity", bidders.ACTIVITY_KEY, bidders.bid_activity(bids))
-    users = publish("user_summary", ["bidder"], bidders.user_summary(activity, auctions, bid_cost))
-    publish("user_z_scores", ["bidder"], cohorts.user_z_scores(users))
-    publish("cohort_features", ["bidder"], cohorts.cohort_features(users, raw_bids))
-
-    publish("date_dimension", ["date_dim_id"], calendar.date_dimension(spark))
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = Table(spark, f"{output}/{name}")
+        if table.is_at(run):
+            rows = table.read()
+        else:
+            rows = table.replace(build(), run, lambda new: require_unique(new, RELATIONS[name]))
+        if database:
+            publish_in_catalog(spark, table.compact(), database, name)
+        return publish_view(rows, name)
+
+    raw_bids = raw_bids_in(spark, data_dir)
+    bids = publish("clean_bids", lambda: clean_bids(raw_bids))
+    auctions = publish("clean_auctions", lambda: auctions_in(spark, data_dir))
+
+    summary = publish("auction_summary", lambda: auction_summary(auctions, bids))
+    publish("item_summary", lambda: item_summary(summary))
+    publish("audit_missing_bids", lambda: audit_missing_bids(auctions, bids))
+    publish("price_histogram", lambda: price_histogram(auctions))
+
+    users = publish("user_summary", lambda: user_summary(bid_activity(bids), auctions, bid_cost))
+    publish("user_z_scores", lambda: user_z_scores(users))
+    publish("cohort_features", lambda: cohort_features(users, raw_bids))
+
+    publish("date_dimension", lambda: date_dimension(spark))
     return reduce(DataFrame.union, [_measure(spark, name) for name in RELATIONS])
 
 
-def _with_auctions_replaced(rows: DataFrame, newer: DataFrame) -> DataFrame:
-    replaced = newer.select("auction_id").distinct()
-    return attach(rows, replaced, ["auction_id"], "left_anti").unionByName(newer)
-
-
 def refresh_user_summary(
     spark: SparkSession,
     data_dir: str,
@@ -104,42 +101,20 @@ def refresh_user_summary(
     archive_dir: str | None = None,
     bid_cost: Decimal = BID_COST,
 ) -> DataFrame:
-    """Merge the archive into the stored tables and update only the bidders whom that affects.
-
-    Those are the old and new bidders and winners of the archived auctions. Their rows are rebuilt
-    from stored per-auction totals, so the bids of other auctions are not read again.
-    """
-    output = output_folder(spark, output)
-    bids = archive.merged_bids(spark, data_dir, output)
-    auctions = archive.merged_auctions(spark, data_dir, output)
-    activity = Table.starting_as(
-        bidders.bid_activity(bids.read_initial()), f"{output}/merged_activity", ["auction_id"]
-    )
-    starting_users = bidders.user_summary(activity.read_initial(), auctions.read_initial(), bid_cost)
-    users = Table.starting_as(starting_users, f"{output}/merged_user_summary", ["bidder"])
-
-    archived_bids = archive.archive_read_bids(spark, data_dir, output, archive_dir)
-    archived_auctions = archive.archived_auctions(spark, data_dir, output, archive_dir)
-    new_auctions = archive_records.latest_versions(archived_auctions)
-    ids = [rows.select("auction_id") for rows in (archived_bids, archived_auctions)]
-    changed = reduce(DataFrame.union, ids).distinct()
-    merge_bids(bids, archived_bids)
-    new_activity = materialize(bidders.bid_activity(bids.lookup(changed)))
-
-    entrants = activity.lookup(changed).union(new_activity).select("bidder")
-    versions = auctions.lookup(changed).union(auctions.read_initial().join(changed, "auction_id"))
-    winners = versions.union(new_auctions).select("winner")
-    affected = materialize(entrants.union(winners).dropna().distinct())
-    refreshed = bidders.user_summary(
-        _with_auctions_replaced(activity.read(), new_activity),
-        _with_auctions_replaced(auctions.read(), new_auctions),
-        bid_cost,
-        only=affected,
-    )
-    users.upsert(refreshed, affected)
-    # Last, so that a rerun after a stop can still tell who was in the replaced versions.
-    activity.upsert(new_activity)
-    auctions.upsert(new_auctions)
+    """Merge the archive into the stored tables and update only the bidders whom that affects."""
+    output = outputs.output_folder(spark, output)
+    bids = outputs.merged_bids(spark, data_dir, output)
+    auctions = outputs.merged_auctions(spark, data_dir, output)
+    activity = Table(spark, f"{output}/merged_activity", key=["auction_id"])
+    activity.or_create(lambda: bid_activity(bids.read_initial()))
+    users = Table(spark, f"{output}/merged_user_summary", key=["bidder"])
+    users.or_create(lambda: user_summary(activity.read(), auctions.read_initial(), bid_cost))
+
+    objects = objects_in(spark, data_dir, archive_dir)
+    new_bids = outputs.accepted_bids(objects, output)
+    new_auctions = archive_records.latest_versions(outputs.accepted_auctions(objects, output))
+    tables = merging.BidderTables(bids, auctions, activity, users)
+    merging.merge_into_user_summary(tables, new_bids, new_auctions, bid_cost)
 
     known = users.read_initial().select("bidder", F.lit(False).alias("is_new"))
     return users.read().join(known, "bidder", "left").fillna({"is_new": True})

@@ -1,16 +1,17 @@
 """The streaming jobs over the input tables.
 
-Each job processes the files that have arrived and returns its sink. Running it again with the same
-``output`` picks up only newer files. With ``every``, such as ``"1 minute"``, it keeps running.
+Each job processes the files that have arrived, ``files_per_batch`` at a time, and returns its sink.
+Running it again with the same ``output`` picks up only newer files. With ``every``, such as
+``"1 minute"``, it keeps running.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlens.plans.inputs import output_folder
+from bidlens.plans.outputs import output_folder
 from bidlens.sources.archive import SinkSettings
-from bidlens.sources.tables import stream_table
+from bidlens.sources.tables import FILES_PER_BATCH, stream_table
 from bidlens.streaming.archive import ArchiveIngest, FreshnessMonitor
 from bidlens.streaming.bids import BidDeduplication, BidRates, WinnerConfirmation
 from bidlens.streaming.captures import AbandonedCaptures, ArchiveCollector, AuctionClose, BidCapture
@@ -18,19 +19,27 @@ from bidlens.streaming.links import LinkAdmission, Watchlist
 
 
 def stream_bid_capture(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Emit bids as the auction pages that show them arrive."""
     job = BidCapture(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "auction_pages"), every)
+    return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
 def stream_auction_close(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Emit each watched auction with all its bids once its closing page arrives."""
     job = AuctionClose(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "auction_pages"), every)
+    return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
 def stream_archive(
@@ -38,75 +47,116 @@ def stream_archive(
     data_dir: str,
     output: str | None = None,
     every: str | None = None,
-    **sink_settings: str | bool,
+    files_per_batch: int = FILES_PER_BATCH,
+    csv_active: bool = True,
+    csv_path: str | None = None,
+    archive_active: bool = True,
+    archive_path: str | None = None,
 ) -> DataFrame:
-    """Store each auction in the active sinks as it closes; see :class:`SinkSettings`."""
+    """Store each auction in the active sinks as it closes."""
     output = output_folder(spark, output)
-    job = ArchiveCollector(spark, output, SinkSettings.below(output, **sink_settings))
-    return job.run(stream_table(spark, data_dir, "auction_pages"), every)
+    settings = SinkSettings(
+        csv_path or f"{output}/csv", archive_path or f"{output}/archive", csv_active, archive_active
+    )
+    job = ArchiveCollector(spark, output, settings)
+    return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
 def stream_abandoned_captures(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Report the watches that went silent for a day without closing, so they can be redone."""
     job = AbandonedCaptures(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "auction_pages"), every)
+    return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
 def stream_watchlist(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain the table of links worth watching as home pages arrive."""
     job = Watchlist(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "listing_pages"), every)
+    return job.run(stream_table(spark, data_dir, "listing_pages", files_per_batch), every)
 
 
 def stream_link_admission(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Admit discovered links to the work queue unless they are already in flight."""
     job = LinkAdmission(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "link_events"), every)
+    return job.run(stream_table(spark, data_dir, "link_events", files_per_batch), every)
 
 
 def stream_clean_bids(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Pass on one copy of each bid as overlapping collectors deliver them."""
     job = BidDeduplication(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "bid_history"), every)
+    return job.run(stream_table(spark, data_dir, "bid_history", files_per_batch), every)
 
 
 def stream_bid_rates(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track each auction's bids and bidders in sliding five-minute windows."""
     job = BidRates(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "bid_history"), every)
+    return job.run(stream_table(spark, data_dir, "bid_history", files_per_batch), every)
 
 
 def stream_winning_bids(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Check each announced winner against the bid captured at the winning price."""
     job = WinnerConfirmation(spark, output_folder(spark, output))
-    streams = [stream_table(spark, data_dir, name) for name in ("auction", "bid_history")]
-    return job.run(job.combine(*streams), every)
+    auctions = stream_table(spark, data_dir, "auction", files_per_batch)
+    bids = stream_table(spark, data_dir, "bid_history", files_per_batch)
+    return job.run(job.combine(auctions, bids), every)
 
 
 def stream_archive_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load new archive objects into one date-partitioned bid table without duplicates."""
     job = ArchiveIngest(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "archive_objects"), every)
+    return job.run(stream_table(spark, data_dir, "archive_objects", files_per_batch), every)
 
 
 def stream_freshness(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Judge the archive at every check tick, also while nothing is being written."""
     job = FreshnessMonitor(spark, output_folder(spark, output))
-    streams = [stream_table(spark, data_dir, name) for name in ("archive_objects", "monitor_checks")]
-    return job.run(job.combine(*streams), every)
+    objects = stream_table(spark, data_dir, "archive_objects", files_per_batch)
+    checks = stream_table(spark, data_dir, "monitor_checks", files_per_batch)
+    return job.run(job.combine(objects, checks), every)

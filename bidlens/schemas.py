@@ -53,9 +53,8 @@ AUCTION = schema_of(
     voucher=TEXT,
     bidomatic_on=FLAG,
 )
-AUCTION_PAGES = schema_of(
-    capture_id=LONG, auction_link=TEXT, snapshot_seq=LONG, retrieval_time=TIME, html=TEXT
-)
+CAPTURE = schema_of(capture_id=LONG, auction_link=TEXT)
+AUCTION_PAGES = schema_of(CAPTURE, snapshot_seq=LONG, retrieval_time=TIME, html=TEXT)
 LISTING_PAGES = schema_of(
     collector_id=LONG, cycle_no=LONG, url=TEXT, retrieval_time=TIME, html=TEXT
 )
@@ -76,8 +75,7 @@ INPUT_TABLES = {
 }
 
 PAGE_FACTS = schema_of(
-    capture_id=LONG,
-    auction_link=TEXT,
+    CAPTURE,
     snapshot_seq=LONG,
     retrieval_time=TIME,
     phase=TEXT,
@@ -88,9 +86,12 @@ PAGE_FACTS = schema_of(
         winner=TEXT, win_price=MONEY, actual_price=MONEY, voucher=TEXT, bidomatic_on=FLAG
     ),
 )
-CAPTURED_BIDS = schema_of(schema_of(capture_id=LONG, auction_link=TEXT), BID_HISTORY)
+CAPTURED_BIDS = schema_of(CAPTURE, BID_HISTORY)
 OUTCOMES = schema_of(schema_of(capture_id=LONG), AUCTION, closed_at=TIME)
 CLOSED_AUCTIONS = schema_of(OUTCOMES, count_bids=LONG, bids=ArrayType(BID_HISTORY[1:]))
+ADMISSIONS = schema_of(
+    event_seq=LONG, collector_id=LONG, auction_link=TEXT, cycle_no=LONG, ts=TIME, admission_no=INT
+)
 REJECTED_PAGES = schema_of(AUCTION_PAGES, reason=TEXT)
 REJECTED_RECORDS = schema_of(object_key=TEXT, record_no=INT, record=TEXT, problem=TEXT)
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from bidlens.functions.csv_text import format_record
 from bidlens.schemas import AUCTION, BID_HISTORY
 from bidlens.sources import files
-from bidlens.sources.store import CsvTable
+from bidlens.sources.store import Table
 
 # The two prefixes under which an archive keeps its objects.
 BIDS_PREFIX = "bid_history/"
@@ -32,9 +35,28 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+class CsvTable(Table):
+    """Rows keyed by auction, kept as headerless CSV that follows ``order`` from file to file."""
+
+    # Files with quoted line breaks cannot be split between tasks, so their size is bounded.
+    RECORDS_PER_FILE = 2_000_000
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, order: Sequence[str]):
+        super().__init__(spark, root, schema, ["auction_id"])
+        self.order = list(order)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        records = rows.orderBy(self.order).select(format_record(self.schema))
+        writer = records.write.option("maxRecordsPerFile", self.RECORDS_PER_FILE)
+        writer.text(folder, lineSep="\r\n")
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.csv(folders, multiLine=True, lineSep="\r\n", escape='"', mode="FAILFAST")
+
+
 def bid_csv(spark: SparkSession, folder: str) -> CsvTable:
     """Eight-column bid CSV in which writing an auction again replaces that auction's rows."""
-    return CsvTable(spark, folder, BID_HISTORY, ["auction_id"], ["auction_id", "bid_number"])
+    return CsvTable(spark, folder, BID_HISTORY, ["auction_id", "bid_number"])
 
 
 class Archive:
@@ -42,9 +64,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, root: str):
         self.bids = bid_csv(spark, f"{root}/{BIDS_PREFIX}")
-        self.auctions = CsvTable(
-            spark, f"{root}/{AUCTIONS_PREFIX}", AUCTION, ["auction_id"], ["auction_id"]
-        )
+        self.auctions = CsvTable(spark, f"{root}/{AUCTIONS_PREFIX}", AUCTION, ["auction_id"])
 
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace the auctions in ``keys``, by default ``auctions``, with the rows given.
@@ -66,11 +86,6 @@ class SinkSettings:
     csv_active: bool = True
     archive_active: bool = True
 
-    @classmethod
-    def below(cls, folder: str, **settings: str | bool) -> SinkSettings:
-        """Both sinks in their usual places below ``folder``, unless ``settings`` say otherwise."""
-        return cls(**{"csv_path": f"{folder}/csv", "archive_path": f"{folder}/archive", **settings})
-
 
 class Sinks:
     """The active sinks of a collector: a bids-only CSV folder and the archive."""

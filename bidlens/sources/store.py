@@ -1,28 +1,27 @@
 """Output tables that can be replaced, appended to and upserted safely with plain Spark writes.
 
-Every write goes to a new folder, ``<root>/commit=<id>``, and counts only once an empty marker for
-it exists in ``<root>/_commits``. A stop at any point therefore leaves the earlier table readable.
-Nothing is overwritten or removed: an upsert records the keys it replaces, and reading leaves out
-their older rows. A table has one writer at a time.
+Overwriting a folder in place would lose the table if the job stopped halfway. So every write goes
+to a new folder, ``<root>/commit=<id>``, and counts only once an empty marker for it exists in
+``<root>/_commits``. Nothing is overwritten or removed: an upsert records the keys it replaces, and
+reading leaves out their older rows with an anti join. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from bidlens.functions.csv_text import format_record
-from bidlens.schemas import TEXT
+from bidlens.schemas import TEXT, schema_of
 from bidlens.sources import files
 
-# This many small commits are rewritten as one, and so on up, which keeps the number of folders
-# logarithmic in the number of writes without rewriting the whole table each time.
-COMMITS_PER_FOLD = 16
+# This many small commits are rewritten as one, and so on up. A stream then leaves few folders to
+# read without rewriting the whole table after every batch.
+COMMITS_PER_COMPACTION = 16
 
 
 class _Commit(NamedTuple):
@@ -47,12 +46,16 @@ def _digest(label: str | None) -> str:
     return uuid.uuid5(uuid.NAMESPACE_OID, label).hex if label else ""
 
 
+def _prefixed(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"_{name}" for name in rows.columns])
+
+
 def _same_key(names: Sequence[str]) -> list[Column]:
     return [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
 
 
 class Table:
-    """A Parquet table below ``root``.
+    """A Parquet table below ``root``. Without a ``schema`` it holds whatever was written to it.
 
     ``key`` names the columns by which :meth:`upsert` replaces rows; many rows may share a key.
     """
@@ -61,7 +64,7 @@ class Table:
         self,
         spark: SparkSession,
         root: str,
-        schema: StructType,
+        schema: StructType | None = None,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ):
@@ -71,14 +74,6 @@ class Table:
         self.key = list(key)
         self.partition_by = list(partition_by)
 
-    @classmethod
-    def starting_as(cls, rows: DataFrame, root: str, key: Sequence[str] = ()) -> Table:
-        """The table at ``root``, which is created from ``rows`` unless it exists already."""
-        table = cls(rows.sparkSession, root, rows.schema, key)
-        if not table.exists():
-            table.replace(rows)
-        return table
-
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._commits())
@@ -95,23 +90,29 @@ class Table:
         """The rows with which the table was created."""
         return self._rows(self._commits()[-1:])
 
-    def read_appended(self, label: str) -> DataFrame:
-        """The rows that were appended under ``label``."""
-        return self._rows([c for c in self._commits() if c.label == _digest(label)])
+    def read_split(self) -> tuple[DataFrame, DataFrame]:
+        """The current rows as those left from the table's creation and those written since."""
+        is_initial = F.col("commit") == str(self._commits()[-1])
+        return self._rows(self._live(), is_initial), self._rows(self._live(), ~is_initial)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys`` on all its columns.
 
-        The range of the first column is pushed into the scan. Ids are issued in time order, so a
-        lookup of recent ids skips the row groups of older commits.
+        The range of the first column, which must not be null, is pushed into the scan. Where that
+        is a time or an id issued in time order, recent keys skip the row groups of older commits.
         """
         if not self.exists():
             return self.read()
         leading = F.col(keys.columns[0])
         low, high = keys.agg(F.min(leading), F.max(leading)).first()
         rows = self.read().where(leading.between(low, high))
-        wanted = keys.toDF(*[f"_{name}" for name in keys.columns])
-        return rows.join(wanted, _same_key(keys.columns), "left_semi")
+        return rows.join(_prefixed(keys), _same_key(keys.columns), "left_semi")
+
+    def or_create(self, build: Callable[[], DataFrame]) -> Self:
+        """This table, filled with what ``build`` returns unless it exists already."""
+        if not self.exists():
+            self.replace(build())
+        return self
 
     def replace(
         self,
@@ -121,15 +122,16 @@ class Table:
     ) -> DataFrame:
         """Make ``rows`` the whole table, unless ``check`` raises on them. Returns the table."""
         commit = self._write(rows, None, 1, self._next_number(), label)
+        written = self._rows([commit])
         if check:
-            check(self._rows([commit]))
+            check(written)
         self._mark(commit)
-        return self._rows([commit])
+        return written
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``. Appending again under the same ``label`` does nothing."""
-        if not label or all(commit.label != _digest(label) for commit in self._commits()):
-            self._add(rows, None, label)
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add ``rows``, once only for each ``label``. Returns the added rows as stored."""
+        earlier = [commit for commit in self._commits() if label and commit.label == _digest(label)]
+        return self._rows(earlier or [self._add(rows, None, label)])
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Drop the stored rows of ``keys``, by default those of ``rows``, and add ``rows``."""
@@ -155,11 +157,14 @@ class Table:
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         return reader.parquet(*folders)
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names) if self.schema else rows.drop("commit")
+
     def _folder(self, commit: _Commit) -> str:
         return f"{self.root}/commit={commit}"
 
     def _commits(self) -> list[_Commit]:
-        """All completed commits, newest first; a fold comes before the commits it stands for."""
+        """All completed commits, newest first; a compaction comes before those it stands for."""
         names = files.list_names(self.spark, f"{self.root}/_commits")
         return sorted(map(_Commit.parse, names), key=lambda commit: (-commit.last, commit.first))
 
@@ -175,28 +180,36 @@ class Table:
 
     def _replaced_keys(self, commits: list[_Commit]) -> DataFrame | None:
         folders = [f"{self._folder(c)}/_replaced/keys" for c in commits if c.kind == "upsert"]
-        schema = StructType([*(self.schema[k] for k in self.key), StructField("commit", TEXT)])
-        return self.spark.read.schema(schema).parquet(*folders) if folders else None
+        if not folders:
+            return None
+        reader = self.spark.read
+        if self.schema:
+            key = StructType([self.schema[name] for name in self.key])
+            reader = reader.schema(schema_of(key, commit=TEXT))
+        return reader.parquet(*folders)
 
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
+    def _rows(self, commits: list[_Commit], only: Column | None = None) -> DataFrame:
         if not commits:
+            if not self.schema:
+                raise FileNotFoundError(f"No table has been written to {self.root}")
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(nulls).limit(0)
-        schema = StructType([*self.schema, StructField("commit", TEXT)])
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        reader = self.spark.read.option("basePath", self.root)
+        if self.schema:
+            reader = reader.schema(schema_of(self.schema, commit=TEXT))
         rows = self._load(reader, [self._folder(commit) for commit in commits])
         if (replaced := self._replaced_keys(commits)) is not None:
-            replaced = replaced.toDF(*[f"_{name}" for name in replaced.columns])
-            replaced_later = [*_same_key(self.key), F.col("commit") < F.col("_commit")]
-            rows = rows.join(replaced, replaced_later, "left_anti")
-        return rows.select(self.schema.names)
+            same_key = _same_key(replaced.drop("commit").columns)
+            replaced_later = [*same_key, F.col("commit") < F.col("_commit")]
+            rows = rows.join(_prefixed(replaced), replaced_later, "left_anti")
+        return self._own_columns(rows if only is None else rows.where(only))
 
     def _write(
         self, rows: DataFrame, keys: DataFrame | None, first: int, last: int, label: str | None
     ) -> _Commit:
         kind = "full" if first == 1 else "append" if keys is None else "upsert"
         commit = _Commit(last, first, kind, _digest(label), uuid.uuid4().hex[:8])
-        self._save(rows.select(self.schema.names), self._folder(commit))
+        self._save(self._own_columns(rows), self._folder(commit))
         if kind == "upsert":
             replaced = keys.select(self.key).distinct().withColumn("commit", F.lit(str(commit)))
             replaced.write.parquet(f"{self._folder(commit)}/_replaced/keys")
@@ -205,40 +218,26 @@ class Table:
     def _mark(self, commit: _Commit) -> None:
         files.create_marker(self.spark, f"{self.root}/_commits/{commit}")
 
-    def _add(self, rows: DataFrame, keys: DataFrame | None, label: str | None) -> None:
+    def _add(self, rows: DataFrame, keys: DataFrame | None, label: str | None) -> _Commit:
         number = self._next_number()
-        self._mark(self._write(rows, keys, number, number, label))
+        commit = self._write(rows, keys, number, number, label)
+        self._mark(commit)
+        self._compact_recent(number)
+        return commit
+
+    def _compact_recent(self, number: int) -> None:
         span = 1
-        while number % (span * COMMITS_PER_FOLD) == 0:
-            span *= COMMITS_PER_FOLD
+        while number % (span * COMMITS_PER_COMPACTION) == 0:
+            span *= COMMITS_PER_COMPACTION
         if span > 1:
-            recent = [commit for commit in self._live() if commit.first > number - span]
-            rows, keys = self._rows(recent), self._replaced_keys(recent)
-            self._mark(self._write(rows, keys, recent[-1].first, number, None))
+            # The first live commit may be a whole history, which small writes must not rewrite.
+            recent = [commit for commit in self._live()[:-1] if commit.first > number - span]
+            if len(recent) > 1:
+                rows, keys = self._rows(recent), self._replaced_keys(recent)
+                self._mark(self._write(rows, keys, recent[-1].first, number, None))
 
 
-class CsvTable(Table):
-    """A table kept as headerless CSV whose records follow ``order`` from file to file."""
-
-    # Files with quoted line breaks cannot be split between tasks, so their size is bounded.
-    RECORDS_PER_FILE = 2_000_000
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType,
-        key: Sequence[str],
-        order: Sequence[str],
-    ):
-        super().__init__(spark, root, schema, key)
-        self.order = list(order)
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        records = rows.orderBy(self.order).select(format_record(self.schema))
-        records.write.option("maxRecordsPerFile", self.RECORDS_PER_FILE).text(
-            folder, lineSep="\r\n"
-        )
-
-    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
-        return reader.csv(folders, multiLine=True, lineSep="\r\n", escape='"', mode="FAILFAST")
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the tables directly below ``folder``."""
+    names = sorted(files.list_names(spark, folder))
+    return [name for name in names if Table(spark, f"{folder}/{name}").exists()]

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from bidlens.schemas import INPUT_TABLES
 
+# Bounds the work that a stream repeats after a stop while it is catching up with a backlog.
+FILES_PER_BATCH = 10_000
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -18,14 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The table ``name`` as a stream that picks up new files as they appear."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless the path is a pattern, which the braces make it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def validate_table(spark: SparkSession, data_dir: str, name: str) -> None:
@@ -48,10 +49,20 @@ def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A text that changes whenever a file of the named tables is added, removed or rewritten."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.load([f"{data_dir}/{name}.parquet" for name in names])
-    return str(listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return str(listing.select(digest).first()[0])
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Make ``rows`` readable as ``name`` from SQL in this session, and return the view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def publish_in_catalog(spark: SparkSession, folder: str, database: str, name: str) -> None:
+    """Point the lasting view ``database.name`` at the Parquet files in ``folder``."""
+    database, name, folder = (
+        "`" + part.replace("`", "``") + "`" for part in (database, name, folder)
+    )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.{folder}")

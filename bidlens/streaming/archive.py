@@ -21,7 +21,7 @@ from bidlens.schemas import (
     TIME,
     schema_of,
 )
-from bidlens.streaming.job import StreamJob
+from bidlens.streaming.job import StreamJob, time_literal
 
 _VERDICTS = schema_of(
     MONITOR_CHECKS,
@@ -56,7 +56,8 @@ class ArchiveIngest(StreamJob):
 class FreshnessMonitor(StreamJob):
     """Gives every check tick a verdict, and revises it if an earlier write is listed late.
 
-    Ticks are a stream of their own, because a silent archive would never trigger a batch.
+    Ticks are a stream of their own, because a silent archive would never trigger a batch. Only the
+    distinct write times are kept, so the state grows with elapsed time and not with the archive.
     """
 
     def __init__(
@@ -77,8 +78,9 @@ class FreshnessMonitor(StreamJob):
 
     def absorb(self, reduced: DataFrame) -> None:
         new_writes = reduced.select("last_modified").dropna()
-        self.writes.append(new_writes)
-        earliest = new_writes.select(F.min("last_modified")).scalar()
+        earliest = time_literal(new_writes, F.min("last_modified"))
+        known_writes = self.writes.read().where(F.col("last_modified") >= earliest)
+        self.writes.append(new_writes.join(known_writes, "last_modified", "left_anti"))
         outdated = self.verdicts.read().where(F.col("as_of") >= earliest)
         ticks = reduced.where(F.isnotnull("as_of")).select(MONITOR_CHECKS.names)
         checks = ticks.union(outdated.select(MONITOR_CHECKS.names)).distinct()

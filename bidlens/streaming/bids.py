@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.functions.money import price_bit, price_word
 from bidlens.functions.times import MINUTE, period_index, period_start
 from bidlens.operators.auctions import won_auctions
-from bidlens.operators.cleaning import surviving_bids
+from bidlens.operators.cleaning import best_copies
 from bidlens.operators.skew import attach
 from bidlens.schemas import BID_HISTORY, BID_KEY, FLAG, LONG, MONEY, TEXT, TIME, schema_of
+from bidlens.sources.scratch import materialize
 from bidlens.streaming.job import StreamJob
 
-_MINUTE_BIDS = schema_of(minute=LONG, auction_id=TEXT, price=MONEY, bidder=TEXT, lock_state=FLAG)
+_AUCTION_MINUTE = ["minute", "auction_id"]
+_MINUTES = schema_of(
+    minute=LONG,
+    auction_id=TEXT,
+    bidder=TEXT,
+    price_word=LONG,
+    prices=LONG,
+    max_price=MONEY,
+    any_locked=FLAG,
+)
 _RATES = schema_of(
     auction_id=TEXT,
     window_start=TIME,
@@ -28,14 +39,17 @@ _VERDICTS = schema_of(auction_id=TEXT, winner=TEXT, win_price=MONEY, status=TEXT
 
 
 class BidDeduplication(StreamJob):
-    """Appends one copy of each bid, from the first batch that holds it, however late others come."""
+    """Appends one copy of each bid, from the first batch that holds it.
+
+    The sink itself is the memory of what has passed, so a copy is caught however late it comes.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.bids = self.table("bids", BID_HISTORY)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return surviving_bids(batch)
+        return best_copies(batch)
 
     def absorb(self, reduced: DataFrame) -> None:
         stored = self.bids.lookup(reduced.select("auction_id").distinct())
@@ -45,73 +59,74 @@ class BidDeduplication(StreamJob):
         return self.bids.read()
 
 
-def _sliding_rates(bids: DataFrame, minutes: int) -> DataFrame:
-    """Distinct prices and bidders for each window of ``minutes`` that starts at ``minute``.
-
-    A price or bidder is counted in a window at its first minute there. ``reach`` is the number of
-    windows for which this minute is that first one, so the distinct counts become plain sums.
-    """
-    members = F.array(
-        F.struct(F.lit(True).alias("is_bid"), F.col("price").cast("string").alias("member")),
-        F.struct(F.lit(False).alias("is_bid"), F.col("bidder").alias("member")),
+def _merge_minutes(minutes: DataFrame, *grain: str) -> DataFrame:
+    return minutes.groupBy(*_AUCTION_MINUTE, *grain, "price_word").agg(
+        F.bit_or("prices").alias("prices"),
+        F.max("max_price").alias("max_price"),
+        F.max("any_locked").alias("any_locked"),
     )
-    identity = ["auction_id", "is_bid", "member"]
-    since_last = F.col("minute") - F.lag("minute").over(Window.partitionBy(identity).orderBy("minute"))
-    extremes = [F.max("price").alias("price"), F.max("lock_state").alias("lock_state")]
-    is_first = F.col("offset") < F.col("reach")
-    return (
-        bids.select("*", F.inline(members))
-        .groupBy(*identity, "minute")
-        .agg(*extremes)
-        .withColumn("reach", F.least(since_last, F.lit(minutes)))
-        .groupBy("auction_id", "minute", "reach")
-        .agg(
-            F.count_if("is_bid").alias("bids"),
-            F.count_if(~F.col("is_bid") & F.isnotnull("member")).alias("bidders"),
-            *extremes,
-        )
-        .withColumn("offset", F.explode(F.lit(list(range(minutes)))))
-        .groupBy((F.col("minute") - F.col("offset")).alias("minute"), "auction_id")
+
+
+def _spread_over(rows: DataFrame, before: int, after: int = 0) -> DataFrame:
+    """A copy of each row for its own minute and for those shortly before and after."""
+    minute = F.col("minute")
+    return rows.withColumn("minute", F.explode(F.sequence(minute - before, minute + after)))
+
+
+def _sliding_rates(minutes: DataFrame, length: int) -> DataFrame:
+    """Distinct prices and bidders for each window of ``length`` that starts at ``minute``."""
+    prices = (
+        _merge_minutes(_spread_over(_merge_minutes(minutes), length - 1))
+        .groupBy(_AUCTION_MINUTE)
         .agg(
-            F.sum(F.when(is_first, F.col("bids"))).alias("count_bids"),
-            F.sum(F.when(is_first, F.col("bidders"))).alias("count_bidders"),
-            F.max("price").alias("max_price"),
-            F.max("lock_state").alias("any_locked"),
+            F.sum(F.bit_count("prices")).alias("count_bids"),
+            F.max("max_price").alias("max_price"),
+            F.max("any_locked").alias("any_locked"),
         )
     )
+    bidders = (
+        _spread_over(minutes, length - 1)
+        .groupBy(_AUCTION_MINUTE)
+        .agg(F.count_distinct("bidder").alias("count_bidders"))
+    )
+    return prices.join(bidders, _AUCTION_MINUTE)
 
 
 class BidRates(StreamJob):
     """Keeps each auction's activity in sliding windows of ``minutes`` that start every minute.
 
-    A batch recomputes the windows it falls into, from the logged bids of just those minutes.
+    Bids are logged as sets of prices per bidder and minute, in which copies count once. A batch
+    recomputes the windows it falls into from the log of just those minutes.
     """
 
     def __init__(self, spark: SparkSession, root: str, minutes: int = 5):
         super().__init__(spark, root)
         self.minutes = minutes
-        self.logged = self.table("state/bids", _MINUTE_BIDS)
+        self.logged = self.table("state/minutes", _MINUTES)
         self.rates = self.table("rates", _RATES, ["auction_id", "window_start"])
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        minute = period_index("retrieval_time", MINUTE)
-        return batch.withColumn("minute", minute).select(_MINUTE_BIDS.names)
-
-    def _around(self, bids: DataFrame, minutes_after: int) -> DataFrame:
-        nearby = F.sequence(F.col("minute") - (self.minutes - 1), F.col("minute") + minutes_after)
-        busy = bids.select("minute", "auction_id").distinct()
-        return busy.withColumn("minute", F.explode(nearby)).distinct()
+        single_bids = batch.select(
+            period_index("retrieval_time", MINUTE).alias("minute"),
+            "auction_id",
+            "bidder",
+            price_word("price").alias("price_word"),
+            price_bit("price").alias("prices"),
+            F.col("price").alias("max_price"),
+            F.col("lock_state").alias("any_locked"),
+        )
+        return _merge_minutes(single_bids, "bidder")
 
     def absorb(self, reduced: DataFrame) -> None:
-        neighbours = self.logged.lookup(self._around(reduced, self.minutes - 1))
-        windows = self._around(reduced, 0).withColumns(
-            {
-                "window_start": period_start("minute", MINUTE),
-                "window_end": period_start(F.col("minute") + self.minutes, MINUTE),
-            }
-        )
+        busy, reach = reduced.select(_AUCTION_MINUTE).distinct(), self.minutes - 1
+        neighbours = self.logged.lookup(_spread_over(busy, reach, reach).distinct())
+        bounds = {
+            "window_start": period_start("minute", MINUTE),
+            "window_end": period_start(F.col("minute") + self.minutes, MINUTE),
+        }
+        windows = _spread_over(busy, reach).distinct().withColumns(bounds)
         rates = _sliding_rates(reduced.union(neighbours), self.minutes)
-        self.rates.upsert(windows.join(rates, ["minute", "auction_id"]), windows)
+        self.rates.upsert(windows.join(rates, _AUCTION_MINUTE), windows)
         self.logged.append(reduced)
 
     def result(self) -> DataFrame:
@@ -134,21 +149,23 @@ class WinnerConfirmation(StreamJob):
     def combine(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         """The two inputs as the one stream that the job reads. Outcomes have no ``bid_time``."""
         claims = won_auctions(auctions).select("auction_id", "win_price", "winner", F.lit(None))
-        return bids.select(*BID_KEY, "bidder", "retrieval_time").union(claims).toDF(*_SIGHTINGS.names)
-
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        sides = batch.groupBy(*BID_KEY, "bidder", F.isnull("bid_time").alias("is_claim"))
-        return sides.agg(F.min("bid_time").alias("bid_time")).drop("is_claim")
+        sightings = bids.select(*BID_KEY, "bidder", "retrieval_time")
+        return sightings.union(claims).toDF(*_SIGHTINGS.names)
 
     def absorb(self, reduced: DataFrame) -> None:
         new_bids = reduced.where(F.isnotnull("bid_time"))
         new_claims = reduced.where(F.isnull("bid_time")).select("auction_id", "bidder", "price")
         reopened = self.verdicts.lookup(new_bids.select("auction_id").distinct())
-        claims = new_claims.union(reopened.select(_CLAIM)).distinct()
+        claims = materialize(new_claims.union(reopened.select(_CLAIM)).distinct())
         prices = claims.select(BID_KEY).distinct()
-        matches = attach(new_bids, prices, BID_KEY, "left_semi").union(self.sightings.lookup(prices))
+        matches = materialize(
+            attach(new_bids, prices, BID_KEY, "left_semi")
+            .union(self.sightings.lookup(prices))
+            .groupBy(claims.columns)
+            .agg(F.min("bid_time").alias("bid_time"))
+        )
         times = matches.groupBy(BID_KEY).agg(F.min("bid_time").alias("bid_time"))
-        bidders = matches.select(claims.columns).distinct().withColumn("by_winner", F.lit(True))
+        bidders = matches.select(claims.columns).withColumn("by_winner", F.lit(True))
         status = F.when(F.col("by_winner"), "confirmed").when(F.isnotnull("bid_time"), "mismatch")
         verdicts = (
             attach(claims.join(bidders, claims.columns, "left"), times, BID_KEY, "left")

@@ -12,13 +12,15 @@ from bidlens.operators.captures import (
     auction_outcomes,
     capture_bids,
     closed_auctions,
+    in_page_order,
     latest_outcomes,
     rows_of_captures,
     until_close,
 )
-from bidlens.operators.pages import distinct_pages, page_facts, with_link_pieces
+from bidlens.operators.pages import page_facts, with_link_pieces
 from bidlens.operators.skew import attach
 from bidlens.schemas import (
+    CAPTURE,
     CAPTURE_KEY,
     CAPTURED_BIDS,
     CLOSED_AUCTIONS,
@@ -32,7 +34,14 @@ from bidlens.schemas import (
 )
 from bidlens.sources.archive import Sinks, SinkSettings
 from bidlens.sources.scratch import materialize
-from bidlens.streaming.job import StreamJob
+from bidlens.streaming.job import StreamJob, time_literal
+
+_ABANDONED = schema_of(CAPTURE, first_seen=TIME, last_seen=TIME, last_seq=LONG, last_phase=TEXT)
+_PROGRESS = schema_of(_ABANDONED, has_ended=FLAG)
+
+
+def _captures_of(rows: DataFrame) -> DataFrame:
+    return rows.select(CAPTURE_KEY).distinct()
 
 
 class CaptureJob(StreamJob):
@@ -46,7 +55,7 @@ class CaptureJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, patience: int = DAY):
         super().__init__(spark, root)
         self.patience = patience
-        self.settled = self.table("state/settled", schema_of(capture_id=LONG, auction_link=TEXT))
+        self.settled = self.table("state/settled", CAPTURE)
         self.open_pages = self.table("state/open_pages", PAGE_FACTS)
         self.parked_pages = self.table("state/parked_pages", PAGE_FACTS)
 
@@ -58,11 +67,12 @@ class CaptureJob(StreamJob):
         return page_facts(batch)
 
     def absorb(self, reduced: DataFrame) -> None:
-        heard = reduced.select(CAPTURE_KEY).distinct()
-        captures = materialize(heard.subtract(self.settled.lookup(heard)))
+        settled = self.settled.lookup(_captures_of(reduced))
+        arrived = attach(reduced, settled, CAPTURE_KEY, "left_anti")
+        captures = materialize(_captures_of(arrived))
         held = self.open_pages.read()
-        known = held.union(self.parked_pages.lookup(captures)).union(reduced)
-        pages = materialize(until_close(distinct_pages(rows_of_captures(known, captures))))
+        earlier = rows_of_captures(held, captures).union(self.parked_pages.lookup(captures))
+        pages = materialize(in_page_order(earlier.union(arrived), until_close))
         self.deliver(pages, captures)
         self._keep_open(attach(held, captures, CAPTURE_KEY, "left_anti").union(pages))
 
@@ -91,8 +101,10 @@ class BidCapture(CaptureJob):
         self.bids = self.table("bids", CAPTURED_BIDS, [*CAPTURE_KEY, "price"])
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
-        current, emitted = capture_bids(pages), self.bids.lookup(captures)
-        self.bids.upsert(current.subtract(emitted), keys=emitted.subtract(current))
+        current, emitted = materialize(capture_bids(pages)), self.bids.lookup(captures)
+        added = attach(current, emitted, current.columns, "left_anti")
+        withdrawn = attach(emitted, current, current.columns, "left_anti")
+        self.bids.upsert(added, keys=withdrawn)
 
     def result(self) -> DataFrame:
         return self.bids.read()
@@ -129,7 +141,7 @@ class ArchiveCollector(CaptureJob):
         self.bids.upsert(capture_bids(rows_of_captures(pages, finished)), finished)
         earlier = self.outcomes.lookup(with_link_pieces(captures).select("auction_id"))
         others = attach(earlier, captures, CAPTURE_KEY, "left_anti")
-        kept = latest_outcomes(finished.unionByName(others))
+        kept = materialize(latest_outcomes(finished.unionByName(others)))
         bids = self.bids.lookup(kept.select(CAPTURE_KEY))
         self.sinks.store(kept, bids, keys=finished.unionByName(earlier))
         # Last, so that a replay still knows which auctions had been stored before this batch.
@@ -139,11 +151,6 @@ class ArchiveCollector(CaptureJob):
         return self.sinks.contents()
 
 
-_ABANDONED = schema_of(
-    capture_id=LONG, auction_link=TEXT, first_seen=TIME, last_seen=TIME, last_seq=LONG, last_phase=TEXT
-)
-
-
 def _merge_progress(progress: DataFrame) -> DataFrame:
     return progress.groupBy(CAPTURE_KEY).agg(
         F.min("first_seen").alias("first_seen"),
@@ -155,7 +162,7 @@ def _merge_progress(progress: DataFrame) -> DataFrame:
 
 
 class AbandonedCaptures(StreamJob):
-    """Lists the captures without a closing page that have been silent for over ``patience`` seconds.
+    """Lists the captures without a closing page that are silent for over ``patience`` seconds.
 
     Time is the latest page time seen. A batch revisits only its own captures and those whose
     silence it has pushed past the limit.
@@ -165,12 +172,12 @@ class AbandonedCaptures(StreamJob):
         super().__init__(spark, root)
         self.patience = patience
         self.abandoned = self.table("abandoned", _ABANDONED, CAPTURE_KEY)
-        self.progress = self.table("state/progress", schema_of(_ABANDONED, has_ended=FLAG), CAPTURE_KEY)
-        self.horizon = self.table("state/horizon", schema_of(silent_before=TIME))
+        self.progress = self.table("state/progress", _PROGRESS, CAPTURE_KEY)
+        self.horizons = self.table("state/horizons", schema_of(silent_before=TIME))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _merge_progress(
-            page_facts(batch).select(
+            page_facts(batch, visible_rows=0).select(
                 *CAPTURE_KEY,
                 F.col("retrieval_time").alias("first_seen"),
                 F.col("retrieval_time").alias("last_seen"),
@@ -182,19 +189,18 @@ class AbandonedCaptures(StreamJob):
 
     def absorb(self, reduced: DataFrame) -> None:
         captures = reduced.select(CAPTURE_KEY)
-        self.progress.upsert(_merge_progress(reduced.union(self.progress.lookup(captures))), captures)
-        before = self.horizon.read()
-        after = before.union(reduced.select(add_seconds("last_seen", -self.patience)))
-        after = after.select(F.max("silent_before").alias("silent_before"))
-        old, new = (
-            F.lit(horizon.select(F.max("silent_before").cast("string")).first()[0]).cast(TIME)
-            for horizon in (before, after)
-        )
+        merged = _merge_progress(reduced.union(self.progress.lookup(captures)))
+        self.progress.upsert(merged, captures)
+
+        horizon = reduced.select(add_seconds(F.max("last_seen"), -self.patience))
+        horizon = horizon.toDF("silent_before")
+        before = time_literal(self.horizons.read(), F.max("silent_before"))
+        now = time_literal(self.horizons.read().union(horizon), F.max("silent_before"))
         last_seen = F.col("last_seen")
-        due = self.progress.read().where(last_seen >= old).union(self.progress.lookup(captures))
-        silent = due.where(~F.col("has_ended") & (last_seen < new)).distinct()
+        due = self.progress.read().where(last_seen >= before).union(merged)
+        silent = due.where(~F.col("has_ended") & (last_seen < now)).distinct()
         self.abandoned.upsert(silent, keys=captures.union(silent.select(CAPTURE_KEY)))
-        self.horizon.replace(after)
+        self.horizons.append(horizon)
 
     def result(self) -> DataFrame:
         return self.abandoned.read()

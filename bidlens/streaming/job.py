@@ -5,14 +5,21 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from bidlens.schemas import TIME
 from bidlens.sources.scratch import materialize, scratch_scope
 from bidlens.sources.store import Table
 
 
+def time_literal(rows: DataFrame, aggregate: Column) -> Column:
+    """A time aggregated from ``rows`` as a constant, which a scan can use to skip row groups."""
+    return F.lit(rows.select(aggregate.cast("string")).first()[0]).cast(TIME)
+
+
 class StreamJob(ABC):
     """A job whose checkpoint, state and results live together below ``root``.
 
@@ -24,14 +31,18 @@ class StreamJob(ABC):
         self.root = root
 
     def table(
-        self, name: str, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> Table:
         """One of the job's stored tables."""
         return Table(self.spark, f"{self.root}/{name}", schema, key, partition_by)
 
-    @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:
         """What the job needs from a micro-batch. This is computed once per batch."""
+        return batch
 
     @abstractmethod
     def absorb(self, reduced: DataFrame) -> None:
@@ -51,6 +62,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(lambda batch, _: self.process(batch))
+            .outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()

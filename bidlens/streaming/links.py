@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators.discovery import worth_watching
-from bidlens.operators.link_queue import admitting_events, number_admissions
+from bidlens.operators.link_queue import admissions
 from bidlens.operators.pages import listing_cards
-from bidlens.schemas import INT, LINK_EVENTS, LONG, MONEY, QUEUE_KEY, TEXT, TIME, schema_of
-from bidlens.sources.scratch import materialize
+from bidlens.schemas import ADMISSIONS, INT, LINK_EVENTS, MONEY, QUEUE_KEY, TEXT, TIME, schema_of
 from bidlens.streaming.job import StreamJob
 
 _WATCHLIST = schema_of(
     auction_link=TEXT, first_seen=TIME, last_seen=TIME, min_seconds_remaining=INT, max_price=MONEY
 )
-_ADMISSIONS = schema_of(
-    event_seq=LONG, collector_id=LONG, auction_link=TEXT, cycle_no=LONG, ts=TIME, admission_no=INT
-)
 
 
 def _merge_offers(offers: DataFrame) -> DataFrame:
@@ -60,15 +56,14 @@ class LinkAdmission(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.events = self.table("state/events", LINK_EVENTS)
-        self.admissions = self.table("admissions", _ADMISSIONS, QUEUE_KEY)
+        self.admissions = self.table("admissions", ADMISSIONS, QUEUE_KEY)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("kind").isin("seen", "completed")).distinct()
+        return batch.where(F.col("kind").isin("seen", "completed"))
 
     def absorb(self, reduced: DataFrame) -> None:
         links = reduced.select(QUEUE_KEY).distinct()
-        admitted = materialize(admitting_events(reduced.union(self.events.lookup(links))))
-        self.admissions.upsert(number_admissions(admitted), links)
+        self.admissions.upsert(admissions(reduced.union(self.events.lookup(links))), links)
         self.events.append(reduced)
 
     def result(self) -> DataFrame:
