@@ -81,6 +81,14 @@ def date_dimension(
     return spine.select(calendar_columns(F.col("day"), padded))
 
 
+def bid_calendar(bids: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The calendar rows of the dates with bids and their number, to be cut by any attribute."""
+    counts = bids.groupBy(date_of("retrieval_time").alias("date_actual")).count()
+    return calendar.join(counts, "date_actual").select(
+        *calendar.columns, F.col("count").alias("count_bids")
+    )
+
+
 def daily_activity(bids: DataFrame, calendar: DataFrame) -> DataFrame:
     """Bids, auctions and bidders for every calendar day from the first bid to the last."""
     day = "date_actual"

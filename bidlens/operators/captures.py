@@ -41,9 +41,10 @@ def previous_timer(pages: DataFrame, by_capture: Ordering) -> DataFrame:
     """The live pages, each with the timer of the live page before it as ``seconds_remaining``.
 
     A bid resets the countdown before it shows in the table, so the earlier timer is the one that
-    tells how late the bid came.
+    tells how late the bid came. ``previous_seq`` is the number of that earlier page.
     """
-    return by_capture.lagged(pages.where(F.col("phase") == "live"), seconds_remaining=("timer", 1))
+    live = pages.where(F.col("phase") == "live")
+    return by_capture.lagged(live, seconds_remaining=("timer", 1), previous_seq=("snapshot_seq", 1))
 
 
 def first_seen_bids(live_pages: DataFrame, by_capture: Ordering) -> DataFrame:
@@ -54,8 +55,8 @@ def first_seen_bids(live_pages: DataFrame, by_capture: Ordering) -> DataFrame:
     return by_sighting.numbered(firsts, "bid_number", start=0)
 
 
-def capture_bids(facts: DataFrame) -> DataFrame:
-    """The bids that each capture with a well-formed link saw before its auction closed."""
+def first_sightings(facts: DataFrame) -> DataFrame:
+    """The bids that each capture with a well-formed link saw before the close, with their pages."""
 
     def rebuild(pages: DataFrame, by_capture: Ordering) -> DataFrame:
         return (
@@ -65,7 +66,12 @@ def capture_bids(facts: DataFrame) -> DataFrame:
         )
 
     usable = facts.where(link_pieces(F.col("auction_link")).isNotNull()).drop("outcome")
-    return with_link_pieces(in_page_order(usable, rebuild)).select(CAPTURED_BIDS.names)
+    return in_page_order(usable, rebuild)
+
+
+def capture_bids(facts: DataFrame) -> DataFrame:
+    """Each capture's bid history, in the shape in which bids are stored."""
+    return with_link_pieces(first_sightings(facts)).select(CAPTURED_BIDS.names)
 
 
 def auction_outcomes(facts: DataFrame) -> DataFrame:

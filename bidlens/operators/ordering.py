@@ -99,7 +99,7 @@ class BlockedOrdering(Ordering):
 
     ``block`` must never decrease along ``order``. Each block is a window partition of its own, and
     only a few summary rows per block meet in one task per key. Keys must not be null; wrap nullable
-    columns in a struct. With no keys the order is global.
+    columns in a struct. With no keys, running totals, numbers and look-backs are global.
     """
 
     block: Column

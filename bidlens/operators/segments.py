@@ -20,7 +20,7 @@ _POINTS_PER_TASK = 100_000
 def bidder_segments(
     points: DataFrame, dimensions: int, segments: int = 5, attempts: int = 2
 ) -> DataFrame:
-    """K-means segments, the best of several seeded attempts, with each distance to the segment mean.
+    """K-means segments, the best of several attempts, with each distance to the segment mean.
 
     K-means draws its start per partition, so the points are first laid out in a way that depends
     only on the bidders' names. The same input then always gives the same grouping.
@@ -33,10 +33,9 @@ def bidder_segments(
         vectors = points.withColumn("features", array_to_vector("point"))
         laid_out = vectors.repartition(ceil(size / _POINTS_PER_TASK), "bidder")
         laid_out = laid_out.sortWithinPartitions("bidder")
-        models = [
-            KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(laid_out)
-            for seed in range(attempts)
-        ]
+        # The default block solver fails on fewer distinct points than segments.
+        k_means = KMeans(k=segments, maxIter=30, tol=0.01, solver="row", predictionCol="segment")
+        models = [k_means.fit(laid_out, {k_means.seed: seed}) for seed in range(attempts)]
         labelled = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
     axes = [F.col("point")[axis] for axis in range(dimensions)]
     centres = labelled.groupBy("segment").agg(F.array(*map(F.avg, axes)).alias("centre"))

@@ -6,6 +6,7 @@ send all its rows to one task, so the operators use these forms instead.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from bidlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # A key with more rows than this is hot, and its rows are never brought together in one task.
 HOT_KEY_ROWS = 50_000
 # The longest list of hot keys that is broadcast. A longer one is joined by shuffle.
@@ -60,7 +63,9 @@ def per_key(
     if hot_keys.isEmpty():
         return work(rows.repartition(*keys))
     hot_keys = materialize(hot_keys)
-    if hot_keys.count() <= BROADCAST_KEYS:
+    hot_count = hot_keys.count()
+    log.info("Setting %d hot values of %s apart", hot_count, ", ".join(keys))
+    if hot_count <= BROADCAST_KEYS:
         hot_keys = F.broadcast(hot_keys)
     ordinary = attach(rows, hot_keys, keys, "left_anti").repartition(*keys)
     hot = attach(rows, hot_keys, keys, "left_semi")

@@ -50,6 +50,12 @@ def auction_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return auctions.auction_survival(auctions_in(spark, data_dir), raw_bids_in(spark, data_dir))
 
 
+def bid_calendar(spark: SparkSession, data_dir: str, padded: bool = True) -> DataFrame:
+    """Count each date's bids beside all its attributes from the date dimension."""
+    dates = calendar.date_dimension(spark, padded=padded)
+    return calendar.bid_calendar(bids_in(spark, data_dir), dates).orderBy("date_dim_id")
+
+
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bids, auctions, bidders and newcomers for every day, quiet days included."""
     return calendar.daily_activity(bids_in(spark, data_dir), calendar.date_dimension(spark))

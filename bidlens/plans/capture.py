@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.operators import captures, pages, polling
+from bidlens.operators import captures, coverage, pages, polling
 from bidlens.operators.skew import attach
 from bidlens.plans.outputs import output_folder
 from bidlens.schemas import CAPTURE_KEY, INPUT_TABLES, PAGE_KEY, REJECTED_PAGES
@@ -75,6 +75,11 @@ def capture_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return polling.capture_overlaps(_pages(spark, data_dir))
 
 
+def missed_bid_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the bids that each watch missed into late starts, bursts, outages and the close."""
+    return coverage.missed_bid_causes(materialize(pages.page_facts(_pages(spark, data_dir))))
+
+
 def collect_auctions(
     spark: SparkSession,
     data_dir: str,

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidlens.operators import discovery, link_queue, pages
-from bidlens.plans.inputs import raw_bids_in
+from bidlens.operators import archive_records, coverage, discovery, link_queue, pages
+from bidlens.plans.inputs import objects_in, raw_bids_in
 from bidlens.plans.outputs import publish_table
 from bidlens.sources.tables import read_table
 
@@ -41,6 +41,16 @@ def link_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_queue.link_lifecycle(read_table(spark, data_dir, "link_events"))
 
 
+def discovery_funnel(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
+    """Count per day how many discovered auctions were watched, completed and stored."""
+    records = archive_records.auction_records(objects_in(spark, data_dir, archive_dir))
+    archived = archive_records.valid(records).select("auction_id")
+    stored = read_table(spark, data_dir, "auction").select("auction_id").union(archived)
+    return coverage.discovery_funnel(read_table(spark, data_dir, "link_events"), stored)
+
+
 def listing_price_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many bids the capture was behind the price shown on the home page."""
     return discovery.listing_price_lag(listing_cards(spark, data_dir), raw_bids_in(spark, data_dir))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidlens.functions.times import HOUR
 from bidlens.plans.outputs import output_folder
 from bidlens.sources.archive import SinkSettings
 from bidlens.sources.tables import FILES_PER_BATCH, stream_table
@@ -16,6 +17,7 @@ from bidlens.streaming.archive import ArchiveIngest, FreshnessMonitor
 from bidlens.streaming.bids import BidDeduplication, BidRates, WinnerConfirmation
 from bidlens.streaming.captures import AbandonedCaptures, ArchiveCollector, AuctionClose, BidCapture
 from bidlens.streaming.links import LinkAdmission, Watchlist
+from bidlens.streaming.workers import QueueThroughput, StalledWatches
 
 
 def stream_bid_capture(
@@ -98,6 +100,31 @@ def stream_link_admission(
     return job.run(stream_table(spark, data_dir, "link_events", files_per_batch), every)
 
 
+def stream_queue_throughput(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Count each collector's queue events by the hour, to see whether its workers keep up."""
+    job = QueueThroughput(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "link_events", files_per_batch), every)
+
+
+def stream_stalled_watches(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    limit_hours: int = 12,
+) -> DataFrame:
+    """Raise an alarm for each link whose worker started long ago and never completed it."""
+    job = StalledWatches(spark, output_folder(spark, output), limit_hours * HOUR)
+    return job.run(stream_table(spark, data_dir, "link_events", files_per_batch), every)
+
+
 def stream_clean_bids(
     spark: SparkSession,
     data_dir: str,

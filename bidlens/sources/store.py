@@ -8,6 +8,7 @@ reading leaves out their older rows with an anti join. A table has one writer at
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from bidlens.schemas import TEXT, schema_of
 from bidlens.sources import files
 
+log = logging.getLogger(__name__)
+
 # This many small commits are rewritten as one, and so on up. A stream then leaves few folders to
 # read without rewriting the whole table after every batch.
 COMMITS_PER_COMPACTION = 16
@@ -217,6 +220,7 @@ class Table:
 
     def _mark(self, commit: _Commit) -> None:
         files.create_marker(self.spark, f"{self.root}/_commits/{commit}")
+        log.info("Committed write %d (%s) to %s", commit.last, commit.kind, self.root)
 
     def _add(self, rows: DataFrame, keys: DataFrame | None, label: str | None) -> _Commit:
         number = self._next_number()

@@ -1,8 +1,10 @@
 """Continuous forms of the jobs.
 
-Every job folds each micro-batch into stored tables, touching only the keys that the batch affects
-and using the same skew-safe operators as the batch jobs. After any batch the sink holds the exact
-answer for all rows so far: a late row revises the result instead of being dropped by a watermark,
+The jobs that keep records fold each micro-batch into stored tables, touching only the keys that the
+batch affects and using the same skew-safe operators as the batch jobs. After any batch the sink
+holds the exact answer for all rows so far: a late row revises the result instead of being dropped,
 and nothing waits in memory for a final flush. All steps are idempotent, so the batch that Spark
 replays after a stop repeats nothing.
+
+The monitors in :mod:`bidlens.streaming.workers` need only recent events, and use watermarks.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from bidlens.schemas import TIME
 from bidlens.sources.scratch import materialize, scratch_scope
 from bidlens.sources.store import Table
 
+log = logging.getLogger(__name__)
+
 
 def time_literal(rows: DataFrame, aggregate: Column) -> Column:
     """A time aggregated from ``rows`` as a constant, which a scan can use to skip row groups."""
@@ -40,6 +43,10 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return Table(self.spark, f"{self.root}/{name}", schema, key, partition_by)
 
+    def track(self, stream: DataFrame) -> DataFrame:
+        """The job's stateful streaming operators, if it has any. Their updates form the batches."""
+        return stream
+
     def reduce(self, batch: DataFrame) -> DataFrame:
         """What the job needs from a micro-batch. This is computed once per batch."""
         return batch
@@ -61,7 +68,8 @@ class StreamJob(ABC):
         """Process ``stream`` at an interval such as ``"1 minute"``, or else what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, _: self.process(batch))
+            self.track(stream)
+            .writeStream.foreachBatch(lambda batch, _: self.process(batch))
             .outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
@@ -70,5 +78,9 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it ends and return the result."""
-        self.start(stream, every).awaitTermination()
+        query = self.start(stream, every)
+        query.awaitTermination()
+        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
+            log.warning("%d rows came too late for the watermark of %s", dropped, self.root)
         return self.result()
