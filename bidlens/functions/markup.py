@@ -64,7 +64,8 @@ class _Layout:
 
     def __init__(self, tags: tuple[str | None, ...]):
         self._tags = tags
-        self._names = [_NAME.match(tag or "")[0].lower() for tag in tags]
+        name_of = {tag: _NAME.match(tag or "")[0].lower() for tag in set(tags)}
+        self._names = [name_of[tag] for tag in tags]
         self._ends = [len(tags)] * len(tags)
         opened: list[int] = []
         for at, name in enumerate(self._names):

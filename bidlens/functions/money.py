@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bidlens.rules import PRICE_STEP
 from bidlens.schemas import MONEY, MONEY_TOTAL
 
 
@@ -17,7 +18,7 @@ def cents(price: str) -> Column:
 
 def from_cents(amount: Column) -> Column:
     """A whole number of cents as a price."""
-    return (amount.cast("decimal(14,0)") * F.lit(Decimal("0.01"))).cast(MONEY)
+    return (amount.cast("decimal(14,0)") * F.lit(PRICE_STEP)).cast(MONEY)
 
 
 def cost_of(count_bids: Column, bid_cost: Decimal | float | str) -> Column:

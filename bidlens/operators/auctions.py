@@ -21,13 +21,16 @@ def won_auctions(auctions: DataFrame) -> DataFrame:
     return auctions.where(F.col("winner") != NO_WINNER)
 
 
-def sales(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """Won auctions that have bids, with the first and last bid's time as ``opened_at`` and
-    ``closed_at``."""
-    spans = bids.groupBy("auction_id").agg(
+def bidding_spans(bids: DataFrame) -> DataFrame:
+    """The times of each auction's first and last bid, as ``opened_at`` and ``closed_at``."""
+    return bids.groupBy("auction_id").agg(
         F.min("retrieval_time").alias("opened_at"), F.max("retrieval_time").alias("closed_at")
     )
-    return won_auctions(auctions).join(spans, "auction_id")
+
+
+def sales(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """The won auctions that have bids, with their :func:`bidding_spans`."""
+    return won_auctions(auctions).join(bidding_spans(bids), "auction_id")
 
 
 def auction_summary(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.money import cents, from_cents, price_bit, price_word
@@ -71,30 +71,34 @@ def missing_bid_ranges(auctions: DataFrame, raw_bids: DataFrame) -> DataFrame:
     )
 
 
-def _variants(rows: DataFrame, clustered_by: str) -> DataFrame:
-    """The distinct rows, each with its number of ``_copies``."""
-    copies = F.count("*").alias("_copies")
-    return per_key(rows, [clustered_by], lambda part: part.groupBy(rows.columns).agg(copies))
+def _copies_per_key(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """Each key's ``_rows`` and distinct ``_variants``, and ``measures`` over those variants."""
+
+    def count(part: DataFrame) -> DataFrame:
+        return (
+            part.groupBy(rows.columns)
+            .agg(F.count("*").alias("_copies"))
+            .groupBy(*key)
+            .agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_variants"), *measures)
+        )
+
+    return per_key(rows, key[:1], count)
 
 
 def duplicate_bid_audit(raw_bids: DataFrame) -> DataFrame:
     """Per auction, how many raw rows are copies and where the copies disagree."""
-    prices = (
-        _variants(raw_bids, "auction_id")
-        .groupBy(BID_KEY)
-        .agg(
-            F.sum("_copies").alias("rows"),
-            F.count("*").alias("variants"),
-            (~all_equal("bidder")).alias("bidder_conflict"),
-            (~all_equal("lock_state")).alias("lock_conflict"),
-            seconds_between(F.min("retrieval_time"), F.max("retrieval_time")).alias("spread"),
-        )
+    prices = _copies_per_key(
+        raw_bids,
+        BID_KEY,
+        (~all_equal("bidder")).alias("bidder_conflict"),
+        (~all_equal("lock_state")).alias("lock_conflict"),
+        seconds_between(F.min("retrieval_time"), F.max("retrieval_time")).alias("spread"),
     )
     return prices.groupBy("auction_id").agg(
-        F.sum("rows").alias("raw_rows"),
+        F.sum("_rows").alias("raw_rows"),
         F.count("*").alias("distinct_prices"),
-        (F.sum("rows") - F.count("*")).alias("removed_rows"),
-        (F.sum("rows") - F.sum("variants")).alias("identical_repeats"),
+        (F.sum("_rows") - F.count("*")).alias("removed_rows"),
+        (F.sum("_rows") - F.sum("_variants")).alias("identical_repeats"),
         F.count_if("bidder_conflict").alias("bidder_conflicts"),
         F.count_if("lock_conflict").alias("lock_conflicts"),
         F.max("spread").alias("max_spread_seconds"),
@@ -113,15 +117,8 @@ def key_audit(
     With a ``counterpart`` table, the auction ids that it lacks are counted as well.
     """
     lacks_value = F.array_contains(F.array(F.lit(False), *map(F.isnull, required)), True)
-    keys = (
-        _variants(rows, key[0])
-        .groupBy(*key)
-        .agg(
-            F.sum("_copies").alias("_rows"),
-            F.count("*").alias("_variants"),
-            F.sum(F.when(lacks_value, F.col("_copies"))).alias("_incomplete"),
-        )
-    )
+    incomplete = F.sum(F.when(lacks_value, F.col("_copies"))).alias("_incomplete")
+    keys = _copies_per_key(rows, key, incomplete)
     rules = {
         "repeated_keys": F.count_if(F.col("_rows") > 1),
         "surplus_rows": F.sum(F.col("_rows") - 1),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.money import cost_of
 from bidlens.functions.times import MINUTE, date_of, period_index, seconds_between, week_start
-from bidlens.operators.cleaning import in_bid_order
+from bidlens.operators.cleaning import details_through, in_bid_order
 from bidlens.operators.ordering import Ordering, sum_of
 from bidlens.operators.skew import attach
 from bidlens.rules import AUTOMATIC_BID, BID_COST
@@ -40,7 +40,7 @@ def _responses(bids: DataFrame, by_auction: Ordering) -> DataFrame:
 def bid_responses(raw_bids: DataFrame) -> DataFrame:
     """Each bid with the seconds since its auction's previous bid, and whether it bids straight back
     at another bidder who had just outbid the same name."""
-    return in_bid_order(raw_bids, _responses)
+    return in_bid_order(details_through(raw_bids, "bid_method"), _responses)
 
 
 def _activity(bids: DataFrame, by_auction: Ordering) -> DataFrame:
@@ -72,7 +72,7 @@ def bid_activity(raw_bids: DataFrame) -> DataFrame:
 
     A row depends on its own auction only, so a stored copy can be refreshed auction by auction.
     """
-    return named(in_bid_order(raw_bids, _activity))
+    return named(in_bid_order(details_through(raw_bids, "bid_method"), _activity))
 
 
 def _habits(activity: DataFrame, auctions: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def bidder_auction_results(
     cost = cost_of(F.col("count_bids"), bid_cost)
     is_winner = F.col("winner") == F.col("bidder")
     gain = F.when(is_winner, F.col("actual_price") - F.col("win_price")).when(~is_winner, 0)
-    return in_bid_order(raw_bids, stakes_in_lots).select(
+    return in_bid_order(details_through(raw_bids, "bidder"), stakes_in_lots).select(
         "bidder",
         "auction_id",
         "count_bids",

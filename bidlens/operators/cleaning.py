@@ -15,8 +15,17 @@ from bidlens.operators.ordering import BlockedOrdering, OrderedStep, counter_blo
 from bidlens.operators.skew import first_by, per_key
 from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY
 
-# What a collector recorded about a bid, apart from its key and its number.
-BID_DETAILS = ["bidder", "bid_method", "seconds_remaining", "retrieval_time", "lock_state"]
+# What a collector recorded about a bid, in the order in which it decides between copies.
+BID_DETAILS = ["retrieval_time", "bidder", "bid_method", "seconds_remaining", "lock_state"]
+
+
+def details_through(raw_bids: DataFrame, last: str) -> DataFrame:
+    """Raw bids cut down to what is needed to settle their details up to and including ``last``.
+
+    Later tie-breaks cannot change those, but the optimizer does not know and would read them all.
+    """
+    details = BID_DETAILS[: BID_DETAILS.index(last) + 1]
+    return raw_bids.select(*dict.fromkeys([*BID_KEY, *details, "seconds_remaining"]))
 
 
 def best_copies(raw_bids: DataFrame) -> DataFrame:
@@ -25,14 +34,14 @@ def best_copies(raw_bids: DataFrame) -> DataFrame:
     A copy with a timer was seen as it happened and beats one found on a watch's first page; after
     that the earliest wins. The remaining columns only make the choice repeatable.
     """
-    tie_breaks = ["bidder", "bid_method", "seconds_remaining", "lock_state"]
-    order = [F.isnull("seconds_remaining"), "retrieval_time", *map(F.asc_nulls_last, tie_breaks)]
-    return first_by(raw_bids, BID_KEY, order)
+    details = [F.asc_nulls_last(name) for name in BID_DETAILS if name in raw_bids.columns]
+    return first_by(raw_bids, BID_KEY, [F.isnull("seconds_remaining"), *details])
 
 
-def distinct_bids(raw_bids: DataFrame) -> DataFrame:
-    """The best copies without their numbers, partitioned for further work per auction."""
-    return per_key(raw_bids.drop("bid_number"), ["auction_id"], best_copies)
+def distinct_bids(raw_bids: DataFrame, through: str = BID_DETAILS[-1]) -> DataFrame:
+    """The best copies' keys and details ``through`` the one named, partitioned by auction."""
+    best = per_key(details_through(raw_bids, through), ["auction_id"], best_copies)
+    return best.drop(*BID_DETAILS[BID_DETAILS.index(through) + 1 :])
 
 
 def in_bid_order(raw_bids: DataFrame, work: OrderedStep) -> DataFrame:

@@ -80,7 +80,7 @@ def listing_price_lag(cards: DataFrame, raw_bids: DataFrame) -> DataFrame:
     priced = materialize(priced.dropna())
     listed = materialize(priced.select("auction_id").distinct())
     instants = materialize(
-        distinct_bids(attach(raw_bids, listed, ["auction_id"], "left_semi"))
+        distinct_bids(attach(raw_bids, listed, ["auction_id"], "left_semi"), "retrieval_time")
         .select(*_MOMENT, "price", F.lit(False).alias("has_card"))
         .union(priced.select(*_MOMENT, F.lit(None), F.lit(True)))
         .groupBy(_MOMENT)

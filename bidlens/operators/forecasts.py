@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from math import pi
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.stats import clamp
 from bidlens.functions.times import DAY, add_seconds, date_of, seconds_between
-from bidlens.operators.auctions import sales
+from bidlens.operators.auctions import bidding_spans, won_auctions
 from bidlens.operators.bidders import named
 from bidlens.operators.skew import attach
 from bidlens.rules import AUTOMATIC_BID
@@ -26,14 +27,19 @@ from bidlens.sources.scratch import materialize
 _PRICE_PRIOR_AUCTIONS = 8
 _ENDING_PRIOR_AUCTIONS = 10
 
+_LOT = ["item_id", "actual_price", "voucher", "bidomatic_on"]
 
-def _cut(bids: DataFrame, days: int) -> Column:
-    return bids.select(add_seconds(F.max("retrieval_time"), -days * DAY)).scalar()
+
+def _days_before_latest(rows: DataFrame, time: str, days: int) -> Column:
+    return rows.select(add_seconds(F.max(time), -days * DAY)).scalar()
 
 
 def _split_sales(auctions: DataFrame, bids: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-    sold = materialize(sales(auctions, bids).withColumn("cut", _cut(bids, days)))
-    return sold.where(F.col("closed_at") < F.col("cut")), sold.where(F.col("opened_at") >= F.col("cut"))
+    """The won auctions that closed before the cut, and those that opened at or after it."""
+    spans = materialize(bidding_spans(bids))
+    dated = spans.withColumn("cut", _days_before_latest(spans, "closed_at", days))
+    sold, cut = materialize(won_auctions(auctions).join(dated, "auction_id")), F.col("cut")
+    return sold.where(F.col("closed_at") < cut), sold.where(F.col("opened_at") >= cut)
 
 
 def _flag(condition: Column) -> Column:
@@ -44,8 +50,8 @@ def _log_size(amount: Column) -> Column:
     return F.log1p(F.greatest(amount.cast("double"), F.lit(0.0)))
 
 
-def _lot_features(time: str) -> list[Column]:
-    angle = F.hour(time) * (2 * pi / 24)
+def _lot_features(hour: Column) -> list[Column]:
+    angle = hour * (2 * pi / 24)
     return [
         _log_size(F.col("actual_price")),
         _flag(F.isnotnull("voucher")),
@@ -56,21 +62,32 @@ def _lot_features(time: str) -> list[Column]:
     ]
 
 
-def _linear_score(estimator, rows: DataFrame, features: list[Column], label: Column) -> Column:
+def _linear_score(
+    estimator: Estimator, rows: DataFrame, features: list[Column], label: Column
+) -> Column:
     """Fit a linear model and return its score as a plain column expression."""
     vector = array_to_vector(F.array(*features))
-    model = estimator.fit(rows.select(vector.alias("features"), label.alias("label")))
+    model = estimator.fit(rows.withColumns({"features": vector, "label": label}))
     terms = [float(weight) * feature for weight, feature in zip(model.coefficients, features)]
     return sum(terms, F.lit(model.intercept))
 
 
-def _log_odds(rows: DataFrame, features: list[Column], outcome: str) -> Column:
-    """Logistic regression, or the smoothed base rate while one outcome has not been seen."""
-    hits, misses = rows.select(F.count_if(outcome), F.count_if(~F.col(outcome))).first()
+def _cases_of(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("cases"))))
+
+
+def _log_odds(rows: DataFrame, features: list[Column], outcome: Column) -> Column:
+    """Logistic regression over rows that each stand for several ``cases``.
+
+    While one of the outcomes has not been seen, the smoothed base rate is used instead.
+    """
+    hits, misses = rows.select(_cases_of(outcome), _cases_of(~outcome)).first()
     if not (hits and misses):
         return F.log(F.lit((hits + 1) / (misses + 1)))
-    estimator = LogisticRegression(regParam=1 / (hits + misses), maxIter=30, tol=1e-4)
-    return _linear_score(estimator, rows, features, _flag(F.col(outcome)))
+    estimator = LogisticRegression(
+        weightCol="cases", regParam=1 / (hits + misses), maxIter=30, tol=1e-4
+    )
+    return _linear_score(estimator, rows, features, _flag(outcome))
 
 
 def _probability(log_odds: Column) -> Column:
@@ -83,16 +100,15 @@ def win_price_model(auctions: DataFrame, bids: DataFrame, holdout_days: int = 7)
     A regression on the logarithm of the price uses the lot and the hour at which bidding starts.
     Each item's mean residual is added, shrunk toward zero for items with few auctions.
     """
-    times = materialize(bids.select("auction_id", "retrieval_time"))
     past, future = (
-        part.where(F.col("win_price") > 0) for part in _split_sales(auctions, times, holdout_days)
+        part.where(F.col("win_price") > 0) for part in _split_sales(auctions, bids, holdout_days)
     )
     target = F.log("win_price")
     low, typical, high = past.select(F.min(target), F.avg(target), F.max(target)).first()
     baseline = estimate = F.lit(typical).cast("double")
     if low != high:
         regression = LinearRegression(regParam=0.01, solver="normal")
-        score = _linear_score(regression, past, _lot_features("opened_at"), target)
+        score = _linear_score(regression, past, _lot_features(F.hour("opened_at")), target)
         effect = F.sum(target - score) / (F.count("*") + _PRICE_PRIOR_AUCTIONS)
         effects = past.groupBy("item_id").agg(effect.alias("effect"))
         future = attach(future, effects, ["item_id"], "left")
@@ -109,24 +125,32 @@ def final_bid_model(auctions: DataFrame, bids: DataFrame, holdout_days: int = 7)
     """For every bid of the held-out auctions, the chance that nobody outbids it.
 
     A logistic regression uses the bid's price, method, hour and lock state and the lot. Its odds
-    are then scaled per item by how many auctions ended against how many it expected to end.
+    are then scaled per item by how many auctions ended against how many it expected to end. Bids
+    in the same situation are counted first, so the iterations do not pass over every bid.
     """
     bids = materialize(bids.drop("bid_number", "bidder", "seconds_remaining"))
+    situation = {
+        "depth": F.rint(_log_size(F.col("price").cast("double") * 100) * 10) / 10,
+        "is_locked": F.col("lock_state"),
+        "is_automatic": F.col("bid_method") == AUTOMATIC_BID,
+        "hour": F.hour("retrieval_time"),
+        "is_final": F.col("price") == F.col("win_price"),
+    }
     past, future = (
-        attach(bids, part, ["auction_id"]).withColumn("is_final", F.col("price") == F.col("win_price"))
+        attach(bids, part, ["auction_id"]).withColumns(situation)
         for part in _split_sales(auctions, bids, holdout_days)
     )
-    depth = _log_size(F.col("price") * 100)
-    depth_for_value = depth - _log_size(F.col("actual_price"))
+    past = materialize(past.groupBy(*_LOT, *situation).agg(F.count("*").alias("cases")))
+    depth, is_final = F.col("depth"), F.col("is_final")
     features = [
         depth,
-        depth_for_value**2,
-        _flag(F.col("lock_state")),
-        _flag(F.col("bid_method") == AUTOMATIC_BID),
-        *_lot_features("retrieval_time"),
+        (depth - _log_size(F.col("actual_price"))) ** 2,
+        _flag(F.col("is_locked")),
+        _flag(F.col("is_automatic")),
+        *_lot_features(F.col("hour")),
     ]
-    log_odds = _log_odds(past, features, "is_final")
-    seen, expected = F.count_if("is_final"), F.sum(_probability(log_odds))
+    log_odds = _log_odds(past, features, is_final)
+    seen, expected = _cases_of(is_final), F.sum(F.col("cases") * _probability(log_odds))
     effect = F.log((seen + _ENDING_PRIOR_AUCTIONS) / (expected + _ENDING_PRIOR_AUCTIONS))
     effects = past.groupBy("item_id").agg(effect.alias("effect"))
     probability = _probability(log_odds + F.zeroifnull("effect"))
@@ -164,7 +188,7 @@ def bidder_return_model(bids: DataFrame, holdout_days: int = 7) -> DataFrame:
     periods_back = F.when(days_ago <= holdout_days, 0).when(days_ago <= 2 * holdout_days, 1)
     visits = materialize(
         named(bids)
-        .withColumn("latest", _cut(bids, 0))
+        .withColumn("latest", _days_before_latest(bids, "retrieval_time", 0))
         .groupBy(
             "bidder",
             "auction_id",
@@ -177,7 +201,8 @@ def bidder_return_model(bids: DataFrame, holdout_days: int = 7) -> DataFrame:
     visits_missed = silent * F.col("visits") / (known - silent + holdout_days)
     sizes = [F.col("visits"), F.col("recent_visits"), silent, known, known - silent, visits_missed]
     features = [_log_size(size) for size in sizes]
-    log_odds = _log_odds(materialize(_standing(visits, 1, holdout_days)), features, "returned")
+    earlier = materialize(_standing(visits, 1, holdout_days)).withColumn("cases", F.lit(1))
+    log_odds = _log_odds(earlier, features, F.col("returned"))
     return _standing(visits, 0, holdout_days).select(
         "bidder", "prior_bids", "returned", _probability(log_odds).alias("probability")
     )

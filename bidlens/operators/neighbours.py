@@ -8,30 +8,40 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
-CELL_SIZE = 512
+CELL_SIZE = 1_024
 _PROBES_PER_STEP = 256
 _ROUNDING_ROOM = 1e-9
+# There are at most 2**depth cells at any depth, so down to this one they are few enough to ship.
+_DEEPEST_BROADCAST = 15
+
+
+def _shipped(cells: DataFrame, depth: int) -> DataFrame:
+    return F.broadcast(cells) if depth <= _DEEPEST_BROADCAST else cells
+
+
+def _cut_along(axis: int) -> Column:
+    """Aggregate: the variance along ``axis`` and a pivot that has points on both sides, if any."""
+    value = F.col("point")[axis]
+    low, middle, high = F.min(value), F.avg(value), F.max(value)
+    pivot = F.when((low <= middle) & (middle < high), middle).otherwise(low)
+    cut = F.struct(F.var_pop(value).alias("width"), F.lit(axis).alias("axis"), pivot.alias("at"))
+    return F.when(low < high, cut)
 
 
 def _boxes(members: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
-    """The bounding box of every cell, with an axis and pivot at which to split it if too full."""
+    """The bounding box of every cell, with the widest cut if the cell is too full."""
     axes = [F.col("point")[axis] for axis in range(dimensions)]
-    cuts = []
-    for axis, value in enumerate(axes):
-        low, middle, high = F.min(value), F.avg(value), F.max(value)
-        pivot = F.when((low <= middle) & (middle < high), middle).otherwise(low)
-        cut = F.struct(F.var_pop(value).alias("width"), F.lit(axis).alias("axis"), pivot.alias("at"))
-        cuts.append(F.when(low < high, cut))
+    widest = F.array_max(F.array(*map(_cut_along, range(dimensions))))
     return members.groupBy("cell").agg(
         F.array(*map(F.min, axes)).alias("low"),
         F.array(*map(F.max, axes)).alias("high"),
-        F.when(F.count("*") > cell_size, F.array_max(F.array(*cuts))).alias("cut"),
+        F.when(F.count("*") > cell_size, widest).alias("cut"),
     )
 
 
@@ -47,89 +57,101 @@ def _split_into_cells(
         if cuts.isEmpty():
             return members, depths
         side = F.when(F.get("point", F.col("cut.axis")) > F.col("cut.at"), "1").otherwise("0")
-        members = attach(members, cuts, ["cell"], "left")
+        members = attach(members, _shipped(cuts, len(depths)), ["cell"], "left")
         members = members.withColumn("cell", F.concat("cell", side)).drop("cut")
 
 
+def _by_cell(rows: DataFrame, *columns: str) -> GroupedData:
+    """Few bytes mean much work here, so the partitions are fixed rather than coalesced by size."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fresh aliases tell the two sides apart, which both descend from the same table.
+    own = rows.select([F.col(name).alias(name) for name in ("cell", *columns)])
+    return own.repartition(partitions, "cell").groupBy("cell")
+
+
 def _search_cells(probes: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """For each probe, the ``count`` nearest members of its cell that lie within its radius."""
 
     def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty:
             return pd.DataFrame()
-        residents = residents.sort_values("bidder")
         targets, found = np.stack(residents["point"]), []
         for start in range(0, len(visitors), _PROBES_PER_STEP):
             step = visitors.iloc[start : start + _PROBES_PER_STEP]
             axes = zip(np.stack(step["point"]).T, targets.T)
             distances = np.sqrt(sum(np.subtract.outer(own, other) ** 2 for own, other in axes))
-            nearest = np.argsort(distances, axis=1, kind="stable")[:, :count]
-            distances = np.take_along_axis(distances, nearest, axis=1)
-            close = distances <= step["radius"].to_numpy()[:, None]
+            last = min(count, len(targets)) - 1
+            reach = np.minimum(np.partition(distances, last)[:, last], step["radius"].to_numpy())
+            visitor, resident = np.nonzero(distances <= reach[:, None])
             columns = {
-                "site": step["site"].to_numpy()[close.nonzero()[0]],
-                "neighbour": residents["bidder"].to_numpy()[nearest[close]],
-                "distance": distances[close],
+                "site": step["site"].to_numpy()[visitor],
+                "neighbour": residents["bidder"].to_numpy()[resident],
+                "distance": distances[visitor, resident],
             }
             found.append(pd.DataFrame(columns))
         return pd.concat(found)
 
-    def by_cell(rows: DataFrame, *columns: str):
-        return rows.select([F.col(name).alias(name) for name in ("cell", *columns)]).groupBy("cell")
+    return (
+        _by_cell(probes, "site", "point", "radius")
+        .cogroup(_by_cell(members, "bidder", "point"))
+        .applyInPandas(search, "site string, neighbour string, distance double")
+    )
+
 
-    paired = by_cell(probes, "site", "point", "radius").cogroup(by_cell(members, "bidder", "point"))
-    return paired.applyInPandas(search, "site string, neighbour string, distance double")
+def _distance_to_box() -> Column:
+    gaps = F.transform(
+        F.arrays_zip("point", "low", "high"),
+        lambda axis: F.greatest(axis.low - axis.point, axis.point - axis.high, F.lit(0.0)),
+    )
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
-def _cells_in_reach(probes: DataFrame, depths: list[DataFrame], dimensions: int) -> DataFrame:
+def _cells_in_reach(probes: DataFrame, depths: list[DataFrame]) -> DataFrame:
     """Walk each probe down to all the cells, other than its own, whose box its radius touches."""
-    point, low, high = F.col("point"), F.col("low"), F.col("high")
-    gaps = [
-        F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0))
-        for axis in range(dimensions)
-    ]
-    in_reach = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("radius") + _ROUNDING_ROOM
+    in_reach = _distance_to_box() <= F.col("radius") + _ROUNDING_ROOM
     parent = F.left(F.col("cell"), F.length("cell") - 1)
-    visits = probes.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
-    for boxes in depths[1:]:
-        children = boxes.select(parent.alias("parent"), "cell", "low", "high")
+    visits = probes.withColumnRenamed("cell", "home").withColumn("cell", F.left("home", F.lit(0)))
+    for depth, boxes in enumerate(depths[1:], start=1):
+        children = _shipped(boxes.select(parent.alias("parent"), "cell", "low", "high"), depth)
         visits = visits.withColumnRenamed("cell", "parent").join(children, "parent")
         visits = visits.where(in_reach).drop("parent", "low", "high")
     return visits.where(F.col("cell") != F.col("home"))
 
 
+def _first(rows: DataFrame, count: int, key: str, *order: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
 def nearest_neighbours(
     points: DataFrame, dimensions: int, count: int = 5, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """The ``count`` other bidders nearest to each ``(bidder, point)``, ties going to the first name.
+    """The ``count`` other bidders nearest to each ``(bidder, point)``; ties go to the first name.
 
     Bidders at the same point share one search, and only the first few of them can be anyone's
     neighbour, so a crowd of identical points costs no more than a handful.
     """
     points, wanted = materialize(points), count + 1
-    by_name = Window.partitionBy("point").orderBy("bidder")
-    firsts = points.withColumn("place", F.row_number().over(by_name)).where(F.col("place") <= wanted)
+    firsts = _first(points, wanted, "point", "bidder")
     members, depths = _split_into_cells(firsts, dimensions, cell_size)
-    sites = members.where(F.col("place") == 1).select(F.col("bidder").alias("site"), "point", "cell")
+    sites = members.where(F.col("place") == 1).select("bidder", "point", "cell")
+    sites = sites.withColumnRenamed("bidder", "site")
 
-    at_home = materialize(_search_cells(sites.withColumn("radius", F.lit(np.inf)), members, wanted))
-    radius = F.when(F.count("*") == wanted, F.max("distance")).otherwise(np.inf)
-    probes = sites.join(at_home.groupBy("site").agg(radius.alias("radius")), "site")
-    away = _search_cells(_cells_in_reach(probes, depths, dimensions), members, wanted)
+    found = materialize(_search_cells(sites.withColumn("radius", F.lit(np.inf)), members, wanted))
+    if len(depths) > 1:
+        radius = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(np.inf)
+        probes = sites.join(found.groupBy("site").agg(radius.alias("radius")), "site")
+        found = found.union(_search_cells(_cells_in_reach(probes, depths), members, wanted))
 
-    by_distance = Window.partitionBy("site").orderBy("distance", "neighbour")
     nearest = (
-        at_home.union(away)
-        .withColumn("place", F.row_number().over(by_distance))
-        .where(F.col("place") <= wanted)
+        _first(found, wanted, "site", "distance", "neighbour")
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
     )
     others = F.slice(F.filter("nearest", lambda near: near.neighbour != F.col("bidder")), 1, count)
+    rank = (F.col("place") + 1).alias("neighbour_rank")
     return (
         attach(points, sites.join(nearest, "site"), ["point"])
         .select("bidder", F.posexplode(others).alias("place", "near"))
-        .select(
-            "bidder", (F.col("place") + 1).alias("neighbour_rank"), "near.neighbour", "near.distance"
-        )
+        .select("bidder", rank, "near.neighbour", "near.distance")
     )

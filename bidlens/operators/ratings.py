@@ -1,12 +1,13 @@
 """Iterative ratings of bidders over the networks of outbidding and of winning.
 
-The edges are stored once and the ratings every few iterations, so a lost executor repeats only
-those. Adaptive execution broadcasts a rating table that turns out small and splits a hub's edges.
+The edges are stored once, with numbers in place of names, and the ratings every few iterations, so
+a lost executor repeats only those. Adaptive execution broadcasts a rating table that turns out
+small, and otherwise splits the edges of a hub.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.auctions import won_auctions
@@ -16,30 +17,37 @@ from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
 _RANK_ITERATIONS_PER_WRITE = 5
+# The node that stands for all bidders who were never outbid.
+_POOL = -1
+_SIDES = ("winner", "loser")
 
 
-def _tally(edges: DataFrame, end: str, name: str) -> DataFrame:
-    return edges.groupBy(F.col(end).alias("bidder")).agg(F.sum("weight").alias(name))
-
-
-def _pooled_name() -> Column:
-    """The bidder's name, or null for the one pool of all bidders who were never outbid."""
-    return F.when(F.col("times_outbid") > 0, F.col("bidder"))
+def _nodes(edges: DataFrame, **totals: str) -> DataFrame:
+    """Every named end with a ``node`` number and, for each ``name=end``, its weight at that end."""
+    first, second = (
+        edges.groupBy(F.col(end).alias("bidder")).agg(F.sum("weight").alias(name))
+        for name, end in totals.items()
+    )
+    nodes = named(first.join(second, "bidder", "full")).fillna(0)
+    # Storing the numbers is what keeps them the same for every later step.
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _rank_flows(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
-    """What an iteration sends to each ``rival``: a ``share`` of one score plus a fixed ``base``."""
-    along_edges = attach(edges, nodes, ["bidder"]).select(
-        "bidder",
-        "rival",
+    """What an iteration sends to each node: a ``share`` of one score plus a fixed ``base``."""
+    sources = nodes.select("bidder", F.col("node").alias("source"), "times_outbid")
+    targets = nodes.select(F.col("bidder").alias("rival"), "node", "pooled_node")
+    along_edges = attach(attach(edges, sources, ["bidder"]), targets, ["rival"]).select(
+        "source",
+        "node",
+        "pooled_node",
         (damping * F.col("weight") / F.col("times_outbid")).alias("share"),
         F.lit(0.0).alias("base"),
     )
-    from_pool = nodes.select(
-        F.lit(None), "bidder", F.lit(damping / size), F.lit((1 - damping) / size)
+    from_pool = targets.select(
+        F.lit(_POOL), "node", "pooled_node", F.lit(damping / size), F.lit((1 - damping) / size)
     )
-    receivers = nodes.select(F.col("bidder").alias("rival"), _pooled_name().alias("pooled_rival"))
-    return attach(along_edges.union(from_pool), receivers, ["rival"])
+    return along_edges.union(from_pool)
 
 
 def bidder_rank(raw_bids: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -50,44 +58,45 @@ def bidder_rank(raw_bids: DataFrame, iterations: int = 20, damping: float = 0.85
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
-    pairs = materialize(
+    # A bid that outbids nobody weighs nothing, but still makes its bidder a node.
+    edges = materialize(
         answers(raw_bids).groupBy("bidder", "rival").agg(F.count("bidder").alias("weight"))
     )
-    nodes = materialize(
-        _tally(pairs, "rival", "outbids")
-        .join(_tally(pairs, "bidder", "times_outbid"), "bidder", "left")
-        .fillna(0)
+    nodes = _nodes(edges, outbids="rival", times_outbid="bidder").withColumn(
+        "pooled_node", F.when(F.col("times_outbid") > 0, F.col("node")).otherwise(_POOL)
     )
     size = max(nodes.count(), 1)
-    flows = materialize(_rank_flows(named(pairs), nodes, size, damping))
-    scores = nodes.groupBy(_pooled_name().alias("bidder")).agg((F.count("*") / size).alias("score"))
+    flows = materialize(_rank_flows(named(edges), nodes, size, damping))
+    scores = nodes.groupBy("pooled_node").agg((F.count("*") / size).alias("score"))
     received = F.sum(F.col("share") * F.zeroifnull("score") + F.col("base"))
     for iteration in range(1, iterations + 1):
-        receiver = F.col("rival" if iteration == iterations else "pooled_rival").alias("bidder")
-        sent = attach(flows, scores, ["bidder"], "left")
-        scores = sent.groupBy(receiver).agg(received.alias("score"))
+        scores = (
+            attach(flows, scores.toDF("source", "score"), ["source"], "left")
+            .groupBy("node" if iteration == iterations else "pooled_node")
+            .agg(received.alias("score"))
+        )
         if iteration % _RANK_ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    return scores.join(nodes, "bidder")
+    return nodes.join(scores, "node").select("bidder", "score", "outbids", "times_outbid")
 
 
 def _next_strengths(contests: DataFrame, ratings: DataFrame) -> DataFrame:
-    sides = ("winner", "loser")
-    for side in sides:
-        contests = attach(contests, ratings.toDF(side, f"{side}_strength"), [side])
+    # Both sides are read from storage, so a plain join can be broadcast or split as needed.
+    for side in _SIDES:
+        contests = contests.join(ratings.toDF(side, f"{side}_strength"), side)
     pressure = F.col("weight") / (F.col("winner_strength") + F.col("loser_strength"))
     terms = [
         F.struct(
-            F.col(side).alias("bidder"),
+            F.col(side).alias("node"),
             F.col(f"{side}_strength").alias("strength"),
             (F.col("weight") * int(side == "winner")).alias("wins"),
             pressure.alias("pressure"),
         )
-        for side in sides
+        for side in _SIDES
     ]
     strength = (F.sum("wins") + 1) / (2 / (F.max("strength") + 1) + F.sum("pressure"))
     both_sides = contests.select(F.inline(F.array(*terms)))
-    return both_sides.groupBy("bidder").agg(strength.alias("strength"))
+    return both_sides.groupBy("node").agg(strength.alias("strength"))
 
 
 def bidder_strength(auctions: DataFrame, bids: DataFrame, iterations: int = 20) -> DataFrame:
@@ -100,15 +109,15 @@ def bidder_strength(auctions: DataFrame, bids: DataFrame, iterations: int = 20)
     contests = materialize(
         attach(entries, won_auctions(auctions).select("auction_id", "winner"), ["auction_id"])
         .where(F.col("winner") != F.col("loser"))
-        .groupBy("winner", "loser")
+        .groupBy(*_SIDES)
         .agg(F.count("*").alias("weight"))
     )
-    records = materialize(
-        _tally(contests, "winner", "wins")
-        .join(_tally(contests, "loser", "losses"), "bidder", "full")
-        .fillna(0)
-    )
-    ratings = records.select("bidder", F.lit(1.0).alias("strength"))
+    nodes = _nodes(contests, wins="winner", losses="loser")
+    for side in _SIDES:
+        numbered = attach(contests, nodes.select(F.col("bidder").alias(side), "node"), [side])
+        contests = numbered.drop(side).withColumnRenamed("node", side)
+    contests = materialize(contests)
+    ratings = nodes.select("node", F.lit(1.0).alias("strength"))
     for _ in range(iterations):
         ratings = materialize(_next_strengths(contests, ratings))
-    return records.join(ratings, "bidder")
+    return nodes.join(ratings, "node").drop("node")

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions.money import cents
 from bidlens.functions.times import seconds_between
 from bidlens.operators.bidders import named
-from bidlens.operators.cleaning import in_bid_order
+from bidlens.operators.cleaning import details_through, in_bid_order
 from bidlens.operators.ordering import Ordering, max_of
+from bidlens.rules import PRICE_STEP
 from bidlens.sources.scratch import materialize
 
 
-def _answers(bids: DataFrame, by_auction: Ordering) -> DataFrame:
+def _answers(bids: DataFrame, by_auction: Ordering, **lags: tuple[str, int]) -> DataFrame:
     placed = bids.select(
         "auction_id",
         "price",
@@ -21,9 +21,9 @@ def _answers(bids: DataFrame, by_auction: Ordering) -> DataFrame:
         F.col("retrieval_time").alias("outbid_at"),
     )
     paired = by_auction.lagged(
-        placed, price_before=("price", 1), bidder=("rival", 1), bid_at=("outbid_at", 1)
+        placed, price_before=("price", 1), bidder=("rival", 1), bid_at=("outbid_at", 1), **lags
     )
-    is_next_cent = cents("price") == cents("price_before") + 1
+    is_next_cent = F.col("price") - F.col("price_before") == PRICE_STEP
     outbid = F.when(is_next_cent & (F.col("bidder") != F.col("rival")), F.col("bidder"))
     return paired.withColumn("bidder", outbid).where(F.isnotnull("rival"))
 
@@ -33,7 +33,7 @@ def answers(raw_bids: DataFrame) -> DataFrame:
 
     That is the other known bidder exactly one cent below, and null if there is none.
     """
-    return in_bid_order(raw_bids, _answers)
+    return in_bid_order(details_through(raw_bids, "bidder"), _answers)
 
 
 def bidder_rivals(raw_bids: DataFrame, top: int = 3) -> DataFrame:
@@ -63,41 +63,45 @@ def bidder_rivals(raw_bids: DataFrame, top: int = 3) -> DataFrame:
 
 
 def _exchanges(bids: DataFrame, by_auction: Ordering) -> DataFrame:
-    """The outbids, each with the ``first_price`` of the unbroken exchange that it belongs to."""
-    steps = by_auction.lagged(
-        named(_answers(bids, by_auction)), last_step_price=("price", 1), last_outbid=("bidder", 1)
+    """The unbroken runs of any length in which two bidders answer each other."""
+    steps = named(_answers(bids, by_auction, price_two_back=("price", 2), two_back=("rival", 2)))
+    follows_on = F.col("price_before") - F.col("price_two_back") == PRICE_STEP
+    continues = (follows_on & (F.col("two_back") == F.col("rival"))).eqNullSafe(True)
+    opening = F.struct(
+        F.col("price_before").alias("first_price"),
+        F.col("bidder").alias("opener"),
+        F.col("rival").alias("responder"),
+    )
+    marked = steps.select(
+        "auction_id", "price", "bid_at", "outbid_at", F.when(~continues, opening).alias("opens")
     )
-    follows_on = F.col("last_step_price") == F.col("price_before")
-    strikes_back = F.col("last_outbid") == F.col("rival")
-    opening_price = F.when(~(follows_on & strikes_back).eqNullSafe(True), F.col("price_before"))
-    return by_auction.running(steps, first_price=max_of(opening_price))
-
-
-def bidding_duels(raw_bids: DataFrame, min_bids: int = 10) -> DataFrame:
-    """Longest runs of at least ``min_bids`` bids in which two bidders strictly alternate."""
-    by_responder = (cents("price") - cents("first_price")) % 2 == 1
-    opener = F.when(by_responder, F.col("bidder")).otherwise(F.col("rival"))
-    responder = F.when(by_responder, F.col("rival")).otherwise(F.col("bidder"))
-    count_bids = F.col("count_bids")
-    last_bidder = F.when(count_bids % 2 == 1, F.col("opener")).otherwise(F.col("responder"))
     return (
-        in_bid_order(raw_bids, _exchanges)
-        .groupBy("auction_id", "first_price", opener.alias("opener"), responder.alias("responder"))
+        by_auction.running(marked, opening=max_of(F.col("opens")))
+        .groupBy("auction_id", "opening.first_price", "opening.opener", "opening.responder")
         .agg(
             F.max("price").alias("last_price"),
             (F.count("*") + 1).alias("count_bids"),
             F.min(F.least("bid_at", "outbid_at")).alias("first_at"),
             F.max(F.greatest("bid_at", "outbid_at")).alias("last_at"),
         )
-        .where(count_bids >= min_bids)
-        .select(
-            "auction_id",
-            "first_price",
-            "last_price",
-            "count_bids",
-            "opener",
-            "responder",
-            last_bidder.alias("last_bidder"),
-            seconds_between("first_at", "last_at").alias("duration_seconds"),
-        )
+    )
+
+
+def bidding_duels(raw_bids: DataFrame, min_bids: int = 10) -> DataFrame:
+    """Longest runs of at least ``min_bids`` bids in which two bidders strictly alternate."""
+    count_bids = F.col("count_bids")
+    duels = in_bid_order(
+        details_through(raw_bids, "bidder"),
+        lambda bids, by_auction: _exchanges(bids, by_auction).where(count_bids >= min_bids),
+    )
+    last_bidder = F.when(count_bids % 2 == 1, F.col("opener")).otherwise(F.col("responder"))
+    return duels.select(
+        "auction_id",
+        "first_price",
+        "last_price",
+        "count_bids",
+        "opener",
+        "responder",
+        last_bidder.alias("last_bidder"),
+        seconds_between("first_at", "last_at").alias("duration_seconds"),
     )

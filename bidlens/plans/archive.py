@@ -13,14 +13,14 @@ from bidlens.plans import outputs
 from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
 from bidlens.plans.outputs import output_folder
 from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY
-from bidlens.sources.archive import Archive, bid_csv
+from bidlens.sources.archive import Archive, BidCsv
 from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import publish_view, read_table
 
 
 def bid_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the cleaned bids as CSV, replacing the same auctions only, and read them back."""
-    export = bid_csv(spark, f"{output_folder(spark, output)}/csv")
+    export = BidCsv(spark, f"{output_folder(spark, output)}/csv")
     export.upsert(cleaning.clean_bids(raw_bids_in(spark, data_dir)), raw_bids_in(spark, data_dir))
     return export.read()
 

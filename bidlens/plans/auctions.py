@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import auctions, calendar
-from bidlens.plans.inputs import auctions_in, bids_in, raw_bids_in
+from bidlens.plans.inputs import auctions_in, bid_names_in, bid_times_in, bids_in, raw_bids_in
 from bidlens.sources.tables import publish_view
 
 
@@ -53,17 +53,18 @@ def auction_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def bid_calendar(spark: SparkSession, data_dir: str, padded: bool = True) -> DataFrame:
     """Count each date's bids beside all its attributes from the date dimension."""
     dates = calendar.date_dimension(spark, padded=padded)
-    return calendar.bid_calendar(bids_in(spark, data_dir), dates).orderBy("date_dim_id")
+    return calendar.bid_calendar(bid_times_in(spark, data_dir), dates).orderBy("date_dim_id")
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bids, auctions, bidders and newcomers for every day, quiet days included."""
-    return calendar.daily_activity(bids_in(spark, data_dir), calendar.date_dimension(spark))
+    return calendar.daily_activity(bid_names_in(spark, data_dir), calendar.date_dimension(spark))
 
 
 def hour_of_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when in the week auctions close cheaply and with few bidders."""
-    return calendar.hour_of_week_prices(auctions_in(spark, data_dir), bids_in(spark, data_dir))
+    bids = bid_names_in(spark, data_dir)
+    return calendar.hour_of_week_prices(auctions_in(spark, data_dir), bids)
 
 
 def concurrent_auctions(

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import bidders, cohorts, sketches
-from bidlens.plans.inputs import auctions_in, bids_in, raw_bids_in
+from bidlens.plans.inputs import auctions_in, bid_names_in, raw_bids_in
 from bidlens.plans.outputs import publish_table
 from bidlens.rules import BID_COST
 from bidlens.sources.tables import publish_view
@@ -75,12 +75,12 @@ def bidder_auction_results(
 
 def bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each bidder's activity into sittings at pauses of over half an hour."""
-    return bidders.bidder_sessions(bids_in(spark, data_dir))
+    return bidders.bidder_sessions(bid_names_in(spark, data_dir))
 
 
 def bidder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many of each week's new bidders are still bidding in later weeks."""
-    return bidders.bidder_retention(bids_in(spark, data_dir))
+    return bidders.bidder_retention(bid_names_in(spark, data_dir))
 
 
 def approx_item_bidders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,6 +19,16 @@ def bids_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.distinct_bids(raw_bids_in(spark, data_dir))
 
 
+def bid_times_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per bid with only its time, which is cheaper to settle than the whole row."""
+    return cleaning.distinct_bids(raw_bids_in(spark, data_dir), through="retrieval_time")
+
+
+def bid_names_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per bid with only its time and its bidder."""
+    return cleaning.distinct_bids(raw_bids_in(spark, data_dir), through="bidder")
+
+
 def auctions_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per auction."""
     return cleaning.clean_auctions(read_table(spark, data_dir, "auction"))

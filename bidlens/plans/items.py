@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.operators import items
 from bidlens.operators.auctions import sales
 from bidlens.plans.auctions import auction_summary
-from bidlens.plans.inputs import auctions_in, bids_in
+from bidlens.plans.inputs import auctions_in, bid_times_in
 from bidlens.rules import BID_COST
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales(auctions_in(spark, data_dir), bids_in(spark, data_dir))
+    return sales(auctions_in(spark, data_dir), bid_times_in(spark, data_dir))
 
 
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.operators import forecasts, neighbours, segments
 from bidlens.operators.cohorts import FEATURES, behaviour_points
 from bidlens.plans.bidders import cohort_z_scores
-from bidlens.plans.inputs import auctions_in, bids_in
+from bidlens.plans.inputs import auctions_in, bid_names_in, bid_times_in, bids_in
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def bidder_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_price_model(spark: SparkSession, data_dir: str, holdout_days: int = 7) -> DataFrame:
     """Predict the winning prices of the last days' auctions from what was known at their start."""
-    auctions, bids = auctions_in(spark, data_dir), bids_in(spark, data_dir)
+    auctions, bids = auctions_in(spark, data_dir), bid_times_in(spark, data_dir)
     return forecasts.win_price_model(auctions, bids, holdout_days)
 
 
@@ -43,4 +43,4 @@ def final_bid_model(spark: SparkSession, data_dir: str, holdout_days: int = 7) -
 
 def bidder_return_model(spark: SparkSession, data_dir: str, holdout_days: int = 7) -> DataFrame:
     """Estimate which of the bidders known a week ago would bid again since."""
-    return forecasts.bidder_return_model(bids_in(spark, data_dir), holdout_days)
+    return forecasts.bidder_return_model(bid_names_in(spark, data_dir), holdout_days)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import company, ratings, rivalry, suspicion
-from bidlens.plans.inputs import auctions_in, bids_in, raw_bids_in
+from bidlens.plans.inputs import auctions_in, bid_names_in, raw_bids_in
 
 
 def bidding_duels(spark: SparkSession, data_dir: str, min_bids: int = 10) -> DataFrame:
@@ -20,12 +20,12 @@ def bidder_rivals(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame
 
 def co_bidding_pairs(spark: SparkSession, data_dir: str, min_shared: int = 5) -> DataFrame:
     """Find all pairs of bidders who have met in several auctions."""
-    return company.co_bidding_pairs(bids_in(spark, data_dir), min_shared)
+    return company.co_bidding_pairs(bid_names_in(spark, data_dir), min_shared)
 
 
 def bidder_rings(spark: SparkSession, data_dir: str, min_jaccard: float = 0.3) -> DataFrame:
     """Group the accounts that mostly appear together, as leads on collusion."""
-    return company.bidder_rings(bids_in(spark, data_dir), min_jaccard=min_jaccard)
+    return company.bidder_rings(bid_names_in(spark, data_dir), min_jaccard=min_jaccard)
 
 
 def bidder_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
@@ -35,7 +35,7 @@ def bidder_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> Dat
 
 def bidder_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Rate bidders by the strength of the fields they have beaten."""
-    auctions, bids = auctions_in(spark, data_dir), bids_in(spark, data_dir)
+    auctions, bids = auctions_in(spark, data_dir), bid_names_in(spark, data_dir)
     return ratings.bidder_strength(auctions, bids, iterations)
 
 

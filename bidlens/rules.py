@@ -6,5 +6,7 @@ NO_WINNER = "No Winner"
 SINGLE_BID = "Single Bid"
 AUTOMATIC_BID = "BidOMatic"
 
+# How far each bid raises the price.
+PRICE_STEP = Decimal("0.01")
 # What a bidder pays for placing one bid, unless a job is told otherwise.
 BID_COST = Decimal("0.50")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -36,35 +35,42 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class CsvTable(Table):
-    """Rows keyed by auction, kept as headerless CSV that follows ``order`` from file to file."""
+    """Headerless CSV in which writing an auction again replaces that auction's rows."""
 
     # Files with quoted line breaks cannot be split between tasks, so their size is bounded.
     RECORDS_PER_FILE = 2_000_000
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, order: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
         super().__init__(spark, root, schema, ["auction_id"])
-        self.order = list(order)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        records = rows.orderBy(self.order).select(format_record(self.schema))
-        writer = records.write.option("maxRecordsPerFile", self.RECORDS_PER_FILE)
-        writer.text(folder, lineSep="\r\n")
+        writer = rows.select(format_record(self.schema)).write
+        writer.option("maxRecordsPerFile", self.RECORDS_PER_FILE).text(folder, lineSep="\r\n")
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         return reader.csv(folders, multiLine=True, lineSep="\r\n", escape='"', mode="FAILFAST")
 
 
-def bid_csv(spark: SparkSession, folder: str) -> CsvTable:
-    """Eight-column bid CSV in which writing an auction again replaces that auction's rows."""
-    return CsvTable(spark, folder, BID_HISTORY, ["auction_id", "bid_number"])
+class BidCsv(CsvTable):
+    """Eight-column bid CSV in which each auction's bids lie together, in order."""
+
+    # An auction with more bids than this is written by several tasks, in runs of this length.
+    BIDS_PER_RUN = 100_000
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, BID_HISTORY)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        runs = rows.repartition("auction_id", F.floor(F.col("bid_number") / self.BIDS_PER_RUN))
+        super()._save(runs.sortWithinPartitions("auction_id", "bid_number"), folder)
 
 
 class Archive:
     """Finished auctions as CSV: bids under one prefix and one row per auction under the other."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.bids = bid_csv(spark, f"{root}/{BIDS_PREFIX}")
-        self.auctions = CsvTable(spark, f"{root}/{AUCTIONS_PREFIX}", AUCTION, ["auction_id"])
+        self.bids = BidCsv(spark, f"{root}/{BIDS_PREFIX}")
+        self.auctions = CsvTable(spark, f"{root}/{AUCTIONS_PREFIX}", AUCTION)
 
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace the auctions in ``keys``, by default ``auctions``, with the rows given.
@@ -92,7 +98,7 @@ class Sinks:
 
     def __init__(self, spark: SparkSession, settings: SinkSettings):
         self.spark = spark
-        self.csv = bid_csv(spark, settings.csv_path) if settings.csv_active else None
+        self.csv = BidCsv(spark, settings.csv_path) if settings.csv_active else None
         self.archive = Archive(spark, settings.archive_path) if settings.archive_active else None
 
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.money import price_bit, price_word
 from bidlens.functions.times import MINUTE, period_index, period_start
 from bidlens.operators.auctions import won_auctions
+from bidlens.operators.bidders import named
 from bidlens.operators.cleaning import best_copies
-from bidlens.operators.skew import attach
+from bidlens.operators.skew import attach, per_key
 from bidlens.schemas import BID_HISTORY, BID_KEY, FLAG, LONG, MONEY, TEXT, TIME, schema_of
 from bidlens.sources.scratch import materialize
 from bidlens.streaming.job import StreamJob
@@ -60,10 +61,10 @@ class BidDeduplication(StreamJob):
 
 
 def _merge_minutes(minutes: DataFrame, *grain: str) -> DataFrame:
+    """One row per auction, minute and price word, and per ``grain`` if one is given."""
+    highest = [name for name in ("max_price", "any_locked", "is_new") if name in minutes.columns]
     return minutes.groupBy(*_AUCTION_MINUTE, *grain, "price_word").agg(
-        F.bit_or("prices").alias("prices"),
-        F.max("max_price").alias("max_price"),
-        F.max("any_locked").alias("any_locked"),
+        F.bit_or("prices").alias("prices"), *[F.max(name).alias(name) for name in highest]
     )
 
 
@@ -74,22 +75,28 @@ def _spread_over(rows: DataFrame, before: int, after: int = 0) -> DataFrame:
 
 
 def _sliding_rates(minutes: DataFrame, length: int) -> DataFrame:
-    """Distinct prices and bidders for each window of ``length`` that starts at ``minute``."""
-    prices = (
-        _merge_minutes(_spread_over(_merge_minutes(minutes), length - 1))
+    """Distinct prices and bidders for the windows of ``length`` that hold a row with ``is_new``."""
+    minute = F.col("minute")
+    prices = _merge_minutes(_spread_over(_merge_minutes(minutes), length - 1))
+    # A bidder is counted only in the windows that their previous minute did not reach.
+    previous = F.lag(minute).over(Window.partitionBy("auction_id", "bidder").orderBy(minute))
+    bidders = (
+        named(minutes)
+        .select(*_AUCTION_MINUTE, "bidder")
+        .distinct()
+        .withColumn("first_window", F.greatest(minute - (length - 1), previous + 1))
+        .withColumn("minute", F.explode(F.sequence("first_window", minute)))
+    )
+    return (
+        prices.unionByName(bidders, allowMissingColumns=True)
         .groupBy(_AUCTION_MINUTE)
         .agg(
             F.sum(F.bit_count("prices")).alias("count_bids"),
-            F.max("max_price").alias("max_price"),
-            F.max("any_locked").alias("any_locked"),
+            F.count("bidder").alias("count_bidders"),
+            *[F.max(name).alias(name) for name in ("max_price", "any_locked", "is_new")],
         )
+        .where("is_new")
     )
-    bidders = (
-        _spread_over(minutes, length - 1)
-        .groupBy(_AUCTION_MINUTE)
-        .agg(F.count_distinct("bidder").alias("count_bidders"))
-    )
-    return prices.join(bidders, _AUCTION_MINUTE)
 
 
 class BidRates(StreamJob):
@@ -124,9 +131,11 @@ class BidRates(StreamJob):
             "window_start": period_start("minute", MINUTE),
             "window_end": period_start(F.col("minute") + self.minutes, MINUTE),
         }
-        windows = _spread_over(busy, reach).distinct().withColumns(bounds)
-        rates = _sliding_rates(reduced.union(neighbours), self.minutes)
-        self.rates.upsert(windows.join(rates, _AUCTION_MINUTE), windows)
+        minutes = reduced.withColumn("is_new", F.lit(True)).unionByName(
+            neighbours, allowMissingColumns=True
+        )
+        rates = per_key(minutes, ["auction_id"], lambda part: _sliding_rates(part, self.minutes))
+        self.rates.upsert(rates.withColumns(bounds), _spread_over(busy, reach).withColumns(bounds))
         self.logged.append(reduced)
 
     def result(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bidlens.schemas import TIME
+from bidlens.session import overriding
 from bidlens.sources.scratch import materialize, scratch_scope
 from bidlens.sources.store import Table
 
@@ -29,6 +30,9 @@ class StreamJob(ABC):
     Starting it again with the same ``root`` resumes where it stopped.
     """
 
+    output_mode = "append"
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -67,14 +71,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as ``"1 minute"``, or else what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.track(stream)
             .writeStream.foreachBatch(lambda batch, _: self.process(batch))
-            .outputMode("update")
+            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with overriding(self.spark, self.settings):
+            return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it ends and return the result."""

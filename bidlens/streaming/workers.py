@@ -6,15 +6,11 @@ comes more than ``lateness`` seconds behind the newest one is left out and count
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bidlens.functions.times import DAY, HOUR, as_instant, from_instant
-from bidlens.schemas import FLAG, LONG, QUEUE_KEY, TEXT, TIME, schema_of
+from bidlens.schemas import LONG, QUEUE_KEY, TEXT, TIME, schema_of
 from bidlens.streaming.job import StreamJob
 
 # Events are delivered up to a day late; the extra hour allows for clocks that differ.
@@ -22,15 +18,19 @@ EVENT_LATENESS = DAY + HOUR
 
 _KINDS = ("seen", "started", "completed")
 _THROUGHPUT = schema_of(collector_id=LONG, hour_start=TIME, **dict.fromkeys(_KINDS, LONG))
-_LINK = schema_of(collector_id=LONG, auction_link=TEXT)
-_STALLED = schema_of(_LINK, started_seq=LONG, started_at=TIME)
-_LATEST_EVENT = schema_of(millis=LONG, event_seq=LONG, is_start=FLAG)
-_WATCH_UPDATE = schema_of(_LINK, _LATEST_EVENT, timed_out=FLAG)
+_STALLED = schema_of(collector_id=LONG, auction_link=TEXT, started_seq=LONG, started_at=TIME)
+
+
+def _watermarked(events: DataFrame, lateness: int) -> DataFrame:
+    timed = events.withColumn("instant", as_instant("ts"))
+    return timed.withWatermark("instant", f"{lateness} seconds")
 
 
 class QueueThroughput(StreamJob):
     """Counts the links that each collector saw, started and completed in every hour."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, lateness: int = EVENT_LATENESS):
         super().__init__(spark, root)
         self.lateness = lateness
@@ -38,8 +38,7 @@ class QueueThroughput(StreamJob):
 
     def track(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.withColumn("instant", as_instant("ts"))
-            .withWatermark("instant", f"{self.lateness} seconds")
+            _watermarked(stream, self.lateness)
             .dropDuplicatesWithinWatermark(["event_seq"])
             .groupBy("collector_id", F.window("instant", "1 hour"))
             .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS])
@@ -53,77 +52,39 @@ class QueueThroughput(StreamJob):
         return self.hours.read()
 
 
-def _latest_events(events: DataFrame) -> DataFrame:
-    """Thin each Arrow batch to one event per link, so a busy link is not shuffled whole."""
-    order, key = _LATEST_EVENT.names, QUEUE_KEY
-
-    def keep_latest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.sort_values(order).drop_duplicates(key, keep="last")
-
-    return events.mapInPandas(keep_latest, events.schema)
-
-
-def _watch_tracker(limit_millis: int) -> Callable[..., Iterator[pd.DataFrame]]:
-    """A state function that holds a link's latest event until ``limit_millis`` have passed."""
-    fields, columns = _LATEST_EVENT.names, _WATCH_UPDATE.names
-
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            latest = state.get
-            state.remove()
-        else:
-            arrived = (max(batch[fields].itertuples(index=False, name=None)) for batch in batches)
-            latest = max(*arrived, state.getOption or ())
-            state.update(latest)
-            earliest_timeout = state.getCurrentWatermarkMs() + 1
-            state.setTimeoutTimestamp(max(latest[0] + limit_millis, earliest_timeout))
-        yield pd.DataFrame([(*key, *latest, state.hasTimedOut)], columns=columns)
-
-    return track
-
-
 class StalledWatches(StreamJob):
-    """Lists the links that a worker started and has not completed within ``limit`` seconds.
+    """Lists the starts of a link after which nothing happened to it for over ``limit`` seconds.
 
-    A worker that dies never releases its link, which is then never watched again. The alarm goes
-    off when the watermark passes the limit, and a later start or completion withdraws it.
+    A worker that dies never releases its link, which is then never watched again. Such a start is
+    the last event of a session, and is reported once the watermark has closed that session.
     """
 
+    # Each task merges its own sessions first, so a busy link is not shuffled event by event.
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def __init__(self, spark: SparkSession, root: str, limit: int, lateness: int = EVENT_LATENESS):
         super().__init__(spark, root)
         self.limit = limit
         self.lateness = lateness
-        self.stalled = self.table("stalled_watches", _STALLED, QUEUE_KEY)
+        self.stalled = self.table("stalled_watches", _STALLED, ["started_seq"])
 
     def track(self, stream: DataFrame) -> DataFrame:
-        events = stream.where(F.col("kind").isin("started", "completed")).select(
-            *QUEUE_KEY,
-            F.unix_millis(as_instant("ts")).alias("millis"),
-            "event_seq",
-            (F.col("kind") == "started").alias("is_start"),
-        )
+        events = stream.where(F.col("kind").isin("started", "completed"))
+        last = {
+            "started_seq": F.col("event_seq"),
+            "started_at": F.col("ts"),
+            "ends_with_start": F.col("kind") == "started",
+        }
         return (
-            _latest_events(events)
-            .withColumn("instant", F.timestamp_millis("millis"))
-            .withWatermark("instant", f"{self.lateness} seconds")
-            .groupBy(QUEUE_KEY)
-            .applyInPandasWithState(
-                _watch_tracker(self.limit * 1000),
-                outputStructType=_WATCH_UPDATE,
-                stateStructType=_LATEST_EVENT,
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.EventTimeTimeout,
-            )
+            _watermarked(events, self.lateness)
+            .groupBy(*QUEUE_KEY, F.session_window("instant", f"{self.limit} seconds"))
+            .agg(*[F.max_by(value, "event_seq").alias(name) for name, value in last.items()])
+            .where("ends_with_start")
+            .select(_STALLED.names)
         )
 
     def absorb(self, reduced: DataFrame) -> None:
-        stalled = reduced.where(F.col("timed_out") & F.col("is_start")).select(
-            *QUEUE_KEY,
-            F.col("event_seq").alias("started_seq"),
-            from_instant(F.timestamp_millis("millis")).alias("started_at"),
-        )
-        self.stalled.upsert(stalled, keys=reduced)
+        self.stalled.upsert(reduced)
 
     def result(self) -> DataFrame:
         return self.stalled.read()

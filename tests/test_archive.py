@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from bidlens.operators import archive_records
 from bidlens.plans import archive, capture
-from bidlens.sources.archive import Archive, bid_csv
+from bidlens.sources.archive import Archive, BidCsv
 from bidlens.sources.database import append_to_database
 from bidlens.sources.store import Table
 from tests.rows import at, auction, bid, ended_html, live_html, money, page, stored_object
@@ -30,7 +30,7 @@ def output(tmp_path):
 
 def test_csv_survives_hard_names_for_any_reader(spark, output):
     bids = [bid(n + 1, name, bid_number=n, bid_method=name) for n, name in enumerate(HARD_NAMES)]
-    export = bid_csv(spark, output)
+    export = BidCsv(spark, output)
     export.upsert(frame(spark, "bid_history", bids[::-1]))
     assert export.read().orderBy("price").toArrow().to_pylist() == bids
 

@@ -144,13 +144,14 @@ def test_throughput_remembers_events_across_a_restart(spark, tmp_path, caplog):
     assert "1 rows came too late" in caplog.text
 
 
-def test_a_stalled_watch_is_reported_until_it_completes(spark, tmp_path):
+def test_a_stalled_watch_is_reported_once_no_completion_can_arrive(spark, tmp_path):
     def run(*events):
         data_dir = write_tables(tmp_path, link_events=events)
         stalled = streams.stream_stalled_watches(spark, data_dir, str(tmp_path / "out"))
-        return values(stalled, "auction_link", "started_at")
+        return sorted(values(stalled, "auction_link"))
 
-    finished = [event(2, "completed", 2), event(1, "started", 2)]
-    recent = event(3, "started", 3, ts=at(days=2))
-    assert run(event(0, "started", 1), *finished, recent) == [(link(1), at(0))]
-    assert run(event(4, "completed", 1, ts=at(days=4))) == [(link(3), at(days=2))]
+    just_in_time = [event(2, "completed", 2, ts=at(1, hours=12)), event(1, "started", 2)]
+    recent = [event(seq, "started", seq, ts=at(days=2)) for seq in (3, 4)]
+    assert run(event(0, "started", 1), event(0, "started", 1), *just_in_time, *recent) == [link(1)]
+    late_completion = event(5, "completed", 3, ts=at(days=2, hours=1))
+    assert run(event(6, "started", 6, ts=at(days=4)), late_completion) == [link(1), link(4)]
