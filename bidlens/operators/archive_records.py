@@ -12,7 +12,11 @@ from bidlens.functions import text
 from bidlens.functions.csv_text import split_fields, split_records
 from bidlens.operators.skew import attach, first_by, spread
 from bidlens.schemas import AUCTION, BID_HISTORY, FLAG, INT, MONEY, TEXT, TIME
-from bidlens.sources.archive import AUCTIONS_PREFIX, BIDS_PREFIX
+from bidlens.sources.archive import AUCTIONS_PREFIX, BIDS_PREFIX, object_size
+
+# One very long auction is a single object. Above this size its records are not left to one task.
+LARGE_OBJECT_BYTES = 4 * 2**20
+_RECORDS_PER_RUN = 4_096
 
 _READERS = {
     TEXT: text.null_if_empty,
@@ -23,25 +27,34 @@ _READERS = {
 }
 
 
+def _records(objects: DataFrame) -> DataFrame:
+    """The non-empty records of all objects. Those of a very large one are shared among tasks."""
+    numbered = F.posexplode(split_records(F.col("csv_text"))).alias("record_no", "record")
+    is_large = object_size(objects) > LARGE_OBJECT_BYTES
+    ordinary, large = (
+        part.select("object_key", "last_modified", numbered).where(F.col("record") != "")
+        for part in (spread(objects.where(~is_large)), objects.where(is_large))
+    )
+    run = F.floor(F.col("record_no") / _RECORDS_PER_RUN)
+    return ordinary.union(large.repartition("object_key", run))
+
+
 def _parse(
     objects: DataFrame, prefix: str, schema: StructType, optional: set[str], widths: list[int]
 ) -> DataFrame:
     """Every record under ``prefix`` with its typed columns and ``problem``, null if it is valid."""
-    origin = ["object_key", "last_modified"]
-    records = (
-        spread(objects.where(F.col("object_key").startswith(prefix)))
-        .select(*origin, F.posexplode(split_records(F.col("csv_text"))).alias("record_no", "record"))
-        .where(F.col("record") != "")
-        # A generator keeps the optimizer from copying the split into every later filter.
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
-    )
+    records = _records(objects.where(F.col("object_key").startswith(prefix)))
+    # A generator keeps the optimizer from copying the split into every later filter.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
     raw = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
-    typed = records.withColumns({f.name: _READERS[f.dataType](raw[f.name]) for f in schema})
+    typed = split.withColumns(
+        {field.name: _READERS[field.dataType](raw[field.name]) for field in schema}
+    )
     problem = F.when(~F.size("fields").isin(widths), "field_count")
     problem = problem.when(~text.is_digits(raw["auction_id"]), "auction_id")
     for name in schema.names:
-        unreadable = F.isnull(name)
-        problem = problem.when(unreadable & (raw[name] != "") if name in optional else unreadable, name)
+        may_be_null = raw[name].isNull() | (raw[name] == "") if name in optional else F.lit(False)
+        problem = problem.when(F.isnull(name) & ~may_be_null, name)
     judged = typed.withColumn("problem", problem).drop("fields")
     return judged.withColumn("record", F.when(F.isnotnull("problem"), F.col("record")))
 

@@ -16,8 +16,6 @@ from bidlens.rules import AUTOMATIC_BID, BID_COST
 from bidlens.schemas import BID_KEY, MONEY_TOTAL
 from bidlens.sources.scratch import materialize
 
-ACTIVITY_KEY = ["auction_id", "bidder", "bid_date"]
-
 
 def named(rows: DataFrame) -> DataFrame:
     """The rows whose bidder is known."""

@@ -120,6 +120,7 @@ def hour_of_week_prices(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     closes = bids.groupBy("auction_id").agg(
         F.max("retrieval_time").alias("closed_at"), F.count_distinct("bidder").alias("bidders")
     )
+    price_share = F.col("win_price").cast("double") / F.col("actual_price")
     return (
         won_auctions(auctions)
         .where(F.col("actual_price") > 0)
@@ -130,7 +131,7 @@ def hour_of_week_prices(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("count_auctions"),
             mean("win_price").alias("avg_win_price"),
-            F.avg(F.col("win_price").cast("double") / F.col("actual_price")).alias("avg_price_share"),
+            F.avg(price_share).alias("avg_price_share"),
             F.avg("bidders").alias("avg_bidders"),
         )
     )
@@ -149,15 +150,15 @@ def _running_at_hour_start(instants: DataFrame) -> DataFrame:
     )
 
 
-def concurrent_auctions(bids: DataFrame, workers_per_host: int = 15) -> DataFrame:
+def concurrent_auctions(raw_bids: DataFrame, workers_per_host: int = 15) -> DataFrame:
     """The most auctions running at once in each hour, and the hosts needed to watch them.
 
     Each hour is swept on its own, with the auctions already running restarted at its first
-    instant. ``bids`` may be raw.
+    instant.
     """
     edge = F.posexplode(F.array(F.min("retrieval_time"), F.max("retrieval_time")))
     instants = materialize(
-        bids.groupBy("auction_id")
+        raw_bids.groupBy("auction_id")
         .agg(edge.alias("is_end", "time"))
         .groupBy(period_index("time", HOUR).alias("hour"), "time")
         .agg(F.sum(1 - F.col("is_end")).alias("starts"), F.sum("is_end").alias("ends"))

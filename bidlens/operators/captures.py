@@ -20,7 +20,7 @@ from bidlens.operators.ordering import (
 )
 from bidlens.operators.pages import distinct_pages, with_link_pieces
 from bidlens.operators.skew import attach, first_by
-from bidlens.schemas import AUCTION, BID_HISTORY, CAPTURE_KEY, CAPTURED_BIDS, PAGE_KEY
+from bidlens.schemas import AUCTION, BID_HISTORY, CAPTURE_KEY, CAPTURED_BIDS, REJECTED_PAGES
 
 
 def in_page_order(pages: DataFrame, work: OrderedStep) -> DataFrame:
@@ -91,9 +91,9 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     return first_by(outcomes, ["auction_id"], order)
 
 
-def rows_of_captures(rows: DataFrame, captures: DataFrame) -> DataFrame:
-    """The ``rows`` that belong to one of ``captures``."""
-    return attach(rows, captures.select(CAPTURE_KEY), CAPTURE_KEY, "left_semi")
+def finished_bids(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The bid histories of the captures that have a row in ``outcomes``."""
+    return attach(capture_bids(facts), outcomes.select(CAPTURE_KEY), CAPTURE_KEY)
 
 
 def closed_auctions(facts: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def closed_auctions(facts: DataFrame) -> DataFrame:
     bid = F.struct(*[name for name in BID_HISTORY.names if name != "auction_id"])
     outcomes = auction_outcomes(facts)
     nested = (
-        capture_bids(rows_of_captures(facts, outcomes))
+        finished_bids(facts, outcomes)
         .groupBy(CAPTURE_KEY)
         .agg(F.count("*").alias("count_bids"), F.sort_array(F.collect_list(bid)).alias("bids"))
     )
@@ -112,20 +112,29 @@ def closed_auctions(facts: DataFrame) -> DataFrame:
     )
 
 
-def unusable_pages(facts: DataFrame) -> DataFrame:
-    """Pages that should have contributed but could not, each with the first reason that applies.
+def with_defects(facts: DataFrame) -> DataFrame:
+    """Add the first ``reason`` why a page is of no use, and keep ``html`` only on such pages.
 
-    ``bad_link`` marks every page of a malformed link, ``unreadable`` a page before the close that
-    is neither live nor closing, and ``bad_outcome`` a first ended page that gives no outcome.
+    ``bad_link`` marks a page of a malformed link, ``unreadable`` one that is neither live nor
+    closing, and ``bad_outcome`` an ended page that gives no outcome. Carrying their HTML along
+    spares the quarantine a join with all pages.
     """
-    is_bad_link = link_pieces(F.col("auction_link")).isNull()
     reason = (
-        F.when(is_bad_link, "bad_link")
+        F.when(link_pieces(F.col("auction_link")).isNull(), "bad_link")
         .when(F.col("phase") == "unreadable", "unreadable")
         .when((F.col("phase") == "ended") & F.isnull("outcome"), "bad_outcome")
     )
-    # Without phases a malformed link never closes, so all its pages stay.
-    phase = F.when(~is_bad_link, F.col("phase"))
-    judged = facts.select(*PAGE_KEY, "retrieval_time", phase.alias("phase"), reason.alias("reason"))
-    relevant = judged.where(F.isnotnull("reason") | (F.col("phase") == "ended"))
+    judged = facts.withColumn("reason", reason)
+    return judged.withColumn("html", F.when(F.isnotnull("reason"), F.col("html")))
+
+
+def unusable_pages(judged: DataFrame) -> DataFrame:
+    """The defective pages of a stored :func:`with_defects` that should have contributed.
+
+    Those are all pages of a malformed link, and otherwise the pages up to the capture's close.
+    """
+    closes = (F.col("phase") == "ended") & ~F.col("reason").eqNullSafe("bad_link")
+    relevant = judged.where(F.isnotnull("reason") | closes).select(
+        *REJECTED_PAGES.names, F.when(closes, "ended").alias("phase")
+    )
     return in_page_order(relevant, until_close).where(F.isnotnull("reason")).drop("phase")

@@ -30,13 +30,10 @@ SCORES = [f"z_score_{feature}" for feature in FEATURES]
 
 def feature_moments(users: DataFrame) -> DataFrame:
     """One row with the mean and sample deviation of every feature."""
-    return users.select(
-        [
-            moment
-            for name in FEATURES
-            for moment in (F.avg(name).alias(f"avg_{name}"), deviation(name).alias(f"stddev_{name}"))
-        ]
-    )
+    moments = []
+    for name in FEATURES:
+        moments += [F.avg(name).alias(f"avg_{name}"), deviation(name).alias(f"stddev_{name}")]
+    return users.select(moments)
 
 
 def user_z_scores(users: DataFrame) -> DataFrame:

@@ -116,9 +116,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     straight at that smallest node. Even a long chain needs only logarithmically many passes.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
-    links = materialize(
-        links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other"))
-    )
+    downward = links.select(F.greatest(*links.columns), F.least(*links.columns))
+    links = materialize(downward.toDF("node", "other"))
     while True:
         nodes = materialize(
             _both_ways(links)
@@ -137,7 +136,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def bidder_rings(bids: DataFrame, min_shared: int = 5, min_jaccard: float = 0.3) -> DataFrame:
-    """Groups of accounts connected by chains of close co-bidding, named by their smallest member."""
+    """Accounts connected by chains of close co-bidding, each ring named by its smallest member."""
     links = materialize(co_bidding_pairs(bids, min_shared, min_jaccard).select(_PAIR))
     members = connected_components(links).toDF("bidder", "ring_id")
     sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))

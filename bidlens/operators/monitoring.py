@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.times import DAY, HOUR, add_seconds, period_index, seconds_between
 from bidlens.operators.ordering import BlockedOrdering, max_of, min_of
+from bidlens.sources.archive import object_size
 
 # Seconds of silence that are normal for each hour of the day.
 HOURLY_THRESHOLDS = {
@@ -80,7 +81,7 @@ def hour_thresholds(objects: DataFrame) -> DataFrame:
 
 
 def freshness_backtest(checks: DataFrame, objects: DataFrame, test_days: int = 14) -> DataFrame:
-    """Alarms in the last ``test_days`` under the built-in limits and under limits learned before."""
+    """Alarms in the last ``test_days`` under the built-in limits and under those learned before."""
     cut = checks.select(add_seconds(F.max("as_of"), -test_days * DAY)).scalar()
     learned = hour_thresholds(objects.where(F.col("last_modified") < cut))
     return (
@@ -130,11 +131,10 @@ def object_ages(objects: DataFrame, checks: DataFrame, clock_offset: int = 0) ->
     """
     key = F.col("object_key")
     now = checks.select(add_seconds(F.max("as_of"), clock_offset)).scalar()
-    size = F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("csv_text")
     return objects.select(
         key,
         F.when(key.contains("/"), F.substring_index(key, "/", 1)).alias("prefix"),
         "last_modified",
-        size.cast("long").alias("size_bytes"),
+        object_size(objects).alias("size_bytes"),
         seconds_between("last_modified", now).alias("age_seconds"),
     )

@@ -14,13 +14,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 from bidlens.functions import markup
 from bidlens.functions.text import countdown_seconds, link_pieces, null_if_empty, shown_money
 from bidlens.operators.skew import first_by, spread
 from bidlens.rules import NO_WINNER
-from bidlens.schemas import MONEY, PAGE_KEY
+from bidlens.schemas import MONEY, PAGE_KEY, schema_of
 
 # How many rows from the top of a page's bid table are read.
 VISIBLE_ROWS = 8
@@ -31,8 +31,10 @@ _PAGES_PER_SLICE = 256
 cloudpickle.register_pickle_by_value(markup)
 
 
-def _extract(pages: DataFrame, read: Callable[[Iterable[str]], Iterator], fields: str) -> DataFrame:
-    """Replace ``html`` by the column ``found``, holding what ``read`` yields for it."""
+def _extract(
+    pages: DataFrame, kept: list[str], read: Callable[[Iterable[str]], Iterator], fields: str
+) -> DataFrame:
+    """The ``kept`` columns and the column ``found``, holding what ``read`` yields for ``html``."""
     found_type = DataType.fromDDL(fields)
     arrow_type = to_arrow_type(found_type)
 
@@ -42,10 +44,10 @@ def _extract(pages: DataFrame, read: Callable[[Iterable[str]], Iterator], fields
             # Short slices keep few Python objects alive, which spares the garbage collector.
             for start in range(0, batch.num_rows, _PAGES_PER_SLICE):
                 found = pa.array(islice(results, _PAGES_PER_SLICE), arrow_type)
-                part = batch.slice(start, _PAGES_PER_SLICE).drop_columns("html")
+                part = batch.slice(start, _PAGES_PER_SLICE).select(kept)
                 yield part.append_column("found", found)
 
-    schema = StructType([*pages.drop("html").schema, StructField("found", found_type)])
+    schema = schema_of(pages.select(kept).schema, found=found_type)
     return spread(pages).mapInArrow(read_batches, schema)
 
 
@@ -75,7 +77,9 @@ def _outcome_of(found: Column) -> Column:
     )
 
 
-def page_facts(pages: DataFrame, visible_rows: int = VISIBLE_ROWS) -> DataFrame:
+def page_facts(
+    pages: DataFrame, visible_rows: int = VISIBLE_ROWS, keep_html: bool = False
+) -> DataFrame:
     """What each auction page shows, without a shuffle; a repeated page gives a repeated row.
 
     ``phase`` is ``ended`` once a winning price is shown, ``pending`` while its place is still
@@ -93,9 +97,9 @@ def page_facts(pages: DataFrame, visible_rows: int = VISIBLE_ROWS) -> DataFrame:
     is_live = found.timer.isNotNull()
     rows = F.transform(found.rows, _bid_of)
     read = partial(markup.read_auction_pages, max_rows=visible_rows)
-    return _extract(pages, read, markup.AUCTION_PAGE_FIELDS).select(
-        *PAGE_KEY,
-        "retrieval_time",
+    kept = [*PAGE_KEY, "retrieval_time", *(["html"] if keep_html else [])]
+    return _extract(pages, kept, read, markup.AUCTION_PAGE_FIELDS).select(
+        *kept,
         phase.alias("phase"),
         countdown_seconds(found.timer).alias("timer"),
         F.when(is_live, found.is_locked).alias("lock_state"),
@@ -128,7 +132,7 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     """One row per auction tile of each distinct home page; unreadable parts are null."""
     page_columns = ["collector_id", "cycle_no", "url", "retrieval_time"]
     return (
-        _extract(pages, markup.read_listing_pages, markup.LISTING_PAGE_FIELDS)
+        _extract(pages, page_columns, markup.read_listing_pages, markup.LISTING_PAGE_FIELDS)
         .select(*page_columns, F.posexplode("found").alias("card_pos", "card"))
         .select(
             "collector_id",

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import captures, coverage, pages, polling
-from bidlens.operators.skew import attach
 from bidlens.plans.outputs import output_folder
-from bidlens.schemas import CAPTURE_KEY, INPUT_TABLES, PAGE_KEY, REJECTED_PAGES
+from bidlens.schemas import CAPTURE_KEY, INPUT_TABLES, REJECTED_PAGES
 from bidlens.sources.archive import Sinks, SinkSettings
 from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
@@ -21,10 +20,9 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "auction_pages")
 
 
-def _quarantine(polled: DataFrame, facts: DataFrame, output: str) -> DataFrame:
-    unusable = materialize(captures.unusable_pages(facts).drop("retrieval_time"))
-    table = Table(polled.sparkSession, f"{output}/page_quarantine", REJECTED_PAGES, CAPTURE_KEY)
-    table.upsert(pages.distinct_pages(attach(polled, unusable, PAGE_KEY)), keys=facts)
+def _quarantine(judged: DataFrame, output: str) -> DataFrame:
+    table = Table(judged.sparkSession, f"{output}/page_quarantine", REJECTED_PAGES, CAPTURE_KEY)
+    table.upsert(captures.unusable_pages(judged), keys=judged)
     return table.read()
 
 
@@ -60,9 +58,9 @@ def auction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set unusable pages aside with their HTML and a reason, so that no failure goes unnoticed."""
-    polled = _pages(spark, data_dir)
-    facts = materialize(pages.page_facts(polled, visible_rows=0))
-    return _quarantine(polled, facts, output_folder(spark, output)).drop("html")
+    facts = pages.page_facts(_pages(spark, data_dir), visible_rows=0, keep_html=True)
+    judged = materialize(captures.with_defects(facts))
+    return _quarantine(judged, output_folder(spark, output)).drop("html")
 
 
 def capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +96,11 @@ def collect_auctions(
     settings = SinkSettings(
         csv_path or f"{output}/csv", archive_path or f"{output}/archive", csv_active, archive_active
     )
-    polled = _pages(spark, data_dir)
-    facts = materialize(pages.page_facts(polled))
-    _quarantine(polled, facts, output)
+    facts = pages.page_facts(_pages(spark, data_dir), keep_html=True)
+    facts = materialize(captures.with_defects(facts))
+    _quarantine(facts, output)
     finished = materialize(captures.latest_outcomes(captures.auction_outcomes(facts)))
-    bids = materialize(captures.capture_bids(captures.rows_of_captures(facts, finished)))
+    bids = materialize(captures.finished_bids(facts, finished))
     sinks = Sinks(spark, settings)
     sinks.store(finished, bids)
     return sinks.contents()
@@ -126,7 +124,7 @@ def table_append_load(
     stored_bids, stored_auctions = target("bid_history"), target("auction")
     facts = materialize(pages.page_facts(_pages(spark, data_dir)))
     outcomes = materialize(captures.auction_outcomes(facts))
-    bids = captures.capture_bids(captures.rows_of_captures(facts, outcomes))
+    bids = captures.finished_bids(facts, outcomes)
     # Bids go first, so that an auction row marks a complete load of its watch.
     added_bids = stored_bids.append(bids, load_id)
     added_auctions = stored_auctions.append(outcomes, load_id)

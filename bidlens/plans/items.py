@@ -52,6 +52,8 @@ def retail_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.retail_price_history(_sales(spark, data_dir))
 
 
-def site_margin_rollup(spark: SparkSession, data_dir: str, bid_cost: Decimal = BID_COST) -> DataFrame:
+def site_margin_rollup(
+    spark: SparkSession, data_dir: str, bid_cost: Decimal = BID_COST
+) -> DataFrame:
     """Total the site's takings over retail value by item and week, with subtotals."""
     return items.site_margin_rollup(_sales(spark, data_dir), bid_cost)

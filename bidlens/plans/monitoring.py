@@ -25,7 +25,9 @@ def freshness_check(
     return monitoring.freshness_check(checks, objects_in(spark, data_dir, archive_dir), thresholds)
 
 
-def hour_thresholds(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+def hour_thresholds(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
     """Learn the longest silence to expect in each hour of the day, as a named view."""
     thresholds = monitoring.hour_thresholds(objects_in(spark, data_dir, archive_dir))
     return publish_view(thresholds, "hour_thresholds")

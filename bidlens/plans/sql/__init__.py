@@ -17,7 +17,9 @@ def _text(name: str) -> str:
 
 def _prerequisites(name: str) -> list[str]:
     header = _text(name).partition("\n")[0]
-    direct = header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else []
+    if not header.startswith(_USES):
+        return []
+    direct = header.removeprefix(_USES).replace(",", " ").split()
     return list(dict.fromkeys(step for used in direct for step in [*_prerequisites(used), used]))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,13 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def object_size(objects: DataFrame) -> Column:
+    """Each object's size in bytes, from the listing if there is one, so that no file is opened."""
+    if "size_bytes" in objects.columns:
+        return F.col("size_bytes")
+    return F.octet_length("csv_text").cast("long")
+
+
 class CsvTable(Table):
     """Headerless CSV in which writing an auction again replaces that auction's rows."""
 
@@ -75,11 +82,11 @@ class Archive:
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace the auctions in ``keys``, by default ``auctions``, with the rows given.
 
-        Bids go first, so an auction row always marks a complete store. Bids without an auction
-        row are not archived.
+        ``auctions`` has one row per auction, and bids without one are not archived. Bids go first,
+        so an auction row always marks a complete store.
         """
         keys = auctions if keys is None else keys
-        self.bids.upsert(bids.join(auctions, "auction_id", "left_semi"), keys)
+        self.bids.upsert(bids.join(auctions.select("auction_id"), "auction_id"), keys)
         self.auctions.upsert(auctions, keys)
 
 

@@ -14,9 +14,14 @@ def locate(spark: SparkSession, path: str):
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside ``folder``; none if it does not exist."""
     system, path = locate(spark, folder)
-    if not system.exists(path):
+    statuses = system.listStatus(path) if system.exists(path) else []
+    if not statuses:
         return []
-    return [status.getPath().getName() for status in system.listStatus(path)]
+    # One call per entry is slow for a large folder, so they come over as the text "{a/b,a/c}".
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(entries)
+    parent = entries[0].getParent().toString().rstrip("/")
+    return [entry[:-1] for entry in listing.split(f"{parent}/")[1:]]
 
 
 def create_marker(spark: SparkSession, file: str) -> None:

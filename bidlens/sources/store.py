@@ -95,8 +95,11 @@ class Table:
 
     def read_split(self) -> tuple[DataFrame, DataFrame]:
         """The current rows as those left from the table's creation and those written since."""
+        live = self._live()
+        stored, replaced = self._stored_rows(live), self._replaced_keys(live)
         is_initial = F.col("commit") == str(self._commits()[-1])
-        return self._rows(self._live(), is_initial), self._rows(self._live(), ~is_initial)
+        initial, later = stored.where(is_initial), stored.where(~is_initial)
+        return self._current(initial, replaced), self._current(later, replaced)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys`` on all its columns.
@@ -104,12 +107,15 @@ class Table:
         The range of the first column, which must not be null, is pushed into the scan. Where that
         is a time or an id issued in time order, recent keys skip the row groups of older commits.
         """
-        if not self.exists():
+        live, leading = self._live(), keys.columns[0]
+        if not live:
             return self.read()
-        leading = F.col(keys.columns[0])
-        low, high = keys.agg(F.min(leading), F.max(leading)).first()
-        rows = self.read().where(leading.between(low, high))
-        return rows.join(_prefixed(keys), _same_key(keys.columns), "left_semi")
+        in_range = F.col(leading).between(*keys.agg(F.min(leading), F.max(leading)).first())
+        nearby, replaced = self._stored_rows(live).where(in_range), self._replaced_keys(live)
+        if replaced is not None and leading in replaced.columns:
+            replaced = replaced.where(in_range)
+        matching = nearby.join(_prefixed(keys), _same_key(keys.columns), "left_semi")
+        return self._current(matching, replaced)
 
     def or_create(self, build: Callable[[], DataFrame]) -> Self:
         """This table, filled with what ``build`` returns unless it exists already."""
@@ -191,21 +197,29 @@ class Table:
             reader = reader.schema(schema_of(key, commit=TEXT))
         return reader.parquet(*folders)
 
-    def _rows(self, commits: list[_Commit], only: Column | None = None) -> DataFrame:
-        if not commits:
-            if not self.schema:
-                raise FileNotFoundError(f"No table has been written to {self.root}")
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
+    def _stored_rows(self, commits: list[_Commit]) -> DataFrame:
+        """All rows in the folders of ``commits``, each with its ``commit``."""
         reader = self.spark.read.option("basePath", self.root)
         if self.schema:
             reader = reader.schema(schema_of(self.schema, commit=TEXT))
-        rows = self._load(reader, [self._folder(commit) for commit in commits])
-        if (replaced := self._replaced_keys(commits)) is not None:
+        return self._load(reader, [self._folder(commit) for commit in commits])
+
+    def _current(self, stored: DataFrame, replaced: DataFrame | None) -> DataFrame:
+        """The stored rows whose key no later commit has replaced."""
+        if replaced is not None:
             same_key = _same_key(replaced.drop("commit").columns)
             replaced_later = [*same_key, F.col("commit") < F.col("_commit")]
-            rows = rows.join(_prefixed(replaced), replaced_later, "left_anti")
-        return self._own_columns(rows if only is None else rows.where(only))
+            stored = stored.join(_prefixed(replaced), replaced_later, "left_anti")
+        return self._own_columns(stored)
+
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
+        if commits:
+            return self._current(self._stored_rows(commits), self._replaced_keys(commits))
+        if not self.schema:
+            raise FileNotFoundError(f"No table has been written to {self.root}")
+        # Unlike an empty list of rows, this lets the optimizer drop every step that depends on it.
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(1).select(nulls).limit(0)
 
     def _write(
         self, rows: DataFrame, keys: DataFrame | None, first: int, last: int, label: str | None

@@ -12,9 +12,9 @@ from bidlens.operators.captures import (
     auction_outcomes,
     capture_bids,
     closed_auctions,
+    finished_bids,
     in_page_order,
     latest_outcomes,
-    rows_of_captures,
     until_close,
 )
 from bidlens.operators.pages import page_facts, with_link_pieces
@@ -44,6 +44,10 @@ def _captures_of(rows: DataFrame) -> DataFrame:
     return rows.select(CAPTURE_KEY).distinct()
 
 
+def _pages_of(pages: DataFrame, captures: DataFrame) -> DataFrame:
+    return attach(pages, captures.select(CAPTURE_KEY), CAPTURE_KEY, "left_semi")
+
+
 class CaptureJob(StreamJob):
     """Keeps the parsed pages of open captures and re-evaluates the captures that get new ones.
 
@@ -71,7 +75,7 @@ class CaptureJob(StreamJob):
         arrived = attach(reduced, settled, CAPTURE_KEY, "left_anti")
         captures = materialize(_captures_of(arrived))
         held = self.open_pages.read()
-        earlier = rows_of_captures(held, captures).union(self.parked_pages.lookup(captures))
+        earlier = _pages_of(held, captures).union(self.parked_pages.lookup(captures))
         pages = materialize(in_page_order(earlier.union(arrived), until_close))
         self.deliver(pages, captures)
         self._keep_open(attach(held, captures, CAPTURE_KEY, "left_anti").union(pages))
@@ -89,8 +93,8 @@ class CaptureJob(StreamJob):
         )
         unsettled = states.where(~F.col("is_settled"))
         self.settled.append(states.where("is_settled"))
-        self.parked_pages.append(rows_of_captures(pages, unsettled.where("is_silent")))
-        self.open_pages.replace(rows_of_captures(pages, unsettled.where(~F.col("is_silent"))))
+        self.parked_pages.append(_pages_of(pages, unsettled.where("is_silent")))
+        self.open_pages.replace(_pages_of(pages, unsettled.where(~F.col("is_silent"))))
 
 
 class BidCapture(CaptureJob):
@@ -133,19 +137,20 @@ class ArchiveCollector(CaptureJob):
     def __init__(self, spark: SparkSession, root: str, sinks: SinkSettings, patience: int = DAY):
         super().__init__(spark, root, patience)
         self.sinks = Sinks(spark, sinks)
-        self.outcomes = self.table("finished/outcomes", OUTCOMES, CAPTURE_KEY)
+        self.outcomes = self.table("finished/outcomes", OUTCOMES, ["auction_id", *CAPTURE_KEY])
         self.bids = self.table("finished/bids", CAPTURED_BIDS, CAPTURE_KEY)
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
         finished = materialize(auction_outcomes(pages))
-        self.bids.upsert(capture_bids(rows_of_captures(pages, finished)), finished)
-        earlier = self.outcomes.lookup(with_link_pieces(captures).select("auction_id"))
+        self.bids.upsert(finished_bids(pages, finished), finished)
+        identified = with_link_pieces(captures).where(F.isnotnull("auction_id"))
+        earlier = self.outcomes.lookup(identified.select("auction_id"))
         others = attach(earlier, captures, CAPTURE_KEY, "left_anti")
         kept = materialize(latest_outcomes(finished.unionByName(others)))
         bids = self.bids.lookup(kept.select(CAPTURE_KEY))
         self.sinks.store(kept, bids, keys=finished.unionByName(earlier))
         # Last, so that a replay still knows which auctions had been stored before this batch.
-        self.outcomes.upsert(finished, captures)
+        self.outcomes.upsert(finished, identified)
 
     def result(self) -> DataFrame:
         return self.sinks.contents()

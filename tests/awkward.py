@@ -64,9 +64,7 @@ def _capture(chance, capture_id, auction_id, length):
     for seq in range(length):
         cents += chance.choice([0, 0, 1, 1, 2, 11])
         seconds += chance.choice([0, 1, 1, 4])
-        shown = [
-            rows.bid_row(price, chance.choice(NAMES)) for price in range(cents, 0, -1)[:10]
-        ]
+        shown = [rows.bid_row(price, chance.choice(NAMES)) for price in range(cents, 0, -1)[:10]]
         if chance.random() < 0.1:
             shown.insert(0, "<tr><td><td><td>&nbsp;<td></tr>")
         live = rows.live_html(chance.choice([1, 9, 75, "Going"]), shown, locked=cents > 30)
@@ -86,8 +84,8 @@ def _capture(chance, capture_id, auction_id, length):
 def _pages(chance):
     watches = [(1, "1", 120)] + [(number % 4 + 2, str(number % 9 + 1), 9) for number in range(22)]
     pages = [page for watch in watches for page in _capture(chance, *watch)]
-    malformed = [{**page, "auction_link": rows.HOME + "help"} for page in _capture(chance, 1, "2", 8)]
-    return pages + malformed
+    malformed = {"auction_link": rows.HOME + "help"}
+    return pages + [page | malformed for page in _capture(chance, 1, "2", 8)]
 
 
 def _listings(chance):
@@ -129,7 +127,8 @@ def _objects(chance):
     for auction_id in [*AUCTION_IDS[:12], "77", "78"]:
         written = _opening(auction_id) + 4_000
         bids = _csv(_bids_of(chance, auction_id, 60 if auction_id == "1" else 8))
-        yield rows.stored_object(f"bid_history/{auction_id}.csv", bids + chance.choice(damage), written)
+        bids += chance.choice(damage)
+        yield rows.stored_object(f"bid_history/{auction_id}.csv", bids, written)
         for suffix in chance.choice([[], [""], [""], ["", " (1)"]]):
             versions = [_auction(chance, auction_id) for _ in range(chance.choice([1, 2]))]
             text = _csv(versions, chance.choice([7, 8, 9, 9, 9])) + chance.choice(damage)

@@ -78,7 +78,8 @@ def ended_html(winner="al", price="$0.16", retail="$25.00", voucher=None, automa
     if winner is not None:
         parts.append(f'<span class="won_username">{escape(winner, quote=False)}</span>')
     if retail is not None:
-        parts.append(f'<div class="price-breakdown"><span class="float-right">{retail}</span></div>')
+        value = f'<span class="float-right">{retail}</span>'
+        parts.append(f'<div class="price-breakdown">{value}</div>')
     if voucher is not None:
         parts.append(f'<div class="tooltip-bottom voucher-on">{voucher}</div>')
     if automatic:

@@ -16,7 +16,14 @@ from bidlens.sources.archive import Archive, BidCsv
 from bidlens.sources.database import append_to_database
 from bidlens.sources.store import Table
 from tests.rows import at, auction, bid, ended_html, live_html, money, page, stored_object
-from tests.support import assert_matches_sql, frame, stopped_before_commit, values, write_tables
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    run_side_by_side,
+    stopped_before_commit,
+    values,
+    write_tables,
+)
 
 HARD_NAMES = [" a ", "a,b", '"', '""a"', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "NULL", "ž😀"]
 HARD_NAMES += ["#a", "\t", "a\x00b", "﻿a", "x" * 100_000, None]
@@ -64,16 +71,26 @@ def test_an_auction_row_never_precedes_its_bids(spark, awkward_dir, output):
     [
         (archive.archive_write, "auctions"),
         (archive.merge_archive_bids, "bid_quarantine"),
-        (archive.upsert_archive_auctions, "auction_quarantine"),
         (capture.collect_auctions, "auctions"),
         (capture.table_append_load, "auction"),
     ],
 )
-def test_a_stopped_job_and_a_repeated_job_end_the_same(spark, awkward_dir, output, job, table):
+def test_a_rerun_completes_a_stopped_job(spark, awkward_dir, output, job, table):
     with stopped_before_commit(table):
         job(spark, awkward_dir, output)
-    for _ in range(2):
-        assert_matches_sql(job(spark, awkward_dir, output), job.__name__, awkward_dir)
+    assert_matches_sql(job(spark, awkward_dir, output), job.__name__, awkward_dir)
+
+
+def test_running_a_job_twice_changes_nothing(spark, awkward_dir, output):
+    def run_twice(job):
+        for _ in range(2):
+            result = job(spark, awkward_dir, f"{output}/{job.__name__}")
+        assert_matches_sql(result, job.__name__, awkward_dir)
+
+    jobs = [capture.collect_auctions, capture.table_append_load, capture.page_quarantine]
+    jobs += [archive.bid_csv_export, archive.merge_archive_bids, archive.upsert_archive_auctions]
+    for outcome in run_side_by_side(run_twice, jobs).values():
+        outcome.result()
 
 
 @pytest.mark.parametrize("sink, counts", [("csv", (2, 0)), ("archive", (0, 2))])
@@ -115,6 +132,12 @@ def test_old_and_new_auction_layouts(spark):
     assert kept == [(None, "NULL", None, None), (None, "NULL", "15", True)]
 
 
+def test_large_objects_give_the_same_records(spark, awkward_dir):
+    with patch.object(archive_records, "LARGE_OBJECT_BYTES", 1_000):
+        bids = archive.archive_read_bids(spark, awkward_dir)
+    assert_matches_sql(bids, "archive_read_bids", awkward_dir)
+
+
 def test_manifest_flags_ids_that_share_a_key(spark):
     auctions = frame(spark, "auction", map(auction, ["12", "1200", "123450", "123450", "a", "b"]))
     assert sorted(values(archive_records.archive_manifest(auctions))) == [

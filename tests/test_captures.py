@@ -3,6 +3,7 @@
 import pytest
 
 from bidlens.operators import captures, coverage, pages, polling
+from bidlens.schemas import PAGE_KEY
 from bidlens.sources.scratch import materialize
 from tests.rows import HOME, PENDING_HTML, at, bid_row, ended_html, live_html, money, page
 from tests.support import frame, values
@@ -73,15 +74,16 @@ def test_outcomes_come_from_the_first_closing_page_only(spark):
     ]
 
 
-def test_unusable_pages_get_their_first_reason(facts, either_path):
+def test_unusable_pages_get_their_first_reason(spark, either_path):
     htmls = [None, live_html("Going"), ended_html(retail=None), None, ended_html(retail=None)]
     polled = [page(seq, html) for seq, html in enumerate(htmls)]
     polled += [page(seq, html, 2, auction_link=HOME) for seq, html in enumerate(htmls)]
-    unusable = captures.unusable_pages(facts(polled * 2)).orderBy("capture_id", "snapshot_seq")
-    assert values(unusable, "snapshot_seq", "reason") == [
-        (0, "unreadable"),
-        (2, "bad_outcome"),
-        *[(seq, "bad_link") for seq in range(5)],
+    facts = pages.page_facts(frame(spark, "auction_pages", polled * 2), keep_html=True)
+    unusable = captures.unusable_pages(materialize(captures.with_defects(facts)))
+    assert values(unusable.orderBy(PAGE_KEY), "snapshot_seq", "html", "reason") == [
+        (0, None, "unreadable"),
+        (2, htmls[2], "bad_outcome"),
+        *[(seq, html, "bad_link") for seq, html in enumerate(htmls)],
     ]
 
 

@@ -55,8 +55,8 @@ def test_link_pieces(spark):
 
 
 def test_reversed_number(spark):
-    cases = {"123450": "54321", "0012": "21", "000": "0", "1" * 30 + "2": "2" + "1" * 30, "1a": None}
-    check(spark, text.reversed_number, cases)
+    cases = {"123450": "54321", "0012": "21", "000": "0", "1a": None}
+    check(spark, text.reversed_number, cases | {"1" * 30 + "2": "2" + "1" * 30})
 
 
 def test_csv_splitting_agrees_with_the_standard_library(spark):

@@ -7,7 +7,7 @@ from unittest.mock import Mock, patch
 import pytest
 
 from bidlens.schemas import INT, TEXT, schema_of
-from bidlens.sources import scratch, store
+from bidlens.sources import files, scratch, store
 from bidlens.sources.store import Table
 from tests.support import stopped_before_commit, tuples, values
 
@@ -24,6 +24,16 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"), SCHEMA, ["key"])
 
 
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder, names = tmp_path / "a b,c", ["one", "t,wo}", "ž 3"]
+    assert files.list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert files.list_names(spark, str(folder)) == []
+    for name in names:
+        (folder / name).touch()
+    assert sorted(files.list_names(spark, f"{folder}/")) == names
+
+
 def test_an_unwritten_table_is_empty(table):
     assert not table.exists()
     assert table.read().schema == SCHEMA and table.read().isEmpty()
