@@ -14,18 +14,21 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidlens.plans.outputs import stored_tables
 from bidlens.plans.registry import Job, all_jobs
 from bidlens.session import build_session
 from bidlens.sources.scratch import scratch_scope
-from bidlens.sources.store import Table, table_names
 from bidlens.sources.tables import publish_view
 
 
 def query_output(spark: SparkSession, output: str, query: str) -> DataFrame:
-    """Run Spark SQL over the tables that earlier jobs stored below an output folder."""
-    for name in table_names(spark, output):
+    """Run Spark SQL over the tables that earlier jobs stored below an output folder.
+
+    A collector's sinks go by the names csv_bids, archive_bids and archive_auctions.
+    """
+    for name, table in stored_tables(spark, output).items():
         if name in query.lower():
-            publish_view(Table(spark, f"{output}/{name}").read(), name)
+            publish_view(table.read(), name)
     return spark.sql(query)
 
 

@@ -27,6 +27,10 @@ FEATURES = [
 ]
 SCORES = [f"z_score_{feature}" for feature in FEATURES]
 
+# The cohort: active for this share of the observed time, and in at least this many auctions.
+SPAN_SHARE = 0.75
+MIN_AUCTIONS = 20
+
 
 def feature_moments(users: DataFrame) -> DataFrame:
     """One row with the mean and sample deviation of every feature."""
@@ -58,7 +62,10 @@ def observation_span(bids: DataFrame) -> DataFrame:
 
 
 def cohort_features(
-    users: DataFrame, raw_bids: DataFrame, span_share: float = 0.75, min_auctions: int = 20
+    users: DataFrame,
+    raw_bids: DataFrame,
+    span_share: float = SPAN_SHARE,
+    min_auctions: int = MIN_AUCTIONS,
 ) -> DataFrame:
     """Bidders active for ``span_share`` of the observed time and in ``min_auctions`` or more."""
     span = observation_span(raw_bids).select("span_seconds").scalar()

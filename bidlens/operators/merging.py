@@ -22,7 +22,7 @@ from bidlens.sources.store import Table
 
 
 def _auction_ids(rows: DataFrame) -> DataFrame:
-    return rows.select("auction_id").distinct()
+    return materialize(rows.select("auction_id").distinct())
 
 
 def merge_bids(target: Table, incoming: DataFrame) -> None:
@@ -30,7 +30,7 @@ def merge_bids(target: Table, incoming: DataFrame) -> None:
 
     ``bid_date`` is filled in for targets that have such a column.
     """
-    affected = _auction_ids(incoming)
+    affected = incoming.select("auction_id")
     stored = target.lookup(affected).select(BID_HISTORY.names)
     merged = clean_bids(stored.union(incoming.select(BID_HISTORY.names)))
     target.upsert(merged.withColumn("bid_date", date_of("retrieval_time")), affected)
@@ -76,7 +76,8 @@ def merge_into_user_summary(
     Those are the old and new bidders and winners of the changed auctions. Their rows are rebuilt
     from stored per-auction totals, so the bids of other auctions are not read again.
     """
-    rebid, revised = _auction_ids(new_bids), _auction_ids(new_auctions)
+    new_auctions = materialize(new_auctions)
+    rebid, revised = _auction_ids(new_bids), new_auctions.select("auction_id")
     merge_bids(tables.bids, new_bids)
     new_activity = materialize(bid_activity(tables.bids.lookup(rebid)))
 

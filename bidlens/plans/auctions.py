@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import auctions, calendar
-from bidlens.plans.inputs import auctions_in, bid_names_in, bid_times_in, bids_in, raw_bids_in
+from bidlens.plans.inputs import auctions_in, bid_names_in, bid_times_in, raw_bids_in, summaries_in
 from bidlens.sources.tables import publish_view
 
 
 def auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each auction by its length, its locking and its bids, as a named view."""
-    summary = auctions.auction_summary(auctions_in(spark, data_dir), bids_in(spark, data_dir))
-    return publish_view(summary, "auction_summary")
+    return publish_view(summaries_in(spark, data_dir), "auction_summary")
 
 
 def banded_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the summary of each won auction with its two bands of retail value."""
-    return auctions.banded_auctions(auction_summary(spark, data_dir))
+    return auctions.banded_auctions(summaries_in(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

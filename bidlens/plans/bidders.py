@@ -7,29 +7,43 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import bidders, cohorts, sketches
+from bidlens.operators.cohorts import MIN_AUCTIONS, SPAN_SHARE
 from bidlens.plans.inputs import auctions_in, bid_names_in, raw_bids_in
 from bidlens.plans.outputs import publish_table
 from bidlens.rules import BID_COST
+from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import publish_view
 
 
+def _users(spark: SparkSession, data_dir: str, bid_cost: Decimal = BID_COST) -> DataFrame:
+    activity = bidders.bid_activity(raw_bids_in(spark, data_dir))
+    return bidders.user_summary(activity, auctions_in(spark, data_dir), bid_cost)
+
+
+def _scores_and_cohort(
+    spark: SparkSession, data_dir: str, span_share: float, min_auctions: int
+) -> tuple[DataFrame, DataFrame]:
+    users = materialize(_users(spark, data_dir))
+    cohort = cohorts.cohort_features(users, raw_bids_in(spark, data_dir), span_share, min_auctions)
+    return cohorts.user_z_scores(users), cohort
+
+
 def user_summary(
     spark: SparkSession, data_dir: str, output: str | None = None, bid_cost: Decimal = BID_COST
 ) -> DataFrame:
     """Publish the table of every bidder's behaviour, winnings and cost."""
-    activity = bidders.bid_activity(raw_bids_in(spark, data_dir))
-    summary = bidders.user_summary(activity, auctions_in(spark, data_dir), bid_cost)
-    return publish_table(summary, output, "user_summary")
+    return publish_table(_users(spark, data_dir, bid_cost), output, "user_summary")
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and deviation of the ten behaviour features over all bidders."""
-    return cohorts.feature_moments(user_summary(spark, data_dir))
+    return cohorts.feature_moments(_users(spark, data_dir))
 
 
 def user_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each bidder's behaviour against all bidders, as a named view."""
-    return publish_view(cohorts.user_z_scores(user_summary(spark, data_dir)), "user_z_scores")
+    users = materialize(_users(spark, data_dir))
+    return publish_view(cohorts.user_z_scores(users), "user_z_scores")
 
 
 def observation_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,31 +52,42 @@ def observation_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_features(
-    spark: SparkSession, data_dir: str, span_share: float = 0.75, min_auctions: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    span_share: float = SPAN_SHARE,
+    min_auctions: int = MIN_AUCTIONS,
 ) -> DataFrame:
     """Export the features of the bidders who were around for long and bid often."""
-    bids = raw_bids_in(spark, data_dir)
-    return cohorts.cohort_features(user_summary(spark, data_dir), bids, span_share, min_auctions)
-
-
-def _scores_and_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    users, bids = user_summary(spark, data_dir), raw_bids_in(spark, data_dir)
-    return cohorts.user_z_scores(users), cohorts.cohort_features(users, bids)
+    users, raw_bids = _users(spark, data_dir), raw_bids_in(spark, data_dir)
+    return cohorts.cohort_features(users, raw_bids, span_share, min_auctions)
 
 
-def cohort_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_z_scores(
+    spark: SparkSession,
+    data_dir: str,
+    span_share: float = SPAN_SHARE,
+    min_auctions: int = MIN_AUCTIONS,
+) -> DataFrame:
     """Export the standard scores of the long-standing, frequent bidders."""
-    return cohorts.cohort_z_scores(*_scores_and_cohort(spark, data_dir))
+    scores, cohort = _scores_and_cohort(spark, data_dir, span_share, min_auctions)
+    return cohorts.cohort_z_scores(scores, cohort)
 
 
-def cohort_z_scores_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_z_scores_wide(
+    spark: SparkSession,
+    data_dir: str,
+    span_share: float = SPAN_SHARE,
+    min_auctions: int = MIN_AUCTIONS,
+) -> DataFrame:
     """Export the cohort's standard scores with the name from both sides of the join."""
-    return cohorts.cohort_z_scores_wide(*_scores_and_cohort(spark, data_dir))
+    scores, cohort = _scores_and_cohort(spark, data_dir, span_share, min_auctions)
+    return cohorts.cohort_z_scores_wide(scores, cohort)
 
 
 def bidder_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
     """Flag the features on which a long-standing bidder is far from everyone else."""
-    return cohorts.bidder_outliers(*_scores_and_cohort(spark, data_dir), limit)
+    scores, cohort = _scores_and_cohort(spark, data_dir, SPAN_SHARE, MIN_AUCTIONS)
+    return cohorts.bidder_outliers(scores, cohort, limit)
 
 
 def bidder_auction_results(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import cleaning
+from bidlens.operators.auctions import auction_summary
 from bidlens.sources.archive import list_archive
 from bidlens.sources.tables import read_table
 
@@ -34,6 +35,11 @@ def auctions_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_auctions(read_table(spark, data_dir, "auction"))
 
 
+def summaries_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per auction with the features of its bidding."""
+    return auction_summary(auctions_in(spark, data_dir), bids_in(spark, data_dir))
+
+
 def objects_in(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
     """The files below ``archive_dir`` if one is given, else the table ``archive_objects``."""
     if archive_dir:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import items
 from bidlens.operators.auctions import sales
-from bidlens.plans.auctions import auction_summary
-from bidlens.plans.inputs import auctions_in, bid_times_in
+from bidlens.plans.inputs import auctions_in, bid_times_in, summaries_in
 from bidlens.rules import BID_COST
 
 
@@ -19,17 +18,17 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each item sells for and how hard it is fought over."""
-    return items.item_summary(auction_summary(spark, data_dir))
+    return items.item_summary(summaries_in(spark, data_dir))
 
 
 def item_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give price stability and the shares of automatic and locked auctions per item id."""
-    return items.item_traits(auction_summary(spark, data_dir))
+    return items.item_traits(summaries_in(spark, data_dir))
 
 
 def duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the range, mean and deviation of each item's auction length and time to lock."""
-    return items.duration_stats(auction_summary(spark, data_dir))
+    return items.duration_stats(summaries_in(spark, data_dir))
 
 
 def item_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidlens.operators import monitoring
 from bidlens.plans.inputs import objects_in
+from bidlens.schemas import TIME
 from bidlens.sources.tables import publish_view, read_table
 
 
@@ -19,9 +21,21 @@ def freshness_check(
     data_dir: str,
     archive_dir: str | None = None,
     thresholds: Mapping[int, int] = monitoring.HOURLY_THRESHOLDS,
+    as_of: str | None = None,
+    running_collectors: int = 0,
 ) -> DataFrame:
-    """Decide at each time in ``monitor_checks`` whether collection had stalled and needed help."""
-    checks = read_table(spark, data_dir, "monitor_checks")
+    """Decide at each time in ``monitor_checks`` whether collection had stalled and needed help.
+
+    A scheduler can ask about a single moment instead, by giving ``as_of``, such as
+    ``2021-01-02 03:04:05``, and the number of ``running_collectors``.
+    """
+    if as_of:
+        checks = spark.range(1).select(
+            F.lit(as_of).cast(TIME).alias("as_of"),
+            F.lit(running_collectors).alias("running_collectors"),
+        )
+    else:
+        checks = read_table(spark, data_dir, "monitor_checks")
     return monitoring.freshness_check(checks, objects_in(spark, data_dir, archive_dir), thresholds)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.operators import archive_records, cleaning
 from bidlens.plans.inputs import auctions_in, raw_bids_in
 from bidlens.schemas import AUCTION, BID_HISTORY, REJECTED_RECORDS
+from bidlens.sources import files
+from bidlens.sources.archive import Archive, BidCsv
 from bidlens.sources.scratch import materialize, new_folder
 from bidlens.sources.store import Table
 from bidlens.sources.tables import publish_view
@@ -24,6 +26,19 @@ def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     return publish_view(table.replace(rows), name)
 
 
+def stored_tables(spark: SparkSession, output: str) -> dict[str, Table]:
+    """The tables and sinks that jobs have completed below ``output``, by name."""
+    archive = Archive(spark, f"{output}/archive")
+    tables: dict[str, Table] = {
+        "csv_bids": BidCsv(spark, f"{output}/csv"),
+        "archive_bids": archive.bids,
+        "archive_auctions": archive.auctions,
+    }
+    for name in set(files.list_names(spark, output)) - {"csv", "archive"}:
+        tables[name] = Table(spark, f"{output}/{name}")
+    return {name: table for name, table in tables.items() if table.exists()}
+
+
 def _without_rejects(records: DataFrame, objects: DataFrame, quarantine: str) -> DataFrame:
     records = materialize(records)
     table = Table(records.sparkSession, quarantine, REJECTED_RECORDS, ["object_key"])

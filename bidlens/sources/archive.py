@@ -62,7 +62,7 @@ class BidCsv(CsvTable):
     """Eight-column bid CSV in which each auction's bids lie together, in order."""
 
     # An auction with more bids than this is written by several tasks, in runs of this length.
-    BIDS_PER_RUN = 100_000
+    BIDS_PER_RUN = 50_000
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, BID_HISTORY)

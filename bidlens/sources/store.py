@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from bidlens.schemas import TEXT, schema_of
 from bidlens.sources import files
+from bidlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,10 @@ log = logging.getLogger(__name__)
 COMMITS_PER_COMPACTION = 16
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer committed to a table while this one was writing. Run the job again."""
+
+
 class _Commit(NamedTuple):
     """One folder, standing for the writes numbered ``first`` to ``last``."""
 
@@ -110,6 +115,8 @@ class Table:
         live, leading = self._live(), keys.columns[0]
         if not live:
             return self.read()
+        # Stored keys have a known size, so a few are broadcast instead of shuffling the table.
+        keys = materialize(keys.distinct())
         in_range = F.col(leading).between(*keys.agg(F.min(leading), F.max(leading)).first())
         nearby, replaced = self._stored_rows(live).where(in_range), self._replaced_keys(live)
         if replaced is not None and leading in replaced.columns:
@@ -232,7 +239,9 @@ class Table:
             replaced.write.parquet(f"{self._folder(commit)}/_replaced/keys")
         return commit
 
-    def _mark(self, commit: _Commit) -> None:
+    def _mark(self, commit: _Commit, is_compaction: bool = False) -> None:
+        if not is_compaction and self._next_number() != commit.last:
+            raise ConcurrentWrite(self.root)
         files.create_marker(self.spark, f"{self.root}/_commits/{commit}")
         log.info("Committed write %d (%s) to %s", commit.last, commit.kind, self.root)
 
@@ -252,10 +261,5 @@ class Table:
             recent = [commit for commit in self._live()[:-1] if commit.first > number - span]
             if len(recent) > 1:
                 rows, keys = self._rows(recent), self._replaced_keys(recent)
-                self._mark(self._write(rows, keys, recent[-1].first, number, None))
-
-
-def table_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the tables directly below ``folder``."""
-    names = sorted(files.list_names(spark, folder))
-    return [name for name in names if Table(spark, f"{folder}/{name}").exists()]
+                merged = self._write(rows, keys, recent[-1].first, number, None)
+                self._mark(merged, is_compaction=True)

@@ -53,7 +53,7 @@ class BidDeduplication(StreamJob):
         return best_copies(batch)
 
     def absorb(self, reduced: DataFrame) -> None:
-        stored = self.bids.lookup(reduced.select("auction_id").distinct())
+        stored = self.bids.lookup(reduced.select("auction_id"))
         self.bids.append(reduced.join(stored, BID_KEY, "left_anti"))
 
     def result(self) -> DataFrame:
@@ -126,7 +126,7 @@ class BidRates(StreamJob):
 
     def absorb(self, reduced: DataFrame) -> None:
         busy, reach = reduced.select(_AUCTION_MINUTE).distinct(), self.minutes - 1
-        neighbours = self.logged.lookup(_spread_over(busy, reach, reach).distinct())
+        neighbours = self.logged.lookup(_spread_over(busy, reach, reach))
         bounds = {
             "window_start": period_start("minute", MINUTE),
             "window_end": period_start(F.col("minute") + self.minutes, MINUTE),
@@ -164,7 +164,7 @@ class WinnerConfirmation(StreamJob):
     def absorb(self, reduced: DataFrame) -> None:
         new_bids = reduced.where(F.isnotnull("bid_time"))
         new_claims = reduced.where(F.isnull("bid_time")).select("auction_id", "bidder", "price")
-        reopened = self.verdicts.lookup(new_bids.select("auction_id").distinct())
+        reopened = self.verdicts.lookup(new_bids.select("auction_id"))
         claims = materialize(new_claims.union(reopened.select(_CLAIM)).distinct())
         prices = claims.select(BID_KEY).distinct()
         matches = materialize(

@@ -40,10 +40,6 @@ _ABANDONED = schema_of(CAPTURE, first_seen=TIME, last_seen=TIME, last_seq=LONG,
 _PROGRESS = schema_of(_ABANDONED, has_ended=FLAG)
 
 
-def _captures_of(rows: DataFrame) -> DataFrame:
-    return rows.select(CAPTURE_KEY).distinct()
-
-
 def _pages_of(pages: DataFrame, captures: DataFrame) -> DataFrame:
     return attach(pages, captures.select(CAPTURE_KEY), CAPTURE_KEY, "left_semi")
 
@@ -71,9 +67,9 @@ class CaptureJob(StreamJob):
         return page_facts(batch)
 
     def absorb(self, reduced: DataFrame) -> None:
-        settled = self.settled.lookup(_captures_of(reduced))
+        settled = self.settled.lookup(reduced.select(CAPTURE_KEY))
         arrived = attach(reduced, settled, CAPTURE_KEY, "left_anti")
-        captures = materialize(_captures_of(arrived))
+        captures = materialize(arrived.select(CAPTURE_KEY).distinct())
         held = self.open_pages.read()
         earlier = _pages_of(held, captures).union(self.parked_pages.lookup(captures))
         pages = materialize(in_page_order(earlier.union(arrived), until_close))

@@ -62,7 +62,7 @@ class LinkAdmission(StreamJob):
         return batch.where(F.col("kind").isin("seen", "completed"))
 
     def absorb(self, reduced: DataFrame) -> None:
-        links = reduced.select(QUEUE_KEY).distinct()
+        links = reduced.select(QUEUE_KEY)
         self.admissions.upsert(admissions(reduced.union(self.events.lookup(links))), links)
         self.events.append(reduced)
 

@@ -61,5 +61,7 @@ def test_a_real_folder_can_be_monitored(spark, tmp_path):
     archive_dir = str(tmp_path / "my archive")
 
     assert values(freshness_check(spark, data_dir, archive_dir), "age_seconds") == [60]
+    once = freshness_check(spark, data_dir, archive_dir, as_of="2021-03-01 03:00:10")
+    assert values(once, "age_seconds", "needs_capacity") == [(10_800, True)]
     ages = object_ages(spark, data_dir, archive_dir, clock_offset=5)
     assert values(ages) == [("auctions/1.csv", "auctions", at(10), 2, 65)]

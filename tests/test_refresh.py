@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 from bidlens.plans import sql
+from bidlens.plans.outputs import stored_tables
 from bidlens.plans.refresh import RELATIONS, refresh_analytics, refresh_user_summary
-from bidlens.sources.store import table_names
 from bidlens.sources.tables import SchemaMismatch
 from tests.rows import auction, bid, stored_object
 from tests.support import (
@@ -24,7 +24,7 @@ def test_a_stopped_refresh_resumes_and_new_input_republishes(spark, tmp_path):
     output = tmp_path / "out"
     with stopped_before_commit("user_summary"):
         refresh_analytics(spark, data_dir, str(output))
-    published = table_names(spark, str(output))
+    published = stored_tables(spark, str(output))
     assert "clean_bids" in published and "user_summary" not in published
 
     report = refresh_analytics(spark, data_dir, str(output), database="reports")

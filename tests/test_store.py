@@ -55,6 +55,13 @@ def test_a_failed_check_publishes_nothing(table, rows):
     assert not table.exists()
 
 
+def test_a_writer_that_was_overtaken_does_not_commit(spark, table, rows):
+    rival = Table(spark, table.root, SCHEMA)
+    with pytest.raises(store.ConcurrentWrite):
+        table.replace(rows(("a", 1)), check=lambda _: rival.append(rows(("b", 2))))
+    assert values(table.read()) == [("b", 2)]
+
+
 def test_a_label_is_appended_once(table, rows):
     for label in ("monday", "tuesday", "monday"):
         assert values(table.append(rows((label, 1)), label)) == [(label, 1)]
