@@ -96,14 +96,11 @@ def finished_bids(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
     return attach(capture_bids(facts), outcomes.select(CAPTURE_KEY), CAPTURE_KEY)
 
 
-def closed_auctions(facts: DataFrame) -> DataFrame:
-    """Each finished capture as one record, with its bids nested in ``bid_number`` order."""
+def closed_auctions(outcomes: DataFrame, bids: DataFrame) -> DataFrame:
+    """Each outcome with the bids of its capture nested in ``bid_number`` order."""
     bid = F.struct(*[name for name in BID_HISTORY.names if name != "auction_id"])
-    outcomes = auction_outcomes(facts)
-    nested = (
-        finished_bids(facts, outcomes)
-        .groupBy(CAPTURE_KEY)
-        .agg(F.count("*").alias("count_bids"), F.sort_array(F.collect_list(bid)).alias("bids"))
+    nested = bids.groupBy(CAPTURE_KEY).agg(
+        F.count("*").alias("count_bids"), F.sort_array(F.collect_list(bid)).alias("bids")
     )
     return outcomes.join(nested, CAPTURE_KEY, "left").select(
         *outcomes.columns,

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.stats import clamp
-from bidlens.functions.times import HOUR, MINUTE
+from bidlens.functions.times import HOUR, MINUTE, date_of
 from bidlens.operators.auctions import won_auctions
 from bidlens.operators.bidders import bid_responses, bidder_sessions, named
 from bidlens.operators.company import co_bidding_pairs
@@ -20,6 +20,8 @@ SIGNALS = ("timing", "stamina", "winnings", "company")
 
 # Timing counts half at this many manual responses, so a few lucky clicks prove nothing.
 _RESPONSES_FOR_HALF_WEIGHT = 30
+# A signal below this is ordinary variation and is not named as a reason.
+_NOTABLE_SCORE = 0.25
 
 
 def _ramp(value: Column, ordinary: float, extreme: float) -> Column:
@@ -43,16 +45,24 @@ def _timing(bids: DataFrame) -> DataFrame:
 
 
 def _stamina(bids: DataFrame) -> DataFrame:
-    """Sittings longer than a person keeps up."""
-    longest = F.max("duration_seconds")
-    return (
+    """One sitting longer than a person keeps up, or bids in most hours of every active day."""
+    sittings = (
         bidder_sessions(bids)
         .groupBy("bidder")
-        .agg(
-            F.sum("count_bids").alias("count_bids"),
-            _ramp(longest, ordinary=4 * HOUR, extreme=16 * HOUR).alias("stamina_score"),
-        )
+        .agg(F.sum("count_bids").alias("count_bids"), F.max("duration_seconds").alias("longest"))
+    )
+    days = (
+        named(bids)
+        .groupBy("bidder", date_of("retrieval_time"))
+        .agg(F.count_distinct(F.hour("retrieval_time")).alias("hours"))
+        .groupBy("bidder")
+        .agg(F.avg("hours").alias("hours_per_day"))
+    )
+    score = F.greatest(
+        _ramp(F.col("longest"), ordinary=4 * HOUR, extreme=16 * HOUR),
+        _ramp(F.col("hours_per_day"), ordinary=8, extreme=16),
     )
+    return sittings.join(days, "bidder").withColumn("stamina_score", score)
 
 
 def _winnings(auctions: DataFrame, bids: DataFrame) -> DataFrame:
@@ -92,9 +102,10 @@ def suspicious_bidder_scores(auctions: DataFrame, raw_bids: DataFrame) -> DataFr
     scores = {signal: F.col(f"{signal}_score") for signal in SIGNALS}
     innocence = prod(1 - 0.8 * score for score in scores.values())
     reasons = [
-        F.when(score > 0, F.struct(score.alias("score"), F.lit(signal).alias("signal")))
+        F.struct(score.alias("score"), F.lit(signal).alias("signal"))
         for signal, score in scores.items()
     ]
+    strongest = F.greatest(*reasons)
     return (
         reduce(lambda joined, signal: joined.join(signal, "bidder", "left"), signals)
         .fillna(0.0)
@@ -103,6 +114,6 @@ def suspicious_bidder_scores(auctions: DataFrame, raw_bids: DataFrame) -> DataFr
             "count_bids",
             *scores.values(),
             (1 - innocence).alias("suspicion_score"),
-            F.greatest(*reasons).signal.alias("main_signal"),
+            F.when(strongest.score >= _NOTABLE_SCORE, strongest.signal).alias("main_signal"),
         )
     )

@@ -13,6 +13,7 @@ from bidlens.plans import outputs
 from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
 from bidlens.plans.outputs import output_folder
 from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY
+from bidlens.session import concurrently
 from bidlens.sources.archive import Archive, BidCsv
 from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import publish_view, read_table
@@ -77,8 +78,11 @@ def merge_archive_bids(
 ) -> DataFrame:
     """Fill the gaps of the cleaned bid table from the archive, and tell what became of each bid."""
     output = output_folder(spark, output)
-    target = outputs.merged_bids(spark, data_dir, output)
-    archived = outputs.accepted_bids(objects_in(spark, data_dir, archive_dir), output)
+    target, archived = concurrently(
+        spark,
+        lambda: outputs.merged_bids(spark, data_dir, output),
+        lambda: outputs.accepted_bids(objects_in(spark, data_dir, archive_dir), output),
+    )
     merging.merge_bids(target, archived)
     return merging.with_merge_action(target, BID_KEY, cleaning.BID_DETAILS)
 

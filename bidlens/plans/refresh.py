@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from bidlens.plans import outputs
 from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
 from bidlens.rules import BID_COST
 from bidlens.schemas import BID_KEY
+from bidlens.session import concurrently
 from bidlens.sources.store import Table
 from bidlens.sources.tables import fingerprint, publish_in_catalog, publish_view, validate_table
 
@@ -39,6 +41,39 @@ RELATIONS = {
 }
 
 
+@dataclass(frozen=True)
+class _Publisher:
+    """Publishes relations below ``output``, keeping those already written for the same ``run``."""
+
+    spark: SparkSession
+    output: str
+    run: str
+    database: str | None
+
+    def __call__(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        table = Table(self.spark, f"{self.output}/{name}")
+        if table.is_at(self.run):
+            rows = table.read()
+        else:
+            rows = table.replace(build(), self.run, partial(require_unique, key=RELATIONS[name]))
+        if self.database:
+            publish_in_catalog(self.spark, table.compact(), self.database, name)
+        return publish_view(rows, name)
+
+
+def _publish_item_reports(publish: _Publisher, auctions: DataFrame, bids: DataFrame) -> None:
+    summary = publish("auction_summary", lambda: auction_summary(auctions, bids))
+    publish("item_summary", lambda: item_summary(summary))
+
+
+def _publish_bidder_reports(
+    publish: _Publisher, auctions: DataFrame, bids: DataFrame, raw_bids: DataFrame, cost: Decimal
+) -> None:
+    users = publish("user_summary", lambda: user_summary(bid_activity(bids), auctions, cost))
+    publish("user_z_scores", lambda: user_z_scores(users))
+    publish("cohort_features", lambda: cohort_features(users, raw_bids))
+
+
 def _measure(spark: SparkSession, name: str) -> DataFrame:
     relation = spark.table(name)
     return relation.select(
@@ -61,36 +96,26 @@ def refresh_analytics(
     A rerun on the same input files and settings resumes with the tables that are still missing.
     The names hold in this session and, if a ``database`` is given, in the catalog as well.
     """
-    output = outputs.output_folder(spark, output)
     inputs = ("auction", "bid_history")
     for name in inputs:
         validate_table(spark, data_dir, name)
     run = f"{fingerprint(spark, data_dir, *inputs)} {bid_cost}"
-
-    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = Table(spark, f"{output}/{name}")
-        if table.is_at(run):
-            rows = table.read()
-        else:
-            rows = table.replace(build(), run, lambda new: require_unique(new, RELATIONS[name]))
-        if database:
-            publish_in_catalog(spark, table.compact(), database, name)
-        return publish_view(rows, name)
+    publish = _Publisher(spark, outputs.output_folder(spark, output), run, database)
 
     raw_bids = raw_bids_in(spark, data_dir)
-    bids = publish("clean_bids", lambda: clean_bids(raw_bids))
-    auctions = publish("clean_auctions", lambda: auctions_in(spark, data_dir))
-
-    summary = publish("auction_summary", lambda: auction_summary(auctions, bids))
-    publish("item_summary", lambda: item_summary(summary))
-    publish("audit_missing_bids", lambda: audit_missing_bids(auctions, bids))
-    publish("price_histogram", lambda: price_histogram(auctions))
-
-    users = publish("user_summary", lambda: user_summary(bid_activity(bids), auctions, bid_cost))
-    publish("user_z_scores", lambda: user_z_scores(users))
-    publish("cohort_features", lambda: cohort_features(users, raw_bids))
-
-    publish("date_dimension", lambda: date_dimension(spark))
+    bids, auctions, _ = concurrently(
+        spark,
+        lambda: publish("clean_bids", lambda: clean_bids(raw_bids)),
+        lambda: publish("clean_auctions", lambda: auctions_in(spark, data_dir)),
+        lambda: publish("date_dimension", lambda: date_dimension(spark)),
+    )
+    concurrently(
+        spark,
+        lambda: _publish_bidder_reports(publish, auctions, bids, raw_bids, bid_cost),
+        lambda: _publish_item_reports(publish, auctions, bids),
+        lambda: publish("audit_missing_bids", lambda: audit_missing_bids(auctions, bids)),
+        lambda: publish("price_histogram", lambda: price_histogram(auctions)),
+    )
     return reduce(DataFrame.union, [_measure(spark, name) for name in RELATIONS])
 
 
@@ -103,16 +128,20 @@ def refresh_user_summary(
 ) -> DataFrame:
     """Merge the archive into the stored tables and update only the bidders whom that affects."""
     output = outputs.output_folder(spark, output)
-    bids = outputs.merged_bids(spark, data_dir, output)
-    auctions = outputs.merged_auctions(spark, data_dir, output)
+    objects = objects_in(spark, data_dir, archive_dir)
+    bids, auctions, new_bids, archived_auctions = concurrently(
+        spark,
+        lambda: outputs.merged_bids(spark, data_dir, output),
+        lambda: outputs.merged_auctions(spark, data_dir, output),
+        lambda: outputs.accepted_bids(objects, output),
+        lambda: outputs.accepted_auctions(objects, output),
+    )
     activity = Table(spark, f"{output}/merged_activity", key=["auction_id"])
     activity.or_create(lambda: bid_activity(bids.read_initial()))
     users = Table(spark, f"{output}/merged_user_summary", key=["bidder"])
     users.or_create(lambda: user_summary(activity.read(), auctions.read_initial(), bid_cost))
 
-    objects = objects_in(spark, data_dir, archive_dir)
-    new_bids = outputs.accepted_bids(objects, output)
-    new_auctions = archive_records.latest_versions(outputs.accepted_auctions(objects, output))
+    new_auctions = archive_records.latest_versions(archived_auctions)
     tables = merging.BidderTables(bids, auctions, activity, users)
     merging.merge_into_user_summary(tables, new_bids, new_auctions, bid_cost)
 

@@ -1,10 +1,14 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and ways of using one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -40,3 +44,15 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so one fills the cores that another leaves idle.
+
+    Returns their results in order. If any fails, the others still finish before it is raised.
+    """
+    # Each step needs a copy of its own of the caller's job group and other properties.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]

@@ -12,7 +12,6 @@ from bidlens.operators.captures import (
     auction_outcomes,
     capture_bids,
     closed_auctions,
-    finished_bids,
     in_page_order,
     latest_outcomes,
     until_close,
@@ -49,7 +48,7 @@ class CaptureJob(StreamJob):
 
     A capture leaves that state in one of two ways. Once every page up to its close is in, nothing
     can change it and only its key is kept. After ``patience`` seconds of silence its pages are
-    parked in a table that is never rewritten, from which a straggler can still revive it.
+    parked in a table that batches only add to, from which a straggler can still revive it.
     """
 
     def __init__(self, spark: SparkSession, root: str, patience: int = DAY):
@@ -118,7 +117,9 @@ class AuctionClose(CaptureJob):
         self.closed = self.table("closed_auctions", CLOSED_AUCTIONS, CAPTURE_KEY)
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
-        self.closed.upsert(closed_auctions(pages), captures)
+        finished = materialize(auction_outcomes(pages))
+        bids = capture_bids(_pages_of(pages, finished))
+        self.closed.upsert(closed_auctions(finished, bids), captures)
 
     def result(self) -> DataFrame:
         return self.closed.read()
@@ -138,7 +139,7 @@ class ArchiveCollector(CaptureJob):
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
         finished = materialize(auction_outcomes(pages))
-        self.bids.upsert(finished_bids(pages, finished), finished)
+        self.bids.upsert(capture_bids(_pages_of(pages, finished)), finished)
         identified = with_link_pieces(captures).where(F.isnotnull("auction_id"))
         earlier = self.outcomes.lookup(identified.select("auction_id"))
         others = attach(earlier, captures, CAPTURE_KEY, "left_anti")
@@ -195,11 +196,11 @@ class AbandonedCaptures(StreamJob):
 
         horizon = reduced.select(add_seconds(F.max("last_seen"), -self.patience))
         horizon = horizon.toDF("silent_before")
-        before = time_literal(self.horizons.read(), F.max("silent_before"))
-        now = time_literal(self.horizons.read().union(horizon), F.max("silent_before"))
+        old_limit = time_literal(self.horizons.read(), F.max("silent_before"))
+        new_limit = time_literal(self.horizons.read().union(horizon), F.max("silent_before"))
         last_seen = F.col("last_seen")
-        due = self.progress.read().where(last_seen >= before).union(merged)
-        silent = due.where(~F.col("has_ended") & (last_seen < now)).distinct()
+        due = self.progress.read().where(last_seen >= old_limit).union(merged)
+        silent = due.where(~F.col("has_ended") & (last_seen < new_limit)).distinct()
         self.abandoned.upsert(silent, keys=captures.union(silent.select(CAPTURE_KEY)))
         self.horizons.append(horizon)
 

@@ -74,6 +74,7 @@ def test_planted_bots_and_shills_get_the_highest_scores(spark):
         field = chance.sample(people, 5)
         field += ["metronome"] * (number % 5 == 0) + ["twin1", "twin2"] * (number % 7 == 0)
         field += ["sleepless"] * (number < 70) + ["lucky"] * (number % 9 == 0)
+        field += ["hourly"] * (number % 3 == 0)
         seconds = number * 1_000
         for cents, name in enumerate(chance.sample(field * 6, len(field) * 6), start=1):
             seconds += 2 if name == "metronome" else chance.randint(1, 9)
@@ -82,11 +83,18 @@ def test_planted_bots_and_shills_get_the_highest_scores(spark):
     scores = suspicion.suspicious_bidder_scores(
         frame(spark, "auction", lots), frame(spark, "bid_history", bids)
     )
-    top = scores.orderBy("suspicion_score", ascending=False).limit(5)
-    assert dict(values(top, "bidder", "main_signal")) == {
+    scores = scores.toPandas().set_index("bidder")
+    planted = {
         "metronome": "timing",
         "sleepless": "stamina",
+        "hourly": "stamina",
         "lucky": "winnings",
         "twin1": "company",
         "twin2": "company",
     }
+    top = scores.nlargest(len(planted), "suspicion_score")
+    signals = [f"{signal}_score" for signal in suspicion.SIGNALS]
+    assert set(top.index) == set(planted)
+    assert all(top.at[name, f"{signal}_score"] > 0.5 for name, signal in planted.items())
+    assert list(top.main_signal + "_score") == list(top[signals].idxmax(axis=1))
+    assert scores.loc[people, signals].max(axis=None) < 0.5
