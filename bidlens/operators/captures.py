@@ -18,7 +18,7 @@ from bidlens.operators.ordering import (
     in_order,
     max_of,
 )
-from bidlens.operators.pages import distinct_pages, with_link_pieces
+from bidlens.operators.pages import with_link_pieces
 from bidlens.operators.skew import attach, first_by
 from bidlens.schemas import AUCTION, BID_HISTORY, CAPTURE_KEY, CAPTURED_BIDS, REJECTED_PAGES
 
@@ -31,9 +31,9 @@ def in_page_order(pages: DataFrame, work: OrderedStep) -> DataFrame:
 
 def until_close(facts: DataFrame, by_capture: Ordering) -> DataFrame:
     """Each capture's distinct pages up to and including its first ended page."""
-    placed = by_capture.running(
-        distinct_pages(facts), inclusive=False, was_closed=max_of(F.col("phase") == "ended")
-    )
+    has_ended = max_of(F.col("phase") == "ended")
+    pages = by_capture.without_ties(facts)
+    placed = by_capture.running(pages, inclusive=False, was_closed=has_ended)
     return placed.where(~F.col("was_closed").eqNullSafe(True)).select(facts.columns)
 
 

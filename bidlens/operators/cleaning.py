@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.functions.money import cents
-from bidlens.operators.ordering import BlockedOrdering, OrderedStep, counter_block, in_order
-from bidlens.operators.skew import first_by, per_key
+from bidlens.operators.ordering import (
+    BlockedOrdering,
+    OrderedStep,
+    Ordering,
+    counter_block,
+    in_order,
+)
+from bidlens.operators.skew import first_by
 from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY
 
 # What a collector recorded about a bid, in the order in which it decides between copies.
@@ -28,26 +34,35 @@ def details_through(raw_bids: DataFrame, last: str) -> DataFrame:
     return raw_bids.select(*dict.fromkeys([*BID_KEY, *details, "seconds_remaining"]))
 
 
-def best_copies(raw_bids: DataFrame) -> DataFrame:
-    """The best copy of every bid, with the ``bid_number`` that its collector gave it.
+def _preference(raw_bids: DataFrame) -> list[Column]:
+    """The order in which the copies of a bid are trusted.
 
     A copy with a timer was seen as it happened and beats one found on a watch's first page; after
     that the earliest wins. The remaining columns only make the choice repeatable.
     """
     details = [F.asc_nulls_last(name) for name in BID_DETAILS if name in raw_bids.columns]
-    return first_by(raw_bids, BID_KEY, [F.isnull("seconds_remaining"), *details])
+    return [F.isnull("seconds_remaining"), *details]
 
 
-def distinct_bids(raw_bids: DataFrame, through: str = BID_DETAILS[-1]) -> DataFrame:
-    """The best copies' keys and details ``through`` the one named, partitioned by auction."""
-    best = per_key(details_through(raw_bids, through), ["auction_id"], best_copies)
-    return best.drop(*BID_DETAILS[BID_DETAILS.index(through) + 1 :])
+def best_copies(raw_bids: DataFrame) -> DataFrame:
+    """The best copy of every bid, with the ``bid_number`` that its collector gave it."""
+    return first_by(raw_bids, BID_KEY, _preference(raw_bids))
 
 
 def in_bid_order(raw_bids: DataFrame, work: OrderedStep) -> DataFrame:
     """Run ``work`` on the best copies, each auction's in the order in which they were placed."""
+
+    def clean_then_work(copies: DataFrame, by_auction: Ordering) -> DataFrame:
+        return work(by_auction.without_ties(copies, *_preference(copies)), by_auction)
+
     by_price = BlockedOrdering(["auction_id"], ["price"], counter_block(cents("price")))
-    return in_order(raw_bids, by_price, lambda rows, order: work(best_copies(rows), order))
+    return in_order(raw_bids, by_price, clean_then_work)
+
+
+def distinct_bids(raw_bids: DataFrame, through: str = BID_DETAILS[-1]) -> DataFrame:
+    """The best copies' keys and details ``through`` the one named, partitioned by auction."""
+    best = in_bid_order(details_through(raw_bids, through), lambda bids, _: bids)
+    return best.drop(*BID_DETAILS[BID_DETAILS.index(through) + 1 :])
 
 
 def clean_bids(raw_bids: DataFrame) -> DataFrame:

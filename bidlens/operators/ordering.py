@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bidlens.operators.skew import attach, per_key
+from bidlens.operators.skew import attach, first_by, per_key
 from bidlens.sources.scratch import materialize
 
 # Width of a block where rows are ordered by a counter, such as cents or a sequence number.
@@ -63,6 +63,12 @@ class Ordering:
         """The same ordering with further tie-breaks."""
         return replace(self, order=[*self.order, *columns])
 
+    def without_ties(self, rows: DataFrame, *preference: Column) -> DataFrame:
+        """Of the rows that share a place in the order, keep the first by ``preference``."""
+        place = F.struct(*self.order)
+        is_repeat = F.lag(place).over(self.then_by(*preference).window()).eqNullSafe(place)
+        return rows.withColumn("_is_first", ~is_repeat).where("_is_first").drop("_is_first")
+
     def running(self, rows: DataFrame, inclusive: bool = True, **totals: Total) -> DataFrame:
         """Add ``totals`` over the earlier rows and, if ``inclusive``, the row itself."""
         frame = self.window().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
@@ -107,6 +113,10 @@ class BlockedOrdering(Ordering):
     def _within_block(self) -> Ordering:
         return Ordering([*self.keys, "_block"], self.order)
 
+    def without_ties(self, rows: DataFrame, *preference: Column) -> DataFrame:
+        """Thin the rows ahead of the shuffle, since a single place may hold most of them."""
+        return first_by(rows, [*self.keys, *self.order], preference or self.order)
+
     def running(self, rows: DataFrame, inclusive: bool = True, **totals: Total) -> DataFrame:
         """Total each block on its own, then add what the blocks before it carry in."""
         within = self._within_block()

@@ -113,11 +113,6 @@ def may_have_ended(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("html").contains("won") | F.col("html").contains("&#"))
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Drop the repeats of pages that were delivered more than once."""
-    return first_by(pages, PAGE_KEY, ["retrieval_time"])
-
-
 def snapshot_states(facts: DataFrame) -> DataFrame:
     """Phase, countdown and lock state of every distinct page."""
     return facts.select(*PAGE_KEY, "retrieval_time", "phase", "timer", "lock_state").distinct()
@@ -125,7 +120,7 @@ def snapshot_states(facts: DataFrame) -> DataFrame:
 
 def visible_bids(facts: DataFrame) -> DataFrame:
     """One row per readable bid on a distinct live page; ``row_pos`` 0 is the newest row."""
-    return distinct_pages(facts).select(*PAGE_KEY, F.inline("bids"))
+    return first_by(facts, PAGE_KEY, ["retrieval_time"]).select(*PAGE_KEY, F.inline("bids"))
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:

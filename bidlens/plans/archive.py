@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import archive_records, cleaning, merging
+from bidlens.operators.skew import attach
 from bidlens.plans import outputs
 from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
 from bidlens.plans.outputs import output_folder
@@ -41,7 +42,7 @@ def archive_write(spark: SparkSession, data_dir: str, output: str | None = None)
             F.max("retrieval_time").alias("last_retrieval_time"),
         )
     )
-    stored = archive.auctions.read().join(totals, "auction_id", "left")
+    stored = attach(archive.auctions.read(), totals, ["auction_id"], "left")
     return stored.fillna(0, ["count_bids", "count_bidders"])
 
 

@@ -1,5 +1,6 @@
 SELECT auction_id, 'bid_history/' || stem || '.csv' AS bids_key, 'auctions/' || stem || '.csv' AS auction_key,
        count(stem) OVER (PARTITION BY stem) > 1 AS collides
 FROM (SELECT DISTINCT auction_id,
-             CASE WHEN auction_id ~ '[0-9]+' THEN reverse(auction_id::HUGEINT::VARCHAR)::HUGEINT END AS stem
+             reverse(try_cast(regexp_extract(auction_id, '^[0-9]+$') AS HUGEINT)::VARCHAR)::HUGEINT
+                 AS stem
       FROM auction)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bidlens.functions.csv_text import format_record
+from bidlens.functions.text import null_if_empty
 from bidlens.schemas import AUCTION, BID_HISTORY
 from bidlens.sources import files
 from bidlens.sources.store import Table
@@ -22,7 +23,8 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder``, shaped like ``archive_objects`` plus ``size_bytes``.
 
     A file is opened only if ``csv_text`` is used. Times are given in the session's time zone.
-    Spark leaves empty files out of its listings.
+    Spark leaves empty files out of its listings, so the empty bid object of an auction without
+    bids looks absent.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     key_start = len(files.qualified(spark, folder)) + 2
@@ -50,6 +52,11 @@ class CsvTable(Table):
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         super().__init__(spark, root, schema, ["auction_id"])
 
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Replace auctions by their id as it reads back, where empty text has become null."""
+        ids = (rows if keys is None else keys).select(null_if_empty(F.col("auction_id")))
+        super().upsert(rows, ids.toDF("auction_id"))
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         writer = rows.select(format_record(self.schema)).write
         writer.option("maxRecordsPerFile", self.RECORDS_PER_FILE).text(folder, lineSep="\r\n")

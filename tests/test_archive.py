@@ -49,13 +49,14 @@ def test_csv_survives_hard_names_for_any_reader(spark, output):
 
 def test_storing_an_auction_again_replaces_only_that_auction(spark, output):
     stored = Archive(spark, output)
-    first = [bid(1), bid(2), bid(1, auction_id="2"), bid(1, auction_id="3"), bid(1, auction_id="9")]
-    stored.store(frame(spark, "auction", map(auction, "123")), frame(spark, "bid_history", first))
-    again = [auction(1, winner="bo"), auction(3)]
+    first = [bid(1), bid(2), bid(1, auction_id="2"), bid(1, auction_id=""), bid(1, auction_id="9")]
+    lots = [auction(1), auction(2), auction("")]
+    stored.store(frame(spark, "auction", lots), frame(spark, "bid_history", first))
+    again = [auction(1, winner="bo"), auction("")]
     stored.store(frame(spark, "auction", again), frame(spark, "bid_history", [bid(7)]))
 
-    winners = values(stored.auctions.read(), "auction_id", "winner")
-    assert sorted(winners) == [("1", "bo"), ("2", "al"), ("3", "al")]
+    winners = values(stored.auctions.read().orderBy("auction_id"), "auction_id", "winner")
+    assert winners == [(None, "al"), ("1", "bo"), ("2", "al")]
     prices = values(stored.bids.read(), "auction_id", "price")
     assert sorted(prices) == [("1", money(7)), ("2", money(1))]
 
