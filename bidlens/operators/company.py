@@ -27,7 +27,11 @@ def _regular_entries(bids: DataFrame, min_auctions: int) -> DataFrame:
 
 
 def _meetings(entries: DataFrame, tile_size: int, min_jaccard: Fraction) -> DataFrame:
-    """Count the auctions of ``entries`` in which two bidders met, one pair of tiles at a time."""
+    """Count the auctions of ``entries`` in which two bidders met, one pair of tiles at a time.
+
+    ``unseen`` bounds their further meetings in held auctions. Everyone holds back in the same
+    order, so those all lie among one bidder's held auctions and the other's crowded ones.
+    """
     tiles = F.ceil(F.col("crowd") / tile_size)
 
     def side(own: str, other: str) -> DataFrame:
@@ -46,7 +50,7 @@ def _meetings(entries: DataFrame, tile_size: int, min_jaccard: Fraction) -> Data
         side("a", "b")
         .join(side("b", "a").hint("merge"), ["auction_id", "tile_a", "tile_b"])
         .where((F.col("bidder_a") < F.col("bidder_b")) & alike_in_size)
-        .groupBy(*_PAIR, *counts, F.greatest("held_a", "held_b").alias("unseen"))
+        .groupBy(*_PAIR, *counts, F.least("held_a", "held_b").alias("unseen"))
         .agg(F.count("*").alias("shared_auctions"))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.money import cents, cost_of
 from bidlens.functions.stats import all_equal, describe, flag_ratio
-from bidlens.functions.times import HOUR, WEEK, add_seconds, period_index, week_start
+from bidlens.functions.times import MINUTE, WEEK, add_seconds, period_index, week_start
 from bidlens.operators.auctions import won_auctions
 from bidlens.operators.ordering import BlockedOrdering, Ordering, counter_block, in_order, sum_of
 from bidlens.operators.skew import attach
@@ -173,7 +173,7 @@ def retail_price_history(sales: DataFrame) -> DataFrame:
     """The periods during which each item and voucher kept one retail value."""
     sales = materialize(sales.select(_lot(), "closed_at", "auction_id", "actual_price"))
     by_close = BlockedOrdering(
-        ["lot"], ["closed_at", "auction_id"], period_index("closed_at", HOUR)
+        ["lot"], ["closed_at", "auction_id"], period_index("closed_at", MINUTE)
     )
     versions = materialize(in_order(sales, by_close, _price_versions))
     successors = versions.select(

@@ -64,10 +64,11 @@ class Ordering:
         return replace(self, order=[*self.order, *columns])
 
     def without_ties(self, rows: DataFrame, *preference: Column) -> DataFrame:
-        """Of the rows that share a place in the order, keep the first by ``preference``."""
-        place = F.struct(*self.order)
-        is_repeat = F.lag(place).over(self.then_by(*preference).window()).eqNullSafe(place)
-        return rows.withColumn("_is_first", ~is_repeat).where("_is_first").drop("_is_first")
+        """Of the rows that tie in a one-column order, keep the first by ``preference``."""
+        (place,) = self.order
+        before = F.lag(place).over(self.then_by(*preference).window())
+        is_first = ~F.col("_before").eqNullSafe(F.col(place))
+        return rows.withColumn("_before", before).where(is_first).drop("_before")
 
     def running(self, rows: DataFrame, inclusive: bool = True, **totals: Total) -> DataFrame:
         """Add ``totals`` over the earlier rows and, if ``inclusive``, the row itself."""

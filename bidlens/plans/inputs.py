@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import cleaning
 from bidlens.operators.auctions import auction_summary
-from bidlens.sources.archive import list_archive
-from bidlens.sources.tables import read_table
+from bidlens.sources.archive import list_archive, watch_archive
+from bidlens.sources.tables import read_table, stream_table
 
 
 def raw_bids_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,12 @@ def objects_in(spark: SparkSession, data_dir: str, archive_dir: str | None) -> D
     if archive_dir:
         return list_archive(spark, archive_dir)
     return read_table(spark, data_dir, "archive_objects")
+
+
+def new_objects_in(
+    spark: SparkSession, data_dir: str, archive_dir: str | None, files_per_batch: int
+) -> DataFrame:
+    """:func:`objects_in` as a stream."""
+    if archive_dir:
+        return watch_archive(spark, archive_dir, files_per_batch)
+    return stream_table(spark, data_dir, "archive_objects", files_per_batch)

@@ -126,7 +126,10 @@ def refresh_user_summary(
     archive_dir: str | None = None,
     bid_cost: Decimal = BID_COST,
 ) -> DataFrame:
-    """Merge the archive into the stored tables and update only the bidders whom that affects."""
+    """Merge the archive into the stored tables and update only the bidders whom that affects.
+
+    The other bidders keep their rows, so every run on one ``output`` needs the same ``bid_cost``.
+    """
     output = outputs.output_folder(spark, output)
     objects = objects_in(spark, data_dir, archive_dir)
     bids, auctions, new_bids, archived_auctions = concurrently(

@@ -2,7 +2,8 @@
 
 Each job processes the files that have arrived, ``files_per_batch`` at a time, and returns its sink.
 Running it again with the same ``output`` picks up only newer files. With ``every``, such as
-``"1 minute"``, it keeps running.
+``"1 minute"``, it keeps running. Jobs that take ``archive_dir`` watch that folder in place of
+``archive_objects``.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.functions.times import HOUR
+from bidlens.plans.inputs import new_objects_in
 from bidlens.plans.outputs import output_folder
 from bidlens.sources.archive import SinkSettings
 from bidlens.sources.tables import FILES_PER_BATCH, stream_table
@@ -169,10 +171,11 @@ def stream_archive_ingest(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Load new archive objects into one date-partitioned bid table without duplicates."""
     job = ArchiveIngest(spark, output_folder(spark, output))
-    return job.run(stream_table(spark, data_dir, "archive_objects", files_per_batch), every)
+    return job.run(new_objects_in(spark, data_dir, archive_dir, files_per_batch), every)
 
 
 def stream_freshness(
@@ -181,9 +184,10 @@ def stream_freshness(
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Judge the archive at every check tick, also while nothing is being written."""
+    """Give a freshness verdict at every check tick, also while nothing is being written."""
     job = FreshnessMonitor(spark, output_folder(spark, output))
-    objects = stream_table(spark, data_dir, "archive_objects", files_per_batch)
+    objects = new_objects_in(spark, data_dir, archive_dir, files_per_batch)
     checks = stream_table(spark, data_dir, "monitor_checks", files_per_batch)
     return job.run(job.combine(objects, checks), every)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from bidlens.functions.csv_text import format_record
 from bidlens.functions.text import null_if_empty
 from bidlens.schemas import AUCTION, BID_HISTORY
+from bidlens.session import concurrently
 from bidlens.sources import files
 from bidlens.sources.store import Table
 
@@ -19,6 +20,16 @@ BIDS_PREFIX = "bid_history/"
 AUCTIONS_PREFIX = "auctions/"
 
 
+def _as_objects(listing: DataFrame, folder: str) -> DataFrame:
+    key_start = len(files.qualified(listing.sparkSession, folder)) + 2
+    return listing.select(
+        F.substr("path", F.lit(key_start)).alias("object_key"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+        F.col("content").cast("string").alias("csv_text"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
 def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The files below ``folder``, shaped like ``archive_objects`` plus ``size_bytes``.
 
@@ -26,14 +37,16 @@ def list_archive(spark: SparkSession, folder: str) -> DataFrame:
     Spark leaves empty files out of its listings, so the empty bid object of an auction without
     bids looks absent.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    key_start = len(files.qualified(spark, folder)) + 2
-    return listing.select(
-        F.substr("path", F.lit(key_start)).alias("object_key"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
-        F.col("content").cast("string").alias("csv_text"),
-        F.col("length").alias("size_bytes"),
+    return _as_objects(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
+
+
+def watch_archive(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """:func:`list_archive` as a stream that delivers each path once, when it first appears."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    listing = spark.readStream.load(
+        folder, "binaryFile", schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
     )
+    return _as_objects(listing, folder)
 
 
 def object_size(objects: DataFrame) -> Column:
@@ -117,10 +130,12 @@ class Sinks:
 
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:
         """Send ``auctions`` and their ``bids`` to every active sink; see :meth:`Archive.store`."""
+        writes = []
         if self.csv:
-            self.csv.upsert(bids, auctions if keys is None else keys)
+            writes.append(lambda: self.csv.upsert(bids, auctions if keys is None else keys))
         if self.archive:
-            self.archive.store(auctions, bids, keys)
+            writes.append(lambda: self.archive.store(auctions, bids, keys))
+        concurrently(self.spark, *writes)
 
     def contents(self) -> DataFrame:
         """One row per stored auction: its archived columns and its number of bids in each sink."""

@@ -1,7 +1,8 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names.
 
 Intermediate results are written there as Parquet. That cuts lineage, survives the loss of any
-executor, and gives the optimizer true sizes and column pruning for what follows.
+executor, and gives the optimizer true sizes and column pruning for what follows. Each result gets a
+new folder, which is removed when its :func:`scratch_scope`, or else the application, ends.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     rows.write.parquet(folder)
     if (made := _scope.get()) is not None:
         made.append(folder)
+    else:
+        system, path = files.locate(spark, folder)
+        system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

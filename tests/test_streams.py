@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidlens.plans import sql, streams
+from bidlens.sources import store
 from bidlens.sources.archive import SinkSettings
 from bidlens.streaming.captures import AbandonedCaptures, ArchiveCollector, BidCapture
 from bidlens.streaming.job import StreamJob
@@ -70,7 +71,8 @@ def interrupted(spark, tmp_path_factory):
         assert Path(output, "checkpoint", "commits", "2").exists()
         return result
 
-    with patch.object(StreamJob, "process", process_and_stop_once):
+    frequent_compaction = patch.object(store, "COMMITS_PER_COMPACTION", 3)
+    with frequent_compaction, patch.object(StreamJob, "process", process_and_stop_once):
         return run_side_by_side(run, INPUTS)
 
 
@@ -86,6 +88,24 @@ def test_one_whole_copy_of_every_bid_passes(interrupted):
     assert all(bid in raw["bid_history"] for bid in passed)
 
 
+def test_a_better_copy_from_a_new_file_moves_to_its_own_date(spark, tmp_path):
+    folder = tmp_path / "archive" / "bid_history"
+    folder.mkdir(parents=True)
+
+    def ingest(name, *records):
+        (folder / name).write_text("\r\n".join(records))
+        output, archive_dir = str(tmp_path / "out"), str(folder.parent)
+        return streams.stream_archive_ingest(spark, "unused", output, archive_dir=archive_dir)
+
+    ingest("1.csv", *[f"{name},0,al,0.02,,,2021-03-02 00:00:01,False" for name in "12"])
+    bids = ingest("1 (1).csv", "1,7,al,0.02,,3,2021-03-01 23:59:59,False")
+    assert sorted(values(bids, "auction_id", "bid_number", "bid_date")) == [
+        ("1", 0, at(days=0).date()),
+        ("2", 0, at(days=1).date()),
+    ]
+    assert list(tmp_path.glob("out/bids/commit=*/bid_date=2021-03-01"))
+
+
 def feed(job, *pages):
     job.process(frame(job.spark, "auction_pages", pages))
 
