@@ -45,13 +45,13 @@ _ENDED_BY_START = {
 
 
 def _split(html: str) -> tuple[tuple[str | None, ...], list[str]]:
-    """The page's tags, None for a comment or script, and the text that follows each."""
+    """The page's tags, None for a comment or script, and the decoded text that follows each."""
     parts = _MARKUP.split(html)
-    return tuple(parts[1::2]), parts[2::2]
+    return tuple(parts[1::2]), [unescape(text) if "&" in text else text for text in parts[2::2]]
 
 
 def _text(texts: list[str], span: slice | None) -> str | None:
-    return None if span is None else "".join(map(unescape, texts[span]))
+    return None if span is None else "".join(texts[span])
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -163,7 +163,7 @@ def read_auction_pages(pages: Iterable[str], max_rows: int) -> Iterator[dict]:
         yield {
             **flags,
             **{name: _text(texts, element) for name, element in elements.items()},
-            "rows": [[_text(texts, cell) for cell in cells] for cells in rows[:max_rows]],
+            "rows": [["".join(texts[cell]) for cell in cells] for cells in rows[:max_rows]],
         }
 
 

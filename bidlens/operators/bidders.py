@@ -203,11 +203,13 @@ def bidder_sessions(bids: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
 
 def bidder_retention(bids: DataFrame) -> DataFrame:
     """For the bidders new in each week, how many were active in every later week."""
+    # One row per week, so this window stays small for any bidder.
+    first_week = F.min("week").over(Window.partitionBy("bidder"))
     active = materialize(
         named(bids)
         .select("bidder", week_start("retrieval_time").alias("week"))
         .distinct()
-        .withColumn("first_week", F.min("week").over(Window.partitionBy("bidder")))
+        .withColumn("first_week", first_week)
         .groupBy("first_week", "week")
         .agg(F.count("*").alias("bidders"))
     )

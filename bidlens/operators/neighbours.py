@@ -110,7 +110,9 @@ def _cells_in_reach(probes: DataFrame, depths: list[DataFrame]) -> DataFrame:
     """Walk each probe down to all the cells, other than its own, whose box its radius touches."""
     in_reach = _distance_to_box() <= F.col("radius") + _ROUNDING_ROOM
     parent = F.left(F.col("cell"), F.length("cell") - 1)
-    visits = probes.withColumnRenamed("cell", "home").withColumn("cell", F.left("home", F.lit(0)))
+    # The root's empty path. As a literal it would turn the first join into a nested loop.
+    root = F.left("home", F.lit(0))
+    visits = probes.withColumnRenamed("cell", "home").withColumn("cell", root)
     for depth, boxes in enumerate(depths[1:], start=1):
         children = _shipped(boxes.select(parent.alias("parent"), "cell", "low", "high"), depth)
         visits = visits.withColumnRenamed("cell", "parent").join(children, "parent")

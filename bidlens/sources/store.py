@@ -2,8 +2,8 @@
 
 Overwriting a folder in place would lose the table if the job stopped halfway. So every write goes
 to a new folder, ``<root>/commit=<id>``, and counts only once an empty marker for it exists in
-``<root>/_commits``. Nothing is overwritten or removed: an upsert records the keys it replaces, and
-reading leaves out their older rows with an anti join. A table has one writer at a time.
+``<root>/_commits``. Nothing is overwritten: an upsert records the keys it replaces, and reading
+leaves out their older rows with an anti join. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -179,6 +179,9 @@ class Table:
     def _folder(self, commit: _Commit) -> str:
         return f"{self.root}/commit={commit}"
 
+    def _marker(self, commit: _Commit) -> str:
+        return f"{self.root}/_commits/{commit}"
+
     def _commits(self) -> list[_Commit]:
         """All completed commits, newest first; a compaction comes before those it stands for."""
         names = files.list_names(self.spark, f"{self.root}/_commits")
@@ -242,7 +245,7 @@ class Table:
     def _mark(self, commit: _Commit, is_compaction: bool = False) -> None:
         if not is_compaction and self._next_number() != commit.last:
             raise ConcurrentWrite(self.root)
-        files.create_marker(self.spark, f"{self.root}/_commits/{commit}")
+        files.create_marker(self.spark, self._marker(commit))
         log.info("Committed write %d (%s) to %s", commit.last, commit.kind, self.root)
 
     def _add(self, rows: DataFrame, keys: DataFrame | None, label: str | None) -> _Commit:
@@ -263,3 +266,23 @@ class Table:
                 rows, keys = self._rows(recent), self._replaced_keys(recent)
                 merged = self._write(rows, keys, recent[-1].first, number, None)
                 self._mark(merged, is_compaction=True)
+
+
+class WorkingTable(Table):
+    """A table that only its writer reads, so that its earlier versions need not be kept."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str] = ()):
+        super().__init__(spark, root, schema, key)
+        self._written_here: set[_Commit] = set()
+
+    def _mark(self, commit: _Commit, is_compaction: bool = False) -> None:
+        super()._mark(commit, is_compaction)
+        self._written_here.add(commit)
+
+    def discard_own_superseded(self) -> None:
+        """Remove the folders that this object itself wrote and that a later write has replaced."""
+        for commit in self._written_here - set(self._live()):
+            for made in (self._marker(commit), self._folder(commit)):
+                system, path = files.locate(self.spark, made)
+                system.delete(path, True)
+            self._written_here.remove(commit)

@@ -65,7 +65,7 @@ class FreshnessMonitor(StreamJob):
     ):
         super().__init__(spark, root)
         self.thresholds = thresholds
-        self.writes = self.table("state/writes", schema_of(last_modified=TIME))
+        self.writes = self.state("writes", schema_of(last_modified=TIME))
         self.verdicts = self.table("verdicts", _VERDICTS, ["as_of"])
 
     @staticmethod

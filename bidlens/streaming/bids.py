@@ -109,7 +109,7 @@ class BidRates(StreamJob):
     def __init__(self, spark: SparkSession, root: str, minutes: int = 5):
         super().__init__(spark, root)
         self.minutes = minutes
-        self.logged = self.table("state/minutes", _MINUTES)
+        self.logged = self.state("minutes", _MINUTES)
         self.rates = self.table("rates", _RATES, ["auction_id", "window_start"])
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ class WinnerConfirmation(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sightings = self.table("state/sightings", _SIGHTINGS)
+        self.sightings = self.state("sightings", _SIGHTINGS)
         self.verdicts = self.table("verdicts", _VERDICTS, _CLAIM)
 
     @staticmethod

@@ -54,9 +54,9 @@ class CaptureJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str, patience: int = DAY):
         super().__init__(spark, root)
         self.patience = patience
-        self.settled = self.table("state/settled", CAPTURE)
-        self.open_pages = self.table("state/open_pages", PAGE_FACTS)
-        self.parked_pages = self.table("state/parked_pages", PAGE_FACTS)
+        self.settled = self.state("settled", CAPTURE)
+        self.open_pages = self.state("open_pages", PAGE_FACTS)
+        self.parked_pages = self.state("parked_pages", PAGE_FACTS)
 
     @abstractmethod
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
@@ -134,8 +134,8 @@ class ArchiveCollector(CaptureJob):
     def __init__(self, spark: SparkSession, root: str, sinks: SinkSettings, patience: int = DAY):
         super().__init__(spark, root, patience)
         self.sinks = Sinks(spark, sinks)
-        self.outcomes = self.table("finished/outcomes", OUTCOMES, ["auction_id", *CAPTURE_KEY])
-        self.bids = self.table("finished/bids", CAPTURED_BIDS, CAPTURE_KEY)
+        self.outcomes = self.state("finished_outcomes", OUTCOMES, ["auction_id", *CAPTURE_KEY])
+        self.bids = self.state("finished_bids", CAPTURED_BIDS, CAPTURE_KEY)
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
         finished = materialize(auction_outcomes(pages))
@@ -174,8 +174,8 @@ class AbandonedCaptures(StreamJob):
         super().__init__(spark, root)
         self.patience = patience
         self.abandoned = self.table("abandoned", _ABANDONED, CAPTURE_KEY)
-        self.progress = self.table("state/progress", _PROGRESS, CAPTURE_KEY)
-        self.horizons = self.table("state/horizons", schema_of(silent_before=TIME))
+        self.progress = self.state("progress", _PROGRESS, CAPTURE_KEY)
+        self.horizons = self.state("horizons", schema_of(silent_before=TIME))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _merge_progress(

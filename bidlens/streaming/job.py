@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from bidlens.schemas import TIME
 from bidlens.session import overriding
 from bidlens.sources.scratch import materialize, scratch_scope
-from bidlens.sources.store import Table
+from bidlens.sources.store import Table, WorkingTable
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +36,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._state: list[WorkingTable] = []
 
     def table(
         self,
@@ -44,9 +45,14 @@ class StreamJob(ABC):
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> Table:
-        """One of the job's stored tables."""
+        """One of the job's result tables."""
         return Table(self.spark, f"{self.root}/{name}", schema, key, partition_by)
 
+    def state(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+        """A table in which the job remembers something between batches."""
+        self._state.append(WorkingTable(self.spark, f"{self.root}/state/{name}", schema, key))
+        return self._state[-1]
+
     def track(self, stream: DataFrame) -> DataFrame:
         """The job's stateful streaming operators, if it has any. Their updates form the batches."""
         return stream
@@ -67,6 +73,8 @@ class StreamJob(ABC):
         """Apply one batch of input rows."""
         with scratch_scope(self.spark):
             self.absorb(materialize(self.reduce(batch), self.spark))
+        for table in self._state:
+            table.discard_own_superseded()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as ``"1 minute"``, or else what has arrived."""

@@ -55,7 +55,7 @@ class LinkAdmission(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = self.table("state/events", LINK_EVENTS)
+        self.events = self.state("events", LINK_EVENTS)
         self.admissions = self.table("admissions", ADMISSIONS, QUEUE_KEY)
 
     def reduce(self, batch: DataFrame) -> DataFrame:

@@ -96,6 +96,17 @@ def test_compaction_keeps_the_rows_and_few_folders(table, rows):
     assert len(list(Path(table.root).glob("commit=*"))) - len(table.superseded()) <= 4
 
 
+def test_a_working_table_discards_only_what_it_wrote_itself(spark, table, rows):
+    table.replace(rows(("earlier run", 0)))
+    working = store.WorkingTable(spark, table.root, SCHEMA)
+    for number in (1, 2):
+        working.replace(rows(("this run", number)))
+        working.discard_own_superseded()
+    assert values(table.read()) == [("this run", 2)]
+    assert values(table.read_initial()) == [("earlier run", 0)]
+    assert len(list(Path(table.root).glob("commit=*"))) == 2
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
