@@ -54,9 +54,9 @@ def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make ``rows`` readable as ``name`` from SQL in this session, and return the view."""
+    """Make ``rows`` readable as ``name`` from SQL in this session, and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def publish_in_catalog(spark: SparkSession, folder: str, database: str, name: str) -> None:

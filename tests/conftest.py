@@ -4,11 +4,18 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from bidlens.session import build_session
 from tests import awkward
 from tests.support import small_limits, write_tables
 
+# Property tests share the machine with Spark, so they are repeatable and not timed.
+settings.register_profile(
+    "shared", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("shared")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,8 +1,8 @@
 """From home pages to the work queue, worked out by hand."""
 
-from bidlens.operators import discovery, link_queue, pages
+from bidlens.operators import coverage, discovery, link_queue, pages
 from bidlens.plans.discovery import queue_new_links
-from tests.rows import at, bid, card, event, href, link, listing, money
+from tests.rows import at, auction, bid, card, event, href, link, listing, money
 from tests.support import frame, values, write_tables
 
 
@@ -69,3 +69,12 @@ def test_price_lag_counts_bids_up_to_the_same_instant(spark):
     bids = frame(spark, "bid_history", [bid(2, seconds=60), bid(5, seconds=61), ignored_copy])
     lag = discovery.listing_price_lag(cards, bids).orderBy("cycle_no")
     assert values(lag, "captured_price", "bids_behind") == [(0, 3), (money(2), 1), (money(5), -2)]
+
+
+def test_the_funnel_counts_an_auction_once_across_links_and_collectors(spark):
+    kinds = {1: ["seen"], 2: ["seen", "started"], 3: ["started", "completed"], 4: ["completed"]}
+    logged = [event(0, kind, name) for name, steps in kinds.items() for kind in steps]
+    logged += [event(9, "seen", collector_id=2, auction_link=link(3) + "?x"), event(9, "seen", "x")]
+    stored = frame(spark, "auction", [auction(3), auction(3), auction(9)])
+    funnel = coverage.discovery_funnel(frame(spark, "link_events", logged), stored)
+    assert values(funnel) == [(at().date(), 4, 2, 2, 1, 1, 0.25)]

@@ -1,16 +1,18 @@
 """Neighbours, segments and axes against brute force, and forecasts on held-out days."""
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bidlens.functions.times import WEEK, add_seconds
+from bidlens.functions.times import HOUR, WEEK, add_seconds
 from bidlens.operators import forecasts, neighbours, segments
 from bidlens.plans.inputs import auctions_in, bids_in
 from bidlens.sources.scratch import materialize
-from tests.rows import auction, bid
-from tests.support import frame, values
+from tests.rows import auction, bid, money
+from tests.support import frame, values, write_tables
 
 
 def named_points(spark, points):
@@ -73,9 +75,38 @@ def test_components_match_a_singular_value_decomposition(spark):
         assert found[f"pc{number}_share"][0] == pytest.approx(length**2 / (lengths**2).sum())
 
 
-@pytest.fixture(scope="module")
-def history(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+def built_history():
+    """Five made-up weeks in which dearer lots draw more bids and only the regulars come back.
+
+    They include copies, nulls, a voucher that is no number and items that are sold only once.
+    """
+    chance, lots, bids = random.Random(8), [], []
+    for number in range(420):
+        value = chance.choice([4, 12, 40])
+        length = max(1, round(value * chance.lognormvariate(0, 0.25)))
+        field = [f"regular{chance.randrange(50)}" for _ in range(3)] + [f"visitor{number}", None]
+        lot = auction(
+            number,
+            item_id=f"C{value}" if number % 20 else f"once{number}",
+            winner=chance.choice([field[0]] * 18 + [None, "No Winner"]),
+            win_price=money(length),
+            actual_price=money(100 * value),
+            voucher=chance.choice([None, None, " 5", "many"]),
+        )
+        lots += [lot] * chance.choice([1, 2])
+        for cents in range(1, length + 1):
+            placed = bid(cents, chance.choice(field), 2 * HOUR * number + cents)
+            placed.update(auction_id=str(number), bid_method=chance.choice(["BidOMatic", None]))
+            bids += [placed] * chance.choice([1, 1, 2])
+    return {"auction": lots, "bid_history": bids}
+
+
+@pytest.fixture(scope="module", params=["built", "sample"])
+def history(request, spark, data_root, tmp_path_factory):
+    if request.param == "built":
+        data_dir = write_tables(tmp_path_factory.mktemp("history"), **built_history())
+    else:
+        data_dir = str(data_root / "sf0.01")
     return materialize(auctions_in(spark, data_dir)), materialize(bids_in(spark, data_dir))
 
 
