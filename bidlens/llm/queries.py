@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import byte_bpe, packing, token_counts
-from bidlens.llm.tables import read_table
+from bidlens.llm import byte_bpe, language, packing, token_counts, toxicity
+from bidlens.llm.tables import held_out, read_table
 from bidlens.llm.vocabulary import tokenizer_file
 
 SEQUENCE_TOKENS = 4096
@@ -14,6 +14,21 @@ END_OF_DOCUMENT_ID = 1
 TOKEN_LIMIT = 1024
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a quarter of the labels out of training."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(folds=4, fold=2)
+    tagger = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~unseen))
+    scored = toxicity.score(docs, tagger, keep=["doc_id"])
+    return scored.select("doc_id", unseen.alias("held_out"), "score", "predicted", "spans")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, holding a third of them out of training."""
+    docs, unseen = read_table(spark, data_dir, "documents"), held_out(folds=3, fold=1)
+    found = language.identify(docs, language.fit(docs.where(~unseen)), keep=["doc_id"])
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score", "segments")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
     docs = read_table(spark, data_dir, "documents")
