@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import StructType
 
 from bidlens.llm.ragged import cut_by_size
 from bidlens.operators.skew import spread
@@ -37,39 +37,41 @@ def numbered(names: Sequence[str]) -> list[Column]:
 
 def map_slices(
     docs: DataFrame,
-    text: str,
+    text: str | Sequence[str],
     kept: Sequence[str],
-    work: Callable[[pa.Array, list[pa.Array]], Sequence],
+    work: Callable[..., Sequence],
     schema: StructType | str,
 ) -> DataFrame:
-    """The columns that ``work(texts, kept columns)`` returns for each slice of ``docs``.
+    """The columns that ``work`` returns for each slice of the ``text`` and ``kept`` columns.
 
     Null texts arrive as empty ones, and bytes that are not UTF-8 as U+FFFD.
     """
+    names = [text] if isinstance(text, str) else text
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
-    slice_bytes = SLICE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch[0]).fill_null(0).to_numpy()
-            for start, end in cut_by_size(sizes, slice_bytes):
-                texts, *others = batch[start:end].columns
-                found = work(texts.fill_null("") if texts.null_count else texts, others)
+            texts = [column.fill_null("") for column in batch.columns[: len(names)]]
+            sizes = sum(pc.binary_length(column).to_numpy() for column in texts)
+            for start, end in cut_by_size(sizes, SLICE_BYTES):
+                found = work(*(part[start:end] for part in texts + batch.columns[len(names) :]))
                 columns = [part if isinstance(part, pa.Array) else pa.array(part) for part in found]
                 yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
 
-    content = quoted(text)
-    if docs.select(content).schema[0].dataType != BinaryType():
-        content = F.make_valid_utf8(content)
-    return spread(docs.select(content.alias("content"), *numbered(kept))).mapInArrow(run, schema)
+    contents = [
+        quoted(name) if kind == "binary" else F.make_valid_utf8(quoted(name))
+        for name, kind in docs.select(*map(quoted, names)).dtypes
+    ]
+    contents = [content.alias(f"text{place}") for place, content in enumerate(contents)]
+    return spread(docs.select(*contents, *numbered(kept))).mapInArrow(run, schema)
 
 
 def annotate(
     docs: DataFrame,
-    measure: Callable[[pa.Array], Sequence],
+    measure: Callable[..., Sequence],
     fields: str,
-    text: str = "text",
+    text: str | Sequence[str] = "text",
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each row of ``docs``, repeats included, with the ``fields`` that ``measure(texts)`` gives.
@@ -77,11 +79,14 @@ def annotate(
     ``keep`` names the columns to carry along, by default all. A column that bears the name of a
     new field, in any case, is replaced by it.
     """
-    added = StructType.fromDDL(fields)
+    added, inputs = StructType.fromDDL(fields), 1 if isinstance(text, str) else len(text)
     kept = kept_names(docs, keep, added.names)
     schema = StructType([*docs.select(numbered(kept)).schema, *added])
-    rows = map_slices(docs, text, kept, lambda texts, others: [*others, *measure(texts)], schema)
-    return rows.toDF(*kept, *added.names)
+
+    def work(*columns: pa.Array) -> list:
+        return [*columns[inputs:], *measure(*columns[:inputs])]
+
+    return map_slices(docs, text, kept, work, schema).toDF(*kept, *added.names)
 
 
 def records(offsets: np.ndarray, fields: Mapping[str, np.ndarray | pa.Array]) -> pa.Array:

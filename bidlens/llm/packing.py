@@ -92,7 +92,7 @@ def cut_into_pieces(
     """
     encoder = _Encoder(tokenizer_path, by_word)
 
-    def cut(texts: pa.Array, kept: list[pa.Array]) -> list:
+    def cut(texts: pa.Array, doc_ids: pa.Array) -> list:
         ids = encoder(texts)
         sizes = ids.lengths + 1
         numbers = Ragged.of_ranges(np.zeros_like(sizes), -(-sizes // capacity))
@@ -100,7 +100,7 @@ def cut_into_pieces(
         lengths = np.minimum(sizes[owners] - starts, capacity)
         pieces = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), lengths)
         checksums = [zlib.crc32(piece) for piece in pieces]
-        columns = [kept[0].take(owners), numbers.values, starts, lengths, checksums]
+        columns = [doc_ids.take(owners), numbers.values, starts, lengths, checksums]
         return [*columns, pieces.to_binary()] if with_ids else columns
 
     fields = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from bidlens.llm.characters import code_points, folded_letters
 from bidlens.llm.ragged import Ragged, mixed
@@ -80,3 +81,15 @@ def spelling_features(
             yield words, grams[marked.offsets[words]]
             yield words, grams[marked.offsets[words + 1] - size]
         grams = grams[:-1] * _BASE + points[size:]
+
+
+def spaced_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The runs between ASCII white space, A-Z lower-cased, and where each text's runs begin.
+
+    Each run's bytes end in one space, so consecutive runs read as a phrase.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    runs = Ragged.of_binary(split.flatten())
+    sizes = Ragged.of_lengths(runs.lengths, pc.list_value_length(split)).where(runs.lengths > 0)
+    spaced = np.insert(runs.values, np.cumsum(sizes.values), ord(" "))
+    return Ragged.of_lengths(spaced, sizes.values + 1), sizes.offsets
