@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.llm import byte_bpe, language, packing, token_counts, toxicity
+from bidlens.llm import (
+    byte_bpe,
+    context_tree,
+    language,
+    neighbours,
+    simhash,
+    stages,
+    surrogates,
+    token_counts,
+    toxicity,
+    unigram,
+)
 from bidlens.llm.tables import held_out, read_table
 from bidlens.llm.vocabulary import tokenizer_file
+from bidlens.operators.skew import attach
 
-SEQUENCE_TOKENS = 4096
-END_OF_DOCUMENT_ID = 1
+QUERY_EVERY = 20
 TOKEN_LIMIT = 1024
 
 
@@ -22,6 +33,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", unseen.alias("held_out"), "score", "predicted", "spans")
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and where they stand."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, stages.surrogate_key(spark))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the least id in its group of near duplicates."""
+    grouped = simhash.components(read_table(spark, data_dir, "documents"))
+    return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products found for every twentieth embedding, among all of them."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language, holding a third of them out of training."""
     docs, unseen = read_table(spark, data_dir, "documents"), held_out(folds=3, fold=1)
@@ -41,18 +70,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with their places in training sequences."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
-    pieces = packing.cut_into_pieces(
-        docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True
-    )
-    return packing.pack(pieces, SEQUENCE_TOKENS)
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's tokens in as few training sequences as possible."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return stages.pack_sequences(spark, read_table(spark, data_dir, "documents"), data_dir)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a context tree and by word counts, holding a seventh out of both."""
+    unseen, row = held_out(folds=7, fold=2), ["doc_id", "text_hash"]
+    docs = read_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    base = unigram.score(docs, unigram.fit(docs.where(~unseen)), keep=row)
+    coded = context_tree.score(docs, context_tree.fit(docs.where(~unseen)), keep=row)
+    scores = attach(base, coded.dropDuplicates(row), row)
+    return scores.select("doc_id", unseen.alias("held_out"), *scores.drop(*row).columns)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
