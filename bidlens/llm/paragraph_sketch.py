@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
@@ -152,7 +153,7 @@ def difference(
 ) -> DataFrame:
     """Add ``likeness``, ``removed`` and ``added`` from two stored fingerprints, without the texts.
 
-    They are null where a fingerprint is null or has other than ``cells`` cells, or where too much
+    They are null where a fingerprint is null, damaged or not of ``cells`` cells, or where too much
     differs; such rows need larger fingerprints. Rows and columns are kept as in :func:`fingerprint`.
     """
     _require_sections(cells)
@@ -161,9 +162,10 @@ def difference(
         tables = np.zeros((2, len(columns[0]), cells), _CELL)
         usable = np.ones(len(columns[0]), bool)
         for side, column in zip(tables, columns):
-            for row, content in enumerate(map(base64.b64decode, column.to_pylist())):
-                usable[row] &= len(content) == side[row].nbytes
-                side[row] = np.frombuffer(content, _CELL) if usable[row] else 0
+            usable &= np.asarray(pc.match_substring_regex(column, "^[0-9A-Za-z+/]*$"))
+            usable &= 3 * np.asarray(pc.binary_length(column)) == 4 * cells * _CELL.itemsize
+            content = base64.b64decode("".join(column.filter(usable).to_pylist()))
+            side[usable] = np.frombuffer(content, _CELL).reshape(-1, cells)
         solved, peeled = _peel(*tables)
         answered = pa.array(np.arange(len(solved)), mask=~(solved & usable))
         old_sizes = tables[0]["count"].sum(axis=1) // _SECTIONS
