@@ -51,7 +51,7 @@ _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[=:]
 _SECRET_CHARACTER = r"""[^\s"',;]"""
 
 
-def _cases(branches: Iterable[tuple[Column, Column]]) -> Column:
+def _cases(branches: Iterable[tuple[Column, Column | str]]) -> Column:
     (condition, result), *others = branches
     return reduce(lambda chain, branch: chain.when(*branch), others, F.when(condition, result))
 
@@ -193,7 +193,8 @@ STRUCTURED = (
     ),
 )
 NAME = Kind("name", _NAME_WORD, tail=f"(?<=..)(?:{_GENDER_ENDINGS})", **_CASED)
-KINDS = (*STRUCTURED, NAME)
+GIVEN_NAME = Kind("given_name", _NAME_WORD, **_CASED)
+KINDS = (*STRUCTURED, NAME, GIVEN_NAME)
 
 
 def person_pattern(given_names: Sequence[Sequence[str]]) -> str:
@@ -204,12 +205,13 @@ def person_pattern(given_names: Sequence[Sequence[str]]) -> str:
     return rf"(?=\p{{Lu}})(?:{titled}|(?=(?:{given}) {_NAME_WORD}))({first}(?: {_NAME_WORD})?)"
 
 
-def kind_of(mention: Column) -> Column:
+def kind_of(mention: Column, is_given_name: Column) -> Column:
     """The name of a mention's kind, or null if it fails that kind's checksum."""
-    return _cases(
-        (mention.rlike(f"^(?:{kind.pattern})$") & kind.is_valid(mention), F.lit(kind.name))
-        for kind in KINDS
+    by_form = (
+        (mention.rlike(f"^(?:{kind.pattern})$") & kind.is_valid(mention), kind.name)
+        for kind in (*STRUCTURED, NAME)
     )
+    return _cases([(is_given_name, GIVEN_NAME.name), *by_form])
 
 
 def by_kind(expression: Callable[[Kind], Column]) -> Column:

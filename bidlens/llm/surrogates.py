@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm import entities
 from bidlens.llm.batches import kept_names, numbered
-from bidlens.llm.entities import GIVEN_NAMES, NAME, WORD_END, WORD_START, Kind, by_kind
+from bidlens.llm.entities import GIVEN_NAME, GIVEN_NAMES, NAME, WORD_END, WORD_START, Kind, by_kind
 from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
@@ -26,6 +26,7 @@ from bidlens.sources.scratch import materialize
 _ATTEMPTS_IN_FORMAT = 15
 
 _ENTITY, _SURROGATE = ["kind", "value"], ["kind", "surrogate"]
+_ENDING = f"{NAME.tail}$"
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -60,20 +61,18 @@ def assign_surrogates(
     real value, a given name or already taken; of several that want one, the earliest attempt and
     then the least value wins. The losers try again with twice as many candidates.
     """
-    swaps = _given_name_swaps(given_names, key)
-
-    def swapped(column: str) -> Column:
-        return F.when(F.col("kind") == NAME.name, F.try_element_at(swaps, F.col(column)))
-
+    swaps, is_given = _given_name_swaps(given_names, key), F.col("kind") == GIVEN_NAME.name
+    # With a gender ending of its own, a stem could spell the same word as a shorter one.
+    misleads = F.map_contains_key(swaps, F.col("surrogate")) | F.col("surrogate").rlike(_ENDING)
     real = materialize(found.select(_ENTITY).dropna().distinct())
-    assigned = real.withColumn("surrogate", swapped("value")).dropna()
-    pending, taken, attempt = real.where(swapped("value").isNull()), real.toDF(*_SURROGATE), 0
+    assigned = real.where(is_given).withColumn("surrogate", swaps[F.col("value")])
+    pending, taken, attempt = real.where(~is_given), real.toDF(*_SURROGATE), 0
     waiting = pending.count()
     while waiting:
         won = materialize(
             pending.withColumn("attempt", F.explode(F.sequence(F.lit(attempt), F.lit(2 * attempt))))
             .select("*", F.explode(F.array(_candidate(key))).alias("surrogate"))
-            .where(swapped("surrogate").isNull())
+            .where((F.col("kind") != NAME.name) | ~misleads)
             .join(taken, _SURROGATE, "anti")
             .groupBy(_SURROGATE)
             .agg(F.min(F.struct("attempt", "value")).alias("claim"))
@@ -86,7 +85,7 @@ def assign_surrogates(
     return assigned
 
 
-def _mentions(marked: DataFrame) -> DataFrame:
+def _mentions(marked: DataFrame, swaps: Column) -> DataFrame:
     """One row per match: its place, the ``gap`` before it, its ``kind`` and its parts."""
 
     def part(number: int) -> Column:
@@ -95,6 +94,7 @@ def _mentions(marked: DataFrame) -> DataFrame:
 
         return by_kind(of)
 
+    is_given_name = F.map_contains_key(swaps, F.lower("mention"))
     matches = F.zip_with(
         "mentions", "gaps", lambda a, b: F.struct(a.alias("mention"), F.length(b).alias("gap"))
     )
@@ -102,7 +102,7 @@ def _mentions(marked: DataFrame) -> DataFrame:
         marked.select("row", F.posexplode(matches).alias("place", "match"))
         .select("row", "place", "match.*")
         .dropna()
-        .withColumn("kind", entities.kind_of(F.col("mention")))
+        .withColumn("kind", entities.kind_of(F.col("mention"), is_given_name))
         .withColumns({"lead": part(1), "body": part(2), "tail": part(3)})
         .withColumn("value", by_kind(lambda kind: kind.value(F.col("body"))))
     )
@@ -162,7 +162,7 @@ def replace_entities(
             F.regexp_extract_all(content, F.col("pattern"), 0).alias("mentions"),
         )
     )
-    mentions = materialize(_mentions(marked))
+    mentions = materialize(_mentions(marked, _given_name_swaps(given_names, key)))
     edits = _edits(mentions, assign_surrogates(mentions, key, given_names))
 
     pieces = F.zip_with("gaps", "edits.written", lambda gap, new: F.concat_ws("", gap, new))
