@@ -9,8 +9,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidlens.sources.scratch import materialize
 
@@ -56,17 +58,19 @@ def per_key(
     includes the key reuses that partitioning. Hot keys are set apart for ``hot_work``, by default
     ``work`` itself, which must not put a whole key into one task.
 
-    The keys are counted first, so ``rows`` should be stored rather than costly to compute.
+    The keys are counted once beforehand, so ``rows`` should be stored rather than costly to compute.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot_keys = sizes.where(F.col("_rows") > HOT_KEY_ROWS).select(*keys)
-    if hot_keys.isEmpty():
+    found = hot_keys.take(BROADCAST_KEYS + 1)
+    if not found:
         return work(rows.repartition(*keys))
-    hot_keys = materialize(hot_keys)
-    hot_count = hot_keys.count()
-    log.info("Setting %d hot values of %s apart", hot_count, ", ".join(keys))
-    if hot_count <= BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
+    log.info("Setting %d or more hot values of %s apart", len(found), ", ".join(keys))
+    if len(found) <= BROADCAST_KEYS:
+        listed = pa.Table.from_pylist([key.asDict() for key in found], to_arrow_schema(hot_keys.schema))
+        hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed, hot_keys.schema))
+    else:
+        hot_keys = materialize(hot_keys)
     ordinary = attach(rows, hot_keys, keys, "left_anti").repartition(*keys)
     hot = attach(rows, hot_keys, keys, "left_semi")
     return work(ordinary).unionByName((hot_work or work)(hot))
