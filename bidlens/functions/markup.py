@@ -8,6 +8,7 @@ outside the standard library, which lets it travel to the executors inside the t
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
@@ -28,8 +29,8 @@ _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | set(
-    "address article aside blockquote details div dl fieldset figure footer form header hr main "
-    "nav ol p pre section table ul".split()
+    "address article aside blockquote dd details div dl dt fieldset figure footer form header hr "
+    "li main nav ol p pre section table ul".split()
 )
 _CELLS = {"td", "th"}
 _SECTIONS = {"thead", "tbody", "tfoot"}
@@ -42,6 +43,9 @@ _ENDED_BY_START = {
     "tr": {"tr"} | _CELLS,
     "a": {"a"},
 }
+# A list item ends the one before it, unless another list or block has begun in between.
+_ITEM_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+_ITEM_SCOPE = _BLOCKS - {"address", "div", "p"}
 
 
 def _split(html: str) -> tuple[tuple[str | None, ...], list[str]]:
@@ -67,29 +71,36 @@ class _Layout:
         name_of = {tag: _NAME.match(tag or "")[0].lower() for tag in set(tags)}
         self._names = [name_of[tag] for tag in tags]
         self._ends = [len(tags)] * len(tags)
-        opened: list[int] = []
+        self._opened: list[int] = []
+        self._opened_as: dict[str, list[int]] = defaultdict(list)
         for at, name in enumerate(self._names):
-            if opened and name == "/" + self._names[opened[-1]]:
-                self._ends[opened.pop()] = at
+            if self._opened and name == "/" + self._names[self._opened[-1]]:
+                self._end_from(self._opened[-1], at)
             elif name[:1] == "/":
-                self._close(_HEADINGS if name[1:] in _HEADINGS else {name[1:]}, at, opened)
+                self._close(_HEADINGS if name[1:] in _HEADINGS else {name[1:]}, at)
             elif name:
+                if name in _ITEM_SIBLINGS:
+                    self._close(_ITEM_SIBLINGS[name], at, _ITEM_SCOPE)
                 if name in _ENDED_BY_START:
-                    self._close(_ENDED_BY_START[name], at, opened)
+                    self._close(_ENDED_BY_START[name], at)
                 if name in _VOID:
                     self._ends[at] = at
                 else:
-                    opened.append(at)
-
-    def _close(self, names: set[str], at: int, opened: list[int]) -> None:
-        """End the open ``names`` of the innermost table, with all that is still open in them."""
-        for depth in range(len(opened) - 1, -1, -1):
-            name = self._names[opened[depth]]
-            if name in names:
-                while len(opened) > depth:
-                    self._ends[opened.pop()] = at
-            if name == "table" or (name in names and name not in _TABLE_PARTS):
-                return
+                    self._opened.append(at)
+                    self._opened_as[name].append(at)
+
+    def _innermost(self, names: Iterable[str]) -> list[int]:
+        return [starts[-1] for name in names if (starts := self._opened_as.get(name))]
+
+    def _close(self, names: set[str], at: int, scope: Iterable[str] = ("table",)) -> None:
+        """End the open ``names`` of the innermost ``scope``, with all that is still open in them."""
+        floor = max(self._innermost(scope), default=0)
+        if starts := [start for start in self._innermost(names) if start >= floor]:
+            self._end_from(min(starts) if names <= _TABLE_PARTS else max(starts), at)
+
+    def _end_from(self, start: int, at: int) -> None:
+        while self._opened and self._opened[-1] >= start:
+            self._ends[self._opened_as[self._names[self._opened.pop()]].pop()] = at
 
     def attribute(self, element: slice | None, name: str) -> str | None:
         """The decoded value of an attribute, or None."""
@@ -127,6 +138,11 @@ class _Layout:
 def _locate_fields(tags: tuple[str | None, ...]) -> tuple[dict, dict, list[list[slice]]]:
     """The flags of an auction page, the elements that hold its texts, and its bid cells."""
     page = _Layout(tags)
+    tables = (one for one in page.find(id="bid-history") if page.attribute(one, "id") == "bid-history")
+    table = next(tables, None)
+    rows = [list(page.find("td", row)) for row in page.find("tr", table)] if table else []
+    lock = page.first("div", class_="tooltip-bottom locked big", style="display: block;")
+    flags, elements = {"is_locked": lock is not None}, {}
     if won_price := page.of_class("won_price"):
         breakdown = page.of_class("price-breakdown")
         elements = {
@@ -135,15 +151,10 @@ def _locate_fields(tags: tuple[str | None, ...]) -> tuple[dict, dict, list[list[
             "retail_value": breakdown and page.of_class("float-right", inside=breakdown),
             "voucher": page.of_class("tooltip-bottom", "voucher-on"),
         }
-        badge = page.of_class("tooltip-bottom", "bidomatic-on")
-        return {"has_bidomatic": badge is not None}, elements, []
-    for table in page.find(id="bid-history"):
-        if page.attribute(table, "id") == "bid-history":
-            lock = page.first("div", class_="tooltip-bottom locked big", style="display: block;")
-            timer = page.first("p", class_="time large-timer")
-            rows = [list(page.find("td", row)) for row in page.find("tr", table)]
-            return {"is_locked": lock is not None}, {"timer": timer}, rows
-    return {}, {}, []
+        flags["has_bidomatic"] = page.of_class("tooltip-bottom", "bidomatic-on") is not None
+    elif table:
+        elements = {"timer": page.first("p", class_="time large-timer")}
+    return flags, elements, rows
 
 
 AUCTION_PAGE_FIELDS = (
@@ -153,7 +164,7 @@ AUCTION_PAGE_FIELDS = (
 
 
 def read_auction_pages(pages: Iterable[str], max_rows: int) -> Iterator[dict]:
-    """The outcome texts of each closing page, or the timer, lock and bid cells of a live one.
+    """The lock and bid cells of each page, with a closing one's outcome or a live one's timer.
 
     Successive polls mostly differ in their text alone, so each sequence of tags is searched once.
     """

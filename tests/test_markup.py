@@ -1,5 +1,6 @@
 """Finding text in HTML that is not well-formed. The damaged markup is made up for the tests."""
 
+import time
 from html import escape
 
 import pytest
@@ -101,3 +102,27 @@ def test_damaged_pages_never_raise(place, damage):
     for html in (live_html(9, [2, 1]), ended_html(), card("a")):
         assert "rows" in read(html[:place] + damage + html[place:])
         assert len(cards(html[:place] + damage)) <= 1
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<dl><dd class="won_price"> <dt>Lot 7</dl>', " "),
+        ('<ul><li class="won_price">$1.00<li>3 bids</ul>', "$1.00"),
+        ('<ul><li class="won_price"><div><b>$1.00<li>3 bids</ul>', "$1.00"),
+        ('<ul><li class="won_price">$1<ol><li>.0<li>0</ol><li>3 bids</ul>', "$1.00"),
+        ('<p class="won_price">$1.00<li>3 bids', "$1.00"),
+    ],
+)
+def test_an_unclosed_item_ends_at_its_sibling(html, text):
+    assert read(html)["won_price"] == text
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<b></i>", "<span><ul><li>"])
+def test_unclosed_tags_take_linear_time(tags):
+    def seconds(count):
+        start = time.thread_time()
+        assert read(tags * count + ended_html())["won_price"] == "$0.16"
+        return time.thread_time() - start
+
+    assert min(seconds(20_000) for _ in range(3)) < 40 * seconds(2_000)
