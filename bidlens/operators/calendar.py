@@ -81,12 +81,10 @@ def date_dimension(
     return spine.select(calendar_columns(F.col("day"), padded))
 
 
-def bid_calendar(bids: DataFrame, calendar: DataFrame) -> DataFrame:
+def bid_calendar(bids: DataFrame, padded: bool = True) -> DataFrame:
     """The calendar rows of the dates with bids and their number, to be cut by any attribute."""
-    counts = bids.groupBy(date_of("retrieval_time").alias("date_actual")).count()
-    return calendar.join(counts, "date_actual").select(
-        *calendar.columns, F.col("count").alias("count_bids")
-    )
+    counts = bids.groupBy(date_of("retrieval_time").alias("day")).count()
+    return counts.select(*calendar_columns(F.col("day"), padded), F.col("count").alias("count_bids"))
 
 
 def daily_activity(bids: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Exact nearest neighbours among bidders, without comparing everyone with everyone.
+"""Nearest neighbours among bidders, without comparing everyone with everyone.
 
 The points are split into cells of bounded size along their widest axes, as in a k-d tree. A search
-of its own cell gives each point a radius, and it then visits only the cells within that radius.
+of its own cell gives each point a radius, and it then visits only the cells that could hold a point
+nearer by more than the factor ``slack``. No neighbour is then further than ``slack`` times the true
+one of its rank (Arya et al., 1998), and a slack of 1 is exact.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
 CELL_SIZE = 1_024
+SLACK = 1.2
 _PROBES_PER_STEP = 256
 _ROUNDING_ROOM = 1e-9
 # There are at most 2**depth cells at any depth, so down to this one they are few enough to ship.
@@ -106,9 +109,9 @@ def _distance_to_box() -> Column:
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
-def _cells_in_reach(probes: DataFrame, depths: list[DataFrame]) -> DataFrame:
-    """Walk each probe down to all the cells, other than its own, whose box its radius touches."""
-    in_reach = _distance_to_box() <= F.col("radius") + _ROUNDING_ROOM
+def _cells_in_reach(probes: DataFrame, depths: list[DataFrame], slack: float) -> DataFrame:
+    """Walk each probe down to the cells, other than its own, that lie well within its radius."""
+    in_reach = slack * _distance_to_box() <= F.col("radius") + _ROUNDING_ROOM
     parent = F.left(F.col("cell"), F.length("cell") - 1)
     # The root's empty path. As a literal it would turn the first join into a nested loop.
     root = F.left("home", F.lit(0))
@@ -126,7 +129,11 @@ def _first(rows: DataFrame, count: int, key: str, *order: str) -> DataFrame:
 
 
 def nearest_neighbours(
-    points: DataFrame, dimensions: int, count: int = 5, cell_size: int = CELL_SIZE
+    points: DataFrame,
+    dimensions: int,
+    count: int = 5,
+    cell_size: int = CELL_SIZE,
+    slack: float = 1.0,
 ) -> DataFrame:
     """The ``count`` other bidders nearest to each ``(bidder, point)``; ties go to the first name.
 
@@ -143,7 +150,7 @@ def nearest_neighbours(
     if len(depths) > 1:
         radius = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(np.inf)
         probes = sites.join(found.groupBy("site").agg(radius.alias("radius")), "site")
-        found = found.union(_search_cells(_cells_in_reach(probes, depths), members, wanted))
+        found = found.union(_search_cells(_cells_in_reach(probes, depths, slack), members, wanted))
 
     nearest = (
         _first(found, wanted, "site", "distance", "neighbour")

@@ -14,7 +14,7 @@ from bidlens.operators.auctions import won_auctions
 from bidlens.operators.bidders import named
 from bidlens.operators.rivalry import answers
 from bidlens.operators.skew import attach
-from bidlens.sources.scratch import materialize
+from bidlens.sources.scratch import iterate, materialize
 
 _RANK_ITERATIONS_PER_WRITE = 5
 # The node that stands for all bidders who were never outbid.
@@ -118,6 +118,5 @@ def bidder_strength(auctions: DataFrame, bids: DataFrame, iterations: int = 20)
         contests = numbered.drop(side).withColumnRenamed("node", side)
     contests = materialize(contests)
     ratings = nodes.select("node", F.lit(1.0).alias("strength"))
-    for _ in range(iterations):
-        ratings = materialize(_next_strengths(contests, ratings))
+    ratings = iterate(ratings, lambda latest: _next_strengths(contests, latest), iterations)
     return nodes.join(ratings, "node").drop("node")

@@ -51,8 +51,7 @@ def auction_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_calendar(spark: SparkSession, data_dir: str, padded: bool = True) -> DataFrame:
     """Count each date's bids beside all its attributes from the date dimension."""
-    dates = calendar.date_dimension(spark, padded=padded)
-    return calendar.bid_calendar(bid_times_in(spark, data_dir), dates).orderBy("date_dim_id")
+    return calendar.bid_calendar(bid_times_in(spark, data_dir), padded).orderBy("date_dim_id")
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

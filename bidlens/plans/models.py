@@ -14,9 +14,12 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour_points(cohort_z_scores(spark, data_dir))
 
 
-def similar_bidders(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find the closest look-alikes of each long-standing bidder."""
-    return neighbours.nearest_neighbours(_points(spark, data_dir), len(FEATURES), count)
+def similar_bidders(
+    spark: SparkSession, data_dir: str, count: int = 5, slack: float = neighbours.SLACK
+) -> DataFrame:
+    """Find each long-standing bidder's look-alikes, within ``slack`` times the least distance."""
+    points = _points(spark, data_dir)
+    return neighbours.nearest_neighbours(points, len(FEATURES), count, slack=slack)
 
 
 def bidder_segments(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -36,9 +36,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/bidlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, through ``spark`` if another session is given."""
-    spark = spark or rows.sparkSession
+def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, str]:
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     if (made := _scope.get()) is not None:
@@ -46,7 +44,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     else:
         system, path = files.locate(spark, folder)
         system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    system, path = files.locate(spark, own_folder)
+    system.delete(path, True)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, through ``spark`` if another session is given."""
+    return _store(rows, spark or rows.sparkSession)[0]
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply ``step`` again and again, storing each result and freeing the one before it."""
+    spark, previous = rows.sparkSession, None
+    for _ in range(times):
+        rows, folder = _store(step(rows), spark)
+        if previous:
+            _discard(spark, previous)
+        previous = folder
+    return rows
 
 
 @contextmanager
@@ -59,5 +78,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(token)
         for folder in made:
-            system, path = files.locate(spark, folder)
-            system.delete(path, True)
+            _discard(spark, folder)

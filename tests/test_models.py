@@ -34,6 +34,15 @@ def test_neighbours_are_exact_across_cells_and_among_equal_points(spark):
     assert sorted(values(found)) == expected
 
 
+def test_with_slack_no_neighbour_is_further_than_allowed(spark):
+    points = np.random.default_rng(4).normal(size=(400, 6))
+    rows, _ = named_points(spark, points)
+    found = neighbours.nearest_neighbours(rows, dimensions=6, cell_size=24, slack=1.2)
+    distances = np.reshape(values(found.orderBy("bidder", "neighbour_rank"), "distance"), (400, 5))
+    true = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:6]
+    assert 1.001 < (distances / true).max() <= 1.2
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_a_small_cohort_gets_all_the_others(spark, size):
     rows, _ = named_points(spark, np.arange(float(size))[:, None])
@@ -143,6 +152,25 @@ def test_final_bid_model_ranks_and_is_calibrated(history):
     assert 0.5 <= scored.probability.mean() / scored.is_final.mean() <= 2
 
 
+def test_final_bid_model_sees_neither_the_outcome_nor_later_bids(history):
+    auctions, bids = history
+    scored = materialize(forecasts.final_bid_model(auctions, bids))
+    held_out = F.col("auction_id").isin(values(scored.select("auction_id").distinct(), "auction_id"))
+    is_later = held_out & (F.col("price") > money(3))
+    outcomes = {"win_price": money(2), "winner": "someone else"}
+    altered = auctions.withColumns(
+        {name: F.when(held_out, new).otherwise(F.col(name)) for name, new in outcomes.items()}
+    )
+    # The very last bid stays, since it fixes the day on which the held-out auctions begin.
+    is_last = F.col("retrieval_time") == bids.select(F.max("retrieval_time")).scalar()
+    again = forecasts.final_bid_model(altered, materialize(bids.where(~is_later | is_last)))
+
+    def early(rows):
+        return values(rows.where(~is_later).orderBy("auction_id", "price"), "probability")
+
+    assert early(scored) and early(again) == pytest.approx(early(scored), abs=1e-6)
+
+
 def test_return_model_ranks_without_seeing_who_returned(history):
     _, bids = history
     scored = forecasts.bidder_return_model(bids).orderBy("bidder").toPandas()
