@@ -43,16 +43,6 @@ def period_start(index: Column | str, length: int) -> Column:
     return add_seconds(_epoch(), _column(index) * length)
 
 
-def as_instant(time: Column | str) -> Column:
-    """A wall-clock time read as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds((_column(time) - _epoch()).cast("decimal(18,6)"))
-
-
-def from_instant(instant: Column | str) -> Column:
-    """The wall-clock time that :func:`as_instant` was given."""
-    return _epoch() + F.unix_micros(instant) * F.expr("interval 1 microsecond")
-
-
 def date_of(time: Column | str) -> Column:
     """Calendar date of ``time``."""
     return _column(time).cast("date")

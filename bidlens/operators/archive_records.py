@@ -12,10 +12,9 @@ from bidlens.functions import text
 from bidlens.functions.csv_text import split_fields, split_records
 from bidlens.operators.skew import attach, first_by, spread
 from bidlens.schemas import AUCTION, BID_HISTORY, FLAG, INT, MONEY, TEXT, TIME
+from bidlens.sources import folders
 from bidlens.sources.archive import AUCTIONS_PREFIX, BIDS_PREFIX, object_size
 
-# One very long auction is a single object. Above this size its records are not left to one task.
-LARGE_OBJECT_BYTES = 4 * 2**20
 _RECORDS_PER_RUN = 4_096
 
 _READERS = {
@@ -27,12 +26,22 @@ _READERS = {
 }
 
 
+def as_pieces(objects: DataFrame) -> DataFrame:
+    """``objects`` with ``first_record``, which is 0 where each row is a whole object."""
+    is_in_pieces = "first_record" in objects.columns
+    return objects if is_in_pieces else objects.withColumn("first_record", F.lit(0))
+
+
 def _records(objects: DataFrame) -> DataFrame:
     """The non-empty records of all objects. Those of a very large one are shared among tasks."""
-    numbered = F.posexplode(split_records(F.col("csv_text"))).alias("record_no", "record")
-    is_large = object_size(objects) > LARGE_OBJECT_BYTES
+    numbered = F.posexplode(split_records(F.col("csv_text"))).alias("place", "record")
+    record_no = (F.col("first_record") + F.col("place")).alias("record_no")
+    is_large = object_size(objects) > folders.LARGE_OBJECT_BYTES
     ordinary, large = (
-        part.select("object_key", "last_modified", numbered).where(F.col("record") != "")
+        as_pieces(part)
+        .select("*", numbered)
+        .select("object_key", "last_modified", record_no, "record")
+        .where(F.col("record") != "")
         for part in (spread(objects.where(~is_large)), objects.where(is_large))
     )
     run = F.floor(F.col("record_no") / _RECORDS_PER_RUN)
@@ -108,13 +117,13 @@ def archive_audit(objects: DataFrame) -> DataFrame:
         _swap_prefix(key, BIDS_PREFIX, AUCTIONS_PREFIX),
         _swap_prefix(key, AUCTIONS_PREFIX, BIDS_PREFIX),
     )
-    partners = objects.select(partner_key.alias("object_key"), F.lit(True).alias("paired")).dropna()
+    keys = as_pieces(objects).where(F.col("first_record") == 0).select(key)
+    partners = keys.select(partner_key.alias("object_key"), F.lit(True).alias("paired")).dropna()
     kind = F.when(key.startswith(BIDS_PREFIX), "bids").when(
         key.startswith(AUCTIONS_PREFIX), "auction"
     )
     return (
-        objects.select(key)
-        .join(counts, "object_key", "left")
+        keys.join(counts, "object_key", "left")
         .join(partners, "object_key", "left")
         .select(
             key,

@@ -20,7 +20,14 @@ from bidlens.operators.ordering import (
 )
 from bidlens.operators.pages import with_link_pieces
 from bidlens.operators.skew import attach, first_by
-from bidlens.schemas import AUCTION, BID_HISTORY, CAPTURE_KEY, CAPTURED_BIDS, REJECTED_PAGES
+from bidlens.schemas import (
+    AUCTION,
+    BID_HISTORY,
+    BID_KEY,
+    CAPTURE_KEY,
+    CAPTURED_BIDS,
+    REJECTED_PAGES,
+)
 
 
 def in_page_order(pages: DataFrame, work: OrderedStep) -> DataFrame:
@@ -74,6 +81,19 @@ def capture_bids(facts: DataFrame) -> DataFrame:
     return with_link_pieces(first_sightings(facts)).select(CAPTURED_BIDS.names)
 
 
+def shown_bids(facts: DataFrame) -> DataFrame:
+    """One sighting of every price that any page up to a capture's close shows, without a timer.
+
+    A sighting that names the bidder is preferred, and then the earliest.
+    """
+    usable = facts.where(link_pieces(F.col("auction_link")).isNotNull())
+    sightings = with_link_pieces(in_page_order(usable, until_close)).select("*", F.inline("bids"))
+    details = map(F.asc_nulls_last, ["retrieval_time", "bidder", "bid_method", "lock_state"])
+    unknown = dict.fromkeys(["bid_number", "seconds_remaining"], F.lit(None).cast("int"))
+    bids = sightings.withColumns(unknown).select(BID_HISTORY.names)
+    return first_by(bids, BID_KEY, [F.isnull("bidder"), *details])
+
+
 def auction_outcomes(facts: DataFrame) -> DataFrame:
     """The outcome of each capture, if its link and its first ended page can both be read."""
     closing = first_by(facts.where(F.col("phase") == "ended"), CAPTURE_KEY, ["snapshot_seq"])
@@ -91,9 +111,14 @@ def latest_outcomes(outcomes: DataFrame) -> DataFrame:
     return first_by(outcomes, ["auction_id"], order)
 
 
+def of_captures(rows: DataFrame, captures: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` of ``captures``, or with ``left_anti`` those of all others."""
+    return attach(rows, captures.select(CAPTURE_KEY), CAPTURE_KEY, how)
+
+
 def finished_bids(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The bid histories of the captures that have a row in ``outcomes``."""
-    return attach(capture_bids(facts), outcomes.select(CAPTURE_KEY), CAPTURE_KEY)
+    return capture_bids(of_captures(facts, outcomes))
 
 
 def closed_auctions(outcomes: DataFrame, bids: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Incremental merges into stored tables.
 
-Only the affected keys are written, and applying the same input twice changes nothing, so a stopped
-merge is simply run again.
+Only the affected partitions are written, and applying the same input twice changes nothing, so a
+stopped merge is simply run again.
 """
 
 from __future__ import annotations
@@ -21,10 +21,16 @@ from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
 
 
-def _auction_ids(rows: DataFrame) -> DataFrame:
+def auction_ids(rows: DataFrame) -> DataFrame:
+    """The stored, distinct auction ids of ``rows``."""
     return materialize(rows.select("auction_id").distinct())
 
 
+def of_auctions(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` of the auctions in ``ids``."""
+    return attach(rows, ids, ["auction_id"], "left_semi")
+
+
 def merge_bids(target: Table, incoming: DataFrame) -> None:
     """Merge raw bids into a cleaned table keyed by ``auction_id``, renumbering their auctions.
 
@@ -36,21 +42,23 @@ def merge_bids(target: Table, incoming: DataFrame) -> None:
     target.upsert(merged.withColumn("bid_date", date_of("retrieval_time")), affected)
 
 
-def with_merge_action(target: Table, key: list[str], compared: list[str]) -> DataFrame:
-    """The table's rows, each ``inserted``, ``updated`` or ``unchanged`` since it was created.
+def with_merge_action(
+    merged: DataFrame, before: DataFrame, affected: DataFrame, key: list[str], compared: list[str]
+) -> DataFrame:
+    """The ``merged`` rows, each ``inserted``, ``updated`` or ``unchanged`` against ``before``.
 
-    Only the auctions that a merge has rewritten are compared with their first version.
+    Only the auctions in ``affected`` are compared, so ``before`` need not hold the others.
     """
-    untouched, rewritten = target.read_split()
-    before = attach(target.read_initial(), _auction_ids(rewritten), ["auction_id"], "left_semi")
     action = (
         F.when(F.isnull("_before"), "inserted")
         .when(F.col("_before") == F.struct(*compared), "unchanged")
         .otherwise("updated")
     )
+    untouched = attach(merged, affected, ["auction_id"], "left_anti")
     return (
-        rewritten.join(before.select(*key, F.struct(*compared).alias("_before")), key, "left")
-        .select(*rewritten.columns, action.alias("merge_action"))
+        of_auctions(merged, affected)
+        .join(before.select(*key, F.struct(*compared).alias("_before")), key, "left")
+        .select(*merged.columns, action.alias("merge_action"))
         .union(untouched.withColumn("merge_action", F.lit("unchanged")))
     )
 
@@ -77,13 +85,13 @@ def merge_into_user_summary(
     from stored per-auction totals, so the bids of other auctions are not read again.
     """
     new_auctions = materialize(new_auctions)
-    rebid, revised = _auction_ids(new_bids), new_auctions.select("auction_id")
+    rebid, revised = auction_ids(new_bids), new_auctions.select("auction_id")
     merge_bids(tables.bids, new_bids)
     new_activity = materialize(bid_activity(tables.bids.lookup(rebid)))
 
-    entrants = tables.activity.lookup(rebid).union(new_activity).select("bidder")
-    first_versions = tables.auctions.read_initial().join(revised, "auction_id", "left_semi")
-    winners = first_versions.union(tables.auctions.lookup(revised)).union(new_auctions)
+    # A voucher that comes or goes changes what the auction's losers paid, too.
+    entrants = tables.activity.lookup(rebid.union(revised)).union(new_activity).select("bidder")
+    winners = tables.auctions.lookup(revised).union(new_auctions)
     affected = materialize(entrants.union(winners.select("winner")).dropna().distinct())
 
     activity = _with_auctions_replaced(tables.activity.read(), rebid, new_activity)

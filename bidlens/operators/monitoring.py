@@ -10,8 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.times import DAY, HOUR, add_seconds, period_index, seconds_between
-from bidlens.operators.ordering import BlockedOrdering, max_of, min_of
+from bidlens.functions.times import DAY, HOUR, add_seconds, date_of, period_index, seconds_between
+from bidlens.operators.ordering import BlockedOrdering, Ordering, max_of, min_of
 from bidlens.sources.archive import object_size
 
 # Seconds of silence that are normal for each hour of the day.
@@ -25,6 +25,9 @@ FALLBACK_THRESHOLD = DAY
 # No further collector is requested once this many are running.
 MAX_COLLECTORS = 4
 
+# Seconds by hour of day, or the result of :func:`hour_thresholds` or :func:`daily_thresholds`.
+Thresholds = Mapping[int, int] | DataFrame
+
 
 def threshold_for(hour: Column, thresholds: Mapping[int, int] = HOURLY_THRESHOLDS) -> Column:
     """The tolerated silence for an hour of the day; a whole day if none is listed."""
@@ -32,6 +35,28 @@ def threshold_for(hour: Column, thresholds: Mapping[int, int] = HOURLY_THRESHOLD
     return F.coalesce(F.try_element_at(table.cast("map<int,int>"), hour), F.lit(FALLBACK_THRESHOLD))
 
 
+def with_threshold(checks: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Add each check's ``seconds_threshold``, and ``is_learned`` if a table supplied it."""
+    if isinstance(thresholds, Mapping):
+        limit = threshold_for(F.hour("as_of"), thresholds)
+        return checks.withColumns({"seconds_threshold": limit, "is_learned": F.lit(False)})
+    slots = {"check_date": date_of("as_of"), "hour_of_day": F.hour("as_of")}
+    return (
+        checks.withColumns(slots)
+        .join(thresholds, [name for name in slots if name in thresholds.columns], "left")
+        .select(
+            *checks.columns,
+            F.coalesce("seconds_threshold", F.lit(FALLBACK_THRESHOLD)).alias("seconds_threshold"),
+            F.isnotnull("seconds_threshold").alias("is_learned"),
+        )
+    )
+
+
+def local_writes(objects: DataFrame, clock_offset: int) -> DataFrame:
+    """The write times on the monitor's clock, which is ``clock_offset`` behind the archive's."""
+    return objects.select(add_seconds("last_modified", -clock_offset).alias("last_modified"))
+
+
 def _is_stale(threshold: str) -> Column:
     return F.isnull("age_seconds") | (F.col("age_seconds") >= F.col(threshold))
 
@@ -39,7 +64,7 @@ def _is_stale(threshold: str) -> Column:
 def freshness_check(
     checks: DataFrame,
     objects: DataFrame,
-    thresholds: Mapping[int, int] = HOURLY_THRESHOLDS,
+    thresholds: Thresholds = HOURLY_THRESHOLDS,
     max_collectors: int = MAX_COLLECTORS,
 ) -> DataFrame:
     """A verdict for every check from the newest object written by then.
@@ -52,12 +77,13 @@ def freshness_check(
     return (
         timeline.running(events, newest_modified=max_of(F.col("last_modified")))
         .where(F.isnotnull("as_of"))
+        .transform(with_threshold, thresholds)
         .select(
             "as_of",
             "running_collectors",
             "newest_modified",
             seconds_between("newest_modified", "as_of").alias("age_seconds"),
-            threshold_for(F.hour("as_of"), thresholds).alias("seconds_threshold"),
+            F.col("seconds_threshold").cast("int"),
         )
         .withColumn("is_stale", _is_stale("seconds_threshold"))
         .withColumn(
@@ -66,20 +92,47 @@ def freshness_check(
     )
 
 
-def hour_thresholds(objects: DataFrame) -> DataFrame:
-    """The longest silence seen before a write, by the hour of day of that write."""
+def _silences(objects: DataFrame) -> DataFrame:
+    """The ``seconds`` that passed before each write time but the first."""
     timeline = BlockedOrdering([], ["last_modified"], period_index("last_modified", HOUR))
     return (
         timeline.lagged(objects.select("last_modified").distinct(), before=("last_modified", 1))
         .where(F.isnotnull("before"))
-        .groupBy(F.hour("last_modified").alias("hour_of_day"))
-        .agg(
-            F.max(seconds_between("before", "last_modified")).alias("seconds_threshold"),
-            F.count("*").alias("count_gaps"),
+        .select(
+            date_of("last_modified").alias("check_date"),
+            F.hour("last_modified").alias("hour_of_day"),
+            seconds_between("before", "last_modified").alias("seconds"),
         )
     )
 
 
+def hour_thresholds(objects: DataFrame) -> DataFrame:
+    """The longest silence seen before a write, by the hour of day of that write."""
+    longest, gaps = F.max("seconds").alias("seconds_threshold"), F.count("*").alias("count_gaps")
+    return _silences(objects).groupBy("hour_of_day").agg(longest, gaps)
+
+
+def daily_thresholds(objects: DataFrame, checks: DataFrame) -> DataFrame:
+    """For every date with checks, the :func:`hour_thresholds` of the writes before that date."""
+    slots = (
+        checks.select(date_of("as_of").alias("check_date"))
+        .distinct()
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    )
+    by_day = (
+        _silences(objects)
+        .unionByName(slots, allowMissingColumns=True)
+        .groupBy(slots.columns)
+        .agg(F.max("seconds").alias("longest"), F.bool_or(F.isnull("seconds")).alias("is_checked"))
+    )
+    return (
+        Ordering(["hour_of_day"], ["check_date"])
+        .running(by_day, inclusive=False, seconds_threshold=max_of(F.col("longest")))
+        .where(F.col("is_checked") & F.isnotnull("seconds_threshold"))
+        .select(*slots.columns, "seconds_threshold")
+    )
+
+
 def freshness_backtest(checks: DataFrame, objects: DataFrame, test_days: int = 14) -> DataFrame:
     """Alarms in the last ``test_days`` under the built-in limits and under those learned before."""
     cut = checks.select(add_seconds(F.max("as_of"), -test_days * DAY)).scalar()

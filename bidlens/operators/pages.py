@@ -78,14 +78,18 @@ def _outcome_of(found: Column) -> Column:
 
 
 def page_facts(
-    pages: DataFrame, visible_rows: int = VISIBLE_ROWS, keep_html: bool = False
+    pages: DataFrame,
+    visible_rows: int | None = VISIBLE_ROWS,
+    keep_html: bool = False,
+    closing_bids: bool = False,
 ) -> DataFrame:
     """What each auction page shows, without a shuffle; a repeated page gives a repeated row.
 
     ``phase`` is ``ended`` once a winning price is shown, ``pending`` while its place is still
     blank, ``live`` with a countdown and a bid table, and otherwise ``unreadable``. ``timer``,
-    ``lock_state`` and the array ``bids`` are set on live pages. The struct ``outcome`` is set on
-    ended pages whose winner and prices can be read.
+    ``lock_state`` and the array ``bids`` are set on live pages, and with ``closing_bids`` the
+    latter two on pending and ended pages as well. The struct ``outcome`` is set on ended pages
+    whose winner and prices can be read.
     """
     found = F.col("found")
     phase = (
@@ -94,7 +98,7 @@ def page_facts(
         .when(found.timer.isNotNull(), "live")
         .otherwise("unreadable")
     )
-    is_live = found.timer.isNotNull()
+    shows_bids = phase != "unreadable" if closing_bids else found.timer.isNotNull()
     rows = F.transform(found.rows, _bid_of)
     read = partial(markup.read_auction_pages, max_rows=visible_rows)
     kept = [*PAGE_KEY, "retrieval_time", *(["html"] if keep_html else [])]
@@ -102,8 +106,8 @@ def page_facts(
         *kept,
         phase.alias("phase"),
         countdown_seconds(found.timer).alias("timer"),
-        F.when(is_live, found.is_locked).alias("lock_state"),
-        F.when(is_live, F.filter(rows, lambda bid: bid.price.isNotNull())).alias("bids"),
+        F.when(shows_bids, found.is_locked).alias("lock_state"),
+        F.when(shows_bids, F.filter(rows, lambda bid: bid.price.isNotNull())).alias("bids"),
         _outcome_of(found).alias("outcome"),
     )
 

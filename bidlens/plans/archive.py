@@ -15,14 +15,14 @@ from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
 from bidlens.plans.outputs import output_folder
 from bidlens.schemas import AUCTION, BID_HISTORY, BID_KEY
 from bidlens.session import concurrently
-from bidlens.sources.archive import Archive, BidCsv
+from bidlens.sources.archive import Archive, CsvTable
 from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import publish_view, read_table
 
 
 def bid_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the cleaned bids as CSV, replacing the same auctions only, and read them back."""
-    export = BidCsv(spark, f"{output_folder(spark, output)}/csv")
+    export = CsvTable(spark, f"{output_folder(spark, output)}/csv", BID_HISTORY)
     export.upsert(cleaning.clean_bids(raw_bids_in(spark, data_dir)), raw_bids_in(spark, data_dir))
     return export.read()
 
@@ -64,6 +64,34 @@ def archive_read_auctions(
     return publish_view(auctions.drop("record_no"), "archive_read_auctions")
 
 
+def compact_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    archive_dir: str | None = None,
+    bids_table: str = "compacted_bids",
+    auctions_table: str = "compacted_auctions",
+) -> DataFrame:
+    """Rewrite the archive's many small objects as a few plain CSV files, and read them back.
+
+    Exact copies of a bid count once, each auction keeps its latest version, and bad records go to
+    the quarantines. The files become two external tables. The result has a row for every bid,
+    beside its auction's row if there is one, and a row for every auction without bids.
+    """
+    output = output_folder(spark, output)
+    objects, compacted = objects_in(spark, data_dir, archive_dir), Archive(spark, f"{output}/archive")
+    bids, auctions = concurrently(
+        spark,
+        lambda: outputs.accepted_bids(objects, output),
+        lambda: outputs.accepted_auctions(objects, output),
+    )
+    compacted.bids.replace(bids.select(BID_HISTORY.names).distinct())
+    compacted.auctions.replace(archive_records.latest_versions(auctions))
+    bids, auctions = compacted.bids.declare(bids_table), compacted.auctions.declare(auctions_table)
+    unbid = auctions.join(bids.select("auction_id").distinct(), "auction_id", "left_anti")
+    return unbid.unionByName(bids.join(auctions, "auction_id", "left"), allowMissingColumns=True)
+
+
 def archive_audit(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Count each object's bad records and spot the missing partners of interrupted stores."""
     return archive_records.archive_audit(objects_in(spark, data_dir, archive_dir))
@@ -85,7 +113,9 @@ def merge_archive_bids(
         lambda: outputs.accepted_bids(objects_in(spark, data_dir, archive_dir), output),
     )
     merging.merge_bids(target, archived)
-    return merging.with_merge_action(target, BID_KEY, cleaning.BID_DETAILS)
+    affected = merging.auction_ids(archived)
+    before = cleaning.distinct_bids(merging.of_auctions(raw_bids_in(spark, data_dir), affected))
+    return merging.with_merge_action(target.read(), before, affected, BID_KEY, cleaning.BID_DETAILS)
 
 
 def upsert_archive_auctions(
@@ -96,4 +126,5 @@ def upsert_archive_auctions(
     target = outputs.merged_auctions(spark, data_dir, output)
     archived = outputs.accepted_auctions(objects_in(spark, data_dir, archive_dir), output)
     target.upsert(archive_records.latest_versions(archived), keys=archived)
-    return merging.with_merge_action(target, ["auction_id"], AUCTION.names)
+    before, affected = auctions_in(spark, data_dir), merging.auction_ids(archived)
+    return merging.with_merge_action(target.read(), before, affected, ["auction_id"], AUCTION.names)

@@ -7,13 +7,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.operators import captures, coverage, pages, polling
+from bidlens.operators import captures, cleaning, coverage, merging, pages, polling
+from bidlens.operators.skew import attach
 from bidlens.plans.outputs import output_folder
-from bidlens.schemas import CAPTURE_KEY, INPUT_TABLES, REJECTED_PAGES
+from bidlens.schemas import (
+    BID_HISTORY,
+    BID_KEY,
+    CAPTURE_KEY,
+    INPUT_TABLES,
+    INT,
+    REJECTED_PAGES,
+    TEXT,
+    schema_of,
+)
 from bidlens.sources.archive import Sinks, SinkSettings
+from bidlens.sources.partitions import BY_LINK, WHOLE
 from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
-from bidlens.sources.tables import fingerprint, read_table
+from bidlens.sources.tables import read_table
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +32,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine(judged: DataFrame, output: str) -> DataFrame:
-    table = Table(judged.sparkSession, f"{output}/page_quarantine", REJECTED_PAGES, CAPTURE_KEY)
+    folder = f"{output}/page_quarantine"
+    table = Table(judged.sparkSession, folder, REJECTED_PAGES, CAPTURE_KEY, BY_LINK)
     table.upsert(captures.unusable_pages(judged), keys=judged)
     return table.read()
 
@@ -78,6 +90,29 @@ def missed_bid_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missed_bid_causes(materialize(pages.page_facts(_pages(spark, data_dir))))
 
 
+def backfill_missed_bids(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Recover the bids that stood too far down a page, or only on a pending or closing one.
+
+    They are inserted into ``repaired_bids`` below ``output``, which starts as the cleaned stored
+    and captured bids, and their auctions are renumbered. Returns the recovered bids as stored.
+    """
+    facts = materialize(pages.page_facts(_pages(spark, data_dir), None, closing_bids=True))
+    on_top = F.filter("bids", lambda bid: bid.row_pos < pages.VISIBLE_ROWS)
+    captured = materialize(captures.capture_bids(facts.withColumn("bids", on_top)))
+    known = read_table(spark, data_dir, "bid_history").union(captured.select(BID_HISTORY.names))
+    target = Table(spark, f"{output_folder(spark, output)}/repaired_bids", BID_HISTORY)
+    target.or_create(lambda: cleaning.clean_bids(known))
+
+    shown = materialize(captures.shown_bids(facts))
+    watched = merging.auction_ids(shown)
+    known_prices = merging.of_auctions(known, watched).select(BID_KEY).distinct()
+    recovered = materialize(shown.join(known_prices, BID_KEY, "left_anti"))
+    merging.merge_bids(target, recovered.join(target.lookup(watched), BID_KEY, "left_anti"))
+    return target.lookup(recovered.select(BID_KEY))
+
+
 def collect_auctions(
     spark: SparkSession,
     data_dir: str,
@@ -106,28 +141,53 @@ def collect_auctions(
     return sinks.contents()
 
 
-def table_append_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, load_id: str | None = None
-) -> DataFrame:
-    """Append all finished watches to the raw bid and auction tables, and count rows per auction.
+def _finished_in(polled: DataFrame, loads: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """The outcomes and bids of the watches that the files of one load bring to their close."""
+    numbered = polled.join(loads.where(F.col("load_no") <= number), "file")
+    is_new = F.col("load_no") == number
+    facts = materialize(pages.page_facts(numbered.where(is_new)))
+    if number > 1:
+        closing = facts.where(F.col("phase") == "ended").select(CAPTURE_KEY).distinct()
+        begun = attach(numbered.where(~is_new), materialize(closing), CAPTURE_KEY, "left_semi")
+        earlier = materialize(pages.page_facts(begun))
+        closed = earlier.where(F.col("phase") == "ended").select(CAPTURE_KEY).distinct()
+        facts = attach(facts.union(earlier), closed, CAPTURE_KEY, "left_anti")
+    outcomes = materialize(captures.auction_outcomes(facts))
+    return outcomes, materialize(captures.finished_bids(facts, outcomes))
+
 
-    The tables below ``output`` start as copies of the stored ones. A load is applied once per
-    ``load_id``, which by default identifies the page files, so a restart appends nothing twice.
+def table_append_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append newly finished watches to the raw bid and auction tables, and count rows per auction.
+
+    The tables below ``output`` start as copies of the stored ones. Every page file is entered in
+    one numbered load, so neither a restart nor a later file appends a watch twice. The added rows
+    are those of the latest load.
     """
     output = output_folder(spark, output)
-    load_id = load_id or fingerprint(spark, data_dir, "auction_pages")
 
     def target(name: str) -> Table:
         table = Table(spark, f"{output}/{name}", INPUT_TABLES[name])
         return table.or_create(lambda: read_table(spark, data_dir, name))
 
     stored_bids, stored_auctions = target("bid_history"), target("auction")
-    facts = materialize(pages.page_facts(_pages(spark, data_dir)))
-    outcomes = materialize(captures.auction_outcomes(facts))
-    bids = captures.finished_bids(facts, outcomes)
-    # Bids go first, so that an auction row marks a complete load of its watch.
-    added_bids = stored_bids.append(bids, load_id)
-    added_auctions = stored_auctions.append(outcomes, load_id)
+    loads = Table(spark, f"{output}/loaded_files", schema_of(file=TEXT, load_no=INT), ["file"], WHOLE)
+    polled = _pages(spark, data_dir).withColumn("file", F.col("_metadata.file_path"))
+
+    def apply(number: int) -> tuple[DataFrame, DataFrame]:
+        outcomes, bids = _finished_in(polled, loads.read(), number)
+        # Bids go first, so that an auction row marks a complete load of its watch.
+        stored_bids.append(bids, f"load {number}")
+        stored_auctions.append(outcomes, f"load {number}")
+        return outcomes, bids
+
+    latest = loads.read().agg(F.max("load_no")).first()[0] or 0
+    new_files = materialize(polled.select("file").distinct().join(loads.read(), "file", "left_anti"))
+    if not new_files.isEmpty():
+        if latest and not stored_auctions.has_load(f"load {latest}"):
+            apply(latest)
+        latest += 1
+        loads.append(new_files.withColumn("load_no", F.lit(latest)))
+    added_auctions, added_bids = apply(latest)
 
     counted = {
         "auction_rows": stored_auctions.read(),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.operators import cleaning
 from bidlens.operators.auctions import auction_summary
-from bidlens.sources.archive import list_archive, watch_archive
-from bidlens.sources.tables import read_table, stream_table
+from bidlens.sources.folders import list_objects, read_objects
+from bidlens.sources.tables import read_table
 
 
 def raw_bids_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +41,14 @@ def summaries_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def objects_in(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
-    """The files below ``archive_dir`` if one is given, else the table ``archive_objects``."""
+    """The text of the files below ``archive_dir`` if one is given, else ``archive_objects``."""
     if archive_dir:
-        return list_archive(spark, archive_dir)
+        return read_objects(spark, archive_dir)
     return read_table(spark, data_dir, "archive_objects")
 
 
-def new_objects_in(
-    spark: SparkSession, data_dir: str, archive_dir: str | None, files_per_batch: int
-) -> DataFrame:
-    """:func:`objects_in` as a stream."""
+def listing_in(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
+    """One row for each of :func:`objects_in`, without opening any file."""
     if archive_dir:
-        return watch_archive(spark, archive_dir, files_per_batch)
-    return stream_table(spark, data_dir, "archive_objects", files_per_batch)
+        return list_objects(spark, archive_dir)
+    return read_table(spark, data_dir, "archive_objects")

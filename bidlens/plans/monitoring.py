@@ -1,6 +1,7 @@
 """The archive monitor. It reports; starting collectors is left to whoever reads the verdicts.
 
 Jobs that take ``archive_dir`` list the files of that folder in place of ``archive_objects``.
+``clock_offset`` is how many seconds the archive's clock runs ahead of the monitor's.
 """
 
 from __future__ import annotations
@@ -10,11 +11,24 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.functions.times import HOUR
 from bidlens.operators import monitoring
-from bidlens.plans.inputs import objects_in
-from bidlens.schemas import TIME
+from bidlens.plans.inputs import listing_in
+from bidlens.plans.outputs import output_folder, publish_table
+from bidlens.schemas import FLAG, LONG, TIME, schema_of
+from bidlens.sources.partitions import by_week
+from bidlens.sources.store import Publication, Table
 from bidlens.sources.tables import publish_view, read_table
 
+_TUNED_VERDICTS = schema_of(
+    as_of=TIME,
+    seconds_threshold=LONG,
+    is_learned=FLAG,
+    age_seconds=LONG,
+    is_stale=FLAG,
+    needs_capacity=FLAG,
+)
+
 
 def freshness_check(
     spark: SparkSession,
@@ -23,11 +37,14 @@ def freshness_check(
     thresholds: Mapping[int, int] = monitoring.HOURLY_THRESHOLDS,
     as_of: str | None = None,
     running_collectors: int = 0,
+    thresholds_table: str | None = None,
+    clock_offset: int = 0,
 ) -> DataFrame:
     """Decide at each time in ``monitor_checks`` whether collection had stalled and needed help.
 
     A scheduler can ask about a single moment instead, by giving ``as_of``, such as
-    ``2021-01-02 03:04:05``, and the number of ``running_collectors``.
+    ``2021-01-02 03:04:05``, and the number of ``running_collectors``. ``thresholds_table`` is the
+    folder of learned thresholds that another job has published, to use in place of ``thresholds``.
     """
     if as_of:
         checks = spark.range(1).select(
@@ -36,23 +53,57 @@ def freshness_check(
         )
     else:
         checks = read_table(spark, data_dir, "monitor_checks")
-    return monitoring.freshness_check(checks, objects_in(spark, data_dir, archive_dir), thresholds)
+    writes = monitoring.local_writes(listing_in(spark, data_dir, archive_dir), clock_offset)
+    limits = Publication(spark, thresholds_table).read() if thresholds_table else thresholds
+    return monitoring.freshness_check(checks, writes, limits)
 
 
 def hour_thresholds(
-    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str | None = None,
+    output: str | None = None,
+    clock_offset: int = 0,
 ) -> DataFrame:
-    """Learn the longest silence to expect in each hour of the day, as a named view."""
-    thresholds = monitoring.hour_thresholds(objects_in(spark, data_dir, archive_dir))
+    """Learn the longest silence to expect in each hour of the day, as a named view.
+
+    With ``output`` it is also published there, for the monitors to read.
+    """
+    writes = monitoring.local_writes(listing_in(spark, data_dir, archive_dir), clock_offset)
+    thresholds = monitoring.hour_thresholds(writes)
+    if output:
+        return publish_table(thresholds, output, "hour_thresholds")
     return publish_view(thresholds, "hour_thresholds")
 
 
+def self_tuning_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    archive_dir: str | None = None,
+    clock_offset: int = 5 * HOUR,
+) -> DataFrame:
+    """Relearn the hourly thresholds for each day from all earlier writes, and judge its checks.
+
+    The thresholds are published as ``daily_thresholds`` below ``output``, where the other monitors
+    can read them, and one verdict per check is kept in ``tuned_verdicts``.
+    """
+    output, checks = output_folder(spark, output), read_table(spark, data_dir, "monitor_checks")
+    writes = monitoring.local_writes(listing_in(spark, data_dir, archive_dir), clock_offset)
+    learned = publish_table(monitoring.daily_thresholds(writes, checks), output, "daily_thresholds")
+    origins = monitoring.with_threshold(checks, learned).select("as_of", "is_learned")
+    verdicts = monitoring.freshness_check(checks, writes, learned).join(origins, "as_of")
+    stored = Table(spark, f"{output}/tuned_verdicts", _TUNED_VERDICTS, ["as_of"], by_week("as_of"))
+    stored.upsert(verdicts.to(_TUNED_VERDICTS))
+    return stored.read()
+
+
 def freshness_backtest(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None, test_days: int = 14
 ) -> DataFrame:
     """Count the recent alarms under the built-in thresholds and under learned ones."""
     checks = read_table(spark, data_dir, "monitor_checks")
-    objects = objects_in(spark, data_dir, archive_dir)
+    objects = listing_in(spark, data_dir, archive_dir)
     return monitoring.freshness_backtest(checks, objects, test_days)
 
 
@@ -66,4 +117,4 @@ def object_ages(
 ) -> DataFrame:
     """List each archive object with its size and its age at the latest check."""
     checks = read_table(spark, data_dir, "monitor_checks")
-    return monitoring.object_ages(objects_in(spark, data_dir, archive_dir), checks, clock_offset)
+    return monitoring.object_ages(listing_in(spark, data_dir, archive_dir), checks, clock_offset)

@@ -8,9 +8,10 @@ from bidlens.operators import archive_records, cleaning
 from bidlens.plans.inputs import auctions_in, raw_bids_in
 from bidlens.schemas import AUCTION, BID_HISTORY, REJECTED_RECORDS
 from bidlens.sources import files
-from bidlens.sources.archive import Archive, BidCsv
+from bidlens.sources.archive import Archive, CsvTable
+from bidlens.sources.partitions import BY_OBJECT
 from bidlens.sources.scratch import materialize, new_folder
-from bidlens.sources.store import Table
+from bidlens.sources.store import Publication, Table
 from bidlens.sources.tables import publish_view
 
 
@@ -22,26 +23,27 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def publish_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` below ``output`` and make it readable by that name from SQL."""
     spark = rows.sparkSession
-    table = Table(spark, f"{output_folder(spark, output)}/{name}", rows.schema)
+    table = Publication(spark, f"{output_folder(spark, output)}/{name}")
     return publish_view(table.replace(rows), name)
 
 
-def stored_tables(spark: SparkSession, output: str) -> dict[str, Table]:
+def stored_tables(spark: SparkSession, output: str) -> dict[str, Table | Publication]:
     """The tables and sinks that jobs have completed below ``output``, by name."""
     archive = Archive(spark, f"{output}/archive")
-    tables: dict[str, Table] = {
-        "csv_bids": BidCsv(spark, f"{output}/csv"),
+    tables: dict[str, Table | Publication] = {
+        "csv_bids": CsvTable(spark, f"{output}/csv", BID_HISTORY),
         "archive_bids": archive.bids,
         "archive_auctions": archive.auctions,
     }
     for name in set(files.list_names(spark, output)) - {"csv", "archive"}:
-        tables[name] = Table(spark, f"{output}/{name}")
+        is_partitioned = any("=" in entry for entry in files.list_names(spark, f"{output}/{name}"))
+        tables[name] = (Table if is_partitioned else Publication)(spark, f"{output}/{name}")
     return {name: table for name, table in tables.items() if table.exists()}
 
 
 def _without_rejects(records: DataFrame, objects: DataFrame, quarantine: str) -> DataFrame:
     records = materialize(records)
-    table = Table(records.sparkSession, quarantine, REJECTED_RECORDS, ["object_key"])
+    table = Table(records.sparkSession, quarantine, REJECTED_RECORDS, ["object_key"], BY_OBJECT)
     table.upsert(archive_records.invalid(records), keys=objects)
     return archive_records.valid(records)
 
@@ -60,11 +62,11 @@ def accepted_auctions(objects: DataFrame, output: str) -> DataFrame:
 
 def merged_bids(spark: SparkSession, data_dir: str, output: str) -> Table:
     """The table that archived bids are merged into. It starts as the cleaned bids."""
-    table = Table(spark, f"{output}/merged_bids", BID_HISTORY, ["auction_id"])
+    table = Table(spark, f"{output}/merged_bids", BID_HISTORY)
     return table.or_create(lambda: cleaning.clean_bids(raw_bids_in(spark, data_dir)))
 
 
 def merged_auctions(spark: SparkSession, data_dir: str, output: str) -> Table:
     """The table that archived auctions are merged into. It starts as the cleaned auctions."""
-    table = Table(spark, f"{output}/merged_auctions", AUCTION, ["auction_id"])
+    table = Table(spark, f"{output}/merged_auctions", AUCTION)
     return table.or_create(lambda: auctions_in(spark, data_dir))

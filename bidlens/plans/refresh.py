@@ -21,9 +21,10 @@ from bidlens.operators.items import ITEM_KEY, item_summary
 from bidlens.plans import outputs
 from bidlens.plans.inputs import auctions_in, objects_in, raw_bids_in
 from bidlens.rules import BID_COST
-from bidlens.schemas import BID_KEY
+from bidlens.schemas import AUCTION, BID_KEY
 from bidlens.session import concurrently
-from bidlens.sources.store import Table
+from bidlens.sources.partitions import BY_BIDDER
+from bidlens.sources.store import Publication, Table
 from bidlens.sources.tables import fingerprint, publish_in_catalog, publish_view, validate_table
 
 # The published relations and their keys.
@@ -51,13 +52,13 @@ class _Publisher:
     database: str | None
 
     def __call__(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = Table(self.spark, f"{self.output}/{name}")
+        table = Publication(self.spark, f"{self.output}/{name}")
         if table.is_at(self.run):
             rows = table.read()
         else:
             rows = table.replace(build(), self.run, partial(require_unique, key=RELATIONS[name]))
         if self.database:
-            publish_in_catalog(self.spark, table.compact(), self.database, name)
+            publish_in_catalog(self.spark, table.folder(), self.database, name)
         return publish_view(rows, name)
 
 
@@ -132,21 +133,26 @@ def refresh_user_summary(
     """
     output = outputs.output_folder(spark, output)
     objects = objects_in(spark, data_dir, archive_dir)
+    # Not the shared merged table, where another job could hide what the summary was built from.
+    summarised = Table(spark, f"{output}/summarised_auctions", AUCTION)
     bids, auctions, new_bids, archived_auctions = concurrently(
         spark,
         lambda: outputs.merged_bids(spark, data_dir, output),
-        lambda: outputs.merged_auctions(spark, data_dir, output),
+        lambda: summarised.or_create(lambda: auctions_in(spark, data_dir)),
         lambda: outputs.accepted_bids(objects, output),
         lambda: outputs.accepted_auctions(objects, output),
     )
-    activity = Table(spark, f"{output}/merged_activity", key=["auction_id"])
-    activity.or_create(lambda: bid_activity(bids.read_initial()))
-    users = Table(spark, f"{output}/merged_user_summary", key=["bidder"])
-    users.or_create(lambda: user_summary(activity.read(), auctions.read_initial(), bid_cost))
+    activity = Table(spark, f"{output}/merged_activity")
+    activity.or_create(lambda: bid_activity(bids.read()))
+    users = Table(spark, f"{output}/merged_user_summary", None, ["bidder"], BY_BIDDER)
+    users.or_create(lambda: user_summary(activity.read(), auctions.read(), bid_cost))
+    first_bidders = Publication(spark, f"{output}/first_bidders")
+    if not first_bidders.exists():
+        first_bidders.replace(users.read().select("bidder"))
 
     new_auctions = archive_records.latest_versions(archived_auctions)
     tables = merging.BidderTables(bids, auctions, activity, users)
     merging.merge_into_user_summary(tables, new_bids, new_auctions, bid_cost)
 
-    known = users.read_initial().select("bidder", F.lit(False).alias("is_new"))
+    known = first_bidders.read().select("bidder", F.lit(False).alias("is_new"))
     return users.read().join(known, "bidder", "left").fillna({"is_new": True})

@@ -2,26 +2,42 @@
 
 Each job processes the files that have arrived, ``files_per_batch`` at a time, and returns its sink.
 Running it again with the same ``output`` picks up only newer files. With ``every``, such as
-``"1 minute"``, it keeps running. Jobs that take ``archive_dir`` watch that folder in place of
-``archive_objects``.
+``"1 minute"``, it keeps running. Jobs that take ``archive_dir`` follow that folder in place of
+``archive_objects``, and notice rewritten, empty and back-dated files too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.functions.times import HOUR
-from bidlens.plans.inputs import new_objects_in
+from bidlens.operators.bidders import bid_activity, user_summary
+from bidlens.operators.cleaning import clean_bids
+from bidlens.operators.cohorts import cohort_features
+from bidlens.operators.monitoring import HOURLY_THRESHOLDS
+from bidlens.plans.inputs import auctions_in, raw_bids_in
 from bidlens.plans.outputs import output_folder
+from bidlens.rules import BID_COST
 from bidlens.sources.archive import SinkSettings
-from bidlens.sources.tables import FILES_PER_BATCH, stream_table
-from bidlens.streaming.archive import ArchiveIngest, FreshnessMonitor
+from bidlens.sources.scratch import materialize
+from bidlens.sources.store import Publication
+from bidlens.sources.tables import FILES_PER_BATCH, read_table, stream_table
+from bidlens.streaming.archive import ArchiveIngest, ArchiveMirror, FreshnessMonitor
 from bidlens.streaming.bids import BidDeduplication, BidRates, WinnerConfirmation
+from bidlens.streaming.board import AuctionBoard
 from bidlens.streaming.captures import AbandonedCaptures, ArchiveCollector, AuctionClose, BidCapture
 from bidlens.streaming.links import LinkAdmission, Watchlist
+from bidlens.streaming.memory import History
 from bidlens.streaming.workers import QueueThroughput, StalledWatches
 
 
+def _history(spark: SparkSession, data_dir: str, name: str = "auction_pages") -> History:
+    return partial(read_table, spark, data_dir, name)
+
+
 def stream_bid_capture(
     spark: SparkSession,
     data_dir: str,
@@ -30,7 +46,7 @@ def stream_bid_capture(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Emit bids as the auction pages that show them arrive."""
-    job = BidCapture(spark, output_folder(spark, output))
+    job = BidCapture(spark, output_folder(spark, output), _history(spark, data_dir))
     return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
@@ -42,7 +58,7 @@ def stream_auction_close(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Emit each watched auction with all its bids once its closing page arrives."""
-    job = AuctionClose(spark, output_folder(spark, output))
+    job = AuctionClose(spark, output_folder(spark, output), _history(spark, data_dir))
     return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
@@ -62,7 +78,7 @@ def stream_archive(
     settings = SinkSettings(
         csv_path or f"{output}/csv", archive_path or f"{output}/archive", csv_active, archive_active
     )
-    job = ArchiveCollector(spark, output, settings)
+    job = ArchiveCollector(spark, output, _history(spark, data_dir), settings)
     return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
@@ -78,6 +94,24 @@ def stream_abandoned_captures(
     return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 
 
+def stream_auction_board(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep a board of the watched auctions: price, leader, regulars, and the item's past prices.
+
+    The stored auctions and bids are read once per start. SQL finds it as ``auction_board``.
+    """
+    auctions, raw_bids = materialize(auctions_in(spark, data_dir)), raw_bids_in(spark, data_dir)
+    regulars = cohort_features(user_summary(bid_activity(raw_bids), auctions, BID_COST), raw_bids)
+    root, polled = output_folder(spark, output), _history(spark, data_dir)
+    job = AuctionBoard(spark, root, polled, auctions, materialize(regulars.select("bidder")))
+    return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
+
+
 def stream_watchlist(
     spark: SparkSession,
     data_dir: str,
@@ -98,7 +132,8 @@ def stream_link_admission(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Admit discovered links to the work queue unless they are already in flight."""
-    job = LinkAdmission(spark, output_folder(spark, output))
+    events = _history(spark, data_dir, "link_events")
+    job = LinkAdmission(spark, output_folder(spark, output), events)
     return job.run(stream_table(spark, data_dir, "link_events", files_per_batch), every)
 
 
@@ -110,7 +145,8 @@ def stream_queue_throughput(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count each collector's queue events by the hour, to see whether its workers keep up."""
-    job = QueueThroughput(spark, output_folder(spark, output))
+    events = _history(spark, data_dir, "link_events")
+    job = QueueThroughput(spark, output_folder(spark, output), events)
     return job.run(stream_table(spark, data_dir, "link_events", files_per_batch), every)
 
 
@@ -123,7 +159,8 @@ def stream_stalled_watches(
     limit_hours: int = 12,
 ) -> DataFrame:
     """Raise an alarm for each link whose worker started long ago and never completed it."""
-    job = StalledWatches(spark, output_folder(spark, output), limit_hours * HOUR)
+    events = _history(spark, data_dir, "link_events")
+    job = StalledWatches(spark, output_folder(spark, output), events, limit_hours * HOUR)
     return job.run(stream_table(spark, data_dir, "link_events", files_per_batch), every)
 
 
@@ -147,7 +184,7 @@ def stream_bid_rates(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Track each auction's bids and bidders in sliding five-minute windows."""
-    job = BidRates(spark, output_folder(spark, output))
+    job = BidRates(spark, output_folder(spark, output), _history(spark, data_dir, "bid_history"))
     return job.run(stream_table(spark, data_dir, "bid_history", files_per_batch), every)
 
 
@@ -175,7 +212,30 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Load new archive objects into one date-partitioned bid table without duplicates."""
     job = ArchiveIngest(spark, output_folder(spark, output))
-    return job.run(new_objects_in(spark, data_dir, archive_dir, files_per_batch), every)
+    if archive_dir:
+        return job.follow(archive_dir, files_per_batch, every)
+    return job.run(stream_table(spark, data_dir, "archive_objects", files_per_batch), every)
+
+
+def stream_archive_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Keep an auction and a bid table in step with an archive whose objects get rewritten.
+
+    The tables start as the cleaned stored auctions with their bids. Each write then replaces all
+    rows of its key, so an empty object only deletes. The result totals both tables by auction.
+    """
+    job = ArchiveMirror(spark, output_folder(spark, output))
+    if not job.auctions.exists():
+        job.start_from(auctions_in(spark, data_dir), clean_bids(raw_bids_in(spark, data_dir)))
+    if archive_dir:
+        return job.follow(archive_dir, files_per_batch, every)
+    return job.run(stream_table(spark, data_dir, "archive_objects", files_per_batch), every)
 
 
 def stream_freshness(
@@ -185,9 +245,20 @@ def stream_freshness(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     archive_dir: str | None = None,
+    thresholds: Mapping[int, int] = HOURLY_THRESHOLDS,
+    thresholds_table: str | None = None,
+    clock_offset: int = 0,
 ) -> DataFrame:
-    """Give a freshness verdict at every check tick, also while nothing is being written."""
-    job = FreshnessMonitor(spark, output_folder(spark, output))
-    objects = new_objects_in(spark, data_dir, archive_dir, files_per_batch)
+    """Give a freshness verdict at every check tick, also while nothing is being written.
+
+    The thresholds and the clock offset are set as for ``freshness_check``.
+    """
+    limits = Publication(spark, thresholds_table) if thresholds_table else thresholds
+    job = FreshnessMonitor(spark, output_folder(spark, output), limits, clock_offset, archive_dir)
     checks = stream_table(spark, data_dir, "monitor_checks", files_per_batch)
+    if archive_dir:
+        # Earlier verdicts are revised even if no new tick has come.
+        job.process(read_table(spark, data_dir, "monitor_checks").limit(0))
+        return job.run(checks, every)
+    objects = stream_table(spark, data_dir, "archive_objects", files_per_batch)
     return job.run(job.combine(objects, checks), every)

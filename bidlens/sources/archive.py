@@ -1,4 +1,4 @@
-"""The CSV sinks of the collector, and the listing of an archive folder."""
+"""The CSV sinks of the collector."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bidlens.functions.csv_text import format_record
 from bidlens.functions.text import null_if_empty
@@ -19,34 +18,7 @@ from bidlens.sources.store import Table
 BIDS_PREFIX = "bid_history/"
 AUCTIONS_PREFIX = "auctions/"
 
-
-def _as_objects(listing: DataFrame, folder: str) -> DataFrame:
-    key_start = len(files.qualified(listing.sparkSession, folder)) + 2
-    return listing.select(
-        F.substr("path", F.lit(key_start)).alias("object_key"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
-        F.col("content").cast("string").alias("csv_text"),
-        F.col("length").alias("size_bytes"),
-    )
-
-
-def list_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder``, shaped like ``archive_objects`` plus ``size_bytes``.
-
-    A file is opened only if ``csv_text`` is used. Times are given in the session's time zone.
-    Spark leaves empty files out of its listings, so the empty bid object of an auction without
-    bids looks absent.
-    """
-    return _as_objects(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
-
-
-def watch_archive(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """:func:`list_archive` as a stream that delivers each path once, when it first appears."""
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    listing = spark.readStream.load(
-        folder, "binaryFile", schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
-    return _as_objects(listing, folder)
+_DIALECT = {"multiLine": "true", "lineSep": "\r\n", "escape": '"', "mode": "FAILFAST"}
 
 
 def object_size(objects: DataFrame) -> Column:
@@ -57,46 +29,52 @@ def object_size(objects: DataFrame) -> Column:
 
 
 class CsvTable(Table):
-    """Headerless CSV in which writing an auction again replaces that auction's rows."""
+    """Plain headerless CSV in which writing an auction again replaces that auction's rows.
+
+    Taking the files in the order of their names, each auction's rows lie together and bids follow
+    ``bid_number``, also where one auction fills several files.
+    """
 
+    suffix = ".csv"
     # Files with quoted line breaks cannot be split between tasks, so their size is bounded.
     RECORDS_PER_FILE = 2_000_000
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        super().__init__(spark, root, schema, ["auction_id"])
-
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace auctions by their id as it reads back, where empty text has become null."""
         ids = (rows if keys is None else keys).select(null_if_empty(F.col("auction_id")))
         super().upsert(rows, ids.toDF("auction_id"))
 
+    def declare(self, name: str) -> DataFrame:
+        """Let SQL read the files in place as the external table ``name``, and return it."""
+        catalog, location = self.spark.catalog, files.qualified(self.spark, self.root)
+        if not catalog.tableExists(name):
+            options = {**_DIALECT, "recursiveFileLookup": "true"}
+            catalog.createTable(name, location, "csv", self.schema, **options)
+        elif catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {location!r}", {"name": name})
+        else:
+            raise ValueError(f"{name} exists and is not an external table")
+        catalog.refreshTable(name)
+        return self.spark.table(name)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.select(format_record(self.schema)).write
+        order = [self.partitioning.name, *self.schema.names[:2]]
+        records = rows.orderBy(order).select(order[0], format_record(self.schema).alias("record"))
+        writer = records.write.partitionBy(order[0])
         writer.option("maxRecordsPerFile", self.RECORDS_PER_FILE).text(folder, lineSep="\r\n")
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
-        return reader.csv(folders, multiLine=True, lineSep="\r\n", escape='"', mode="FAILFAST")
-
-
-class BidCsv(CsvTable):
-    """Eight-column bid CSV in which each auction's bids lie together, in order."""
+        return reader.options(**_DIALECT).csv(folders)
 
-    # An auction with more bids than this is written by several tasks, in runs of this length.
-    BIDS_PER_RUN = 50_000
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, BID_HISTORY)
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        runs = rows.repartition("auction_id", F.floor(F.col("bid_number") / self.BIDS_PER_RUN))
-        super()._save(runs.sortWithinPartitions("auction_id", "bid_number"), folder)
+    def _empty_file(self, rows: DataFrame) -> bytes:
+        return b""
 
 
 class Archive:
     """Finished auctions as CSV: bids under one prefix and one row per auction under the other."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.bids = BidCsv(spark, f"{root}/{BIDS_PREFIX}")
+        self.bids = CsvTable(spark, f"{root}/{BIDS_PREFIX}", BID_HISTORY)
         self.auctions = CsvTable(spark, f"{root}/{AUCTIONS_PREFIX}", AUCTION)
 
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:
@@ -125,7 +103,7 @@ class Sinks:
 
     def __init__(self, spark: SparkSession, settings: SinkSettings):
         self.spark = spark
-        self.csv = BidCsv(spark, settings.csv_path) if settings.csv_active else None
+        self.csv = CsvTable(spark, settings.csv_path, BID_HISTORY) if settings.csv_active else None
         self.archive = Archive(spark, settings.archive_path) if settings.archive_active else None
 
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:

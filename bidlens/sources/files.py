@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -24,6 +27,54 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry[:-1] for entry in listing.split(f"{parent}/")[1:]]
 
 
+def walk(spark: SparkSession, folder: str, below: str = "") -> Iterator[str]:
+    """The sorted paths of the files in ``folder``, without names that begin with ``_`` or ``.``."""
+    for name in sorted(list_names(spark, f"{folder}/{below}")):
+        if not name.startswith(("_", ".")):
+            system, path = locate(spark, f"{folder}/{below}{name}")
+            if system.getFileStatus(path).isDirectory():
+                yield from walk(spark, folder, f"{below}{name}/")
+            else:
+                yield below + name
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, hadoop_path = locate(spark, path)
+    return system.exists(hadoop_path)
+
+
+def read(spark: SparkSession, file: str) -> bytes:
+    """The content of a small file."""
+    system, path = locate(spark, file)
+    with closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file."""
+    system, path = locate(spark, file)
+    with closing(system.create(path)) as stream:
+        stream.write(content)
+
+
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Make the file ``source`` the new content of ``target``, at once where the store can."""
+    (system, old), (_, new) = locate(spark, source), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.getScheme() == "file":
+        # Leaves Hadoop's checksum files behind, which other readers would take for data.
+        system = system.getRawFileSystem()
+    elif system.exists(new):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+        return
+    if not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, failing if it exists."""
     system, path = locate(spark, file)

@@ -1,128 +1,85 @@
-"""Output tables that can be replaced, appended to and upserted safely with plain Spark writes.
+"""Output tables as plain folders of files, written so that a stop loses nothing.
 
-Overwriting a folder in place would lose the table if the job stopped halfway. So every write goes
-to a new folder, ``<root>/commit=<id>``, and counts only once an empty marker for it exists in
-``<root>/_commits``. Nothing is overwritten: an upsert records the keys it replaces, and reading
-leaves out their older rows with an anti join. A table has one writer at a time.
+A :class:`Table` is changed by rewriting the partitions that hold the changed keys, and a
+:class:`Publication` is replaced whole. Each has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Self
+from itertools import groupby
+from typing import Self
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bidlens.schemas import TEXT, schema_of
+from bidlens.operators.skew import attach
 from bidlens.sources import files
+from bidlens.sources.partitions import BY_AUCTION, Partitioning
 from bidlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# This many small commits are rewritten as one, and so on up. A stream then leaves few folders to
-# read without rewriting the whole table after every batch.
-COMMITS_PER_COMPACTION = 16
-
-
-class ConcurrentWrite(RuntimeError):
-    """Another writer committed to a table while this one was writing. Run the job again."""
-
-
-class _Commit(NamedTuple):
-    """One folder, standing for the writes numbered ``first`` to ``last``."""
-
-    last: int
-    first: int
-    kind: str
-    label: str
-    token: str
-
-    @classmethod
-    def parse(cls, name: str) -> _Commit:
-        last, first, *rest = name.split("-")
-        return cls(int(last), int(first), *rest)
-
-    def __str__(self) -> str:
-        return f"{self.last:010d}-{self.first}-{self.kind}-{self.label}-{self.token}"
-
 
 def _digest(label: str | None) -> str:
     return uuid.uuid5(uuid.NAMESPACE_OID, label).hex if label else ""
 
 
-def _prefixed(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[f"_{name}" for name in rows.columns])
-
-
-def _same_key(names: Sequence[str]) -> list[Column]:
-    return [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
-
-
 class Table:
-    """A Parquet table below ``root``. Without a ``schema`` it holds whatever was written to it.
+    """Partitioned Parquet below ``root``, which any tool can read in place.
 
-    ``key`` names the columns by which :meth:`upsert` replaces rows; many rows may share a key.
+    ``key`` names the columns by which :meth:`upsert` replaces rows; many rows may share a key, and
+    the key decides the partition. A change is staged beside the table and then moved in file by
+    file, each new file taking an old one's name; a file that is left over becomes an empty one.
+    If the job stops among those moves, the next use of the table completes them.
     """
 
+    suffix = ".parquet"
+
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         schema: StructType | None = None,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        key: Sequence[str] = ("auction_id",),
+        partitioning: Partitioning = BY_AUCTION,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self.partition_by = list(partition_by)
+        self.partitioning = partitioning
+        parent, name = posixpath.split(self.root)
+        self._staging = posixpath.join(parent, "_staging", name)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._commits())
-
-    def is_at(self, label: str) -> bool:
-        """Whether the latest completed write carried ``label``."""
-        return [commit.label for commit in self._commits()[:1]] == [_digest(label)]
+        for name in files.list_names(self.spark, self._staging):
+            stage = f"{self._staging}/{name}"
+            if {"_ready", "_done"} & set(files.list_names(self.spark, stage)) == {"_ready"}:
+                self._move_in(stage)
+        return files.exists(self.spark, self.root)
 
     def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
-        return self._rows(self._live())
-
-    def read_initial(self) -> DataFrame:
-        """The rows with which the table was created."""
-        return self._rows(self._commits()[-1:])
-
-    def read_split(self) -> tuple[DataFrame, DataFrame]:
-        """The current rows as those left from the table's creation and those written since."""
-        live = self._live()
-        stored, replaced = self._stored_rows(live), self._replaced_keys(live)
-        is_initial = F.col("commit") == str(self._commits()[-1])
-        initial, later = stored.where(is_initial), stored.where(~is_initial)
-        return self._current(initial, replaced), self._current(later, replaced)
+        """The current rows, to be used before the table is next changed."""
+        return self._rows([self.root] if self.exists() else [])
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``keys`` on all its columns.
-
-        The range of the first column, which must not be null, is pushed into the scan. Where that
-        is a time or an id issued in time order, recent keys skip the row groups of older commits.
-        """
-        live, leading = self._live(), keys.columns[0]
-        if not live:
-            return self.read()
+        """A copy of the rows that match a row of ``keys``, read from their partitions alone."""
+        if not self.exists():
+            return self._rows([])
         # Stored keys have a known size, so a few are broadcast instead of shuffling the table.
         keys = materialize(keys.distinct())
-        in_range = F.col(leading).between(*keys.agg(F.min(leading), F.max(leading)).first())
-        nearby, replaced = self._stored_rows(live).where(in_range), self._replaced_keys(live)
-        if replaced is not None and leading in replaced.columns:
-            replaced = replaced.where(in_range)
-        matching = nearby.join(_prefixed(keys), _same_key(keys.columns), "left_semi")
-        return self._current(matching, replaced)
+        nearby = self._rows_in(self._partitions_of(keys))
+        return materialize(attach(nearby, keys, keys.columns, "left_semi"))
 
     def or_create(self, build: Callable[[], DataFrame]) -> Self:
         """This table, filled with what ``build`` returns unless it exists already."""
@@ -130,159 +87,156 @@ class Table:
             self.replace(build())
         return self
 
-    def replace(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Make ``rows`` the whole table, unless ``check`` raises on them. Returns the table."""
-        commit = self._write(rows, None, 1, self._next_number(), label)
-        written = self._rows([commit])
-        if check:
-            check(written)
-        self._mark(commit)
-        return written
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows``, once only for each ``label``. Returns the added rows as stored."""
-        earlier = [commit for commit in self._commits() if label and commit.label == _digest(label)]
-        return self._rows(earlier or [self._add(rows, None, label)])
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._rewrite(self._partitions() if self.exists() else set(), rows)
 
     def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Drop the stored rows of ``keys``, by default those of ``rows``, and add ``rows``."""
-        self._add(rows, rows if keys is None else keys, None)
+        self._merge(rows, keys, None)
 
-    def compact(self) -> str:
-        """Rewrite the current rows as one folder that any tool can read, and return its path."""
-        if len(self._live()) != 1:
-            self.replace(self.read())
-        return self._folder(self._live()[0])
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, once only for each ``label``."""
+        if not (label and self.has_load(label)):
+            self._merge(rows, rows.limit(0), label)
 
-    def superseded(self) -> list[str]:
-        """Folders that :meth:`read` no longer uses, for a retention policy to expire."""
-        live = self._live()
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
+    def has_load(self, label: str) -> bool:
+        """Whether rows have been appended under ``label``."""
+        return self.exists() and files.exists(self.spark, f"{self.root}/_loads/{_digest(label)}")
+
+    def delete(self, condition: Column) -> None:
+        """Drop the rows for which ``condition`` is true."""
+        if self.exists() and (touched := self._partitions_of(self.read().where(condition))):
+            self._rewrite(touched, self._rows_in(touched).where(~condition.eqNullSafe(True)))
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            # Gives few files per partition, while an oversized partition is still split.
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(folder)
+        # Gives few files per partition, while an oversized partition is still split.
+        folders = self.partitioning.folders
+        rows.hint("rebalance", *folders).write.partitionBy(folders).parquet(folder)
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         return reader.parquet(*folders)
 
+    def _empty_file(self, rows: DataFrame) -> bytes:
+        content, schema = pa.BufferOutputStream(), rows.drop(*self.partitioning.folders).schema
+        pq.write_table(to_arrow_schema(schema).empty_table(), content)
+        return content.getvalue().to_pybytes()
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names) if self.schema else rows.drop("commit")
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.root}/commit={commit}"
-
-    def _marker(self, commit: _Commit) -> str:
-        return f"{self.root}/_commits/{commit}"
-
-    def _commits(self) -> list[_Commit]:
-        """All completed commits, newest first; a compaction comes before those it stands for."""
-        names = files.list_names(self.spark, f"{self.root}/_commits")
-        return sorted(map(_Commit.parse, names), key=lambda commit: (-commit.last, commit.first))
-
-    def _live(self) -> list[_Commit]:
-        live: list[_Commit] = []
-        for commit in self._commits():
-            if not live or commit.last < live[-1].first:
-                live.append(commit)
-        return live
-
-    def _next_number(self) -> int:
-        return max((commit.last for commit in self._commits()), default=0) + 1
-
-    def _replaced_keys(self, commits: list[_Commit]) -> DataFrame | None:
-        folders = [f"{self._folder(c)}/_replaced/keys" for c in commits if c.kind == "upsert"]
-        if not folders:
-            return None
-        reader = self.spark.read
-        if self.schema:
-            key = StructType([self.schema[name] for name in self.key])
-            reader = reader.schema(schema_of(key, commit=TEXT))
-        return reader.parquet(*folders)
+        return rows.select(self.schema.names) if self.schema else rows.drop(self.partitioning.name)
+
+    def _partitions(self) -> set[str]:
+        names = files.list_names(self.spark, self.root)
+        return {name for name in names if name.startswith(f"{self.partitioning.name}=")}
 
-    def _stored_rows(self, commits: list[_Commit]) -> DataFrame:
-        """All rows in the folders of ``commits``, each with its ``commit``."""
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        numbers = rows.select(self.partitioning.number()).distinct().collect()
+        return {f"{self.partitioning.name}={number}" for (number,) in numbers}
+
+    def _rows_in(self, partitions: set[str]) -> DataFrame:
+        return self._rows([f"{self.root}/{name}" for name in partitions & self._partitions()])
+
+    def _rows(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.root)
-        if self.schema:
-            reader = reader.schema(schema_of(self.schema, commit=TEXT))
-        return self._load(reader, [self._folder(commit) for commit in commits])
-
-    def _current(self, stored: DataFrame, replaced: DataFrame | None) -> DataFrame:
-        """The stored rows whose key no later commit has replaced."""
-        if replaced is not None:
-            same_key = _same_key(replaced.drop("commit").columns)
-            replaced_later = [*same_key, F.col("commit") < F.col("_commit")]
-            stored = stored.join(_prefixed(replaced), replaced_later, "left_anti")
-        return self._own_columns(stored)
-
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
-        if commits:
-            return self._current(self._stored_rows(commits), self._replaced_keys(commits))
+        if folders:
+            reader = reader.schema(self.schema) if self.schema else reader
+            return self._own_columns(self._load(reader, folders))
         if not self.schema:
-            raise FileNotFoundError(f"No table has been written to {self.root}")
+            return self._rows([self.root]).limit(0)
         # Unlike an empty list of rows, this lets the optimizer drop every step that depends on it.
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(nulls).limit(0)
 
-    def _write(
-        self, rows: DataFrame, keys: DataFrame | None, first: int, last: int, label: str | None
-    ) -> _Commit:
-        kind = "full" if first == 1 else "append" if keys is None else "upsert"
-        commit = _Commit(last, first, kind, _digest(label), uuid.uuid4().hex[:8])
-        self._save(self._own_columns(rows), self._folder(commit))
-        if kind == "upsert":
-            replaced = keys.select(self.key).distinct().withColumn("commit", F.lit(str(commit)))
-            replaced.write.parquet(f"{self._folder(commit)}/_replaced/keys")
-        return commit
-
-    def _mark(self, commit: _Commit, is_compaction: bool = False) -> None:
-        if not is_compaction and self._next_number() != commit.last:
-            raise ConcurrentWrite(self.root)
-        files.create_marker(self.spark, self._marker(commit))
-        log.info("Committed write %d (%s) to %s", commit.last, commit.kind, self.root)
-
-    def _add(self, rows: DataFrame, keys: DataFrame | None, label: str | None) -> _Commit:
-        number = self._next_number()
-        commit = self._write(rows, keys, number, number, label)
-        self._mark(commit)
-        self._compact_recent(number)
-        return commit
-
-    def _compact_recent(self, number: int) -> None:
-        span = 1
-        while number % (span * COMMITS_PER_COMPACTION) == 0:
-            span *= COMMITS_PER_COMPACTION
-        if span > 1:
-            # The first live commit may be a whole history, which small writes must not rewrite.
-            recent = [commit for commit in self._live()[:-1] if commit.first > number - span]
-            if len(recent) > 1:
-                rows, keys = self._rows(recent), self._replaced_keys(recent)
-                merged = self._write(rows, keys, recent[-1].first, number, None)
-                self._mark(merged, is_compaction=True)
-
-
-class WorkingTable(Table):
-    """A table that only its writer reads, so that its earlier versions need not be kept."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str] = ()):
-        super().__init__(spark, root, schema, key)
-        self._written_here: set[_Commit] = set()
-
-    def _mark(self, commit: _Commit, is_compaction: bool = False) -> None:
-        super()._mark(commit, is_compaction)
-        self._written_here.add(commit)
-
-    def discard_own_superseded(self) -> None:
-        """Remove the folders that this object itself wrote and that a later write has replaced."""
-        for commit in self._written_here - set(self._live()):
-            for made in (self._marker(commit), self._folder(commit)):
-                system, path = files.locate(self.spark, made)
-                system.delete(path, True)
-            self._written_here.remove(commit)
+    def _merge(self, rows: DataFrame, keys: DataFrame | None, label: str | None) -> None:
+        touched: set[str] = set()
+        if self.exists():
+            rows = materialize(self._own_columns(rows))
+            keys = materialize((rows if keys is None else keys).select(self.key).distinct())
+            touched = self._partitions_of(keys.union(rows.select(self.key)))
+            if not touched and not label:
+                return
+            rows = attach(self._rows_in(touched), keys, self.key, "left_anti").unionByName(rows)
+        self._rewrite(touched, rows, label)
+
+    def _rewrite(self, partitions: set[str], rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows`` the content of ``partitions`` and of any new ones that they fall in."""
+        spark, stage, rows = self.spark, f"{self._staging}/{uuid.uuid4()}", self._own_columns(rows)
+        self._save(rows.withColumn(self.partitioning.name, self.partitioning.number()), stage)
+        sources = {
+            f"{folder}/part-{number:05d}{self.suffix}": file
+            for folder, staged in groupby(files.walk(spark, stage), posixpath.dirname)
+            for number, file in enumerate(staged)
+        }
+        old = [file for name in partitions for file in files.walk(spark, self.root, f"{name}/")]
+        if not sources and not files.exists(spark, self.root):
+            # One empty file lets readers find the columns of a table without rows.
+            old = [f"{self.partitioning.null_folder}/part-00000{self.suffix}"]
+        for file in old:
+            if file not in sources and file.endswith(self.suffix):
+                sources[file] = f"_empty-{len(sources)}"
+                files.write(spark, f"{stage}/{sources[file]}", self._empty_file(rows))
+        if label:
+            sources[f"_loads/{_digest(label)}"] = "_label"
+            files.write(spark, f"{stage}/_label", label.encode())
+        files.write(spark, f"{stage}/_sources", json.dumps(sources).encode())
+        files.create_marker(spark, f"{stage}/_ready")
+        self._move_in(stage)
+        system, own_stage = files.locate(spark, stage)
+        system.delete(own_stage, True)
+
+    def _move_in(self, stage: str) -> None:
+        sources = json.loads(files.read(self.spark, f"{stage}/_sources"))
+        for target, source in sources.items():
+            if files.exists(self.spark, f"{stage}/{source}"):
+                files.move_over(self.spark, f"{stage}/{source}", f"{self.root}/{target}")
+        files.create_marker(self.spark, f"{stage}/_done")
+        log.info("Wrote %d files of %s", len(sources), self.root)
+
+
+class Publication:
+    """A table that readers see either wholly old or wholly new.
+
+    Each version is a plain Parquet folder below ``root`` and counts once it is marked.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return bool(self._versions())
+
+    def is_at(self, label: str) -> bool:
+        """Whether the latest version was published under ``label``."""
+        return self.exists() and self.folder().endswith(_digest(label))
+
+    def folder(self) -> str:
+        """Where the latest version lies. The folders beside it may be expired."""
+        if not (versions := self._versions()):
+            raise FileNotFoundError(f"No table has been published at {self.root}")
+        return f"{self.root}/{versions[-1]}"
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version."""
+        return self.spark.read.parquet(self.folder())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Publish ``rows``, unless ``check`` raises on them. Returns them as stored."""
+        number = max((int(name.split("-")[1]) for name in self._versions()), default=0) + 1
+        version = f"version-{number:010d}-{uuid.uuid4().hex[:8]}{_digest(label)}"
+        rows.write.parquet(f"{self.root}/{version}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{version}")
+        if check:
+            check(written)
+        files.create_marker(self.spark, f"{self.root}/_published/{version}")
+        log.info("Published %s of %s", version, self.root)
+        return written
+
+    def _versions(self) -> list[str]:
+        return sorted(files.list_names(self.spark, f"{self.root}/_published"))

@@ -9,6 +9,8 @@ from bidlens.schemas import INPUT_TABLES
 
 # Bounds the work that a stream repeats after a stop while it is catching up with a backlog.
 FILES_PER_BATCH = 10_000
+# By default Spark skips a new file that is dated a week before the newest, as a restored one is.
+_ANY_AGE = "100000d"
 
 
 class SchemaMismatch(ValueError):
@@ -23,8 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The table ``name`` as a stream that picks up new files as they appear."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """The table ``name`` as a stream that picks up new files, whatever their dates."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     # The file source insists on a folder unless the path is a pattern, which the braces make it.
     return reader.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -6,5 +6,5 @@ holds the exact answer for all rows so far: a late row revises the result instea
 and nothing waits in memory for a final flush. All steps are idempotent, so the batch that Spark
 replays after a stop repeats nothing.
 
-The monitors in :mod:`bidlens.streaming.workers` need only recent events, and use watermarks.
+State beyond one row per key is kept only while it is recent; see :mod:`bidlens.streaming.memory`.
 """

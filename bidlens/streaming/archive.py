@@ -1,16 +1,20 @@
-"""Jobs over the stream of new archive objects: loading their bids and watching for silence."""
+"""Jobs over the writes to an archive: loading its bids, mirroring it and watching for silence."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.operators import archive_records
 from bidlens.operators.archive_records import bid_records, invalid, valid
 from bidlens.operators.merging import merge_bids
-from bidlens.operators.monitoring import HOURLY_THRESHOLDS, freshness_check
+from bidlens.operators.monitoring import HOURLY_THRESHOLDS, Thresholds, freshness_check, local_writes
+from bidlens.operators.skew import attach, first_by
 from bidlens.schemas import (
+    AUCTION,
     BID_HISTORY,
     DATE,
     FLAG,
@@ -18,11 +22,19 @@ from bidlens.schemas import (
     LONG,
     MONITOR_CHECKS,
     REJECTED_RECORDS,
+    TEXT,
     TIME,
     schema_of,
 )
-from bidlens.streaming.job import StreamJob, time_literal
-
+from bidlens.sources.folders import list_objects, read_objects
+from bidlens.sources.partitions import BY_AUCTION, BY_OBJECT, by_week
+from bidlens.sources.scratch import materialize, scratch_scope
+from bidlens.sources.store import Publication
+from bidlens.streaming.job import StreamJob
+from bidlens.streaming.memory import time_literal
+
+_KEY = ["object_key"]
+_WRITES = schema_of(object_key=TEXT, last_modified=TIME)
 _VERDICTS = schema_of(
     MONITOR_CHECKS,
     newest_modified=TIME,
@@ -33,40 +45,120 @@ _VERDICTS = schema_of(
 )
 
 
-class ArchiveIngest(StreamJob):
+class ObjectJob(StreamJob):
+    """A job over archive objects, which can come from a stream or from a real folder."""
+
+    def follow(self, folder: str, files_per_batch: int, every: str | None = None) -> DataFrame:
+        """Process the changes in ``folder`` once, or at an interval, and return the result.
+
+        Spark's file source delivers a path only once and never an empty file. So the folder's
+        listing is compared with the last one instead, and any other time or size is a write.
+        """
+        if every:
+            ticks = self.spark.readStream.format("rate").load()
+            writer = ticks.writeStream.foreachBatch(lambda *_: self.follow(folder, files_per_batch))
+            writer = writer.option("checkpointLocation", f"{self.root}/ticks")
+            writer.trigger(processingTime=every).start().awaitTermination()
+            return self.result()
+        listed = self.state("listed", schema_of(_WRITES, size_bytes=LONG), _KEY, BY_OBJECT)
+        with scratch_scope(self.spark):
+            changed = materialize(list_objects(self.spark, folder).subtract(listed.read()))
+            batches = ceil(changed.count() / files_per_batch)
+            for number in range(batches):
+                batch = changed.where(F.pmod(F.xxhash64("object_key"), batches) == number)
+                if not batch.isEmpty():
+                    self.process(read_objects(self.spark, folder, batch))
+                    listed.upsert(batch)
+        return self.result()
+
+
+class ArchiveIngest(ObjectJob):
     """Merges the bids of many small archive objects into one cleaned, date-partitioned table."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = schema_of(BID_HISTORY, bid_date=DATE)
-        self.bids = self.table("bids", schema, ["auction_id"], partition_by=["bid_date"])
-        self.quarantine = self.table("quarantine", REJECTED_RECORDS, ["object_key"])
+        schema, by = schema_of(BID_HISTORY, bid_date=DATE), replace(BY_AUCTION, then_by=("bid_date",))
+        self.bids = self.table("bids", schema, ["auction_id"], by)
+        self.quarantine = self.table("quarantine", REJECTED_RECORDS, _KEY, BY_OBJECT)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return bid_records(batch)
 
     def absorb(self, reduced: DataFrame) -> None:
-        self.quarantine.upsert(invalid(reduced))
+        self.quarantine.upsert(invalid(reduced), keys=reduced)
         merge_bids(self.bids, valid(reduced))
 
     def result(self) -> DataFrame:
         return self.bids.read()
 
 
+class ArchiveMirror(ObjectJob):
+    """Keeps two tables equal to the archive, key by key; a rewrite withdraws what it replaces.
+
+    Of a key's writes the one with the latest time counts, in whatever order they arrive.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.auctions = self.table("auctions", schema_of(AUCTION, object_key=TEXT), _KEY, BY_OBJECT)
+        self.bids = self.table("bids", schema_of(BID_HISTORY, object_key=TEXT), _KEY, BY_OBJECT)
+        self.quarantine = self.table("quarantine", REJECTED_RECORDS, _KEY, BY_OBJECT)
+        self.applied = self.state("applied", _WRITES, _KEY, BY_OBJECT)
+
+    def start_from(self, auctions: DataFrame, bids: DataFrame) -> None:
+        """Fill the tables with an earlier load, under the keys that the archive gave it."""
+        keys = materialize(archive_records.archive_manifest(auctions).dropna())
+        for table, rows, key in ((self.bids, bids, "bids_key"), (self.auctions, auctions, "auction_key")):
+            table.replace(rows.join(keys, "auction_id").withColumnRenamed(key, "object_key"))
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        latest_first = [F.desc("last_modified"), F.xxhash64("csv_text")]
+        return first_by(archive_records.as_pieces(batch), [*_KEY, "first_record"], latest_first)
+
+    def absorb(self, reduced: DataFrame) -> None:
+        applied = self.applied.lookup(reduced.select(_KEY)).toDF("object_key", "applied_at")
+        is_outdated = (F.col("last_modified") < F.col("applied_at")).eqNullSafe(True)
+        objects = reduced.join(applied, _KEY, "left").where(~is_outdated)
+        writes = materialize(objects.select(_WRITES.names).distinct())
+        bids = materialize(bid_records(objects))
+        auctions = materialize(archive_records.auction_records(objects))
+        self.quarantine.upsert(invalid(bids).union(invalid(auctions)), writes)
+        self.bids.upsert(valid(bids), writes)
+        self.auctions.upsert(valid(auctions), writes)
+        self.applied.upsert(writes)
+
+    def result(self) -> DataFrame:
+        rows = self.auctions.read().unionByName(self.bids.read(), allowMissingColumns=True)
+        return rows.groupBy("auction_id").agg(
+            F.count("auction_link").alias("auction_rows"),
+            F.count("price").alias("bid_rows"),
+            F.count_distinct("bidder").alias("count_bidders"),
+            F.max("actual_price").alias("max_actual_price"),
+            F.sum("price").alias("sum_price"),
+            F.max("retrieval_time").alias("last_retrieval_time"),
+        )
+
+
 class FreshnessMonitor(StreamJob):
     """Gives every check tick a verdict, and revises it if an earlier write is listed late.
 
     Ticks are a stream of their own, because a silent archive would never trigger a batch. Only the
     distinct write times are kept, so the state grows with elapsed time and not with the archive.
+    A real ``folder`` is listed at every batch, and published thresholds are read anew each time.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, thresholds: Mapping[int, int] = HOURLY_THRESHOLDS
+        self,
+        spark: SparkSession,
+        root: str,
+        thresholds: Thresholds | Publication = HOURLY_THRESHOLDS,
+        clock_offset: int = 0,
+        folder: str | None = None,
     ):
         super().__init__(spark, root)
-        self.thresholds = thresholds
-        self.writes = self.state("writes", schema_of(last_modified=TIME))
-        self.verdicts = self.table("verdicts", _VERDICTS, ["as_of"])
+        self.thresholds, self.clock_offset, self.folder = thresholds, clock_offset, folder
+        self.writes = self.state("writes", _WRITES[1:], ["last_modified"], by_week("last_modified"))
+        self.verdicts = self.table("verdicts", _VERDICTS, ["as_of"], by_week("as_of"))
 
     @staticmethod
     def combine(objects: DataFrame, checks: DataFrame) -> DataFrame:
@@ -74,17 +166,22 @@ class FreshnessMonitor(StreamJob):
         return objects.select("last_modified").unionByName(checks, allowMissingColumns=True)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
+        if self.folder:
+            batch = self.combine(list_objects(self.spark, self.folder), batch)
         return batch.distinct()
 
     def absorb(self, reduced: DataFrame) -> None:
-        new_writes = reduced.select("last_modified").dropna()
+        listed = local_writes(reduced, self.clock_offset).dropna()
+        new_writes = materialize(listed.subtract(self.writes.lookup(listed)))
         earliest = time_literal(new_writes, F.min("last_modified"))
-        known_writes = self.writes.read().where(F.col("last_modified") >= earliest)
-        self.writes.append(new_writes.join(known_writes, "last_modified", "left_anti"))
         outdated = self.verdicts.read().where(F.col("as_of") >= earliest)
         ticks = reduced.where(F.isnotnull("as_of")).select(MONITOR_CHECKS.names)
         checks = ticks.union(outdated.select(MONITOR_CHECKS.names)).distinct()
-        self.verdicts.upsert(freshness_check(checks, self.writes.read(), self.thresholds), checks)
+        limits = self.thresholds
+        limits = limits.read() if isinstance(limits, Publication) else limits
+        self.verdicts.upsert(freshness_check(checks, self.writes.read().union(new_writes), limits))
+        # Last, so that a replay still knows which verdicts these writes revise.
+        self.writes.append(new_writes)
 
     def result(self) -> DataFrame:
         return self.verdicts.read()

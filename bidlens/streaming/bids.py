@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.money import price_bit, price_word
-from bidlens.functions.times import MINUTE, period_index, period_start
+from bidlens.functions.times import DAY, MINUTE, period_index, period_start
 from bidlens.operators.auctions import won_auctions
 from bidlens.operators.bidders import named
 from bidlens.operators.cleaning import best_copies
 from bidlens.operators.skew import attach, per_key
 from bidlens.schemas import BID_HISTORY, BID_KEY, FLAG, LONG, MONEY, TEXT, TIME, schema_of
+from bidlens.sources.partitions import BY_AUCTION
 from bidlens.sources.scratch import materialize
 from bidlens.streaming.job import StreamJob
+from bidlens.streaming.memory import History, RecentLog, within
+
+# Bids are delivered up to this many seconds late.
+BID_LATENESS = 2 * DAY
 
 _AUCTION_MINUTE = ["minute", "auction_id"]
 _MINUTES = schema_of(
@@ -47,7 +52,7 @@ class BidDeduplication(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.bids = self.table("bids", BID_HISTORY)
+        self.bids = self.table("bids", BID_HISTORY, BID_KEY, BY_AUCTION)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return best_copies(batch)
@@ -102,15 +107,21 @@ def _sliding_rates(minutes: DataFrame, length: int) -> DataFrame:
 class BidRates(StreamJob):
     """Keeps each auction's activity in sliding windows of ``minutes`` that start every minute.
 
-    Bids are logged as sets of prices per bidder and minute, in which copies count once. A batch
-    recomputes the windows it falls into from the log of just those minutes.
+    Recent bids are logged as sets of prices per bidder and minute, in which copies count once. A
+    batch recomputes the windows it falls into from the log of just those minutes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, minutes: int = 5):
+    def __init__(self, spark: SparkSession, root: str, history: History, minutes: int = 5):
         super().__init__(spark, root)
         self.minutes = minutes
-        self.logged = self.state("minutes", _MINUTES)
-        self.rates = self.table("rates", _RATES, ["auction_id", "window_start"])
+        self.rates = self.table("rates", _RATES, ["auction_id", "window_start"], BY_AUCTION)
+        self.logged = RecentLog(
+            self.state("minutes", _MINUTES, _AUCTION_MINUTE, BY_AUCTION),
+            self.clock,
+            period_start("minute", MINUTE),
+            BID_LATENESS + minutes * MINUTE,
+            lambda start, end: self.reduce(history().where(within("retrieval_time", start, end))),
+        )
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         single_bids = batch.select(
@@ -126,7 +137,8 @@ class BidRates(StreamJob):
 
     def absorb(self, reduced: DataFrame) -> None:
         busy, reach = reduced.select(_AUCTION_MINUTE).distinct(), self.minutes - 1
-        neighbours = self.logged.lookup(_spread_over(busy, reach, reach))
+        nearby = _spread_over(busy, reach, reach).withColumn("since", self.logged.time)
+        neighbours = self.logged.lookup(nearby)
         bounds = {
             "window_start": period_start("minute", MINUTE),
             "window_end": period_start(F.col("minute") + self.minutes, MINUTE),
@@ -135,8 +147,8 @@ class BidRates(StreamJob):
             neighbours, allowMissingColumns=True
         )
         rates = per_key(minutes, ["auction_id"], lambda part: _sliding_rates(part, self.minutes))
-        self.rates.upsert(rates.withColumns(bounds), _spread_over(busy, reach).withColumns(bounds))
-        self.logged.append(reduced)
+        self.rates.upsert(rates.withColumns(bounds))
+        self.logged.add(reduced)
 
     def result(self) -> DataFrame:
         return self.rates.read()
@@ -151,8 +163,8 @@ class WinnerConfirmation(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sightings = self.state("sightings", _SIGHTINGS)
-        self.verdicts = self.table("verdicts", _VERDICTS, _CLAIM)
+        self.sightings = self.state("sightings", _SIGHTINGS, BID_KEY, BY_AUCTION)
+        self.verdicts = self.table("verdicts", _VERDICTS, _CLAIM, BY_AUCTION)
 
     @staticmethod
     def combine(auctions: DataFrame, bids: DataFrame) -> DataFrame:

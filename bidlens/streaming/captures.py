@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from bidlens.operators.captures import (
     auction_outcomes,
     capture_bids,
     closed_auctions,
+    finished_bids,
     in_page_order,
     latest_outcomes,
+    of_captures,
     until_close,
 )
 from bidlens.operators.pages import page_facts, with_link_pieces
@@ -27,36 +30,45 @@ from bidlens.schemas import (
     LONG,
     OUTCOMES,
     PAGE_FACTS,
+    PAGE_KEY,
     TEXT,
     TIME,
     schema_of,
 )
 from bidlens.sources.archive import Sinks, SinkSettings
+from bidlens.sources.partitions import BY_AUCTION, BY_LINK
 from bidlens.sources.scratch import materialize
-from bidlens.streaming.job import StreamJob, time_literal
+from bidlens.streaming.job import StreamJob
+from bidlens.streaming.memory import History, time_literal
 
+log = logging.getLogger(__name__)
+
+# Pages are delivered up to this many seconds late.
+PAGE_LATENESS = DAY
+
+_RELEASED = schema_of(CAPTURE, count_pages=LONG, last_seq=LONG, is_settled=FLAG)
 _ABANDONED = schema_of(CAPTURE, first_seen=TIME, last_seen=TIME, last_seq=LONG, last_phase=TEXT)
 _PROGRESS = schema_of(_ABANDONED, has_ended=FLAG)
 
 
-def _pages_of(pages: DataFrame, captures: DataFrame) -> DataFrame:
-    return attach(pages, captures.select(CAPTURE_KEY), CAPTURE_KEY, "left_semi")
+def _without(rows: DataFrame, captures: DataFrame) -> DataFrame:
+    return of_captures(rows, captures, "left_anti")
 
 
 class CaptureJob(StreamJob):
     """Keeps the parsed pages of open captures and re-evaluates the captures that get new ones.
 
-    A capture leaves that state in one of two ways. Once every page up to its close is in, nothing
-    can change it and only its key is kept. After ``patience`` seconds of silence its pages are
-    parked in a table that batches only add to, from which a straggler can still revive it.
+    A capture is reduced to one summary row once every page up to its close is in, or after a day
+    of silence. Should a page come later still, the capture's other pages are read from the input
+    again. If some are no longer there, the page goes to the table ``late_pages`` instead.
     """
 
-    def __init__(self, spark: SparkSession, root: str, patience: int = DAY):
+    def __init__(self, spark: SparkSession, root: str, history: History):
         super().__init__(spark, root)
-        self.patience = patience
-        self.settled = self.state("settled", CAPTURE)
-        self.open_pages = self.state("open_pages", PAGE_FACTS)
-        self.parked_pages = self.state("parked_pages", PAGE_FACTS)
+        self.history = history
+        self.released = self.state("released", _RELEASED, CAPTURE_KEY, BY_LINK)
+        self.open_pages = self.state("open_pages", PAGE_FACTS, CAPTURE_KEY, BY_LINK)
+        self.late_pages = self.table("late_pages", PAGE_FACTS, PAGE_KEY, BY_LINK)
 
     @abstractmethod
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
@@ -65,45 +77,71 @@ class CaptureJob(StreamJob):
     def reduce(self, batch: DataFrame) -> DataFrame:
         return page_facts(batch)
 
+    def recall(self, captures: DataFrame) -> DataFrame:
+        """The pages that the input holds of ``captures``, parsed again."""
+        return materialize(page_facts(of_captures(self.history(), captures)))
+
     def absorb(self, reduced: DataFrame) -> None:
-        settled = self.settled.lookup(reduced.select(CAPTURE_KEY))
-        arrived = attach(reduced, settled, CAPTURE_KEY, "left_anti")
+        released = self.released.lookup(reduced.select(CAPTURE_KEY))
+        arrived = _without(reduced, released.where("is_settled"))
+        lapsed = released.where(~F.col("is_settled"))
+        if any_lapsed := not lapsed.isEmpty():
+            arrived = self._with_recalled(arrived, lapsed)
         captures = materialize(arrived.select(CAPTURE_KEY).distinct())
-        held = self.open_pages.read()
-        earlier = _pages_of(held, captures).union(self.parked_pages.lookup(captures))
-        pages = materialize(in_page_order(earlier.union(arrived), until_close))
+        pages = self.open_pages.lookup(captures).union(arrived)
+        pages = materialize(in_page_order(pages, until_close))
         self.deliver(pages, captures)
-        self._keep_open(attach(held, captures, CAPTURE_KEY, "left_anti").union(pages))
-
-    def _keep_open(self, pages: DataFrame) -> None:
+        self.clock.advance(reduced, "retrieval_time")
+        leaving = self._release(pages, captures)
+        if any_lapsed:
+            reopened = _without(of_captures(lapsed, captures), leaving)
+            self.released.upsert(reopened.limit(0), keys=reopened)
+
+    def _with_recalled(self, arrived: DataFrame, lapsed: DataFrame) -> DataFrame:
+        recalled = self.recall(lapsed)
+        intact = (
+            attach(recalled, lapsed, CAPTURE_KEY)
+            .where(F.col("snapshot_seq") <= F.col("last_seq"))
+            .groupBy(*CAPTURE_KEY, "count_pages")
+            .agg(F.count_distinct("snapshot_seq").alias("found"))
+            .where(F.col("found") >= F.col("count_pages"))
+        )
+        lost = materialize(_without(lapsed, intact))
+        if count := lost.count():
+            log.warning("Pages of %d captures came too late and are in %s", count, self.late_pages.root)
+            self.late_pages.upsert(of_captures(arrived, lost))
+        return _without(arrived.union(recalled), lost)
+
+    def _release(self, pages: DataFrame, captures: DataFrame) -> DataFrame:
+        """Store the pages of the captures that stay open, and return the others' summaries."""
         without_gaps = (F.min("snapshot_seq") == 0) & (F.max("snapshot_seq") == F.count("*") - 1)
-        horizon = pages.select(add_seconds(F.max("retrieval_time"), -self.patience)).scalar()
-        states = materialize(
-            pages.groupBy(CAPTURE_KEY)
+        leaving = materialize(
+            _without(self.open_pages.read(), captures)
+            .union(pages)
+            .groupBy(CAPTURE_KEY)
             .agg(
+                F.count("*").alias("count_pages"),
+                F.max("snapshot_seq").alias("last_seq"),
                 (F.bool_or(F.col("phase") == "ended") & without_gaps).alias("is_settled"),
-                F.max("retrieval_time").alias("last_seen"),
+                (F.max("retrieval_time") < self.clock.before(PAGE_LATENESS)).alias("is_silent"),
             )
-            .withColumn("is_silent", F.col("last_seen") < horizon)
+            .where(F.col("is_settled") | F.col("is_silent"))
         )
-        unsettled = states.where(~F.col("is_settled"))
-        self.settled.append(states.where("is_settled"))
-        self.parked_pages.append(_pages_of(pages, unsettled.where("is_silent")))
-        self.open_pages.replace(_pages_of(pages, unsettled.where(~F.col("is_silent"))))
+        # Summaries first, so that after a stop no capture is without both.
+        self.released.upsert(leaving)
+        self.open_pages.upsert(_without(pages, leaving), captures.union(leaving.select(CAPTURE_KEY)))
+        return leaving
 
 
 class BidCapture(CaptureJob):
-    """Appends each bid when it is first seen, and corrects it if an earlier page turns up."""
+    """Stores each bid when it is first seen, and corrects it if an earlier page turns up."""
 
-    def __init__(self, spark: SparkSession, root: str, patience: int = DAY):
-        super().__init__(spark, root, patience)
-        self.bids = self.table("bids", CAPTURED_BIDS, [*CAPTURE_KEY, "price"])
+    def __init__(self, spark: SparkSession, root: str, history: History):
+        super().__init__(spark, root, history)
+        self.bids = self.table("bids", CAPTURED_BIDS, CAPTURE_KEY, BY_LINK)
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
-        current, emitted = materialize(capture_bids(pages)), self.bids.lookup(captures)
-        added = attach(current, emitted, current.columns, "left_anti")
-        withdrawn = attach(emitted, current, current.columns, "left_anti")
-        self.bids.upsert(added, keys=withdrawn)
+        self.bids.upsert(capture_bids(pages), captures)
 
     def result(self) -> DataFrame:
         return self.bids.read()
@@ -112,14 +150,13 @@ class BidCapture(CaptureJob):
 class AuctionClose(CaptureJob):
     """Keeps one record, bids included, for each capture whose closing page has arrived."""
 
-    def __init__(self, spark: SparkSession, root: str, patience: int = DAY):
-        super().__init__(spark, root, patience)
-        self.closed = self.table("closed_auctions", CLOSED_AUCTIONS, CAPTURE_KEY)
+    def __init__(self, spark: SparkSession, root: str, history: History):
+        super().__init__(spark, root, history)
+        self.closed = self.table("closed_auctions", CLOSED_AUCTIONS, CAPTURE_KEY, BY_LINK)
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
         finished = materialize(auction_outcomes(pages))
-        bids = capture_bids(_pages_of(pages, finished))
-        self.closed.upsert(closed_auctions(finished, bids), captures)
+        self.closed.upsert(closed_auctions(finished, finished_bids(pages, finished)), captures)
 
     def result(self) -> DataFrame:
         return self.closed.read()
@@ -128,24 +165,26 @@ class AuctionClose(CaptureJob):
 class ArchiveCollector(CaptureJob):
     """Stores each closed auction in the active sinks, from the capture that finished last.
 
-    All finished captures are kept, because a late page can change which of them that is.
+    One outcome per finished capture is kept, because a late page can change which of them that is.
     """
 
-    def __init__(self, spark: SparkSession, root: str, sinks: SinkSettings, patience: int = DAY):
-        super().__init__(spark, root, patience)
+    def __init__(self, spark: SparkSession, root: str, history: History, sinks: SinkSettings):
+        super().__init__(spark, root, history)
         self.sinks = Sinks(spark, sinks)
-        self.outcomes = self.state("finished_outcomes", OUTCOMES, ["auction_id", *CAPTURE_KEY])
-        self.bids = self.state("finished_bids", CAPTURED_BIDS, CAPTURE_KEY)
+        self.outcomes = self.state("outcomes", OUTCOMES, ["auction_id", *CAPTURE_KEY], BY_AUCTION)
 
     def deliver(self, pages: DataFrame, captures: DataFrame) -> None:
         finished = materialize(auction_outcomes(pages))
-        self.bids.upsert(capture_bids(_pages_of(pages, finished)), finished)
         identified = with_link_pieces(captures).where(F.isnotnull("auction_id"))
         earlier = self.outcomes.lookup(identified.select("auction_id"))
-        others = attach(earlier, captures, CAPTURE_KEY, "left_anti")
-        kept = materialize(latest_outcomes(finished.unionByName(others)))
-        bids = self.bids.lookup(kept.select(CAPTURE_KEY))
-        self.sinks.store(kept, bids, keys=finished.unionByName(earlier))
+        kept = materialize(latest_outcomes(finished.unionByName(_without(earlier, captures))))
+        standing = of_captures(kept, _without(latest_outcomes(earlier), captures))
+        changed = materialize(_without(kept, standing))
+        if not (restored := _without(changed, captures)).isEmpty():
+            pages = pages.union(self.recall(restored))
+        replaced = finished.unionByName(earlier).select("auction_id")
+        bids = materialize(finished_bids(pages, changed))
+        self.sinks.store(changed, bids, keys=replaced.subtract(standing.select("auction_id")))
         # Last, so that a replay still knows which auctions had been stored before this batch.
         self.outcomes.upsert(finished, identified)
 
@@ -173,9 +212,8 @@ class AbandonedCaptures(StreamJob):
     def __init__(self, spark: SparkSession, root: str, patience: int = DAY):
         super().__init__(spark, root)
         self.patience = patience
-        self.abandoned = self.table("abandoned", _ABANDONED, CAPTURE_KEY)
-        self.progress = self.state("progress", _PROGRESS, CAPTURE_KEY)
-        self.horizons = self.state("horizons", schema_of(silent_before=TIME))
+        self.abandoned = self.table("abandoned", _ABANDONED, CAPTURE_KEY, BY_LINK)
+        self.progress = self.state("progress", _PROGRESS, CAPTURE_KEY, BY_LINK)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _merge_progress(
@@ -194,15 +232,14 @@ class AbandonedCaptures(StreamJob):
         merged = _merge_progress(reduced.union(self.progress.lookup(captures)))
         self.progress.upsert(merged, captures)
 
-        horizon = reduced.select(add_seconds(F.max("last_seen"), -self.patience))
-        horizon = horizon.toDF("silent_before")
-        old_limit = time_literal(self.horizons.read(), F.max("silent_before"))
-        new_limit = time_literal(self.horizons.read().union(horizon), F.max("silent_before"))
+        old_limit = self.clock.before(self.patience)
+        horizon = time_literal(reduced, add_seconds(F.max("last_seen"), -self.patience))
+        new_limit = F.greatest(old_limit, horizon)
         last_seen = F.col("last_seen")
         due = self.progress.read().where(last_seen >= old_limit).union(merged)
         silent = due.where(~F.col("has_ended") & (last_seen < new_limit)).distinct()
         self.abandoned.upsert(silent, keys=captures.union(silent.select(CAPTURE_KEY)))
-        self.horizons.append(horizon)
+        self.clock.advance(reduced, "last_seen")
 
     def result(self) -> DataFrame:
         return self.abandoned.read()

@@ -2,26 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bidlens.schemas import TIME
-from bidlens.session import overriding
+from bidlens.sources.partitions import Partitioning
 from bidlens.sources.scratch import materialize, scratch_scope
-from bidlens.sources.store import Table, WorkingTable
-
-log = logging.getLogger(__name__)
-
-
-def time_literal(rows: DataFrame, aggregate: Column) -> Column:
-    """A time aggregated from ``rows`` as a constant, which a scan can use to skip row groups."""
-    return F.lit(rows.select(aggregate.cast("string")).first()[0]).cast(TIME)
+from bidlens.sources.store import Table
+from bidlens.streaming.memory import StreamClock
 
 
 class StreamJob(ABC):
@@ -30,32 +21,18 @@ class StreamJob(ABC):
     Starting it again with the same ``root`` resumes where it stopped.
     """
 
-    output_mode = "append"
-    settings: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._state: list[WorkingTable] = []
-
-    def table(
-        self,
-        name: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> Table:
+        self.clock = StreamClock(spark, f"{root}/state/_clock")
+
+    def table(self, name: str, schema: StructType, key: Sequence[str], by: Partitioning) -> Table:
         """One of the job's result tables."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key, partition_by)
+        return Table(self.spark, f"{self.root}/{name}", schema, key, by)
 
-    def state(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+    def state(self, name: str, schema: StructType, key: Sequence[str], by: Partitioning) -> Table:
         """A table in which the job remembers something between batches."""
-        self._state.append(WorkingTable(self.spark, f"{self.root}/state/{name}", schema, key))
-        return self._state[-1]
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        """The job's stateful streaming operators, if it has any. Their updates form the batches."""
-        return stream
+        return self.table(f"state/{name}", schema, key, by)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         """What the job needs from a micro-batch. This is computed once per batch."""
@@ -73,27 +50,18 @@ class StreamJob(ABC):
         """Apply one batch of input rows."""
         with scratch_scope(self.spark):
             self.absorb(materialize(self.reduce(batch), self.spark))
-        for table in self._state:
-            table.discard_own_superseded()
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as ``"1 minute"``, or else what has arrived."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.track(stream)
-            .writeStream.foreachBatch(lambda batch, _: self.process(batch))
-            .outputMode(self.output_mode)
+        return (
+            stream.writeStream.foreachBatch(lambda batch, _: self.process(batch))
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        with overriding(self.spark, self.settings):
-            return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it ends and return the result."""
-        query = self.start(stream, every)
-        query.awaitTermination()
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            log.warning("%d rows came too late for the watermark of %s", dropped, self.root)
+        self.start(stream, every).awaitTermination()
         return self.result()

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from bidlens.operators.discovery import worth_watching
 from bidlens.operators.link_queue import admissions
 from bidlens.operators.pages import listing_cards
+from bidlens.operators.skew import attach, first_by
 from bidlens.schemas import ADMISSIONS, INT, LINK_EVENTS, MONEY, QUEUE_KEY, TEXT, TIME, schema_of
+from bidlens.sources.partitions import BY_LINK
+from bidlens.sources.scratch import materialize
 from bidlens.streaming.job import StreamJob
+from bidlens.streaming.memory import History
+from bidlens.streaming.workers import EVENT_LATENESS
 
 _WATCHLIST = schema_of(
     auction_link=TEXT, first_seen=TIME, last_seen=TIME, min_seconds_remaining=INT, max_price=MONEY
@@ -30,7 +35,7 @@ class Watchlist(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.links = self.table("watchlist", _WATCHLIST, ["auction_link"])
+        self.links = self.table("watchlist", _WATCHLIST, ["auction_link"], BY_LINK)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         offers = worth_watching(listing_cards(batch)).select(
@@ -46,25 +51,63 @@ class Watchlist(StreamJob):
         return self.links.read()
 
 
+def _of_links(rows: DataFrame, links: DataFrame, how: str = "left_semi") -> DataFrame:
+    return attach(rows, links.select(QUEUE_KEY), QUEUE_KEY, how)
+
+
 class LinkAdmission(StreamJob):
     """Admits a link unless its collector has it in flight, and again after each completion.
 
-    A late completion can turn any earlier sighting into an admission, so the sightings and
-    completions are logged, and those of the links in a batch are put in order again.
+    A late completion can turn an earlier sighting into an admission, so recent events are logged
+    and put in order again. Of the older ones each link keeps only its last, which tells whether it
+    is in flight. An event from before even that has the link's events read from the input again.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, history: History):
         super().__init__(spark, root)
-        self.events = self.state("events", LINK_EVENTS)
-        self.admissions = self.table("admissions", ADMISSIONS, QUEUE_KEY)
+        self.history = history
+        self.recent = self.state("recent_events", LINK_EVENTS, QUEUE_KEY, BY_LINK)
+        self.settled = self.state("last_settled", LINK_EVENTS, QUEUE_KEY, BY_LINK)
+        self.admissions = self.table("admissions", ADMISSIONS, QUEUE_KEY, BY_LINK)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return batch.where(F.col("kind").isin("seen", "completed"))
 
     def absorb(self, reduced: DataFrame) -> None:
-        links = reduced.select(QUEUE_KEY)
-        self.admissions.upsert(admissions(reduced.union(self.events.lookup(links))), links)
-        self.events.append(reduced)
+        self._admit(reduced, links=materialize(reduced.select(QUEUE_KEY).distinct()))
+        self.clock.advance(reduced, "ts")
+        is_old = F.col("ts") < self.clock.before(EVENT_LATENESS)
+        old = materialize(self.recent.read().union(reduced).where(is_old))
+        old = old.union(self.settled.lookup(old.select(QUEUE_KEY)))
+        self.settled.upsert(first_by(old, QUEUE_KEY, [F.desc("event_seq")]))
+        self.recent.delete(is_old)
+        self.recent.append(reduced.where(~is_old))
+
+    def _admit(self, arrived: DataFrame, links: DataFrame) -> None:
+        settled, events = self.settled.lookup(links), arrived.union(self.recent.lookup(links))
+        marks = settled.select(*QUEUE_KEY, F.col("event_seq").alias("settled_seq"))
+        is_settled = (F.col("event_seq") <= F.col("settled_seq")).eqNullSafe(True)
+        unsettled = attach(arrived, marks, QUEUE_KEY).where(F.col("event_seq") < F.col("settled_seq"))
+        if not unsettled.isEmpty():
+            unsettled = materialize(unsettled.select(QUEUE_KEY).distinct())
+            events = materialize(events.union(_of_links(self.reduce(self.history()), unsettled)))
+            marks = _of_links(marks, unsettled, "left_anti")
+        standing = attach(self.admissions.lookup(links), marks, QUEUE_KEY).where(is_settled)
+        later = attach(events, marks, QUEUE_KEY, "left").where(~is_settled).drop("settled_seq")
+        # A settled sighting opens the replay as its first admission, which was counted before.
+        replayed = F.when(F.col("kind") == "seen", 1).otherwise(0)
+        offsets = (
+            standing.groupBy(*QUEUE_KEY, "settled_seq")
+            .agg(F.count("*").alias("before"))
+            .join(settled, QUEUE_KEY)
+            .select(*QUEUE_KEY, "settled_seq", (F.col("before") - replayed).alias("offset"))
+        )
+        fresh = (
+            attach(admissions(later.union(settled)), offsets, QUEUE_KEY, "left")
+            .where(~is_settled)
+            .withColumn("admission_no", (F.col("admission_no") + F.zeroifnull("offset")).cast(INT))
+        )
+        self.admissions.upsert(standing.unionByName(fresh.drop("offset")), links)
 
     def result(self) -> DataFrame:
         return self.admissions.read()

@@ -1,90 +1,101 @@
-"""Live health of the collectors' workers, kept in Spark's state store behind a watermark.
-
-These are monitors rather than records, so they trade completeness for small state: an event that
-comes more than ``lateness`` seconds behind the newest one is left out and counted as dropped.
-"""
+"""Live health of the collectors' workers. An event revises the stored rows however late it is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidlens.functions.times import DAY, HOUR, as_instant, from_instant
-from bidlens.schemas import LONG, QUEUE_KEY, TEXT, TIME, schema_of
+from bidlens.functions.times import DAY, HOUR, add_seconds, period_index, period_start
+from bidlens.operators.ordering import BlockedOrdering, Ordering, in_order
+from bidlens.schemas import LINK_EVENTS, LONG, QUEUE_KEY, TEXT, TIME, schema_of
+from bidlens.sources.partitions import BY_LINK, Partitioning, by_week
+from bidlens.sources.scratch import materialize
 from bidlens.streaming.job import StreamJob
+from bidlens.streaming.memory import History, RecentLog, within
 
 # Events are delivered up to a day late; the extra hour allows for clocks that differ.
 EVENT_LATENESS = DAY + HOUR
 
 _KINDS = ("seen", "started", "completed")
+_HOUR_KEY = ["collector_id", "hour_start"]
+_HOURLY_EVENTS = schema_of(collector_id=LONG, hour_start=TIME, event_seq=LONG, kind=TEXT)
 _THROUGHPUT = schema_of(collector_id=LONG, hour_start=TIME, **dict.fromkeys(_KINDS, LONG))
 _STALLED = schema_of(collector_id=LONG, auction_link=TEXT, started_seq=LONG, started_at=TIME)
-
-
-def _watermarked(events: DataFrame, lateness: int) -> DataFrame:
-    timed = events.withColumn("instant", as_instant("ts"))
-    return timed.withWatermark("instant", f"{lateness} seconds")
+_BY_HOUR_OF_DAY = Partitioning("hour_of_day", lambda: F.hour("hour_start"))
 
 
 class QueueThroughput(StreamJob):
     """Counts the links that each collector saw, started and completed in every hour."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, root: str, lateness: int = EVENT_LATENESS):
+    def __init__(self, spark: SparkSession, root: str, history: History):
         super().__init__(spark, root)
-        self.lateness = lateness
-        self.hours = self.table("queue_throughput", _THROUGHPUT, ["hour_start", "collector_id"])
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        return (
-            _watermarked(stream, self.lateness)
-            .dropDuplicatesWithinWatermark(["event_seq"])
-            .groupBy("collector_id", F.window("instant", "1 hour"))
-            .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS])
-            .select("collector_id", from_instant("window.start").alias("hour_start"), *_KINDS)
+        self.hours = self.table("queue_throughput", _THROUGHPUT, _HOUR_KEY, by_week("hour_start"))
+        self.events = RecentLog(
+            self.state("events", _HOURLY_EVENTS, _HOUR_KEY, _BY_HOUR_OF_DAY),
+            self.clock,
+            F.col("hour_start"),
+            EVENT_LATENESS,
+            lambda start, end: self.reduce(history().where(within("ts", start, end))),
         )
 
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        hour_start = period_start(period_index("ts", HOUR), HOUR)
+        return batch.withColumn("hour_start", hour_start).select(_HOURLY_EVENTS.names)
+
     def absorb(self, reduced: DataFrame) -> None:
-        self.hours.upsert(reduced)
+        earlier = self.events.lookup(reduced.select(*_HOUR_KEY, F.col("hour_start").alias("since")))
+        counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS]
+        self.hours.upsert(reduced.union(earlier).distinct().groupBy(_HOUR_KEY).agg(*counts))
+        self.events.add(reduced)
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
+def _with_next_time(events: DataFrame, newest_first: Ordering) -> DataFrame:
+    return newest_first.lagged(events.distinct(), next_ts=("ts", 1))
+
+
 class StalledWatches(StreamJob):
     """Lists the starts of a link after which nothing happened to it for over ``limit`` seconds.
 
     A worker that dies never releases its link, which is then never watched again. Such a start is
-    the last event of a session, and is reported once the watermark has closed that session.
+    reported once a completion within the usual lateness is ruled out, and withdrawn if one comes.
     """
 
-    # Each task merges its own sessions first, so a busy link is not shuffled event by event.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def __init__(self, spark: SparkSession, root: str, limit: int, lateness: int = EVENT_LATENESS):
+    def __init__(self, spark: SparkSession, root: str, history: History, limit: int):
         super().__init__(spark, root)
         self.limit = limit
-        self.lateness = lateness
-        self.stalled = self.table("stalled_watches", _STALLED, ["started_seq"])
-
-    def track(self, stream: DataFrame) -> DataFrame:
-        events = stream.where(F.col("kind").isin("started", "completed"))
-        last = {
-            "started_seq": F.col("event_seq"),
-            "started_at": F.col("ts"),
-            "ends_with_start": F.col("kind") == "started",
-        }
-        return (
-            _watermarked(events, self.lateness)
-            .groupBy(*QUEUE_KEY, F.session_window("instant", f"{self.limit} seconds"))
-            .agg(*[F.max_by(value, "event_seq").alias(name) for name, value in last.items()])
-            .where("ends_with_start")
-            .select(_STALLED.names)
+        self.quiet = self.table("quiet_starts", _STALLED, ["auction_link", "started_seq"], BY_LINK)
+        self.events = RecentLog(
+            self.state("events", LINK_EVENTS, QUEUE_KEY, BY_LINK),
+            self.clock,
+            F.col("ts"),
+            EVENT_LATENESS + limit,
+            lambda start, end: history().where(within("ts", start, end) & self._is_work()),
         )
 
+    @staticmethod
+    def _is_work() -> Column:
+        return F.col("kind").isin("started", "completed")
+
     def absorb(self, reduced: DataFrame) -> None:
-        self.stalled.upsert(reduced)
+        arrived = reduced.where(self._is_work())
+        since = add_seconds(F.min("ts"), -self.limit).alias("since")
+        links = materialize(arrived.groupBy(QUEUE_KEY).agg(since))
+        events = materialize(arrived.unionByName(self.events.lookup(links)))
+        backwards = [F.desc("ts"), F.desc("event_seq")]
+        newest_first = BlockedOrdering(QUEUE_KEY, backwards, -period_index("ts", HOUR))
+        starts = materialize(
+            in_order(events, newest_first, _with_next_time)
+            .join(links, QUEUE_KEY)
+            .where((F.col("kind") == "started") & (F.col("ts") >= F.col("since")))
+            .withColumnsRenamed({"event_seq": "started_seq", "ts": "started_at"})
+        )
+        is_followed = F.col("next_ts") <= add_seconds("started_at", self.limit)
+        self.quiet.upsert(starts.where(~is_followed.eqNullSafe(True)), keys=starts)
+        self.events.add(arrived)
 
     def result(self) -> DataFrame:
-        return self.stalled.read()
+        overdue = F.col("started_at") <= self.clock.before(EVENT_LATENESS + self.limit)
+        return self.quiet.read().where(overdue)

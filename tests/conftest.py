@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.hadoop.fs.viewfs.mounttable.store.link./tests": folder.parent.as_uri(),
             # A zone with daylight saving exposes any arithmetic that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -36,6 +37,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def mounted(tmp_path):
+    """``tmp_path`` under a name that only Hadoop's file systems can open."""
+    return f"viewfs://store/tests/{tmp_path.name}"
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at each scale."""

@@ -1,9 +1,11 @@
 """Turning built rows into tables, and comparing results."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
@@ -101,9 +103,33 @@ def stopped_before_commit(table):
     create_marker = files.create_marker
 
     def stop_or_create(spark, file):
-        if f"/{table}/_commits/" in file:
+        if f"/_staging/{table}/" in file or f"/{table}/_published/" in file:
             raise Stopped(table)
         create_marker(spark, file)
 
     with patch.object(files, "create_marker", stop_or_create), pytest.raises(Stopped):
         yield
+
+
+@contextmanager
+def stopped_among_moves(table):
+    """Expect the block to stop when only the first of ``table``'s new files is in place."""
+    move_over, moved = files.move_over, []
+
+    def stop_or_move(spark, source, target):
+        if f"/_staging/{table}/" in source:
+            if moved:
+                raise Stopped(table)
+            moved.append(source)
+        move_over(spark, source, target)
+
+    with patch.object(files, "move_over", stop_or_move), pytest.raises(Stopped):
+        yield
+
+
+def write_file(file, text, modified):
+    """Write ``text`` and date it at a wall-clock time of the test session's zone."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
+    instant = modified.replace(tzinfo=ZoneInfo("America/New_York")).timestamp()
+    os.utime(file, (instant, instant))

@@ -9,19 +9,35 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from bidlens.operators import archive_records
 from bidlens.plans import archive, capture
-from bidlens.sources.archive import Archive, BidCsv
+from bidlens.schemas import BID_HISTORY
+from bidlens.sources import folders
+from bidlens.sources.archive import Archive, CsvTable
 from bidlens.sources.database import append_to_database
 from bidlens.sources.store import Table
-from tests.rows import at, auction, bid, ended_html, live_html, money, page, stored_object
+from tests.rows import (
+    PENDING_HTML,
+    at,
+    auction,
+    bid,
+    bid_row,
+    ended_html,
+    live_html,
+    money,
+    page,
+    stored_object,
+)
 from tests.support import (
     assert_matches_sql,
     frame,
     run_side_by_side,
+    stopped_among_moves,
     stopped_before_commit,
     values,
+    write_file,
     write_tables,
 )
 
@@ -37,11 +53,11 @@ def output(tmp_path):
 
 def test_csv_survives_hard_names_for_any_reader(spark, output):
     bids = [bid(n + 1, name, bid_number=n, bid_method=name) for n, name in enumerate(HARD_NAMES)]
-    export = BidCsv(spark, output)
+    export = CsvTable(spark, output, BID_HISTORY)
     export.upsert(frame(spark, "bid_history", bids[::-1]))
     assert export.read().orderBy("price").toArrow().to_pylist() == bids
 
-    (file,) = Path(export.compact()).glob("part-*")
+    (file,) = Path(output).glob("*/*")
     assert file.read_bytes().startswith(b"1,0, a ,0.01, a ,5,2021-03-01 00:00:01,False\r\n")
     with file.open(newline="", encoding="utf-8") as lines:
         assert [fields[2] or None for fields in csv.reader(lines)] == HARD_NAMES
@@ -61,6 +77,126 @@ def test_storing_an_auction_again_replaces_only_that_auction(spark, output):
     assert sorted(prices) == [("1", money(7)), ("2", money(1))]
 
 
+def records_below(folder):
+    """What Python's reader finds in all the files of a folder, in the order of their names."""
+    found = []
+    for file in sorted(path for path in Path(folder).rglob("*") if path.is_file()):
+        assert file.suffix == ".csv"
+        with file.open(newline="", encoding="utf-8") as lines:
+            found += csv.reader(lines)
+    return found
+
+
+def test_any_reader_sees_each_bid_once_after_reruns_and_a_stop(spark, tmp_path, output):
+    def write(name, **prices):
+        bids = [bid(cents, auction_id=key[1:]) for key, some in prices.items() for cents in some]
+        lots = [auction(key[1:]) for key in prices]
+        data_dir = write_tables(tmp_path / name, auction=lots, bid_history=bids)
+        archive.archive_write(spark, data_dir, output)
+
+    write("first", a1=[1, 2], a2=[1], a1000001=[1], a2000001=[1], a3000001=[1])
+    (untouched,) = Path(output).glob("archive/bid_history/auction_range=3/*")
+    written = untouched.stat()
+    with stopped_among_moves("bid_history"):
+        write("stopped", a1=[5], a1000001=[6], a2000001=[])
+    for name in ("resumed", "repeated"):
+        write(name, a1=[5], a1000001=[6], a2000001=[])
+
+    expected = [("1", "0.05"), ("1000001", "0.06"), ("2", "0.01"), ("3000001", "0.01")]
+    found = records_below(f"{output}/archive/bid_history")
+    assert sorted((record[0], record[3]) for record in found) == expected
+    assert len(records_below(f"{output}/archive/auctions")) == 5
+    bids = archive.archive_read_bids(spark, "unused", archive_dir=f"{output}/archive")
+    assert sorted(values(bids, "auction_id", F.col("price").cast("string"))) == expected
+    assert (untouched.stat().st_ino, untouched.stat().st_mtime) == (written.st_ino, written.st_mtime)
+
+
+def test_a_very_long_auction_stays_consecutive_across_files(spark, output):
+    numbers = F.explode(F.sequence(F.lit(159_999), F.lit(0)))
+    lots = frame(spark, "bid_history", [bid(1, auction_id=name) for name in "312"])
+    bids = lots.withColumn("bid_number", numbers).where("auction_id = '2' OR bid_number < 2")
+    CsvTable(spark, output, BID_HISTORY).upsert(bids.withColumn("bidder", F.uuid()))
+    assert len(list(Path(output).glob("*/*.csv"))) > 1
+    sizes = {"1": 2, "2": 160_000, "3": 2}
+    expected = [[name, str(number)] for name, size in sizes.items() for number in range(size)]
+    assert [record[:2] for record in records_below(output)] == expected
+
+
+def test_compacting_the_output_in_place_changes_no_row(spark, awkward_dir, output):
+    archive.compact_archive(spark, awkward_dir, output)
+    before = sorted(records_below(f"{output}/archive/bid_history"))
+    again = archive.compact_archive(spark, "unused", output, f"{output}/archive")
+    assert_matches_sql(again, "compact_archive", awkward_dir)
+    assert sorted(records_below(f"{output}/archive/bid_history")) == before
+    assert spark.newSession().table("compacted_bids").count() == len(before)
+
+
+def test_a_later_load_appends_only_the_watches_that_it_finishes(spark, tmp_path, output):
+    def load(*polled):
+        data_dir = write_tables(tmp_path, auction_pages=polled, auction=[], bid_history=[])
+        return sorted(values(capture.table_append_load(spark, data_dir, output)))
+
+    finished = [page(0, live_html(9, [2, 1])), page(1, ended_html())]
+    with stopped_before_commit("loaded_files"):
+        load(*finished)
+    assert load(page(0, live_html(9, [1]), auction_id="2")) == [("1", 1, 2, 1, 2)]
+    closing = [page(2, ended_html()), page(1, ended_html(), auction_id="2")]
+    with stopped_before_commit("auction"):
+        load(*finished, *closing)
+    assert load(page(0, ended_html(), auction_id="3")) == [
+        ("1", 1, 2, 0, 0),
+        ("2", 1, 1, 0, 0),
+        ("3", 1, 0, 1, 0),
+    ]
+
+
+def test_merges_tell_what_became_of_each_row(spark, tmp_path):
+    bids = ["1,0,al,0.01,Single Bid,5,2021-03-01 00:00:01,False", RECORD.replace("0.1", "0.02")]
+    bids += ["1,9,cy,0.03,,4,2021-03-01 00:00:02,True", RECORD.replace("0.1", "0.04")]
+    objects = [
+        stored_object("bid_history/1.csv", "\n".join(bids)),
+        stored_object("auctions/b.csv", "1,C7,x,link,older,0.1,40", seconds=1),
+        stored_object("auctions/a.csv", "1,C7,,link,newer,0.1,40\n3,C7,x,link,cy,1,2", seconds=2),
+    ]
+    stored = [bid(1), bid(3, "bo"), bid(4, "bo"), bid(1, auction_id="2")]
+    data_dir = write_tables(
+        tmp_path, bid_history=stored, auction=[auction(1), auction(2)], archive_objects=objects
+    )
+    merged = archive.merge_archive_bids(spark, data_dir)
+    assert sorted(values(merged, "auction_id", "bid_number", "bidder", "merge_action")) == [
+        ("1", 0, "al", "unchanged"),
+        ("1", 1, "al", "inserted"),
+        ("1", 2, "cy", "updated"),
+        ("1", 3, "bo", "unchanged"),
+        ("2", 0, "al", "unchanged"),
+    ]
+    lots = archive.upsert_archive_auctions(spark, data_dir)
+    assert sorted(values(lots, "auction_id", "item_name", "winner", "merge_action")) == [
+        ("1", None, "newer", "updated"),
+        ("2", "blue-ring", "al", "unchanged"),
+        ("3", "x", "cy", "inserted"),
+    ]
+
+
+def test_bids_far_down_or_on_closing_pages_are_recovered(spark, tmp_path, output):
+    closing = ended_html() + live_html(0, [bid_row(12, "cy"), bid_row(11, "bo")], locked=True)
+    polled = [
+        page(0, live_html(9, range(10, 0, -1))),
+        page(1, PENDING_HTML + live_html(0, [bid_row(11, None)])),
+        page(2, closing),
+        page(3, live_html(9, [13])),
+        page(0, live_html(9, range(30, 20, -1)), auction_link="malformed"),
+    ]
+    data_dir = write_tables(tmp_path, auction_pages=polled * 2, bid_history=[bid(2, "stored")])
+    for _ in range(2):
+        assert sorted(values(capture.backfill_missed_bids(spark, data_dir, output))) == [
+            ("1", 0, "al", money(1), "Single Bid", None, at(0), False),
+            ("1", 10, "bo", money(11), "Single Bid", None, at(2), True),
+            ("1", 11, "cy", money(12), "Single Bid", None, at(2), True),
+        ]
+    assert Table(spark, f"{output}/repaired_bids").read().count() == 12
+
+
 def test_an_auction_row_never_precedes_its_bids(spark, awkward_dir, output):
     with stopped_before_commit("bid_history"):
         archive.archive_write(spark, awkward_dir, output)
@@ -71,6 +207,7 @@ def test_an_auction_row_never_precedes_its_bids(spark, awkward_dir, output):
     "job, table",
     [
         (archive.archive_write, "auctions"),
+        (archive.compact_archive, "auctions"),
         (archive.merge_archive_bids, "bid_quarantine"),
         (capture.collect_auctions, "auctions"),
         (capture.table_append_load, "auction"),
@@ -134,11 +271,37 @@ def test_old_and_new_auction_layouts(spark):
 
 
 def test_large_objects_give_the_same_records(spark, awkward_dir):
-    with patch.object(archive_records, "LARGE_OBJECT_BYTES", 1_000):
+    with patch.object(folders, "LARGE_OBJECT_BYTES", 1_000):
         bids = archive.archive_read_bids(spark, awkward_dir)
     assert_matches_sql(bids, "archive_read_bids", awkward_dir)
 
 
+@pytest.mark.parametrize("large", [10, 10**6])
+def test_files_are_audited_alike_whole_or_by_lines(spark, tmp_path, large):
+    names = ['"a\r\n\nb"', '"say ""hi"""', '"\n1,2,""\n"']
+    records = [RECORD.replace(",al,", f",{name},") for name in names]
+    contents = {
+        "bid_history/1 +%[x].csv": "\r\n".join([*records, "", "cut,short", RECORD]) + "\n" + RECORD,
+        "bid_history/2.csv": "",
+        "auctions/2.csv": "2,C7,x,link,al,0.1,40\r\n",
+        "Auctions/3.csv": "stray",
+    }
+    for key, text in contents.items():
+        write_file(tmp_path / key, text, at(0))
+    with patch.object(folders, "LARGE_OBJECT_BYTES", large):
+        audit = archive.archive_audit(spark, "unused", str(tmp_path))
+        bids = archive.archive_read_bids(spark, "unused", archive_dir=str(tmp_path))
+        longest = folders.read_objects(spark, str(tmp_path)).agg(F.max(F.length("csv_text")))
+    assert sorted(values(audit)) == [
+        ("Auctions/3.csv", "other", None, None, None),
+        ("auctions/2.csv", "auction", 1, 0, True),
+        ("bid_history/1 +%[x].csv", "bids", 5, 1, False),
+        ("bid_history/2.csv", "bids", 0, 0, True),
+    ]
+    assert sorted(values(bids, "bidder")) == ['\n1,2,"\n', "a\r\n\nb", "al", "al", 'say "hi"']
+    assert (longest.first()[0] < 2 * len(RECORD)) == (large == 10)
+
+
 def test_manifest_flags_ids_that_share_a_key(spark):
     auctions = frame(spark, "auction", map(auction, ["12", "1200", "123450", "123450", "a", "b"]))
     assert sorted(values(archive_records.archive_manifest(auctions))) == [

@@ -1,16 +1,20 @@
 """The archive monitor at its boundaries, worked out by hand."""
 
-import os
-from zoneinfo import ZoneInfo
-
 import pytest
 
 from bidlens.operators import monitoring
-from bidlens.plans.monitoring import freshness_check, object_ages
+from bidlens.plans.monitoring import (
+    freshness_check,
+    hour_thresholds,
+    object_ages,
+    self_tuning_monitor,
+)
+from bidlens.plans.streams import stream_freshness
 from tests.rows import at, check, stored_object
-from tests.support import frame, values, write_tables
+from tests.support import frame, values, write_file, write_tables
 
 THREE_PM = 15 * 3600
+DAY = 86_400
 
 
 @pytest.fixture
@@ -52,11 +56,7 @@ def test_a_gap_belongs_to_the_hour_of_its_later_write(written_at):
 
 
 def test_a_real_folder_can_be_monitored(spark, tmp_path):
-    file = tmp_path / "my archive" / "auctions" / "1.csv"
-    file.parent.mkdir(parents=True)
-    file.write_text("ž", encoding="utf-8")
-    written = at(10).replace(tzinfo=ZoneInfo("America/New_York")).timestamp()
-    os.utime(file, (written, written))
+    write_file(tmp_path / "my archive" / "auctions" / "1.csv", "ž", at(10))
     data_dir = write_tables(tmp_path, monitor_checks=[check(70)])
     archive_dir = str(tmp_path / "my archive")
 
@@ -65,3 +65,51 @@ def test_a_real_folder_can_be_monitored(spark, tmp_path):
     assert values(once, "age_seconds", "needs_capacity") == [(10_800, True)]
     ages = object_ages(spark, data_dir, archive_dir, clock_offset=5)
     assert values(ages) == [("auctions/1.csv", "auctions", at(10), 2, 65)]
+
+
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_empty_files_count_as_writes(spark, tmp_path, mounted, through_hadoop):
+    write_file(tmp_path / "archive" / "auctions" / "1.csv", "x", at(0))
+    write_file(tmp_path / "archive" / "bid_history" / "deep" / "2.csv", "", at(THREE_PM))
+    write_file(tmp_path / "archive" / "_staging" / "3.csv", "x", at(THREE_PM + 1))
+    data_dir = write_tables(tmp_path, monitor_checks=[check(THREE_PM + 60)])
+    folder = f"{mounted if through_hadoop else tmp_path}/archive"
+
+    assert values(freshness_check(spark, data_dir, folder), "age_seconds") == [60]
+    assert values(hour_thresholds(spark, data_dir, folder)) == [(15, THREE_PM, 1)]
+    ages = values(object_ages(spark, data_dir, folder), "object_key", "size_bytes")
+    assert sorted(ages) == [("auctions/1.csv", 1), ("bid_history/deep/2.csv", 0)]
+
+
+def test_each_day_is_judged_by_what_was_learned_before_it(spark, tmp_path):
+    # On the monitor's clock, 100 seconds behind, the first day's only gap is 50 seconds.
+    times = [100, 150, DAY + 110, DAY + 400]
+    objects = [stored_object(str(time), seconds=time) for time in times]
+    ticks = [check(70), check(DAY + 59), check(DAY + 60), check(DAY + 3600), check(2 * DAY, 4)]
+    data_dir = write_tables(tmp_path, archive_objects=objects, monitor_checks=ticks)
+    output = str(tmp_path / "out")
+    for _ in range(2):
+        verdicts = sorted(values(self_tuning_monitor(spark, data_dir, output, clock_offset=100)))
+    assert verdicts == [
+        (at(70), DAY, False, 20, False, False),
+        (at(DAY + 59), 50, True, 49, False, False),
+        (at(DAY + 60), 50, True, 50, True, True),
+        (at(DAY + 3600), DAY, False, 3300, False, False),
+        (at(2 * DAY), DAY - 40, True, DAY - 300, False, False),
+    ]
+
+    hour_thresholds(spark, data_dir, output=output, clock_offset=100)
+    limits = {"daily": [row[1] for row in verdicts], "hour": [DAY - 40] * 3 + [DAY, DAY - 40]}
+    for job in (freshness_check, stream_freshness):
+        for name, expected in limits.items():
+            settings = {"thresholds_table": f"{output}/{name}_thresholds", "clock_offset": 100}
+            judged = job(spark, data_dir, **settings).orderBy("as_of")
+            assert values(judged, "seconds_threshold") == expected
+            assert values(judged, "age_seconds") == [row[3] for row in verdicts]
+
+
+def test_the_backtest_learns_only_from_before_its_cut(spark, written_at):
+    ticks = [check(DAY - 1), check(DAY + 100), check(DAY + 3600), check(2 * DAY)]
+    writes = written_at(0, 30, DAY + 60)
+    found = monitoring.freshness_backtest(frame(spark, "monitor_checks", ticks), writes, test_days=1)
+    assert sorted(values(found)) == [(0, 2, 6939, 30, 1, 2), (1, 1, 3728, DAY, 0, 0)]

@@ -8,7 +8,7 @@ from bidlens.plans import sql
 from bidlens.plans.outputs import stored_tables
 from bidlens.plans.refresh import RELATIONS, refresh_analytics, refresh_user_summary
 from bidlens.sources.tables import SchemaMismatch
-from tests.rows import auction, bid, stored_object
+from tests.rows import auction, bid, money, stored_object
 from tests.support import (
     assert_matches_sql,
     frame,
@@ -29,7 +29,7 @@ def test_a_stopped_refresh_resumes_and_new_input_republishes(spark, tmp_path):
 
     report = refresh_analytics(spark, data_dir, str(output), database="reports")
     assert_matches_sql(report, "refresh_analytics", data_dir)
-    assert len(list(output.glob("clean_bids/commit=*"))) == 1
+    assert len(list(output.glob("clean_bids/version-*"))) == 1
     for name in set(RELATIONS) - {"date_dimension"}:
         assert_matches_sql(spark.table(name), name, data_dir)
 
@@ -67,7 +67,7 @@ def test_bidders_are_inserted_updated_and_deleted_across_a_stop(spark, tmp_path)
     earlier_copy = "1,0,newcomer,0.01,Single Bid,5,2021-03-01 00:00:02,False"
     objects = {"bid_history/1.csv": earlier_copy, "auctions/2.csv": "2,C7,x,link,winner,0.1,40"}
     write_tables(tmp_path, archive_objects=[stored_object(*entry) for entry in objects.items()])
-    with stopped_before_commit("merged_auctions"):
+    with stopped_before_commit("summarised_auctions"):
         refresh_user_summary(spark, data_dir, output)
     users = refresh_user_summary(spark, data_dir, output).orderBy("bidder")
 
@@ -77,3 +77,23 @@ def test_bidders_are_inserted_updated_and_deleted_across_a_stop(spark, tmp_path)
         ("newcomer", None, 0, True),
         ("winner", None, 40, False),
     ]
+
+
+def test_a_voucher_that_comes_or_goes_changes_the_losers_too(spark, tmp_path):
+    stored = {"auction": [auction()], "bid_history": [bid(1, "bo"), bid(2)], "archive_objects": []}
+    data_dir, output = write_tables(tmp_path, **stored), str(tmp_path / "out")
+
+    def costs():
+        users = refresh_user_summary(spark, data_dir, output)
+        return sorted(values(users, "bidder", "voucher_bid_ratio", "cost_bids_less_vouchers"))
+
+    def archive_voucher(voucher, version):
+        record = f"1,C7,x,link,al,0.1,25,{voucher},"
+        write_tables(tmp_path, archive_objects=[stored_object(f"auctions/{version}", record, version)])
+
+    archive_voucher("15", version=1)
+    assert costs() == [("al", 1.0, 0), ("bo", 1.0, 0)]
+    archive_voucher("", version=2)
+    with stopped_before_commit("merged_user_summary"):
+        costs()
+    assert costs() == [("al", 0.0, money(50)), ("bo", 0.0, money(50))]

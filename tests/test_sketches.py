@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bidlens.operators import sketches
 from bidlens.plans import bidders, sql
-from bidlens.sources.store import Table
+from bidlens.sources.store import Publication
 from tests.support import query, values
 
 
@@ -22,7 +22,7 @@ def exact(statement, data_dir):
 
 def test_distinct_bidders_from_stored_sketches(spark, data_dir, tmp_path):
     bidders.approx_item_bidders(spark, data_dir, str(tmp_path))
-    stored = Table(spark, str(tmp_path / "item_week_sketches")).read()
+    stored = Publication(spark, str(tmp_path / "item_week_sketches")).read()
     estimates = {row[1:3]: row[3] for row in values(sketches.approx_item_bidders(stored))}
     counts = exact(
         f"""SELECT item_id, date_trunc('week', retrieval_time)::DATE AS week, count(DISTINCT bidder)

@@ -2,16 +2,20 @@
 
 import random
 from pathlib import Path
-from unittest.mock import Mock, patch
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from bidlens.schemas import INT, TEXT, schema_of
-from bidlens.sources import files, scratch, store
-from bidlens.sources.store import Table
-from tests.support import stopped_before_commit, tuples, values
+from bidlens.sources import files, scratch
+from bidlens.sources.partitions import Partitioning
+from bidlens.sources.store import Publication, Table
+from tests.support import stopped_among_moves, stopped_before_commit, tuples, values
 
 SCHEMA = schema_of(key=TEXT, number=INT)
+BY_INITIAL = Partitioning("initial", lambda: F.ascii("key"))
 
 
 @pytest.fixture
@@ -21,7 +25,12 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, ["key"])
+    return Table(spark, str(tmp_path / "table"), SCHEMA, ["key"], BY_INITIAL)
+
+
+def read_in_place(folder):
+    found = pq.read_table(folder).to_pydict()
+    return sorted(zip(found["key"], found["number"]), key=repr)
 
 
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
@@ -49,62 +58,86 @@ def test_a_stopped_write_leaves_the_earlier_table(table, rows):
     assert values(table.read()) == [("a", 3)]
 
 
-def test_a_failed_check_publishes_nothing(table, rows):
-    with pytest.raises(ValueError):
-        table.replace(rows(("a", 1)), check=Mock(side_effect=ValueError))
-    assert not table.exists()
+def test_a_stop_among_the_moves_loses_and_repeats_nothing(table, rows):
+    table.replace(rows(("a", 1), ("b", 2)))
+    with stopped_among_moves("table"):
+        table.append(rows(("a", 3), ("b", 4)), "monday")
+    table.append(rows(("a", 3), ("b", 4)), "monday")
+    assert read_in_place(table.root) == [("a", 1), ("a", 3), ("b", 2), ("b", 4)]
 
 
-def test_a_writer_that_was_overtaken_does_not_commit(spark, table, rows):
-    rival = Table(spark, table.root, SCHEMA)
-    with pytest.raises(store.ConcurrentWrite):
-        table.replace(rows(("a", 1)), check=lambda _: rival.append(rows(("b", 2))))
-    assert values(table.read()) == [("b", 2)]
+def test_a_publication_changes_only_when_it_is_complete_and_checked(spark, tmp_path, rows):
+    published = Publication(spark, str(tmp_path / "report"))
+    with pytest.raises(ValueError):
+        published.replace(rows(("a", 1)), check=Mock(side_effect=ValueError))
+    assert not published.exists()
+    first = published.replace(rows(("a", 2)), "monday")
+    with stopped_before_commit("report"):
+        published.replace(rows(("a", 3)), "tuesday")
+    assert published.is_at("monday") and not published.is_at("tuesday")
+    published.replace(rows(("a", 4)))
+    assert (values(first), values(published.read())) == ([("a", 2)], [("a", 4)])
 
 
 def test_a_label_is_appended_once(table, rows):
     for label in ("monday", "tuesday", "monday"):
-        assert values(table.append(rows((label, 1)), label)) == [(label, 1)]
-    assert table.read().count() == 2
+        table.append(rows((label, 1)), label)
+    assert read_in_place(table.root) == [("monday", 1), ("tuesday", 1)]
 
 
 def test_upsert_replaces_and_deletes_whole_keys(spark, table, rows):
-    before = table.replace(rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)))
+    table.replace(rows(("a", 1), ("a", 2), ("ab", 8), ("b", 3), ("c", 4), (None, 5)))
+    before = table.lookup(rows(("a", 0), ("b", 0)).select("key"))
     table.upsert(rows(("a", 6), (None, 7)), keys=rows(("a", 0), ("b", 0), (None, 0)))
 
-    assert set(values(table.read())) == {("a", 6), ("c", 4), (None, 7)}
+    assert read_in_place(table.root) == [("a", 6), ("ab", 8), ("c", 4), (None, 7)]
     assert values(table.lookup(rows(("a", 0), ("b", 0)).select("key"))) == [("a", 6)]
-    assert [part.count() for part in table.read_split()] == [1, 2]
-    assert before.count() == table.read_initial().count() == 5
-    assert Table(spark, table.root).read().count() == 3
-    assert spark.read.parquet(table.compact()).count() == 3
-    assert len(table.superseded()) == 2
+    assert sorted(values(before, "number")) == [1, 2, 3]
+    assert set(values(Table(spark, table.root).read(), "number")) == {4, 6, 7, 8}
+
 
+def test_other_partitions_are_neither_read_nor_rewritten(table, rows):
+    table.replace(rows(("a", 1), ("b", 2)))
+    (other,) = Path(table.root).glob("initial=98/*")
+    # Deliberately corrupted for the test, so that opening it would fail.
+    other.write_text("not Parquet")
+    table.upsert(rows(("a", 3)))
+    assert values(table.lookup(rows(("a", 0)).select("key"))) == [("a", 3)]
+    assert other.read_text() == "not Parquet"
 
-def test_compaction_keeps_the_rows_and_few_folders(table, rows):
+
+def test_many_small_writes_keep_the_rows_and_few_files(table, rows):
     chance, expected = random.Random(5), []
-    with patch.object(store, "COMMITS_PER_COMPACTION", 2):
-        for number in range(13):
-            key, dropped = chance.choice("abcde"), chance.choice("abcde")
-            if chance.random() < 0.3:
-                table.append(rows((key, number)))
-            else:
-                table.upsert(rows((key, number)), keys=rows((key, 0), (dropped, 0)))
-                expected = [row for row in expected if row[0] not in (key, dropped)]
-            expected.append((key, number))
-            assert sorted(values(table.read())) == sorted(expected)
-    assert len(list(Path(table.root).glob("commit=*"))) - len(table.superseded()) <= 4
-
-
-def test_a_working_table_discards_only_what_it_wrote_itself(spark, table, rows):
-    table.replace(rows(("earlier run", 0)))
-    working = store.WorkingTable(spark, table.root, SCHEMA)
-    for number in (1, 2):
-        working.replace(rows(("this run", number)))
-        working.discard_own_superseded()
-    assert values(table.read()) == [("this run", 2)]
-    assert values(table.read_initial()) == [("earlier run", 0)]
-    assert len(list(Path(table.root).glob("commit=*"))) == 2
+    for number in range(13):
+        key, dropped = chance.choice("abcde"), chance.choice("abcde")
+        if chance.random() < 0.3:
+            table.append(rows((key, number)))
+        else:
+            table.upsert(rows((key, number)), keys=rows((key, 0), (dropped, 0)))
+            expected = [row for row in expected if row[0] not in (key, dropped)]
+        expected.append((key, number))
+        assert read_in_place(table.root) == sorted(expected, key=repr)
+    table.delete(F.col("number") < 12)
+    assert values(table.read(), "number") == [12]
+    assert sum(path.is_file() for path in Path(table.root).parent.rglob("*")) <= 5
+
+
+def test_a_table_in_a_store_that_only_hadoop_opens(spark, mounted, tmp_path, rows):
+    table = Table(spark, f"{mounted}/table", SCHEMA, ["key"], BY_INITIAL)
+    table.replace(rows(("a", 1), ("ab", 2)))
+    table.upsert(rows(("a", 3)))
+    assert sorted(values(table.read())) == read_in_place(tmp_path / "table") == [("a", 3), ("ab", 2)]
+
+
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    seen = []
+
+    def double(numbers):
+        seen.extend(numbers.inputFiles())
+        return numbers.select((2 * F.col("id")).alias("id"))
+
+    assert values(scratch.iterate(spark.range(1, 2), double, 3), "id") == [8]
+    assert seen and not any(Path(file.removeprefix("file://")).exists() for file in seen)
 
 
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):

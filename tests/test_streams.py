@@ -1,27 +1,49 @@
 """Streams give the batch answer whatever the batch boundaries, order, repeats and restarts."""
 
+import os
 from pathlib import Path
 from threading import Lock
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bidlens.plans import sql, streams
-from bidlens.sources import store
 from bidlens.sources.archive import SinkSettings
+from bidlens.sources.store import Table
+from bidlens.streaming.bids import BidRates
 from bidlens.streaming.captures import AbandonedCaptures, ArchiveCollector, BidCapture
 from bidlens.streaming.job import StreamJob
+from bidlens.streaming.links import LinkAdmission
 from tests import awkward
-from tests.rows import at, ended_html, event, link, live_html, money, page
+from tests.rows import (
+    at,
+    auction,
+    bid,
+    bid_row,
+    card,
+    check,
+    ended_html,
+    event,
+    href,
+    link,
+    listing,
+    live_html,
+    money,
+    page,
+    stored_object,
+)
 from tests.support import (
     Stopped,
+    assert_matches_sql,
     assert_same_rows,
     frame,
     query,
     run_side_by_side,
     stopped_before_commit,
     values,
+    write_file,
     write_tables,
 )
 
@@ -33,6 +55,10 @@ INPUTS = {
     "stream_abandoned_captures": ["auction_pages"],
     "stream_watchlist": ["listing_pages"],
     "stream_link_admission": ["link_events"],
+    "stream_queue_throughput": ["link_events"],
+    "stream_stalled_watches": ["link_events"],
+    "stream_auction_board": ["auction_pages"],
+    "stream_archive_sync": ["archive_objects"],
     "stream_clean_bids": ["bid_history"],
     "stream_bid_rates": ["bid_history"],
     "stream_winning_bids": ["auction", "bid_history"],
@@ -62,6 +88,8 @@ def interrupted(spark, tmp_path_factory):
         def deliver(part):
             return write_tables(folder / name, **{t: tables[t][part::3] for t in INPUTS[name]})
 
+        standing = {t: tables[t] for t in ("auction", "bid_history") if t not in INPUTS[name]}
+        write_tables(folder / name, **standing)
         job, data_dir, output = getattr(streams, name), deliver(0), str(folder / f"{name}_out")
         with pytest.raises(StreamingQueryException, match="Stopped"):
             job(spark, data_dir, output)
@@ -71,8 +99,7 @@ def interrupted(spark, tmp_path_factory):
         assert Path(output, "checkpoint", "commits", "2").exists()
         return result
 
-    frequent_compaction = patch.object(store, "COMMITS_PER_COMPACTION", 3)
-    with frequent_compaction, patch.object(StreamJob, "process", process_and_stop_once):
+    with patch.object(StreamJob, "process", process_and_stop_once):
         return run_side_by_side(run, INPUTS)
 
 
@@ -103,33 +130,172 @@ def test_a_better_copy_from_a_new_file_moves_to_its_own_date(spark, tmp_path):
         ("1", 0, at(days=0).date()),
         ("2", 0, at(days=1).date()),
     ]
-    assert list(tmp_path.glob("out/bids/commit=*/bid_date=2021-03-01"))
+    assert list(tmp_path.glob("out/bids/*/bid_date=2021-03-01"))
+
+
+@pytest.mark.parametrize("name", ["stream_queue_throughput", "stream_stalled_watches"])
+def test_a_backlog_in_interleaved_files_loses_no_event(spark, data_root, tmp_path, name):
+    events = pq.read_table(data_root / "sf0.01" / "link_events.parquet").to_pylist()
+    for part in range(4):
+        data_dir = write_tables(tmp_path, link_events=events[part::4])
+    assert_matches_sql(getattr(streams, name)(spark, data_dir, files_per_batch=1), name, data_dir)
+
+
+def test_a_winner_is_confirmed_by_a_file_dated_a_month_back(spark, tmp_path):
+    def verdicts():
+        found = streams.stream_winning_bids(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted(values(found, "auction_id", "status", "bid_time"))
+
+    lots = [auction(1), auction(2), auction(3, winner="No Winner")]
+    write_tables(tmp_path, auction=lots, bid_history=[bid(9), bid(10, None, auction_id="2")])
+    assert verdicts() == [("1", "not_captured", None), ("2", "mismatch", at(10))]
+    write_tables(tmp_path, bid_history=[bid(10), bid(10, "bo", seconds=7)])
+    restored = tmp_path / "bid_history.parquet" / "part-1.parquet"
+    os.utime(restored, (0, restored.stat().st_mtime - 30 * DAY))
+    assert verdicts() == [("1", "confirmed", at(7)), ("2", "mismatch", at(10))]
+
+
+def test_rewritten_empty_and_back_dated_files_reach_every_follower(spark, tmp_path):
+    stored = [bid(1, auction_id=name) for name in "123"]
+    tables = {"auction": [auction(2), auction(3)], "bid_history": stored}
+    data_dir = write_tables(tmp_path, monitor_checks=[check(100)], **tables)
+
+    def write(number, prices, seconds):
+        records = "".join(f"{number},0,al,{price},,,2021-03-01 00:00:00,False\n" for price in prices)
+        write_file(tmp_path / "archive" / "bid_history" / f"{number}.csv", records, at(seconds))
+
+    def follow(name):
+        job, folder = getattr(streams, f"stream_{name}"), str(tmp_path / "archive")
+        found = job(spark, data_dir, str(tmp_path / name), archive_dir=folder, files_per_batch=2)
+        return sorted(values(found, *shown[name]))
+
+    def all_three():
+        return [outcome.result() for outcome in run_side_by_side(follow, shown).values()]
+
+    shown = {
+        "archive_ingest": ["auction_id", "price"],
+        "archive_sync": ["auction_id", "auction_rows", "sum_price"],
+        "freshness": ["age_seconds"],
+    }
+    write(1, [1, "bad"], 10)
+    assert all_three() == [[("1", 1)], [("1", 0, 1), ("2", 1, money(1)), ("3", 1, money(1))], [90]]
+    assert Table(spark, str(tmp_path / "archive_sync" / "quarantine")).read().count() == 1
+    write(1, [2, 2], 20)
+    write(2, [], 30)
+    write(4, [5], -30 * DAY)
+    assert all_three() == [
+        [("1", 1), ("1", 2), ("4", 5)],
+        [("1", 0, 4), ("2", 1, None), ("3", 1, money(1)), ("4", 0, 5)],
+        [70],
+    ]
+    assert Table(spark, str(tmp_path / "archive_sync" / "quarantine")).read().isEmpty()
+
+
+def test_an_older_write_of_a_key_does_not_undo_a_newer_one(spark, tmp_path):
+    for times in ([5, 3, 5], [4]):
+        writes = [stored_object("auctions/1.csv", f"1,C7,x,link,al,1,{time}", time) for time in times]
+        data_dir = write_tables(tmp_path, archive_objects=writes, auction=[], bid_history=[])
+        mirrored = streams.stream_archive_sync(spark, data_dir, str(tmp_path / "out"))
+        assert values(mirrored, "auction_rows", "max_actual_price") == [(1, 5)]
+
+
+def test_the_watchlist_spans_every_offer_of_a_link(spark, tmp_path):
+    offers = [("$0.02", 700), ("$9.00", 30), ("$20.00", 5)]
+    listings = [listing(cycle, [card(href(1), *offer)]) for cycle, offer in enumerate(offers, 1)]
+    found = streams.stream_watchlist(spark, write_tables(tmp_path, listing_pages=listings * 2))
+    assert values(found) == [(link(1), at(60), at(120), 30, 9)]
+
+
+def test_a_live_page_that_arrives_after_the_close_joins_its_auction(spark, tmp_path):
+    def closed(*pages):
+        data_dir = write_tables(tmp_path, auction_pages=pages)
+        found = streams.stream_auction_close(spark, data_dir, str(tmp_path / "out"))
+        return values(found, "winner", "closed_at", "count_bids", "bids.price")
+
+    assert closed(page(1, ended_html("bo")), page(0, live_html(9, [1]), 2)) == [("bo", at(1), 0, [])]
+    late = [page(0, live_html(9, [2, 1])), page(2, live_html(9, [3]))]
+    assert closed(*late) == [("bo", at(1), 2, [money(1), money(2)])]
+
+
+def test_the_board_follows_a_running_auction(spark, tmp_path):
+    def board(*pages):
+        data_dir = write_tables(tmp_path, auction_pages=pages)
+        streams.stream_auction_board(spark, data_dir, str(tmp_path / "out"))
+        return values(spark.table("auction_board").drop("auction_id", "item_id"))
+
+    past = [auction(number, win_price=money(cents)) for number, cents in enumerate([2, 9, 3, 4, 9])]
+    regular = [bid(1, "bo", number, auction_id=str(number)) for number in range(10, 30)]
+    write_tables(tmp_path, auction=[*past, auction(7, winner=None)], bid_history=regular)
+    assert board(page(0, live_html(9, [2]))) == [(money(2), "al", 1, 0, False, 4, 0.75)]
+    other_watch = [page(0, live_html(9, [bid_row(4, "bo")]), 2), page(1, ended_html(), 2)]
+    assert board(*other_watch) == [(money(4), "bo", 2, 1, True, 4, 0.25)]
+
+
+def test_after_three_weeks_state_holds_only_recent_rows_and_summaries(spark, tmp_path):
+    def pages_on(day):
+        """One watch that closes, one that closes but loses a page, and one that is abandoned."""
+        live, ended = live_html(9, [2, 1]), ended_html()
+        polls = [(1, 0, live), (1, 1, ended), (2, 0, live), (2, 2, ended), (3, 0, live)]
+        return [page(seq, html, watch, str(day), day * DAY + seq) for watch, seq, html in polls]
+
+    def events_on(day):
+        kinds = ["seen", "completed", "seen", "seen"][: 2 + day % 3]
+        return [event(10 * day + n, kind, ts=at(n, days=day)) for n, kind in enumerate(kinds)]
+
+    def bids_on(day):
+        return [bid(day + 1, seconds=day * DAY), bid(99, "late", seconds=(day - 2) * DAY + 60)]
+
+    cases = {
+        "stream_bid_capture": (BidCapture, "auction_pages", pages_on),
+        "stream_link_admission": (LinkAdmission, "link_events", events_on),
+        "stream_bid_rates": (BidRates, "bid_history", bids_on),
+    }
+
+    def run(name):
+        build, table, rows_on = cases[name]
+        job = build(spark, str(tmp_path / name), Mock(side_effect=AssertionError("input read again")))
+        data_dir = write_tables(tmp_path / f"{name}_input", link_events=[])
+        for day in range(21):
+            job.process(frame(spark, table, rows_on(day)))
+            write_tables(data_dir, **{table: rows_on(day)})
+        assert_matches_sql(job.result(), name, data_dir)
+        return {path.name: len(pq.read_table(path)) for path in Path(job.root).glob("state/[!_.]*")}
+
+    assert {name: outcome.result() for name, outcome in run_side_by_side(run, cases).items()} == {
+        "stream_bid_capture": {"released": 60, "open_pages": 5},
+        "stream_link_admission": {"last_settled": 1, "recent_events": 7},
+        "stream_bid_rates": {"minutes": 4},
+    }
 
 
 def feed(job, *pages):
     job.process(frame(job.spark, "auction_pages", pages))
 
 
-def test_closed_and_silent_captures_leave_the_open_state(spark, tmp_path):
-    job = BidCapture(spark, str(tmp_path))
+def test_a_released_capture_is_rebuilt_from_the_input_or_its_page_set_aside(spark, tmp_path):
     closed = [page(0, live_html(9, [1]), 1), page(1, ended_html(), 1)]
     silent, active = page(1, live_html(8, [3]), 2), page(0, live_html(7), 3, seconds=2 * DAY)
-    feed(job, *closed, silent, active)
+    expired = page(1, live_html(8, [5]), 4)
+    job = BidCapture(spark, str(tmp_path), lambda: frame(spark, "auction_pages", [silent]))
+    feed(job, *closed, silent, active, expired)
     assert values(job.open_pages.read(), "capture_id") == [3]
 
-    feed(job, page(2, live_html(6, [2]), 1), page(0, live_html(4, [2]), 2))
+    feed(job, page(2, live_html(6, [2]), 1), *(page(0, live_html(4, [2]), n) for n in (2, 4)))
     bids = job.result().orderBy("capture_id", "price")
     assert values(bids, "capture_id", "bid_number", "price", "seconds_remaining") == [
         (1, 0, money(1), None),
         (2, 0, money(2), None),
         (2, 1, money(3), 4),
+        (4, 0, money(5), None),
     ]
+    assert values(job.open_pages.read(), "capture_id") == [3]
+    assert values(job.late_pages.read(), "capture_id", "snapshot_seq") == [(4, 0)]
 
 
 def test_a_late_page_can_hand_an_auction_back_to_another_capture(spark, tmp_path):
     sinks = SinkSettings(str(tmp_path / "csv"), str(tmp_path / "archive"), csv_active=False)
-    job = ArchiveCollector(spark, str(tmp_path), sinks)
     first = [page(0, live_html(9, [1]), 1), page(1, ended_html("al"), 1)]
+    job = ArchiveCollector(spark, str(tmp_path), lambda: frame(spark, "auction_pages", first), sinks)
     feed(job, *first, page(0, live_html(9, [3, 2]), 2), page(5, ended_html("bo"), 2))
     assert values(job.result(), "winner", "archive_bids") == [("bo", 2)]
 
@@ -139,6 +305,8 @@ def test_a_late_page_can_hand_an_auction_back_to_another_capture(spark, tmp_path
     feed(job, unusable_close)
     assert values(job.result(), "winner", "archive_bids") == [("al", 1)]
     assert not (tmp_path / "csv").exists()
+    kept = {path.name for path in tmp_path.glob("state/[!_.]*")}
+    assert kept == {"open_pages", "released", "outcomes"}
 
 
 def test_a_capture_is_abandoned_after_a_day_until_its_close_arrives(spark, tmp_path):
@@ -151,7 +319,7 @@ def test_a_capture_is_abandoned_after_a_day_until_its_close_arrives(spark, tmp_p
     assert job.result().isEmpty()
 
 
-def test_throughput_remembers_events_across_a_restart(spark, tmp_path, caplog):
+def test_throughput_remembers_events_across_a_restart(spark, tmp_path):
     def run(*events):
         data_dir = write_tables(tmp_path, link_events=events)
         return streams.stream_queue_throughput(spark, data_dir, str(tmp_path / "out"))
@@ -160,8 +328,11 @@ def test_throughput_remembers_events_across_a_restart(spark, tmp_path, caplog):
     hour = at(days=13, hours=2)
     run(event(1, "seen", ts=hour), event(5, "completed", ts=at(days=14, hours=2)))
     hours = run(event(1, "seen", ts=hour), event(2, "started", ts=hour), event(0, "seen", ts=at(0)))
-    assert sorted(values(hours)) == [(1, hour, 1, 1, 0), (1, at(days=14, hours=2), 0, 0, 1)]
-    assert "1 rows came too late" in caplog.text
+    assert sorted(values(hours)) == [
+        (1, at(0), 1, 0, 0),
+        (1, hour, 1, 1, 0),
+        (1, at(days=14, hours=2), 0, 0, 1),
+    ]
 
 
 def test_a_stalled_watch_is_reported_once_no_completion_can_arrive(spark, tmp_path):
@@ -175,3 +346,4 @@ def test_a_stalled_watch_is_reported_once_no_completion_can_arrive(spark, tmp_pa
     assert run(event(0, "started", 1), event(0, "started", 1), *just_in_time, *recent) == [link(1)]
     late_completion = event(5, "completed", 3, ts=at(days=2, hours=1))
     assert run(event(6, "started", 6, ts=at(days=4)), late_completion) == [link(1), link(4)]
+    assert run(event(7, "completed", 1, ts=at(hours=3))) == [link(4)]
