@@ -59,20 +59,20 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Job) -> N
     result.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser with one command for every job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser with one command for each of ``jobs``, by default those on auctions."""
     parser = argparse.ArgumentParser(
         prog="bidlens", description="Analyse pay-per-bid auctions.", fromfile_prefix_chars="@"
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**all_jobs(), "sql": query_output}.items():
+    for name, job in (jobs or {**all_jobs(), "sql": query_output}).items():
         _add_command(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then save or print its result."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(jobs).parse_args(arguments))
     job, save, file_format, show = (settings.pop(key) for key in ("job", "save", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("bidlens").setLevel(logging.INFO)

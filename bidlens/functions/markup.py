@@ -93,7 +93,7 @@ class _Layout:
         return [starts[-1] for name in names if (starts := self._opened_as.get(name))]
 
     def _close(self, names: set[str], at: int, scope: Iterable[str] = ("table",)) -> None:
-        """End the open ``names`` of the innermost ``scope``, with all that is still open in them."""
+        """End the open ``names`` of the innermost ``scope``, with all still open in them."""
         floor = max(self._innermost(scope), default=0)
         if starts := [start for start in self._innermost(names) if start >= floor]:
             self._end_from(min(starts) if names <= _TABLE_PARTS else max(starts), at)
@@ -138,8 +138,8 @@ class _Layout:
 def _locate_fields(tags: tuple[str | None, ...]) -> tuple[dict, dict, list[list[slice]]]:
     """The flags of an auction page, the elements that hold its texts, and its bid cells."""
     page = _Layout(tags)
-    tables = (one for one in page.find(id="bid-history") if page.attribute(one, "id") == "bid-history")
-    table = next(tables, None)
+    named = page.find(id="bid-history")
+    table = next((one for one in named if page.attribute(one, "id") == "bid-history"), None)
     rows = [list(page.find("td", row)) for row in page.find("tr", table)] if table else []
     lock = page.first("div", class_="tooltip-bottom locked big", style="display: block;")
     flags, elements = {"is_locked": lock is not None}, {}
@@ -163,7 +163,7 @@ AUCTION_PAGE_FIELDS = (
 )
 
 
-def read_auction_pages(pages: Iterable[str], max_rows: int) -> Iterator[dict]:
+def read_auction_pages(pages: Iterable[str], max_rows: int | None) -> Iterator[dict]:
     """The lock and bid cells of each page, with a closing one's outcome or a live one's timer.
 
     Successive polls mostly differ in their text alone, so each sequence of tags is searched once.

@@ -83,8 +83,8 @@ def date_dimension(
 
 def bid_calendar(bids: DataFrame, padded: bool = True) -> DataFrame:
     """The calendar rows of the dates with bids and their number, to be cut by any attribute."""
-    counts = bids.groupBy(date_of("retrieval_time").alias("day")).count()
-    return counts.select(*calendar_columns(F.col("day"), padded), F.col("count").alias("count_bids"))
+    counts = bids.groupBy(date_of("retrieval_time").alias("day")).agg(F.count("*").alias("n"))
+    return counts.select(*calendar_columns(F.col("day"), padded), F.col("n").alias("count_bids"))
 
 
 def daily_activity(bids: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -118,5 +118,5 @@ def bidder_strength(auctions: DataFrame, bids: DataFrame, iterations: int = 20)
         contests = numbered.drop(side).withColumnRenamed("node", side)
     contests = materialize(contests)
     ratings = nodes.select("node", F.lit(1.0).alias("strength"))
-    ratings = iterate(ratings, lambda latest: _next_strengths(contests, latest), iterations)
+    ratings = iterate(ratings, [lambda latest: _next_strengths(contests, latest)] * iterations)
     return nodes.join(ratings, "node").drop("node")

@@ -58,7 +58,7 @@ def per_key(
     includes the key reuses that partitioning. Hot keys are set apart for ``hot_work``, by default
     ``work`` itself, which must not put a whole key into one task.
 
-    The keys are counted once beforehand, so ``rows`` should be stored rather than costly to compute.
+    The keys are counted first, so ``rows`` should be stored rather than costly to compute.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot_keys = sizes.where(F.col("_rows") > HOT_KEY_ROWS).select(*keys)
@@ -67,7 +67,7 @@ def per_key(
         return work(rows.repartition(*keys))
     log.info("Setting %d or more hot values of %s apart", len(found), ", ".join(keys))
     if len(found) <= BROADCAST_KEYS:
-        listed = pa.Table.from_pylist([key.asDict() for key in found], to_arrow_schema(hot_keys.schema))
+        listed = pa.table([*map(list, zip(*found))], schema=to_arrow_schema(hot_keys.schema))
         hot_keys = F.broadcast(rows.sparkSession.createDataFrame(listed, hot_keys.schema))
     else:
         hot_keys = materialize(hot_keys)

@@ -79,12 +79,13 @@ def compact_archive(
     beside its auction's row if there is one, and a row for every auction without bids.
     """
     output = output_folder(spark, output)
-    objects, compacted = objects_in(spark, data_dir, archive_dir), Archive(spark, f"{output}/archive")
+    objects = objects_in(spark, data_dir, archive_dir)
     bids, auctions = concurrently(
         spark,
         lambda: outputs.accepted_bids(objects, output),
         lambda: outputs.accepted_auctions(objects, output),
     )
+    compacted = Archive(spark, f"{output}/archive")
     compacted.bids.replace(bids.select(BID_HISTORY.names).distinct())
     compacted.auctions.replace(archive_records.latest_versions(auctions))
     bids, auctions = compacted.bids.declare(bids_table), compacted.auctions.declare(auctions_table)

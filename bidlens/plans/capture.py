@@ -26,6 +26,8 @@ from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
 from bidlens.sources.tables import read_table
 
+_LOADED_FILES = schema_of(file=TEXT, load_no=INT)
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "auction_pages")
@@ -170,7 +172,7 @@ def table_append_load(spark: SparkSession, data_dir: str, output: str | None = N
         return table.or_create(lambda: read_table(spark, data_dir, name))
 
     stored_bids, stored_auctions = target("bid_history"), target("auction")
-    loads = Table(spark, f"{output}/loaded_files", schema_of(file=TEXT, load_no=INT), ["file"], WHOLE)
+    loads = Table(spark, f"{output}/loaded_files", _LOADED_FILES, ["file"], WHOLE)
     polled = _pages(spark, data_dir).withColumn("file", F.col("_metadata.file_path"))
 
     def apply(number: int) -> tuple[DataFrame, DataFrame]:
@@ -181,7 +183,7 @@ def table_append_load(spark: SparkSession, data_dir: str, output: str | None = N
         return outcomes, bids
 
     latest = loads.read().agg(F.max("load_no")).first()[0] or 0
-    new_files = materialize(polled.select("file").distinct().join(loads.read(), "file", "left_anti"))
+    new_files = materialize(polled.select("file").distinct().join(loads.read(), "file", "anti"))
     if not new_files.isEmpty():
         if latest and not stored_auctions.has_load(f"load {latest}"):
             apply(latest)

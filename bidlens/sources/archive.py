@@ -51,7 +51,7 @@ class CsvTable(Table):
             options = {**_DIALECT, "recursiveFileLookup": "true"}
             catalog.createTable(name, location, "csv", self.schema, **options)
         elif catalog.getTable(name).tableType == "EXTERNAL":
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {location!r}", {"name": name})
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location!r}", [name])
         else:
             raise ValueError(f"{name} exists and is not an external table")
         catalog.refreshTable(name)

@@ -69,7 +69,8 @@ def move_over(spark: SparkSession, source: str, target: str) -> None:
         hadoop = spark._jvm.org.apache.hadoop.fs
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(old, new, options)
         return
     if not system.rename(old, new):
         raise OSError(f"Could not move {source} to {target}")

@@ -11,18 +11,17 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bidlens.operators.ordering import BlockedOrdering, sum_of
+from bidlens.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from bidlens.sources import files
 from bidlens.sources.scratch import materialize
 
 # Above this size an object is never one task's work, and a file is never held as one string.
 LARGE_OBJECT_BYTES = 4 * 2**20
 
-_ENTRIES = "object_key string, is_file boolean, micros long, size_bytes long"
-_ARROW_ENTRIES = pa.schema(
-    {"object_key": pa.string(), "is_file": pa.bool_(), "micros": pa.int64(), "size_bytes": pa.int64()}
-)
+_ENTRIES = schema_of(object_key=TEXT, is_file=FLAG, millis=LONG, size_bytes=LONG)
 
 
 def _entries_by_executors(spark: SparkSession, store: fs.FileSystem, root: str) -> DataFrame:
@@ -35,10 +34,10 @@ def _entries_by_executors(spark: SparkSession, store: fs.FileSystem, root: str)
             columns = [
                 [entry.path[len(root) + 1 :] for entry in shown],
                 [entry.is_file for entry in shown],
-                [(entry.mtime_ns or 0) // 1_000_000 * 1000 for entry in shown],
+                [(entry.mtime_ns or 0) // 1_000_000 for entry in shown],
                 [entry.size for entry in shown],
             ]
-            yield pa.record_batch(columns, _ARROW_ENTRIES)
+            yield pa.record_batch(columns, to_arrow_schema(_ENTRIES))
 
     levels, folders = [], spark.range(0, 1, 1, 1).select(F.lit("").alias("object_key"))
     while not levels or not folders.isEmpty():
@@ -54,7 +53,7 @@ def _entries_by_hadoop(spark: SparkSession, root: str) -> DataFrame:
     for key in files.walk(spark, root):
         system, path = files.locate(spark, f"{root}/{key}")
         status = system.getFileStatus(path)
-        rows.append((key, True, status.getModificationTime() * 1000, status.getLen()))
+        rows.append((key, True, status.getModificationTime(), status.getLen()))
     return spark.createDataFrame(rows, _ENTRIES)
 
 
@@ -71,7 +70,7 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
         entries = _entries_by_hadoop(spark, root)
     else:
         entries = _entries_by_executors(spark, store, path)
-    modified = F.timestamp_micros("micros").cast("timestamp_ntz").alias("last_modified")
+    modified = F.timestamp_millis("millis").cast(TIME).alias("last_modified")
     return entries.where("is_file").select("object_key", modified, "size_bytes")
 
 
@@ -109,7 +108,7 @@ def read_objects(spark: SparkSession, folder: str, only: DataFrame | None = None
 
     def identity(path: Column, modified: str) -> list[Column]:
         key = F.regexp_replace(path, "^file:///", "file:/").substr(len(root) + 2, 2**30)
-        return [key.alias("object_key"), F.col(modified).cast("timestamp_ntz").alias("last_modified")]
+        return [key.alias("object_key"), F.col(modified).cast(TIME).alias("last_modified")]
 
     size = F.col("size_bytes")
     empty = listing.where(size == 0).select(
@@ -118,7 +117,8 @@ def read_objects(spark: SparkSession, folder: str, only: DataFrame | None = None
     small = (
         spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         .where(F.col("length").between(1, LARGE_OBJECT_BYTES))
-        .select(*identity(F.col("path"), "modificationTime"), F.lit(0), F.col("content").cast("string"))
+        .select(*identity(F.col("path"), "modificationTime"), F.lit(0), "content")
+        .withColumn("content", F.col("content").cast(TEXT))
     )
     if listing.where(size > LARGE_OBJECT_BYTES).isEmpty():
         return empty.union(small)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -57,10 +57,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return _store(rows, spark or rows.sparkSession)[0]
 
 
-def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` again and again, storing each result and freeing the one before it."""
+def iterate(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply ``steps`` in turn, storing each result and freeing the one before it."""
     spark, previous = rows.sparkSession, None
-    for _ in range(times):
+    for step in steps:
         rows, folder = _store(step(rows), spark)
         if previous:
             _discard(spark, previous)

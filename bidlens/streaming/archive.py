@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from bidlens.operators import archive_records
 from bidlens.operators.archive_records import bid_records, invalid, valid
 from bidlens.operators.merging import merge_bids
-from bidlens.operators.monitoring import HOURLY_THRESHOLDS, Thresholds, freshness_check, local_writes
-from bidlens.operators.skew import attach, first_by
+from bidlens.operators.monitoring import (
+    HOURLY_THRESHOLDS,
+    Thresholds,
+    freshness_check,
+    local_writes,
+)
+from bidlens.operators.skew import first_by
 from bidlens.schemas import (
     AUCTION,
     BID_HISTORY,
@@ -77,8 +82,8 @@ class ArchiveIngest(ObjectJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema, by = schema_of(BID_HISTORY, bid_date=DATE), replace(BY_AUCTION, then_by=("bid_date",))
-        self.bids = self.table("bids", schema, ["auction_id"], by)
+        by = replace(BY_AUCTION, then_by=("bid_date",))
+        self.bids = self.table("bids", schema_of(BID_HISTORY, bid_date=DATE), ["auction_id"], by)
         self.quarantine = self.table("quarantine", REJECTED_RECORDS, _KEY, BY_OBJECT)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -108,8 +113,9 @@ class ArchiveMirror(ObjectJob):
     def start_from(self, auctions: DataFrame, bids: DataFrame) -> None:
         """Fill the tables with an earlier load, under the keys that the archive gave it."""
         keys = materialize(archive_records.archive_manifest(auctions).dropna())
-        for table, rows, key in ((self.bids, bids, "bids_key"), (self.auctions, auctions, "auction_key")):
-            table.replace(rows.join(keys, "auction_id").withColumnRenamed(key, "object_key"))
+        self.bids.replace(bids.join(keys, "auction_id").withColumnRenamed("bids_key", "object_key"))
+        keyed = auctions.join(keys, "auction_id").withColumnRenamed("auction_key", "object_key")
+        self.auctions.replace(keyed)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         latest_first = [F.desc("last_modified"), F.xxhash64("csv_text")]

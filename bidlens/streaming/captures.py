@@ -108,7 +108,7 @@ class CaptureJob(StreamJob):
         )
         lost = materialize(_without(lapsed, intact))
         if count := lost.count():
-            log.warning("Pages of %d captures came too late and are in %s", count, self.late_pages.root)
+            log.warning("Late pages of %d captures are in %s", count, self.late_pages.root)
             self.late_pages.upsert(of_captures(arrived, lost))
         return _without(arrived.union(recalled), lost)
 
@@ -129,7 +129,8 @@ class CaptureJob(StreamJob):
         )
         # Summaries first, so that after a stop no capture is without both.
         self.released.upsert(leaving)
-        self.open_pages.upsert(_without(pages, leaving), captures.union(leaving.select(CAPTURE_KEY)))
+        changed = captures.union(leaving.select(CAPTURE_KEY))
+        self.open_pages.upsert(_without(pages, leaving), changed)
         return leaving
 
 

@@ -86,8 +86,9 @@ class LinkAdmission(StreamJob):
     def _admit(self, arrived: DataFrame, links: DataFrame) -> None:
         settled, events = self.settled.lookup(links), arrived.union(self.recent.lookup(links))
         marks = settled.select(*QUEUE_KEY, F.col("event_seq").alias("settled_seq"))
-        is_settled = (F.col("event_seq") <= F.col("settled_seq")).eqNullSafe(True)
-        unsettled = attach(arrived, marks, QUEUE_KEY).where(F.col("event_seq") < F.col("settled_seq"))
+        seq, settled_seq = F.col("event_seq"), F.col("settled_seq")
+        is_settled = (seq <= settled_seq).eqNullSafe(True)
+        unsettled = attach(arrived, marks, QUEUE_KEY).where(seq < settled_seq)
         if not unsettled.isEmpty():
             unsettled = materialize(unsettled.select(QUEUE_KEY).distinct())
             events = materialize(events.union(_of_links(self.reduce(self.history()), unsettled)))

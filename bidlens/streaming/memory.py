@@ -76,8 +76,9 @@ class RecentLog:
         forgotten = wanted.where(F.col("since") < start)
         if forgotten.isEmpty():
             return rows
-        older, keys = self.recall(time_literal(forgotten, F.min("since")), start), forgotten.drop("since")
-        return rows.unionByName(attach(older, keys.distinct(), keys.columns, "left_semi"))
+        older = self.recall(time_literal(forgotten, F.min("since")), start)
+        keys = forgotten.drop("since").distinct()
+        return rows.unionByName(attach(older, keys, keys.columns, "left_semi"))
 
     def add(self, rows: DataFrame) -> None:
         """Log ``rows``, and let go of those that they have made old."""

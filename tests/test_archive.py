@@ -96,7 +96,7 @@ def test_any_reader_sees_each_bid_once_after_reruns_and_a_stop(spark, tmp_path,
 
     write("first", a1=[1, 2], a2=[1], a1000001=[1], a2000001=[1], a3000001=[1])
     (untouched,) = Path(output).glob("archive/bid_history/auction_range=3/*")
-    written = untouched.stat()
+    written = untouched.stat().st_mtime_ns
     with stopped_among_moves("bid_history"):
         write("stopped", a1=[5], a1000001=[6], a2000001=[])
     for name in ("resumed", "repeated"):
@@ -108,7 +108,7 @@ def test_any_reader_sees_each_bid_once_after_reruns_and_a_stop(spark, tmp_path,
     assert len(records_below(f"{output}/archive/auctions")) == 5
     bids = archive.archive_read_bids(spark, "unused", archive_dir=f"{output}/archive")
     assert sorted(values(bids, "auction_id", F.col("price").cast("string"))) == expected
-    assert (untouched.stat().st_ino, untouched.stat().st_mtime) == (written.st_ino, written.st_mtime)
+    assert untouched.stat().st_mtime_ns == written
 
 
 def test_a_very_long_auction_stays_consecutive_across_files(spark, output):

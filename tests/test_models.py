@@ -155,7 +155,7 @@ def test_final_bid_model_ranks_and_is_calibrated(history):
 def test_final_bid_model_sees_neither_the_outcome_nor_later_bids(history):
     auctions, bids = history
     scored = materialize(forecasts.final_bid_model(auctions, bids))
-    held_out = F.col("auction_id").isin(values(scored.select("auction_id").distinct(), "auction_id"))
+    held_out = F.col("auction_id").isin(set(values(scored, "auction_id")))
     is_later = held_out & (F.col("price") > money(3))
     outcomes = {"win_price": money(2), "winner": "someone else"}
     altered = auctions.withColumns(

@@ -110,6 +110,6 @@ def test_each_day_is_judged_by_what_was_learned_before_it(spark, tmp_path):
 
 def test_the_backtest_learns_only_from_before_its_cut(spark, written_at):
     ticks = [check(DAY - 1), check(DAY + 100), check(DAY + 3600), check(2 * DAY)]
-    writes = written_at(0, 30, DAY + 60)
-    found = monitoring.freshness_backtest(frame(spark, "monitor_checks", ticks), writes, test_days=1)
+    checks, writes = frame(spark, "monitor_checks", ticks), written_at(0, 30, DAY + 60)
+    found = monitoring.freshness_backtest(checks, writes, test_days=1)
     assert sorted(values(found)) == [(0, 2, 6939, 30, 1, 2), (1, 1, 3728, DAY, 0, 0)]

@@ -88,8 +88,8 @@ def test_a_voucher_that_comes_or_goes_changes_the_losers_too(spark, tmp_path):
         return sorted(values(users, "bidder", "voucher_bid_ratio", "cost_bids_less_vouchers"))
 
     def archive_voucher(voucher, version):
-        record = f"1,C7,x,link,al,0.1,25,{voucher},"
-        write_tables(tmp_path, archive_objects=[stored_object(f"auctions/{version}", record, version)])
+        written = stored_object(f"auctions/{version}", f"1,C7,x,link,al,0.1,25,{voucher},", version)
+        write_tables(tmp_path, archive_objects=[written])
 
     archive_voucher("15", version=1)
     assert costs() == [("al", 1.0, 0), ("bo", 1.0, 0)]

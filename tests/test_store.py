@@ -126,7 +126,8 @@ def test_a_table_in_a_store_that_only_hadoop_opens(spark, mounted, tmp_path, row
     table = Table(spark, f"{mounted}/table", SCHEMA, ["key"], BY_INITIAL)
     table.replace(rows(("a", 1), ("ab", 2)))
     table.upsert(rows(("a", 3)))
-    assert sorted(values(table.read())) == read_in_place(tmp_path / "table") == [("a", 3), ("ab", 2)]
+    assert sorted(values(table.read())) == [("a", 3), ("ab", 2)]
+    assert read_in_place(tmp_path / "table") == [("a", 3), ("ab", 2)]
 
 
 def test_an_iteration_keeps_only_its_latest_step(spark):
@@ -136,7 +137,7 @@ def test_an_iteration_keeps_only_its_latest_step(spark):
         seen.extend(numbers.inputFiles())
         return numbers.select((2 * F.col("id")).alias("id"))
 
-    assert values(scratch.iterate(spark.range(1, 2), double, 3), "id") == [8]
+    assert values(scratch.iterate(spark.range(1, 2), [double] * 3), "id") == [8]
     assert seen and not any(Path(file.removeprefix("file://")).exists() for file in seen)
 
 

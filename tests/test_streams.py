@@ -161,7 +161,7 @@ def test_rewritten_empty_and_back_dated_files_reach_every_follower(spark, tmp_pa
     data_dir = write_tables(tmp_path, monitor_checks=[check(100)], **tables)
 
     def write(number, prices, seconds):
-        records = "".join(f"{number},0,al,{price},,,2021-03-01 00:00:00,False\n" for price in prices)
+        records = "".join(f"{number},0,al,{price},,,{at(0)},False\n" for price in prices)
         write_file(tmp_path / "archive" / "bid_history" / f"{number}.csv", records, at(seconds))
 
     def follow(name):
@@ -193,7 +193,7 @@ def test_rewritten_empty_and_back_dated_files_reach_every_follower(spark, tmp_pa
 
 def test_an_older_write_of_a_key_does_not_undo_a_newer_one(spark, tmp_path):
     for times in ([5, 3, 5], [4]):
-        writes = [stored_object("auctions/1.csv", f"1,C7,x,link,al,1,{time}", time) for time in times]
+        writes = [stored_object("auctions/1.csv", f"1,C7,x,link,al,1,{n}", n) for n in times]
         data_dir = write_tables(tmp_path, archive_objects=writes, auction=[], bid_history=[])
         mirrored = streams.stream_archive_sync(spark, data_dir, str(tmp_path / "out"))
         assert values(mirrored, "auction_rows", "max_actual_price") == [(1, 5)]
@@ -212,7 +212,8 @@ def test_a_live_page_that_arrives_after_the_close_joins_its_auction(spark, tmp_p
         found = streams.stream_auction_close(spark, data_dir, str(tmp_path / "out"))
         return values(found, "winner", "closed_at", "count_bids", "bids.price")
 
-    assert closed(page(1, ended_html("bo")), page(0, live_html(9, [1]), 2)) == [("bo", at(1), 0, [])]
+    unfinished = page(0, live_html(9, [1]), 2)
+    assert closed(page(1, ended_html("bo")), unfinished) == [("bo", at(1), 0, [])]
     late = [page(0, live_html(9, [2, 1])), page(2, live_html(9, [3]))]
     assert closed(*late) == [("bo", at(1), 2, [money(1), money(2)])]
 
@@ -253,7 +254,7 @@ def test_after_three_weeks_state_holds_only_recent_rows_and_summaries(spark, tmp
 
     def run(name):
         build, table, rows_on = cases[name]
-        job = build(spark, str(tmp_path / name), Mock(side_effect=AssertionError("input read again")))
+        job = build(spark, str(tmp_path / name), Mock(side_effect=AssertionError("input reread")))
         data_dir = write_tables(tmp_path / f"{name}_input", link_events=[])
         for day in range(21):
             job.process(frame(spark, table, rows_on(day)))
@@ -295,7 +296,8 @@ def test_a_released_capture_is_rebuilt_from_the_input_or_its_page_set_aside(spar
 def test_a_late_page_can_hand_an_auction_back_to_another_capture(spark, tmp_path):
     sinks = SinkSettings(str(tmp_path / "csv"), str(tmp_path / "archive"), csv_active=False)
     first = [page(0, live_html(9, [1]), 1), page(1, ended_html("al"), 1)]
-    job = ArchiveCollector(spark, str(tmp_path), lambda: frame(spark, "auction_pages", first), sinks)
+    kept_input = frame(spark, "auction_pages", first)
+    job = ArchiveCollector(spark, str(tmp_path), lambda: kept_input, sinks)
     feed(job, *first, page(0, live_html(9, [3, 2]), 2), page(5, ended_html("bo"), 2))
     assert values(job.result(), "winner", "archive_bids") == [("bo", 2)]
 

@@ -123,6 +123,7 @@ def test_a_cohort_is_scored_against_all_bidders(spark, tmp_path):
 
 
 def test_the_calendar_of_bids_covers_any_date(spark, tmp_path):
-    far = [bid(1, retrieval_time=datetime(1969, 12, 31)), bid(2, retrieval_time=datetime(2050, 1, 1))]
+    days = [datetime(1969, 12, 31), datetime(2050, 1, 1)]
+    far = [bid(cents, retrieval_time=day) for cents, day in enumerate(days, 1)]
     found = all_jobs()["bid_calendar"](spark, write_tables(tmp_path, bid_history=far))
     assert values(found, "date_dim_id", "count_bids") == [(19691231, 1), (20500101, 1)]
