@@ -38,7 +38,7 @@ _NODE_FIELDS = "node long, zeros long, ones long, weight double, log_mixed doubl
 
 
 def _grams(texts: pa.Array, depth: int) -> pa.Array:
-    """Each text's n-grams: one for every byte of its words, each followed by a space, and its end."""
+    """Each text's n-grams: one for every byte of its spaced words, and one for its end."""
     words, bounds = spaced_words(texts)
     content = Ragged(words.values, words.offsets[bounds])
     stream = np.insert(content.values, content.offsets.repeat(depth), _EDGE).astype(np.int64)
@@ -190,7 +190,7 @@ def fit(docs: DataFrame, depth: int = DEPTH, text: str = "text") -> ContextTree:
 def score(
     docs: DataFrame, model: ContextTree, text: str = "text", keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The ``keep`` columns with each whole text's log10 probability ``score`` and ``bits_per_byte``.
+    """The ``keep`` columns, each whole text's log10 probability ``score`` and ``bits_per_byte``.
 
     The model does not adapt while it reads, so equal texts score alike. A null or empty text is its
     end mark alone. Every row is returned, repeats too; a kept column named like a new one is

@@ -95,7 +95,7 @@ class ChainCrf:
         batches: Iterable[tuple[Ragged, np.ndarray]],
         learning_rate: float = 0.5,
     ) -> ChainCrf:
-        """Raise the conditional likelihood by one AdaGrad step per batch of texts and their tags."""
+        """Raise the conditional likelihood by one AdaGrad step per batch of tagged texts."""
         parameters = (self.weights, self.biases, self.transitions)
         squares = [np.ones_like(parameter) for parameter in parameters]
         for texts, tags in batches:

@@ -27,7 +27,7 @@ GIVEN_NAMES = (
     "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 )
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Madame Monsieur Sr Sra Srta Señor Señora".split()
+_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Madame|Monsieur|Sr|Sra|Srta|Señor|Señora"
 # Endings of family names that show gender: Slavic in both scripts, then Greek.
 _GENDER_ENDINGS = "ski|ska|ová|ova|ов|ова|ев|ева|ин|ина|ский|ская|ος|ου|ης|η|ας|α"
 
@@ -200,7 +200,7 @@ KINDS = (*STRUCTURED, NAME, GIVEN_NAME)
 def person_pattern(given_names: Sequence[Sequence[str]]) -> str:
     """Matches a title or known given names before a family name; its one group holds the names."""
     given = "|".join(re.escape(name) for pool in given_names for name in pool) or "(?!)"
-    titled = rf"(?:(?:{'|'.join(_TITLES)})\.? ){{1,3}}"
+    titled = rf"(?:(?:{_TITLES})\.? ){{1,3}}"
     first = rf"{_NAME_WORD}(?: (?:{given})(?= \p{{Lu}}))?"
     return rf"(?=\p{{Lu}})(?:{titled}|(?=(?:{given}) {_NAME_WORD}))({first}(?: {_NAME_WORD})?)"
 

@@ -39,7 +39,8 @@ def _mask(positions) -> np.uint64:
 
 
 def _sections(partition: list[int]) -> list[list[int]]:
-    return [partition[at : at + _HISTOGRAM_BITS] for at in range(0, len(partition), _HISTOGRAM_BITS)]
+    starts = range(0, len(partition), _HISTOGRAM_BITS)
+    return [partition[start : start + _HISTOGRAM_BITS] for start in starts]
 
 
 def _section_values(bits: np.ndarray, section: list[int]) -> np.ndarray:

@@ -110,7 +110,7 @@ def cut_into_pieces(
 def _fullest_filling(stock: Mapping[int, int], room: int) -> Counter[int]:
     """The pieces from ``stock`` whose lengths come closest to ``room``, preferring early ones.
 
-    Bit ``s`` of ``sums`` says that some choice of the pieces seen so far has the total length ``s``.
+    Bit ``s`` of ``sums`` says that some choice of the pieces seen so far adds up to ``s``.
     """
     sums, within_room = 1, (2 << room) - 1
     steps = []

@@ -99,7 +99,7 @@ def _describe(old_sizes: np.ndarray, rows, digests, signs) -> list[pa.Array]:
 
 
 def _reconcile(old: Ragged, new: Ragged, cells: int) -> list[pa.Array]:
-    """:func:`_describe` for every row, and the cells it took; a row that fails tries twice as many."""
+    """:func:`_describe` for every row, and the cells it took; each failure doubles them."""
     pending, used, peeled = np.arange(len(old)), np.zeros(len(old), np.int32), []
     while len(pending):
         solved, (rows, *found) = _peel(*(_sketch(side.take(pending), cells) for side in (old, new)))
@@ -154,7 +154,7 @@ def difference(
     """Add ``likeness``, ``removed`` and ``added`` from two stored fingerprints, without the texts.
 
     They are null where a fingerprint is null, damaged or not of ``cells`` cells, or where too much
-    differs; such rows need larger fingerprints. Rows and columns are kept as in :func:`fingerprint`.
+    differs for its size. Rows and columns are kept as in :func:`fingerprint`.
     """
     _require_sections(cells)
 

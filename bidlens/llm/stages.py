@@ -41,7 +41,7 @@ def _on_text(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFra
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a tagger fitted on ``docs`` and the folder's labels finds toxic. Null texts stay."""
+    """Drop what a tagger fitted on the folder's labels finds toxic. Null texts stay."""
     tagger = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
     return _on_text(docs, lambda rows: toxicity.score(rows, tagger).where(F.col("predicted") == 0))
 

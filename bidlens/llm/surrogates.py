@@ -129,7 +129,7 @@ def replace_entities(
 ) -> DataFrame:
     """Rewrite each whole ``text`` with surrogates, and add their ``spans`` in the new text.
 
-    It finds e-mail and IP addresses, phone, card, bank account and social security numbers, secrets,
+    It finds e-mail and IP addresses, phone, card and social security numbers, IBANs, secrets,
     and people named with a title or one of the ``given_names``, which come in pools of one script
     and gender. A person's names are then also replaced where they stand alone in that text.
     Surrogates keep layout, case, script, gender endings, country codes and valid checksums. A span

@@ -27,7 +27,7 @@ def plain_base_scores(training, texts):
 
 
 def decisions(text, depth):
-    """Each bit of a text, with the bits of its byte before it and the bytes before, latest first."""
+    """Each bit of a text, with its byte's earlier bits and the bytes before, latest first."""
     stream = b"\xff" * depth + b"".join(word + b" " for word in words_of(text)) + b"\xff"
     for at in range(depth, len(stream)):
         bits = f"{stream[at]:08b}"

@@ -15,7 +15,7 @@ FIELDS = "vec_id long, embedding array<double>"
 
 
 def recall_of(found, ids, vectors, k):
-    """The share of the true neighbours among those found, once their scores and order are checked."""
+    """The share of the true neighbours that were found, once scores and order are checked."""
     place, answers, hits = {vec_id: at for at, vec_id in enumerate(ids)}, {}, []
     for query_id, rank, vec_id, score in sorted(values(found)):
         assert score == pytest.approx(vectors[place[query_id]] @ vectors[place[vec_id]], abs=1e-12)

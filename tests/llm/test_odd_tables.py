@@ -22,7 +22,7 @@ from tests.llm.corpus import table
 from tests.support import run_side_by_side
 
 # The address is made up for the test.
-ROWS = [(1, "kaki al@example.com"), (1, "kaki al@example.com"), (1, "tana"), (None, "ro"), (2, None)]
+ROWS = [*[(1, "kaki al@example.com")] * 2, (1, "tana"), (None, "ro"), (2, None)]
 CLASHING = (
     "score SPANS predicted lang_pred segments fingerprint component_id token_ids decoded n_tokens "
     "n_bytes base_score key row kind length piece offset c0 text0 a.b`c"

@@ -30,7 +30,7 @@ def test_differences_of_any_size_are_recovered(spark):
         old, new = digests(row.text), digests(row.raw)
         assert sorted(value % 2**64 for value in row.new.removed) == sorted(old - new)
         assert sorted(value % 2**64 for value in row.new.added) == sorted(new - old)
-        assert row.new.likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        assert row.new.likeness == pytest.approx(1 - len(old ^ new) / max(len(old | new), 1))
         assert (row.fingerprint == row.new.fingerprint) == (old == new)
     cells = {row.text: row.new.cells for row in rows}
     assert cells[texts[-3]] == paragraph_sketch.CELLS and 11_000 < cells[texts[-2]] < 44_000
