@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidlens.llm import stages
 from bidlens.llm.tables import read_table
 from bidlens.session import build_session
-from bidlens.sources.scratch import materialize
+from bidlens.sources.scratch import iterate
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -28,11 +28,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents; each result is written as Parquet and reread."""
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return iterate(read_table(spark, sf_dir, "documents"), steps)
 
 
 if __name__ == "__main__":
