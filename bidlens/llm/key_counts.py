@@ -22,6 +22,7 @@ from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
 HEAD_KEYS = 500_000
+_HEAD_KEY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -90,12 +91,13 @@ class KeyCounts:
         return begun.join(rest, "row", "left").select(*carried, "n_keys", *totals)
 
     def _commonest(self) -> DataFrame:
-        """At most :data:`HEAD_KEYS` keys, chosen from a histogram of at most 256 count classes."""
+        """At most :data:`HEAD_KEYS` short keys, chosen from at most 256 classes of counts."""
+        short = self.counts.where(F.length("key") <= _HEAD_KEY_BYTES)
         size_class = F.floor(4 * F.log2("n"))
-        histogram = self.counts.groupBy(size_class).count().collect()
+        histogram = short.groupBy(size_class).count().collect()
         total = 0
         for excluded, keys in sorted([*histogram, (-1, HEAD_KEYS + 1)], reverse=True):
             total += keys
             if total > HEAD_KEYS:
                 break
-        return self.counts.where(size_class > excluded).select("key")
+        return short.where(size_class > excluded).select("key")
