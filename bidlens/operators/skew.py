@@ -23,6 +23,8 @@ HOT_KEY_ROWS = 50_000
 # The longest list of hot keys that is broadcast. A longer one is joined by shuffle.
 BROADCAST_KEYS = 100_000
 
+_WITH_SHUFFLE = "AdaptiveSparkPlan"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -79,9 +81,10 @@ def per_key(
 def spread(rows: DataFrame) -> DataFrame:
     """Share a scan among all cores ahead of costly per-row work, if it has too few splits.
 
-    An input with a split for every other core is left alone, so large inputs are not shuffled.
+    An input with a split for every other core is left alone, so large inputs are not shuffled. So
+    is one that comes from a shuffle, which asking for its partitions would run an extra time.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows._jdf.queryExecution().executedPlan().nodeName() == _WITH_SHUFFLE:
         return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from bidlens.operators import bidders, captures, cleaning, pages, rivalry
+from bidlens.operators import bidders, captures, cleaning, pages, rivalry, skew
 from bidlens.plans.registry import all_jobs
 from bidlens.sources.scratch import materialize
 from bidlens.sources.tables import read_table
@@ -36,6 +36,11 @@ def test_captures_are_rebuilt_in_one_shuffle(spark, awkward_dir, plan_of):
     assert count("Exchange", plan_of(captures.capture_bids(facts))) == 1
 
 
+def test_spreading_does_not_run_a_shuffle_to_count_its_partitions(spark):
+    failing = spark.range(5).selectExpr("raise_error('was run') AS id").repartition(2)
+    assert skew.spread(failing) is failing
+
+
 @pytest.mark.parametrize(
     "job, unread",
     [
