@@ -28,10 +28,23 @@ _REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 256
 # Stands between words that are tokenized in one call, to show where their ids part.
 _DIVIDER = "~"
+_PROBE = "It's  Time, e.g. for\n42 Words!"
 
 _PLACES = ("length", "first_rank", "copies", "first_sequence", "sequences", "first_offset")
 
 
+def _with_fewer_forms(texts: pa.Array) -> pa.Array:
+    """The texts with ``Word,`` written as ``word ,``, which leaves far fewer words to encode."""
+    content = Ragged.of_binary(texts)
+    before, here, after = np.roll(content.values, 1), content.values, np.roll(content.values, -1)
+    opens_word = (before <= ord(" ")) & (here - ord("A") < 26) & (after < 0x80)
+    is_mark = (here == ord(".")) | (here == ord(",")) | (here == ord("!"))
+    cuts = np.flatnonzero(is_mark & ((before | 0x20) - ord("a") < 26))
+    spaced = np.insert(np.where(opens_word, here | 0x20, here), cuts, ord(" "))
+    rows = Ragged(spaced, content.offsets + np.searchsorted(cuts, content.offsets))
+    return rows.to_binary().view(pa.large_string())
+
+
 class _Encoder:
     """Token ids by the tokenizers library. With ``by_word``, a task encodes each word only once."""
 
@@ -42,12 +55,14 @@ class _Encoder:
         self._by_word = by_word
         self._divider = self._ids([_DIVIDER])[0]
         self._known: dict[str, bytes] = {}
+        if not np.array_equal(self(pa.array([_PROBE])).values, self._ids([_PROBE])[0]):
+            raise ValueError(f"{tokenizer_path} cannot be applied word by word")
 
     def __call__(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
             rows = self._ids(texts.to_pylist())
             return Ragged.of_lengths(np.concatenate(rows), [len(row) for row in rows])
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(_with_fewer_forms(texts))
         encoded = split.flatten().dictionary_encode()
         words = encoded.dictionary.to_numpy(zero_copy_only=False)
         if len(self._known) > _REMEMBERED_WORDS:
@@ -85,7 +100,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for,
     ``token_ids`` as little-endian unsigned 32-bit integers. ``by_word`` is several times faster and
-    gives the same ids if the tokenizer drops white space and merges only within words.
+    gives the same ids for a tokenizer that lower-cases, drops white space and parts letters from
+    punctuation.
 
     A null or empty text is one piece that holds ``end_id`` alone. Repeated rows and rows without an
     id have pieces of their own, and other columns are ignored.

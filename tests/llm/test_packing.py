@@ -46,6 +46,16 @@ def test_pieces_hold_the_ids_of_the_library_and_the_end_id(spark, by_word):
     assert sorted(values(pieces)) == expected
 
 
+def test_word_by_word_gives_the_ids_of_whole_texts(spark):
+    chance, parts = random.Random(0), [*" \n.,!'~sSJIa1é中\u030c\u0307\x01\xa0", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
+    docs, path = documents(spark, texts), tokenizer_file("word_bpe_49k.json")
+    whole, by_word = (packing.cut_into_pieces(docs, path, 1, by_word=on) for on in (False, True))
+    assert sorted(values(by_word)) == sorted(values(whole))
+    with pytest.raises(ValueError, match="word by word"):
+        packing.cut_into_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 1, by_word=True)
+
+
 @given(st.lists(st.integers(1, 20), max_size=11))
 def test_every_sequence_is_the_fullest_that_holds_the_longest_piece_left(lengths):
     left = Counter(lengths)
