@@ -87,7 +87,7 @@ def bid_calendar(bids: DataFrame, padded: bool = True) -> DataFrame:
     return counts.select(*calendar_columns(F.col("day"), padded), F.col("n").alias("count_bids"))
 
 
-def daily_activity(bids: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_activity(bids: DataFrame) -> DataFrame:
     """Bids, auctions and bidders for every calendar day from the first bid to the last."""
     day = "date_actual"
     visits = materialize(
@@ -100,11 +100,11 @@ def daily_activity(bids: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     debuts = visits.groupBy("bidder").agg(F.min(day).alias(day))
     newcomers = debuts.groupBy(day).agg(F.count("bidder").alias("new_bidders"))
-    first, last = (visits.select(edge(day)).scalar() for edge in (F.min, F.max))
+    spine = visits.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("day"))
     # One row per calendar day, so a single partition is enough.
     last_week = Window.orderBy(day).rowsBetween(-6, 0)
     return (
-        calendar.where(F.col(day).between(first, last))
+        spine.select(calendar_columns(F.col("day"), padded=False))
         .select(day, "week_of_year", "weekend_indr")
         .join(totals, day, "left")
         .join(newcomers, day, "left")

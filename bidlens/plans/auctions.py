@@ -56,7 +56,7 @@ def bid_calendar(spark: SparkSession, data_dir: str, padded: bool = True) -> Dat
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bids, auctions, bidders and newcomers for every day, quiet days included."""
-    return calendar.daily_activity(bid_names_in(spark, data_dir), calendar.date_dimension(spark))
+    return calendar.daily_activity(bid_names_in(spark, data_dir))
 
 
 def hour_of_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:

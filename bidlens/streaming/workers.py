@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.times import DAY, HOUR, add_seconds, period_index, period_start
 from bidlens.operators.ordering import BlockedOrdering, Ordering, in_order
+from bidlens.operators.skew import attach
 from bidlens.schemas import LINK_EVENTS, LONG, QUEUE_KEY, TEXT, TIME, schema_of
 from bidlens.sources.partitions import BY_LINK, Partitioning, by_week
 from bidlens.sources.scratch import materialize
@@ -87,8 +88,7 @@ class StalledWatches(StreamJob):
         backwards = [F.desc("ts"), F.desc("event_seq")]
         newest_first = BlockedOrdering(QUEUE_KEY, backwards, -period_index("ts", HOUR))
         starts = materialize(
-            in_order(events, newest_first, _with_next_time)
-            .join(links, QUEUE_KEY)
+            attach(in_order(events, newest_first, _with_next_time), links, QUEUE_KEY)
             .where((F.col("kind") == "started") & (F.col("ts") >= F.col("since")))
             .withColumnsRenamed({"event_seq": "started_seq", "ts": "started_at"})
         )

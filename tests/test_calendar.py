@@ -64,7 +64,7 @@ def test_padding_can_be_turned_off(spark):
 
 def test_quiet_days_are_listed(spark):
     bids = frame(spark, "bid_history", [bid(1, None, 0), bid(2, "al", 7 * 86_400)])
-    days = calendar.daily_activity(bids, calendar.date_dimension(spark)).orderBy("date_actual")
+    days = calendar.daily_activity(bids).orderBy("date_actual")
     expected = [(1, 0, 1)] + [(0, 0, 1)] * 6 + [(1, 1, 1)]
     assert values(days, "count_bids", "new_bidders", "bids_last_7_days") == expected
 
