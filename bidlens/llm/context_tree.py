@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bidlens.llm.batches import kept_names
@@ -34,7 +34,7 @@ DEPTH = 4
 _EDGE = 0xFF
 _BRANCH_DEPTH = 2
 _GRAMS_PER_SHARD = 50_000
-_NODE_FIELDS = "node long, zeros long, ones long, weight double, log_mixed double, shard long"
+_NODE_FIELDS = "node long, zeros long, ones long, weight double, log_mixed double, shard int"
 
 
 def _grams(texts: pa.Array, depth: int) -> pa.Array:
@@ -127,7 +127,12 @@ def _log_probabilities(grams: np.ndarray, nodes: pa.Table, depth: int) -> np.nda
 
 def _shard(depth: int, shards: int) -> Column:
     branch = F.shiftright("key", 8 * (depth + 1 - _BRANCH_DEPTH))
-    return F.pmod(F.xxhash64(branch), F.lit(shards))
+    return F.pmod(F.xxhash64(branch), F.lit(shards)).cast("int")
+
+
+def _by_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """One task for each shard; hashing the shards again would pile several large ones together."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
 
 
 @dataclass(frozen=True)
@@ -151,9 +156,8 @@ class ContextTree:
             return pa.table({"key": grams, "log_probability": found})
 
         return (
-            keys.withColumn("shard", _shard(depth, self.shards))
-            .groupBy("shard")
-            .cogroup(self.branches.drop("log_mixed").groupBy("shard"))
+            _by_shard(keys.withColumn("shard", _shard(depth, self.shards)), self.shards)
+            .cogroup(_by_shard(self.branches.drop("log_mixed"), self.shards))
             .applyInArrow(evaluate, "key long, log_probability double")
         )
 
@@ -168,12 +172,9 @@ def fit(docs: DataFrame, depth: int = DEPTH, text: str = "text") -> ContextTree:
         raise ValueError("depth must lie between 2 and 6")
     grams = KeyCounts.of(docs, text, partial(_grams, depth=depth), "long")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(4 * tasks, grams.counts.count() // _GRAMS_PER_SHARD)
-    branches = materialize(
-        grams.counts.withColumn("shard", _shard(depth, shards))
-        .groupBy("shard")
-        .applyInArrow(lambda counts: _grow_branches(counts, depth), _NODE_FIELDS)
-    )
+    shards = max(tasks, grams.counts.count() // _GRAMS_PER_SHARD)
+    sharded = _by_shard(grams.counts.withColumn("shard", _shard(depth, shards)), shards)
+    branches = materialize(sharded.applyInArrow(lambda n: _grow_branches(n, depth), _NODE_FIELDS))
     node = F.col("node")
     parent = (1 << 56) + F.shiftright(node, 8).bitwiseAND(0xFF00) + node.bitwiseAND(0xFF)
     handed_up = (
