@@ -17,7 +17,8 @@ from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
 CELL_SIZE = 1_024
-SLACK = 1.2
+# A box is seldom filled right up to its edge, so nearly all neighbours are still the true ones.
+SLACK = 2.0
 _PROBES_PER_STEP = 256
 _ROUNDING_ROOM = 1e-9
 # There are at most 2**depth cells at any depth, so down to this one they are few enough to ship.

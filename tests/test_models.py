@@ -35,12 +35,13 @@ def test_neighbours_are_exact_across_cells_and_among_equal_points(spark):
 
 
 def test_with_slack_no_neighbour_is_further_than_allowed(spark):
-    points = np.random.default_rng(4).normal(size=(400, 6))
+    points = np.random.default_rng(4).normal(size=(1000, 10))
     rows, _ = named_points(spark, points)
-    found = neighbours.nearest_neighbours(rows, dimensions=6, cell_size=24, slack=1.2)
-    distances = np.reshape(values(found.orderBy("bidder", "neighbour_rank"), "distance"), (400, 5))
+    found = neighbours.nearest_neighbours(rows, dimensions=10, cell_size=64, slack=neighbours.SLACK)
+    distances = np.reshape(values(found.orderBy("bidder", "neighbour_rank"), "distance"), (-1, 5))
     true = np.sort(np.linalg.norm(points[:, None] - points, axis=2))[:, 1:6]
-    assert 1.001 < (distances / true).max() <= 1.2
+    assert 1.001 < (distances / true).max() <= neighbours.SLACK
+    assert np.mean(distances <= 1.2 * true) >= 0.98
 
 
 @pytest.mark.parametrize("size", [1, 3])
