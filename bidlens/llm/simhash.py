@@ -100,8 +100,9 @@ def drop_near_duplicates(
     key = F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64("text").alias("text_hash"))
     keyed = docs.select(key.alias("key"), "text")
     printed = fingerprint(keyed, shingle_words, keep=["key"])
-    keepers = _grouped(printed, max_distance).select(F.col("first").alias("key")).distinct()
-    rows = docs.select(*numbered(docs.columns), key.alias("key"))
+    # As text the key has one type on both sides, so the join reuses the shuffle of ``first_by``.
+    keepers = _grouped(printed, max_distance).select(F.col("first").cast("string").alias("key"))
+    rows = docs.select(*numbered(docs.columns), key.cast("string").alias("key"))
     others = [new for new, old in zip(rows.columns, docs.columns) if old != "text"]
     once = first_by(rows, ["key"], [F.struct(*others).cast("string")])
-    return once.join(keepers, "key", "semi").drop("key").toDF(*docs.columns)
+    return once.join(keepers.distinct(), "key", "semi").drop("key").toDF(*docs.columns)

@@ -77,6 +77,14 @@ def test_a_larger_corpus_gets_wider_partitions():
     assert [hamming.partition_count(10**power, 3) for power in (5, 8, 10)] == [4, 3, 2]
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    simhash.drop_near_duplicates(documents(session, ODD_TEXTS)).explain()
+    above_window, _ = capsys.readouterr().out.split("Window [")
+    assert "SortMergeJoin" in above_window and "Exchange" not in above_window
+
+
 def test_one_row_of_each_group_stays(spark):
     story, other = prose(3000, 1), prose(50, 2)
     rows = [(None, story, "a"), (5, story + " ka", "b"), (4, story, "d"), (4, story, "c")]
