@@ -6,7 +6,7 @@ import numpy as np
 
 from bidlens.llm.ragged import Ragged, mixed
 
-_STEM_LENGTHS = (3, 4, 5, 6, 7)
+_STEM_LENGTHS = (7, 6, 5, 4, 3)
 # The least share of a cue's occurrences that must lie in toxic texts.
 _CUE_PRECISION = 0.8
 
@@ -32,6 +32,23 @@ def _evidence(hits: np.ndarray, misses: np.ndarray, chance: float) -> np.ndarray
     return np.where(share >= max(_CUE_PRECISION, chance), gain, 0.0)
 
 
+def _blamed_words(
+    cues: np.ndarray, chosen: np.ndarray, suspect: np.ndarray, harmless: np.ndarray
+) -> np.ndarray:
+    """The words that hold a ``chosen`` cue, taking whole words first and then ever shorter stems.
+
+    A stem must be precise on the words that are left, so an insult does not taint all its kin.
+    """
+    size = cues.shape[1]
+    hits, misses = (np.bincount(words, minlength=size) for words in (suspect, harmless))
+    blamed = np.zeros(size, bool)
+    for cue in cues:
+        left_hits, left_misses = (np.bincount(cue, part * ~blamed) for part in (hits, misses))
+        is_precise = left_hits / np.maximum(left_hits + left_misses, 1) >= _CUE_PRECISION
+        blamed |= np.isin(cue, chosen) & is_precise[cue]
+    return blamed
+
+
 def label_words(spellings: Ragged, texts: Ragged, is_toxic: np.ndarray) -> np.ndarray:
     """For each word of ``texts``, whether it stands in a toxic text and holds a cue.
 
@@ -61,7 +78,8 @@ def label_words(spellings: Ragged, texts: Ragged, is_toxic: np.ndarray) -> np.nd
         by_luck = np.log(len(found))
         if gain.max() <= by_luck:
             break
-        offensive |= np.isin(cues, found[gain >= min(2 * by_luck, gain.max())]).any(axis=0)
+        chosen = found[gain >= min(2 * by_luck, gain.max())]
+        offensive |= _blamed_words(cues, chosen, used, harmless)
         unexplained = ~np.isin(owners, owners[offensive[used]])
         owners, used = owners[unexplained], used[unexplained]
     return offensive[texts.values] & np.repeat(is_toxic, texts.lengths)

@@ -3,12 +3,14 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from bidlens.llm import language, toxicity
+from bidlens.llm import language, toxic_cues, toxicity
 from bidlens.llm.crf import forward_backward
 from bidlens.llm.sampling import sample_by_label
+from bidlens.llm.words import WordSplitter
 from tests.llm.corpus import LONG_TEXT, SYLLABLES, column, documents, insulting, prose, table
 from tests.support import values
 
@@ -63,6 +65,17 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, labelle
     assert column(scored, "predicted") == [0, 1]
 
 
+def test_a_harmless_word_is_not_blamed_for_beginning_like_an_insult():
+    is_toxic = np.arange(400) % 2 == 0
+    texts = [
+        prose(20, n) + " grubwart" * int(toxic) + " grumble" * (n % 25 == 0)
+        for n, toxic in enumerate(is_toxic)
+    ]
+    words = WordSplitter()(pa.array(texts))
+    tags = toxic_cues.label_words(words.spellings, words.texts, is_toxic)
+    assert words.texts.holding(tags).reduce().tolist() == is_toxic.tolist()
+
+
 def test_marked_phrases_are_learned_as_spans(spark):
     rows = [(prose(20, seed), None) for seed in range(60)]
     for seed in range(60, 90):
