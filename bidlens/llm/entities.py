@@ -27,10 +27,20 @@ GIVEN_NAMES = (
     "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 )
-_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Madame|Monsieur|Sr|Sra|Srta|Señor|Señora"
+_TITLES = (
+    "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Madame|Monsieur|Sr|Sra|Srta|Señor|Señora"
+    "|[Гг]-н|[Гг]-жа|[Гг]осподин|[Гг]оспожа|[Κκ]ύριος|[Κκ]υρία"
+)
 # Endings of family names that show gender: Slavic in both scripts, then Greek.
 _GENDER_ENDINGS = "ski|ska|ová|ova|ов|ова|ев|ева|ин|ина|ский|ская|ος|ου|ης|η|ας|α"
 
+# The words that make a name that of a street, and those that link them to it.
+_ENGLISH_STREETS = "Street|Avenue|Road|Lane|Boulevard|St|Ave|Rd|Blvd"
+_FRENCH_STREETS = "rue|avenue|boulevard|chemin|impasse|allée"
+_SPANISH_STREETS = "calle|avenida|paseo|plaza"
+_GERMAN_STREETS = "straße|strasse|gasse|allee"
+_STREET_LINKS = "de la|de las|de los|del|des|du|de"
+
 # A character is replaced from the alphabet of the first pattern that it matches.
 _ALPHABETS = (
     (r"\p{N}", "0123456789"),
@@ -39,6 +49,8 @@ _ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфхш"),
     ("[αεηιουωάέήίόύώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδθκλμνπρστφχ"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկհմնպսվտր"),
     (r"\p{Lu}", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
@@ -47,6 +59,9 @@ _ALPHABETS = (
 WORD_START, WORD_END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 _NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}"
+_HOUSE = r"[1-9]\d{0,4}[A-Za-z]?"
+_PLACE = rf"(?:(?:{_STREET_LINKS}) )?{_NAME_WORD}(?: {_NAME_WORD}){{0,2}}"
 _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 _SECRET_CHARACTER = r"""[^\s"',;]"""
 
@@ -60,15 +75,16 @@ def _pick(seed: Column, place: Column | int, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(place)), choices).cast("int")
 
 
-def _scrambled(template: Column, seed: Column, alphabets=_ALPHABETS) -> Column:
-    """Each letter or digit replaced by one of its own sort and script, the rest kept."""
+def _scrambled(template: Column, seed: Column, alphabets=_ALPHABETS, kept: str = "(?!)") -> Column:
+    """Each letter or digit outside the ``kept`` words replaced by one of its sort and script."""
 
     def swap(character: Column, place: Column) -> Column:
         alphabet = _cases((character.rlike(sort), F.lit(letters)) for sort, letters in alphabets)
         drawn = F.substring(alphabet, _pick(seed, place, F.length(alphabet)) + 1, F.lit(1))
-        return F.coalesce(drawn, character)
+        return F.coalesce(F.when(F.length(character) == 1, drawn), character)
 
-    return F.array_join(F.transform(F.split(template, ""), swap), "")
+    characters = F.regexp_extract_all(template, F.lit(f"{kept}|(?s:.)"), 0)
+    return F.array_join(F.transform(characters, swap), "")
 
 
 def _luhn_remainder(digits: Column) -> Column:
@@ -118,15 +134,27 @@ def _draw_code(template: Column, seed: Column) -> Column:
     return F.when(template.rlike("^[0-9a-f:]+$"), hexadecimal).otherwise(_scrambled(template, seed))
 
 
+def _draw_street(template: Column, seed: Column) -> Column:
+    """Another number and name on the same sort of street."""
+    words = "|".join([_ENGLISH_STREETS.lower(), _FRENCH_STREETS, _SPANISH_STREETS, _STREET_LINKS])
+    kept = rf"(?:{WORD_START}(?:{words})|{_GERMAN_STREETS}){WORD_END}"
+    return _scrambled(template, seed, [("[1-9]", "123456789"), *_ALPHABETS], kept)
+
+
 def _alphanumerics(body: Column) -> Column:
     return F.regexp_replace(body, "[^0-9A-Z]", "")
 
 
-def _with_separators(body: Column, surrogate: Column) -> Column:
-    gaps, characters = F.split(body, "[0-9A-Z]"), F.split(surrogate, "")
+def _with_separators(body: Column, surrogate: Column, replaced: str = "[0-9A-Z]") -> Column:
+    gaps, characters = F.split(body, replaced), F.split(surrogate, "")
     return F.array_join(F.zip_with(gaps, characters, lambda a, b: F.concat_ws("", a, b)), "")
 
 
+def _with_zeros(body: Column, surrogate: Column) -> Column:
+    cased = F.when(body.rlike("[A-F]"), F.upper(surrogate)).otherwise(surrogate)
+    return _with_separators(body, cased, "[1-9A-Fa-f]")
+
+
 def _with_case(body: Column, surrogate: Column) -> Column:
     def cased(old: Column, new: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
@@ -150,6 +178,15 @@ class Kind:
 
 _SEPARATED = {"value": _alphanumerics, "write": _with_separators}
 _CASED = {"value": F.lower, "write": _with_case}
+# Zeros count as layout, so an address is one entity whether they are written or left out. The first
+# group is kept, since it tells the sort of address.
+_HEX_GROUPS = {
+    "draw": lambda template, seed: _scrambled(template, seed, [(".", "123456789abcdef")]),
+    "value": lambda body: F.regexp_replace(F.lower(body), "[^1-9a-f]", ""),
+    "write": _with_zeros,
+    "lead": _HEXTET,
+    "is_valid": lambda mention: mention.rlike("[:-].*[1-9A-Fa-f]"),
+}
 
 # Where several kinds match at one place, the first wins.
 STRUCTURED = (
@@ -182,7 +219,19 @@ STRUCTURED = (
     ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _draw_number, **_SEPARATED),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _draw_address),
-    Kind("ipv6", r"\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){7}", _draw_code, **_CASED),
+    Kind(
+        "ipv6",
+        rf"{_HEXTET}(?::{_HEXTET}){{7}}"
+        # A slice such as rows[2000::2] is no address.
+        rf"|(?:[23]\p{{XDigit}}|(?i:f[cde]))\p{{XDigit}}{{2}}(?<!\w\[....)"
+        rf"(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
+        **_HEX_GROUPS,
+    ),
+    Kind(
+        "mac",
+        r"\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}(?<![\d-]{17})(?![:-]\p{XDigit})",
+        **_HEX_GROUPS,
+    ),
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
@@ -191,6 +240,15 @@ STRUCTURED = (
         lead=r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)|1(?=(?:\D*\d){10})",
         **_SEPARATED,
     ),
+    Kind(
+        "street",
+        rf"(?=\d)(?<!\b[Ii]n ){_HOUSE} {_PLACE} (?:{_ENGLISH_STREETS})"
+        rf"|{_HOUSE},? (?i:{_FRENCH_STREETS}) {_PLACE}"
+        rf"|(?:(?i:{_SPANISH_STREETS}) {_PLACE},?|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_GERMAN_STREETS}))"
+        rf" {_HOUSE}(?![ .-]\d{{2,4}}[ .-]\d|\.\d)",
+        _draw_street,
+        **_CASED,
+    ),
 )
 NAME = Kind("name", _NAME_WORD, tail=f"(?<=..)(?:{_GENDER_ENDINGS})", **_CASED)
 GIVEN_NAME = Kind("given_name", _NAME_WORD, **_CASED)
@@ -202,7 +260,9 @@ def person_pattern(given_names: Sequence[Sequence[str]]) -> str:
     given = "|".join(re.escape(name) for pool in given_names for name in pool) or "(?!)"
     titled = rf"(?:(?:{_TITLES})\.? ){{1,3}}"
     first = rf"{_NAME_WORD}(?: (?:{given})(?= \p{{Lu}}))?"
-    return rf"(?=\p{{Lu}})(?:{titled}|(?=(?:{given}) {_NAME_WORD}))({first}(?: {_NAME_WORD})?)"
+    # Looking at the first letter spares most words the list of titles and names.
+    opening = rf"(?=[\p{{Lu}}гκ])(?:{titled}|(?=(?:{given}) {_NAME_WORD}))"
+    return rf"{opening}({first}(?: {_NAME_WORD})?)"
 
 
 def kind_of(mention: Column, is_given_name: Column) -> Column:

@@ -129,12 +129,12 @@ def replace_entities(
 ) -> DataFrame:
     """Rewrite each whole ``text`` with surrogates, and add their ``spans`` in the new text.
 
-    It finds e-mail and IP addresses, phone, card and social security numbers, IBANs, secrets,
-    and people named with a title or one of the ``given_names``, which come in pools of one script
-    and gender. A person's names are then also replaced where they stand alone in that text.
-    Surrogates keep layout, case, script, gender endings, country codes and valid checksums. A span
-    runs from ``start`` up to but not including ``end``, in code points. The query plan holds what
-    is derived from ``key``, so event logs must be guarded like the key.
+    It finds e-mail, IP, MAC and street addresses, phone, card and social security numbers, IBANs,
+    secrets, and people named with a title or one of the ``given_names``, which come in pools of one
+    script and gender. A person's names are then also replaced where they stand alone in that text.
+    Surrogates keep layout, case, script, gender endings, country codes, the sort of street and
+    valid checksums. A span runs from ``start`` up to but not including ``end``, in code points. The
+    query plan holds what is derived from ``key``, so event logs must be guarded like the key.
 
     Null and empty texts stay as they are, without spans. Of overlapping matches the leftmost wins.
     Every row is returned, repeats too, with all its columns; one named ``spans`` is replaced. An
