@@ -225,3 +225,19 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         )
         .toDF(*kept, "sequence_id", "offset")
     )
+
+
+def assemble(packed: DataFrame) -> DataFrame:
+    """One row for each sequence, from pieces that were cut ``with_ids`` and then packed.
+
+    Returns ``sequence_id``, its ``length``, its ``token_ids`` as little-endian unsigned 32-bit
+    integers, and its ``pieces`` in order, whose ``offset`` and ``length`` show where attention must
+    stop. The ids are shuffled once, and no group exceeds one sequence. Repeated pieces and those
+    without an id all appear, other columns are ignored, and an empty table gives an empty table.
+    """
+    piece = F.struct("offset", "length", "doc_id", "piece")
+    return packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY `offset`)").alias("token_ids"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+    )

@@ -75,6 +75,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.pack_sequences(spark, read_table(spark, data_dir, "documents"), data_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document lies in them."""
+    return stages.fill_sequences(spark, read_table(spark, data_dir, "documents"), data_dir)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by a context tree and by word counts, holding a seventh out of both."""
     unseen, row = held_out(folds=7, fold=2), ["doc_id", "text_hash"]

@@ -72,10 +72,19 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
     return replaced.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row for each piece of each document, with its place in a training sequence."""
+def _packed(docs: DataFrame, with_ids: bool) -> DataFrame:
     tokenizer = tokenizer_file("word_bpe_49k.json")
     pieces = packing.cut_into_pieces(
-        docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True
+        docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True, with_ids=with_ids
     )
     return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One row for each piece of each document, with its place in a training sequence."""
+    return _packed(docs, with_ids=False)
+
+
+def fill_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """In place of :func:`pack_sequences`: one row for each sequence, with its token ids."""
+    return packing.assemble(_packed(docs, with_ids=True))

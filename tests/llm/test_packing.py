@@ -80,6 +80,20 @@ def test_repeated_rows_and_a_dominant_length_fill_the_fewest_sequences(spark):
     assert len(sizes) <= 1.01 * sum(lengths) / 100
 
 
+def test_assembled_sequences_give_back_every_piece(spark):
+    rows = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (None, "no id")]
+    docs, path = table(spark, rows, "doc_id long, text string"), tokenizer_file("word_bpe_49k.json")
+    pieces = packing.cut_into_pieces(docs, path, 1, 512, with_ids=True)
+    packed, found = packing.pack(pieces.selectExpr("*", "0 AS pieces"), 512), Counter()
+    for sequence in packing.assemble(packed).collect():
+        ids = np.frombuffer(sequence.token_ids, "<u4")
+        assert len(ids) == sequence.length <= 512 and sequence.pieces[0].offset == 0
+        for offset, length, doc_id, piece in sequence.pieces:
+            found[doc_id, piece, ids[offset : offset + length].tobytes()] += 1
+    assert found == Counter(values(pieces, "doc_id", "piece", "token_ids"))
+    assert packing.assemble(packed.limit(0)).isEmpty()
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 10"):
         packing.pack(pieces_of(spark, [11]), 10)
