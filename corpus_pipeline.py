@@ -4,7 +4,7 @@ Toxic documents and those without a main language go, one of each group of near
 personal data gives way to surrogates, and what is left is tokenized and packed. The stages, and
 what they do with odd rows, are described in :mod:`bidlens.llm.stages`.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--with-ids]
 """
 
 from __future__ import annotations
@@ -27,9 +27,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each result is written as Parquet and reread."""
-    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+def run(spark: SparkSession, sf_dir: str, with_ids: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents; each result is written as Parquet and reread.
+
+    Returns each piece's place or, ``with_ids``, each sequence with its token ids.
+    """
+    functions = [function for _, function in STAGES]
+    if with_ids:
+        functions[-1] = stages.fill_sequences
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for stage in functions]
     return iterate(read_table(spark, sf_dir, "documents"), steps)
 
 
@@ -37,5 +43,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--with-ids", action="store_true", help="write the sequences themselves")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.with_ids).write.parquet(arguments.output_dir)
