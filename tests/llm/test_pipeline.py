@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, also on odd tables. The address is made up for the tests."""
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,15 @@ def test_run_applies_the_stages_in_order(spark, data_dir, outputs):
     )
 
 
+def test_the_sequences_hold_the_ids_of_the_cleaned_texts(spark, data_dir, outputs):
+    checksums = [
+        zlib.crc32(row.token_ids[4 * piece.offset : 4 * (piece.offset + piece.length)])
+        for row in corpus_pipeline.run(spark, data_dir, with_ids=True).collect()
+        for piece in row.pieces
+    ]
+    assert sorted(checksums) == sorted(values(outputs["packing"], "ids_crc32"))
+
+
 def test_every_stage_passes_an_empty_table_on(spark, data_dir, outputs):
     empty = materialize(outputs["input"].limit(0))
     for name, stage in corpus_pipeline.STAGES:
