@@ -123,16 +123,17 @@ def collect_auctions(
     csv_path: str | None = None,
     archive_active: bool = True,
     archive_path: str | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Store every finished auction in the active sinks, and report what the sinks then hold.
 
     The sinks lie below ``output`` unless they are given paths of their own, and unusable pages go
-    to a quarantine there. Running again replaces auctions and never duplicates them.
+    to a quarantine there. Running again replaces auctions and never duplicates them. With a
+    JDBC ``database_url``, every run also appends its auctions and bids to that database.
     """
     output = output_folder(spark, output)
-    settings = SinkSettings(
-        csv_path or f"{output}/csv", archive_path or f"{output}/archive", csv_active, archive_active
-    )
+    folders = csv_path or f"{output}/csv", archive_path or f"{output}/archive"
+    settings = SinkSettings(*folders, csv_active, archive_active, database_url)
     facts = pages.page_facts(_pages(spark, data_dir), keep_html=True)
     facts = materialize(captures.with_defects(facts))
     _quarantine(facts, output)

@@ -72,12 +72,15 @@ def stream_archive(
     csv_path: str | None = None,
     archive_active: bool = True,
     archive_path: str | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
-    """Store each auction in the active sinks as it closes."""
+    """Store each auction in the active sinks as it closes.
+
+    With a JDBC ``database_url`` it is appended there too, and again if a late page revises it.
+    """
     output = output_folder(spark, output)
-    settings = SinkSettings(
-        csv_path or f"{output}/csv", archive_path or f"{output}/archive", csv_active, archive_active
-    )
+    folders = csv_path or f"{output}/csv", archive_path or f"{output}/archive"
+    settings = SinkSettings(*folders, csv_active, archive_active, database_url)
     job = ArchiveCollector(spark, output, _history(spark, data_dir), settings)
     return job.run(stream_table(spark, data_dir, "auction_pages", files_per_batch), every)
 

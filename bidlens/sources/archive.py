@@ -1,4 +1,4 @@
-"""The CSV sinks of the collector."""
+"""The sinks of the collector."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from bidlens.functions.text import null_if_empty
 from bidlens.schemas import AUCTION, BID_HISTORY
 from bidlens.session import concurrently
 from bidlens.sources import files
+from bidlens.sources.database import append_to_database, connection_properties
 from bidlens.sources.store import Table
 
 # The two prefixes under which an archive keeps its objects.
@@ -90,21 +91,27 @@ class Archive:
 
 @dataclass(frozen=True)
 class SinkSettings:
-    """Where finished auctions go. An inactive sink is neither written nor read."""
+    """Where finished auctions go. An inactive sink is neither written nor read.
+
+    The database is active if it has a JDBC address. It is only appended to, so it holds an auction
+    once for each time that it was stored, until its tables are cleaned.
+    """
 
     csv_path: str
     archive_path: str
     csv_active: bool = True
     archive_active: bool = True
+    database_url: str | None = None
 
 
 class Sinks:
-    """The active sinks of a collector: a bids-only CSV folder and the archive."""
+    """The active sinks of a collector: a bids-only CSV folder, the archive and a database."""
 
     def __init__(self, spark: SparkSession, settings: SinkSettings):
         self.spark = spark
         self.csv = CsvTable(spark, settings.csv_path, BID_HISTORY) if settings.csv_active else None
         self.archive = Archive(spark, settings.archive_path) if settings.archive_active else None
+        self.database_url = settings.database_url
 
     def store(self, auctions: DataFrame, bids: DataFrame, keys: DataFrame | None = None) -> None:
         """Send ``auctions`` and their ``bids`` to every active sink; see :meth:`Archive.store`."""
@@ -113,10 +120,13 @@ class Sinks:
             writes.append(lambda: self.csv.upsert(bids, auctions if keys is None else keys))
         if self.archive:
             writes.append(lambda: self.archive.store(auctions, bids, keys))
+        if url := self.database_url:
+            login = connection_properties(self.spark)
+            writes.append(lambda: append_to_database(auctions, bids, url, properties=login))
         concurrently(self.spark, *writes)
 
     def contents(self) -> DataFrame:
-        """One row per stored auction: its archived columns and its number of bids in each sink."""
+        """One row per stored auction: its archived columns and its bid count in each folder."""
         if self.archive:
             report = self.archive.auctions.read()
         else:

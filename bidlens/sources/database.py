@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bidlens.schemas import AUCTION, BID_HISTORY
 
+# Session settings that begin like this are JDBC options, such as ``user`` and ``password``.
+SETTING_PREFIX = "spark.bidlens.database."
+
+
+def connection_properties(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options among the session's settings, which keeps a login off the command line."""
+    return {
+        name.removeprefix(SETTING_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTING_PREFIX)
+    }
+
 
 def append_to_database(
     auctions: DataFrame,

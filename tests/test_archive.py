@@ -16,7 +16,7 @@ from bidlens.plans import archive, capture
 from bidlens.schemas import BID_HISTORY
 from bidlens.sources import folders
 from bidlens.sources.archive import Archive, CsvTable
-from bidlens.sources.database import append_to_database
+from bidlens.sources.database import SETTING_PREFIX, append_to_database
 from bidlens.sources.store import Table
 from tests.rows import (
     PENDING_HTML,
@@ -319,3 +319,23 @@ def test_the_database_gets_bids_before_auctions(spark):
         append_to_database(auctions, bids, "jdbc:example", "site", max_connections=4)
     assert [call.args[1] for call in jdbc.call_args_list] == ["site.bid_history", "site.auction"]
     assert jdbc.call_args.kwargs == {"mode": "append", "properties": {"numPartitions": "4"}}
+
+
+def test_the_collector_appends_finished_auctions_to_a_database_if_it_is_given_one(spark, tmp_path):
+    polled = [page(0, live_html(9, [2, 1])), page(1, ended_html())]
+    unfinished = [page(0, live_html(9, [1]), auction_id="2")]
+    data_dir, loads = write_tables(tmp_path, auction_pages=polled + unfinished), []
+    folders_off = {"output": str(tmp_path / "out"), "csv_active": False, "archive_active": False}
+
+    def record(writer, url, name, mode, properties):
+        loads.append((url, name, properties["user"], values(writer._df, "auction_id")))
+
+    # The login is made up for the test.
+    spark.conf.set(f"{SETTING_PREFIX}user", "collector")
+    with patch.object(DataFrameWriter, "jdbc", record):
+        capture.collect_auctions(spark, data_dir, database_url="jdbc:example", **folders_off)
+    spark.conf.unset(f"{SETTING_PREFIX}user")
+    assert loads == [
+        ("jdbc:example", "auctions.bid_history", "collector", ["1", "1"]),
+        ("jdbc:example", "auctions.auction", "collector", ["1"]),
+    ]
