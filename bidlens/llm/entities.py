@@ -250,8 +250,12 @@ STRUCTURED = (
         **_CASED,
     ),
 )
+# Every structured mention holds one of these, which are far cheaper to search for.
+STRUCTURED_HINT = r"[0-9@:_-]|AKIA"
 NAME = Kind("name", _NAME_WORD, tail=f"(?<=..)(?:{_GENDER_ENDINGS})", **_CASED)
 GIVEN_NAME = Kind("given_name", _NAME_WORD, **_CASED)
+# Likewise for people: a name follows a title or another name.
+PERSON_HINT = r"[\p{Lu}гκ]\S{0,40}+ \p{Lu}"
 KINDS = (*STRUCTURED, NAME, GIVEN_NAME)
 
 
@@ -261,8 +265,8 @@ def person_pattern(given_names: Sequence[Sequence[str]]) -> str:
     titled = rf"(?:(?:{_TITLES})\.? ){{1,3}}"
     first = rf"{_NAME_WORD}(?: (?:{given})(?= \p{{Lu}}))?"
     # Looking at the first letter spares most words the list of titles and names.
-    opening = rf"(?=[\p{{Lu}}гκ])(?:{titled}|(?=(?:{given}) {_NAME_WORD}))"
-    return rf"{opening}({first}(?: {_NAME_WORD})?)"
+    opening = rf"(?=[\p{{Lu}}гκ]){WORD_START}(?:{titled}|(?=(?:{given}) {_NAME_WORD}))"
+    return rf"{opening}({first}(?: {_NAME_WORD})?){WORD_END}"
 
 
 def kind_of(mention: Column, is_given_name: Column) -> Column:

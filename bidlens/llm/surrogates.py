@@ -145,9 +145,12 @@ def replace_entities(
     content = rows.columns[kept.index(text)]
     structured = "|".join(kind.pattern for kind in entities.STRUCTURED)
     person = entities.person_pattern(given_names)
-    has_entity = F.col(content).rlike(f"{WORD_START}(?:{structured}|{person}){WORD_END}")
+    holds = F.col(content).rlike
+    has_person = holds(entities.PERSON_HINT) & holds(person)
+    has_other = holds(entities.STRUCTURED_HINT) & holds(f"{WORD_START}(?:{structured}){WORD_END}")
+    has_entity = has_other | has_person
 
-    people = F.regexp_extract_all(content, F.lit(WORD_START + person + WORD_END), 1)
+    people = F.regexp_extract_all(content, F.lit(person), 1)
     names = F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, " "))))
     # In descending order a name comes before the shorter ones that it begins with.
     options = F.concat_ws("|", F.lit(structured), F.sort_array(names, asc=False))
