@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _AXES, _BITS = 15, 4
+# The axes whose halves give a key's first bits, and so the stretch of the curve that it lies in.
+_LEADING_AXES = 9
 # Half the width of the grid, and the largest shift of it, in standard deviations.
-_REACH, _SHIFT = 4.0, 0.5
+_REACH, _SHIFT = 4.0, 0.25
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -29,6 +32,24 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def _directions(dimensions: int, count: int, random: np.random.Generator) -> np.ndarray:
+    """``[curve, dimension, axis]``: unit vectors dealt in turn from random rotations.
+
+    The curves' leading axes are then at right angles, so what one curve parts, the next may not.
+    """
+    axes, leading = min(_AXES, dimensions), min(_LEADING_AXES, dimensions)
+    needed = count * leading + axes
+    shape = -(-needed // dimensions), dimensions, min(needed, dimensions)
+    pool = np.hstack(np.linalg.qr(random.normal(size=shape)).Q)
+    return np.array([pool[:, curve * leading :][:, :axes] for curve in range(count)])
+
+
+def _likeliest_crossings(axes: int, probes: int) -> np.ndarray:
+    """``[probe, i]``: whether to cross the i-th nearest boundary (Lv et al., 2007); first, none."""
+    subsets = np.arange(1 << axes)[:, None] >> np.arange(axes) & 1
+    return subsets[np.argsort(subsets @ np.arange(1, axes + 1), kind="stable")[:probes]] == 1
+
+
 @dataclass(frozen=True)
 class Curves:
     """Several orderings of one space, each along its own projection and shifted grid."""
@@ -40,15 +61,23 @@ class Curves:
     def fit(cls, sample: np.ndarray, count: int, seed: int) -> Curves:
         """``count`` curves whose grids cover the bulk of ``sample``, a vector per row."""
         random = np.random.default_rng(seed)
-        dimensions = sample.shape[1]
-        axes = np.linalg.qr(random.normal(size=(count, dimensions, min(_AXES, dimensions)))).Q
+        axes = _directions(sample.shape[1], count, random)
         spreads = (sample @ axes).std(axis=1, keepdims=True)
         projections = axes / np.maximum(spreads, 1e-9)
         centres = (sample @ projections).mean(axis=1, keepdims=True)
         return cls(projections, centres + random.uniform(-_SHIFT, _SHIFT, centres.shape) - _REACH)
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """``[curve, row]``: each vector's key. Vectors beyond a grid fall in its outer cells."""
+    def keys(self, vectors: np.ndarray, probes: int = 1) -> Iterator[np.ndarray]:
+        """Up to ``probes`` arrays ``[curve, row]``: each vector's key, then its mirror images'.
+
+        A vector near the middle of a leading axis has neighbours on the other side, which lie far
+        along the curve; its image leads to them. Vectors beyond a grid fall in its outer cells.
+        """
         scaled = (vectors @ self.projections - self.origins) * (2**_BITS / (2 * _REACH))
+        scaled = np.moveaxis(scaled, 2, 0)
         cells = np.clip(scaled, 0, 2**_BITS - 1).astype(np.uint8)
-        return hilbert_index(np.moveaxis(cells, 2, 0), _BITS)
+        nearness = np.abs(scaled[:_LEADING_AXES] - 2**_BITS / 2).argsort(axis=0).argsort(axis=0)
+        for crossed in _likeliest_crossings(len(nearness), probes):
+            images = cells.copy()
+            images[:_LEADING_AXES][crossed[nearness]] ^= 2**_BITS - 1
+            yield hilbert_index(images, _BITS)

@@ -2,38 +2,48 @@
 
 One more coordinate turns inner products into distances on a sphere (Neyshabur and Srebro, 2015).
 Every vector then gets a key on each curve, and Spark range-partitions the keys into one order per
-curve. A query is scored exactly against a window of rows around its place in each order, and the
-windows' best rows are merged.
+curve. A query is scored against a window of rows around its own key in each order and around the
+keys of the nearest other cells, its probes. The windows' best rows are merged and ranked exactly.
 
-The window is not guessed: it is the narrowest with which a sample of queries reaches the wanted
-recall against brute force. It is short for clustered vectors, while for vectors spread evenly
-through many dimensions it has to be a fixed share of all rows.
+Probes and window are not guessed: they are the cheapest with which a sample of queries reaches the
+wanted recall against brute force. One short window serves clustered vectors, while vectors spread
+evenly through many dimensions need a share of all rows that falls only slowly as the table grows.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.llm.hilbert import Curves
+from bidlens.llm.ragged import Ragged, cut_by_size
 from bidlens.operators.skew import attach
 from bidlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A task scores at most this many consecutive queries against this many consecutive rows.
-BLOCK_ROWS = 4096
+# A task scores at most this many queries against this many consecutive rows.
+BLOCK_ROWS = 16384
 
-_QUERIES_AT_ONCE = 32
+_CANDIDATES_AT_ONCE, _WINDOWS_AT_ONCE = 1 << 20, 64
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _SCORED = "asker long, id long, score double"
 
 
+class _Reach(NamedTuple):
+    """On each curve a query reads ``window`` rows either side of its first ``probes`` keys."""
+
+    probes: int
+    window: int
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     flat = pa.chunked_array(vectors).combine_chunks().flatten()
     return flat.to_numpy().astype(float).reshape(len(vectors), -1)
@@ -45,28 +55,55 @@ def _lifted(vectors: np.ndarray, is_query: np.ndarray | bool, longest: float) ->
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
-def _best(asks: pa.Table, rows: pa.Table, k: int, visible: np.ndarray | bool = True) -> pa.Table:
-    """For each of the ``asks``, the ``k`` best of the ``rows`` that it may see."""
+def _rough_scores(
+    queries: np.ndarray, vectors: np.ndarray, starts: Ragged, sizes: np.ndarray
+) -> Ragged:
+    """The scores in each window; windows that lie near each other share one matrix product."""
+    owners, by_start = starts.owners(), np.argsort(starts.values)
+    scores = Ragged.of_lengths(np.empty(sizes.sum()), sizes)
+    for first in range(0, len(by_start), _WINDOWS_AT_ONCE):
+        some = by_start[first : first + _WINDOWS_AT_ONCE]
+        low, high = starts.values[some[0]], (starts.values[some] + sizes[some]).max()
+        products = queries[owners[some]] @ vectors[low:high].T
+        slices = np.column_stack([scores.offsets[some], starts.values[some] - low, sizes[some]])
+        for product, (slot, start, size) in zip(products, slices.tolist()):
+            scores.values[slot : slot + size] = product[start : start + size]
+    return scores
+
+
+def _contenders(windows: Ragged, starts: Ragged, slack: np.ndarray, k: int) -> Ragged:
+    """By query, the rows whose score in ``windows`` is within its ``slack`` of the ``k`` best."""
+    by_query = Ragged(windows.values, windows.offsets[starts.offsets])
+    floors = [np.partition(own, -k)[-k] if len(own) > k else -np.inf for own in by_query]
+    slots = np.flatnonzero(windows.values >= np.repeat(floors - slack, by_query.lengths))
+    window = np.searchsorted(windows.offsets, slots, "right") - 1
+    rows = starts.values[window] + slots - windows.offsets[window]
+    return Ragged(rows, np.searchsorted(slots, by_query.offsets))
+
+
+def _best(asks: pa.Table, rows: pa.Table, starts: Ragged, ends: np.ndarray, k: int) -> pa.Table:
+    """For each of the ``asks``, the ``k`` best ``rows`` in its windows, which must not overlap."""
     queries, vectors, ids = _matrix(asks["vector"]), _matrix(rows["vector"]), rows["id"].to_numpy()
-    rough = np.where(visible, queries @ vectors.T, -np.inf)
-    last = min(k, len(rows))
+    sizes, found = starts.holding(ends - starts.values), []
     # A matrix product rounds differently from place to place, so all near ties are scored again.
     slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
-    floors = np.partition(rough, -last, axis=1)[:, -last] - slack
-    asker, row = np.nonzero((rough >= floors[:, None]) & visible)
-    scores = np.zeros(len(row))
-    for axis in range(queries.shape[1]):
-        scores += queries[asker, axis] * vectors[row, axis]
-    order = np.lexsort((ids[row], -scores, asker))
-    order = order[np.arange(len(order)) - np.searchsorted(asker, asker) < k]
-    return pa.table(
-        {"asker": asks["id"].take(asker[order]), "id": ids[row[order]], "score": scores[order]}
-    )
+    axes = list(zip(queries.T.copy(), vectors.T.copy()))
+    for first, last in cut_by_size(sizes.reduce(), _CANDIDATES_AT_ONCE):
+        some = np.arange(first, last)
+        rough = _rough_scores(queries[some], vectors, starts.take(some), sizes.take(some).values)
+        close = _contenders(rough, starts.take(some), slack[some], k)
+        asker, row = first + close.owners(), close.values
+        scores = sum(of_queries[asker] * of_rows[row] for of_queries, of_rows in axes)
+        best = np.lexsort((ids[row], -scores, asker))[close.places() < k]
+        columns = [asks["id"].take(asker[best]), ids[row[best]], scores[best]]
+        found.append(pa.table(columns, ["asker", "id", "score"]))
+    return pa.concat_tables(found)
 
 
 def _top(scored: DataFrame, by: str, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), "id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    """The ``k`` best different rows; each task drops its own losers before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy(by).orderBy(F.desc("score"), "id"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -88,106 +125,131 @@ def _points(rows: DataFrame, asks: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _keys(points: DataFrame, count: int, sample_rows: int, seed: int) -> DataFrame:
+def _keys(points: DataFrame, count: int, probes: int, sample_rows: int, seed: int) -> DataFrame:
+    """On each curve, one key for every row and ``probes`` keys for every query."""
     rows = points.where(~F.col("is_query"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     longest = rows.agg(F.sqrt(F.max(squares))).first()[0]
     sample = rows.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()
     curves = Curves.fit(_lifted(_matrix(sample["vector"]), False, longest), count, seed)
 
+    def keyed(side: pa.RecordBatch, is_query: bool) -> Iterator[pa.RecordBatch]:
+        lifted = _lifted(_matrix(side["vector"]), is_query, longest)
+        for probe, keys in enumerate(curves.keys(lifted, probes if is_query else 1)):
+            yield pa.record_batch(
+                {
+                    "curve": np.arange(count).repeat(len(side)),
+                    "key": keys.ravel(),
+                    "is_query": np.full(keys.size, is_query),
+                    "id": np.tile(side["id"], count),
+                    "probe": np.full(keys.size, probe),
+                }
+            )
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lifted = _lifted(_matrix(batch["vector"]), np.asarray(batch["is_query"]), longest)
-            for curve, keys in enumerate(curves.keys(lifted)):
-                columns = [np.full(len(keys), curve), keys, batch["is_query"], batch["id"]]
-                yield pa.record_batch(columns, ["curve", "key", "is_query", "id"])
+            for is_query in batch["is_query"].unique().to_pylist():
+                yield from keyed(batch.filter(pc.equal(batch["is_query"], is_query)), is_query)
 
-    return points.mapInArrow(run, "curve long, key long, is_query boolean, id long")
+    return points.mapInArrow(run, "curve long, key long, is_query boolean, id long, probe long")
 
 
 def _places(keys: DataFrame) -> DataFrame:
-    """Each point with the number of rows and of queries before it on the curve."""
+    """In place of each key, the number of rows before it on the curve."""
     order = ["curve", "key", "is_query", "id"]
     ranges = materialize(keys.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
-    is_query = F.col("is_query").cast("int")
+    is_row = (~F.col("is_query")).cast("int")
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
 
     def before(amount: Column | str, groups: list[str], by: list[str]) -> Column:
         return F.zeroifnull(F.sum(amount).over(earlier.partitionBy(*groups).orderBy(*by)))
 
-    sizes = ranges.groupBy("curve", "part").agg(
-        F.sum(1 - is_query).alias("rows"), F.sum(is_query).alias("queries")
-    )
-    starts = sizes.withColumns({n: before(n, ["curve"], ["part"]) for n in ("rows", "queries")})
+    sizes = ranges.groupBy("curve", "part").agg(F.sum(is_row).alias("rows"))
+    starts = sizes.withColumn("rows", before("rows", ["curve"], ["part"]))
+    place = F.col("rows") + before(is_row, ["curve", "part"], order)
     return ranges.join(starts, ["curve", "part"]).select(
-        "curve",
-        "is_query",
-        "id",
-        (F.col("rows") + before(1 - is_query, ["curve", "part"], order)).alias("place"),
-        (F.col("queries") + before(is_query, ["curve", "part"], order)).alias("turn"),
+        "curve", "is_query", "id", "probe", place.alias("place")
     )
 
 
-def _window_for(points: DataFrame, places: DataFrame, k: int, recall: float, trials: int) -> int:
-    """The rows to read on either side for ``trials`` queries to find ``recall`` of their best."""
+def _reach_for(
+    points: DataFrame, places: DataFrame, k: int, recall: float, max_probes: int, trials: int
+) -> _Reach:
+    """The fewest rows to read for ``trials`` queries to find ``recall`` of their best."""
     is_query = F.col("is_query")
     asks = points.where(is_query).orderBy(F.xxhash64("id")).limit(trials).toArrow()
+    from_first_row = Ragged.of_lengths(np.zeros(len(asks), int), np.ones(len(asks), int))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best(asks, pa.table(batch), k).to_batches()
+            ends = np.full(len(asks), len(batch))
+            yield from _best(asks, pa.table(batch), from_first_row, ends, k).to_batches()
 
     exact = _top(points.where(~is_query).mapInArrow(brute_force, _SCORED), "asker", k)
-    origins = places.where(is_query).select("id", "curve", "place").toDF("asker", "curve", "origin")
+    origins = places.where(is_query & F.col("id").isin(asks["id"].to_pylist())).select(
+        F.col("id").alias("asker"), "curve", "probe", F.col("place").alias("origin")
+    )
     step = F.col("place") - F.col("origin")
-    # ``exact`` has at most ``trials`` times ``k`` rows.
-    needed = (
+    distance = F.greatest(step + 1, -step)
+    options = sorted(max_probes >> halvings for halvings in range(max_probes.bit_length()))
+    # Both broadcast sides hold a fixed number of rows for each of the ``trials`` queries.
+    windows = (
         places.where(~is_query)
+        .drop("probe")
         .join(F.broadcast(exact), "id")
-        .join(origins, ["asker", "curve"])
+        .join(F.broadcast(origins), ["asker", "curve"])
         .groupBy("asker", "id")
-        .agg(F.min(F.greatest(step + 1, -step)).alias("reach"))
+        .agg(*(F.min(F.when(F.col("probe") < n, distance)).alias(f"with_{n}") for n in options))
+        .agg(*(F.ceil(F.percentile(f"with_{n}", recall)) for n in options))
+        .first()
     )
-    window = max(k, needed.agg(F.ceil(F.percentile("reach", recall))).first()[0])
-    log.info("Reading %d rows each way gives %d queries a recall of %s", window, len(asks), recall)
-    return window
-
-
-def _search(points: DataFrame, places: DataFrame, k: int, window: int) -> DataFrame:
-    """Each query's ``k`` best rows in every block that one of its windows touches."""
-    place = F.col("place")
-    lowest, highest = F.greatest(place - window, F.lit(0)), place + window - 1
-    asks = places.where(F.col("is_query")).select(
-        "*",
-        F.floor(F.col("turn") / BLOCK_ROWS).alias("party"),
-        F.explode(F.sequence(F.floor(lowest / BLOCK_ROWS), F.floor(highest / BLOCK_ROWS))).alias(
-            "block"
-        ),
+    sufficient = (_Reach(probes, max(k, window)) for probes, window in zip(options, windows))
+    reach = min(sufficient, key=lambda reach: reach.probes * reach.window)
+    log.info("%d probes of %d rows each way give a recall of %s in the sample", *reach, recall)
+    return reach
+
+
+def _score_cell(cell: pa.Table, k: int, window: int) -> pa.Table:
+    """The best of one block's rows for each query that has sorted ``origins`` in or beside it."""
+    asks, rows = cell.filter(pc.field("is_query")), cell.filter(~pc.field("is_query"))
+    if not len(asks) or not len(rows):
+        return pa.table({})
+    rows, origins = rows.sort_by("place"), asks["origins"].combine_chunks()
+    centres = origins.flatten().to_numpy() - rows["place"][0].as_py()
+    by_query = Ragged.of_lengths(centres, pc.list_value_length(origins))
+    starts, ends = np.clip([centres - window, centres + window], 0, len(rows))
+    # Windows that overlap are merged: each begins where the one before it ends, at the earliest.
+    starts = np.where(by_query.firsts(), starts, np.maximum(starts, np.roll(ends, 1)))
+    return _best(asks, rows, by_query.holding(starts), ends, k)
+
+
+def _search(points: DataFrame, places: DataFrame, k: int, reach: _Reach) -> DataFrame:
+    """Each query's ``k`` best rows in every block that one of its windows touches.
+
+    A block with too many visitors is copied, once for each party of them.
+    """
+    place, block, parties = F.col("place"), ["curve", "block"], F.col("parties")
+    ends = F.greatest(place - reach.window, F.lit(0)), place + reach.window - 1
+    visits = materialize(
+        places.where(F.col("is_query") & (F.col("probe") < reach.probes))
+        .withColumn("block", F.explode(F.sequence(*(F.floor(end / BLOCK_ROWS) for end in ends))))
+        .groupBy(*block, "is_query", "id")
+        .agg(F.sort_array(F.collect_list(place)).alias("origins"))
     )
+    crowds = visits.groupBy(block).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parties"))
+    asks = attach(visits, crowds, block).withColumn("party", F.pmod(F.xxhash64("id"), parties))
     rows = (
         places.where(~F.col("is_query"))
         .withColumn("block", F.floor(place / BLOCK_ROWS))
-        .join(asks.select("curve", "block", "party").distinct(), ["curve", "block"])
+        .join(crowds, block)
+        .withColumn("party", F.explode(F.sequence(F.lit(0), parties - 1)))
     )
-
-    def score_cell(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("is_query", "ascending"), ("place", "ascending")])
-        at, size = cell["place"].to_numpy(), int((~cell["is_query"].to_numpy()).sum())
-        found = []
-        for first in range(size, len(cell), _QUERIES_AT_ONCE):
-            origins = at[first : first + _QUERIES_AT_ONCE, None]
-            span = origins.min() - window, origins.max() + window
-            start, end = np.searchsorted(at[:size], span)
-            if start < end:
-                visible = (at[start:end] >= origins - window) & (at[start:end] < origins + window)
-                found.append(_best(cell.slice(first, len(origins)), cell[start:end], k, visible))
-        return pa.concat_tables(found) if found else pa.table({})
-
     return (
-        asks.unionByName(rows)
+        asks.unionByName(rows, allowMissingColumns=True)
+        .drop("parties", "probe")
         .join(points, ["is_query", "id"])
-        .groupBy("curve", "block", "party")
-        .applyInArrow(score_cell, _SCORED)
+        .groupBy(*block, "party")
+        .applyInArrow(lambda cell: _score_cell(cell, k, reach.window), _SCORED)
     )
 
 
@@ -196,6 +258,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 20,
     curves: int = 16,
+    max_probes: int = 16,
     recall: float = 0.96,
     sample_rows: int = 2000,
     sample_queries: int = 300,
@@ -206,7 +269,8 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Returns ``query_id``,
     ``rank``, ``vec_id`` and the exact ``score`` in double precision. A query never finds its own
     id, ties go to the smaller id, and with fewer than ``k`` candidates all are returned. The grids
-    are fitted on ``sample_rows`` rows and the window on ``sample_queries``; every row is searched.
+    are fitted on ``sample_rows`` rows, and the window and the number of probes, at most
+    ``max_probes`` on each curve, on ``sample_queries``; every row is on every curve.
 
     Rows take no part if their id is null or their vector is null, zero, holds a null or non-finite
     value or has another length than most. A repeated id counts once, with its greatest vector. An
@@ -223,9 +287,9 @@ def nearest_neighbours(
         return spark.createDataFrame([], _RESULT)
     # One more is sought, since a query may find itself.
     points = materialize(_points(rows, asks, k + 1))
-    places = materialize(_places(_keys(points, curves, sample_rows, seed)))
-    window = _window_for(points, places, k + 1, recall, sample_queries)
-    merged = _top(_search(points, places, k + 1, window).distinct(), "asker", k + 1)
+    places = materialize(_places(_keys(points, curves, max_probes, sample_rows, seed)))
+    reach = _reach_for(points, places, k + 1, recall, max_probes, sample_queries)
+    merged = _top(_search(points, places, k + 1, reach), "asker", k + 1)
     askers = points.where(F.col("is_query")).select("vector", F.col("id").alias("asker"))
     answers = (
         attach(asks, askers, ["vector"])

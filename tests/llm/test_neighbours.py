@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from bidlens.llm import neighbours
-from bidlens.llm.hilbert import hilbert_index
+from bidlens.llm.hilbert import Curves, hilbert_index
 from tests.llm.corpus import table
 from tests.support import values
 
@@ -37,6 +37,39 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     assert set(np.abs(np.diff(cells[:, np.argsort(index)].astype(int))).sum(axis=0)) == {1}
 
 
+def test_probes_begin_at_the_own_key_and_lead_to_different_stretches_of_the_curve():
+    vectors = np.random.default_rng(0).normal(size=(50, 20))
+    curves = Curves.fit(vectors, count=3, seed=0)
+    (own,), probed = curves.keys(vectors), np.array(list(curves.keys(vectors, probes=16)))
+    assert probed.shape == (16, 3, 50) and np.array_equal(probed[0], own)
+    assert np.diff(np.sort(probed >> 51, axis=0), axis=0).all()
+
+
+def search_and_reach(spark, vectors, **settings):
+    """The recall for every tenth vector, and the probes and window that were chosen."""
+    rows = table(spark, enumerate(vectors.tolist()), FIELDS)
+    with patch.object(neighbours, "_search", wraps=neighbours._search) as search:
+        found = neighbours.nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), k=5, **settings)
+    return recall_of(found, range(len(vectors)), vectors, 5)[0], search.call_args.args[-1]
+
+
+def test_probes_read_fewer_rows_for_the_same_recall_on_vectors_without_clusters(spark):
+    vectors = np.random.default_rng(0).normal(size=(4000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    plain_recall, plain = search_and_reach(spark, vectors, curves=4, max_probes=1)
+    recall, probed = search_and_reach(spark, vectors, curves=4)
+    assert min(recall, plain_recall) >= 0.9
+    assert probed.probes * probed.window < 0.75 * plain.window
+
+
+def test_tight_clusters_need_one_short_window(spark):
+    random = np.random.default_rng(0)
+    vectors = random.normal(size=(200, 24)).repeat(8, axis=0) + random.normal(0, 0.02, (1600, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    recall, reach = search_and_reach(spark, vectors, curves=4)
+    assert recall >= 0.9 and reach.probes == 1 and reach.window <= 8
+
+
 def test_recall_holds_beyond_the_sample_with_unequal_norms_and_many_copies(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(30, 24))[random.integers(30, size=3000)]
