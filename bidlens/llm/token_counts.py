@@ -50,11 +50,15 @@ class TokenCounter:
         definition = json.loads(Path(tokenizer_path).read_bytes())
         _require_plain_byte_level(definition)
         ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         triples = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32)
         left, right, self._merged = triples.reshape(-1, 3).T
         self._pair_ranks = PairRanks(left, right, np.arange(len(merges)))
-        self._byte_ids = np.array([ids[spelling] for spelling in _byte_spellings()], np.int32)
+        byte_of = {spelling: byte for byte, spelling in enumerate(_byte_spellings())}
+        self._byte_ids = np.array([ids[spelling] for spelling in byte_of], np.int32)
+        self._joinable = np.zeros((256, 256), bool)
+        for a, b in pairs:
+            self._joinable[byte_of[a[-1]], byte_of[b[0]]] = True
         added = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._added = "|".join(map(re.escape, reversed(added)))
         self._pre_tokenizer = PreTokenizer()
@@ -70,7 +74,13 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         pieces, numbers = self._pre_tokenizer.split(texts)
-        counts = self._surviving_symbols(pieces.holding(self._byte_ids[pieces.values]))
+        # No token spans two bytes that no merge joins, so the stretches between such seams merge
+        # on their own. A huge pre-token would otherwise be passed over once for every rank in it.
+        seams = pieces.firsts() | ~self._joinable[np.roll(pieces.values, 1), pieces.values]
+        starts = np.flatnonzero(seams)
+        stretches = Ragged(self._byte_ids[pieces.values], np.append(starts, len(seams)))
+        by_piece = np.searchsorted(starts, pieces.offsets)
+        counts = Ragged(self._surviving_symbols(stretches), by_piece).reduce()
         return numbers.holding(counts[numbers.values]).reduce()
 
     def _surviving_symbols(self, pieces: Ragged) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import base64
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,14 @@ def test_odd_texts_are_counted_whole(spark, counters):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), expected(text))
 
 
+@pytest.mark.parametrize("alphabet", [ascii_letters, digits, punctuation, "ACGT", "中文字のはé"])
+def test_one_huge_pre_token_gets_the_count_of_the_library(counters, alphabet):
+    _, counter, expected = counters
+    text = "".join(np.random.default_rng(0).choice(list(alphabet), 100_000))
+    texts = [text, "", text[:99]]
+    assert counter.count(pa.array(texts)).tolist() == list(map(expected, texts))
+
+
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, counters):
     path, _, expected = counters
     # Deliberately corrupted text, made up for the test.
