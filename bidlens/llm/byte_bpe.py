@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a rank file, as tiktoken does it.
 
-The different pre-tokens of a slice are bucketed by length into padded matrices. In each pass every
-row merges its leftmost pair of least rank and closes the gap, and finished rows leave the matrix.
-Nothing is shuffled.
+The different pre-tokens of a slice are cut where no merge can join them, and bucketed by length
+into padded matrices. In each pass every row merges its leftmost pair of least rank and closes the
+gap, and finished rows leave the matrix. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Sequence
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 
 from bidlens.llm.batches import annotate
 from bidlens.llm.ragged import Ragged
-from bidlens.llm.vocabulary import NO_MERGE, PairRanks, PreTokenizer
+from bidlens.llm.vocabulary import NO_MERGE, PairRanks, PreTokenizer, Seams
 
-# Widths of the matrices. A row costs the square of its width, so longer pre-tokens use a heap.
+# Widths of the matrices. A row costs the square of its width, so longer stretches use a heap.
 _WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
 _PADDING = -1
 
@@ -45,31 +46,38 @@ class ByteBpe:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self._pair_ranks = PairRanks(*np.array(splits, np.int32).reshape(-1, 3).T)
+        self._seams = Seams(chain.from_iterable(map(pairwise, ranks)))
         self._pre_tokenizer = PreTokenizer()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         pieces, numbers = self._pre_tokenizer.split(texts)
-        symbols = pieces.holding(self._byte_ids[pieces.values])
         whole = pc.index_in(pieces.to_binary(), self._tokens.to_binary()).fill_null(-1).to_numpy()
         is_token = whole >= 0
-        buckets = np.where(is_token, -1, np.searchsorted(_WIDTHS, pieces.lengths))
-        # A pre-token's ids are written over the start of the room that its bytes took.
+        stretches, by_piece = self._seams.cut(pieces.where(np.repeat(~is_token, pieces.lengths)))
+        merged = self._merge(stretches)
+        bounds = merged.offsets[by_piece]
+        ids = np.insert(merged.values, bounds[:-1][is_token], whole[is_token]).astype("<u4")
+        return Ragged.of_lengths(ids, np.diff(bounds) + is_token).spell(numbers)
+
+    def decode(self, ids: Ragged) -> Ragged:
+        """The bytes that each row of ids stands for. Unknown ids stand for nothing."""
+        return self._tokens.spell(ids.where(ids.values < len(self._tokens)))
+
+    def _merge(self, stretches: Ragged) -> Ragged:
+        symbols = stretches.holding(self._byte_ids[stretches.values])
+        buckets = np.searchsorted(_WIDTHS, stretches.lengths)
+        # A stretch's ids are written over the start of the room that its bytes took.
         merged = np.full(len(symbols.values), _PADDING, np.int32)
-        merged[pieces.offsets[:-1][is_token]] = whole[is_token]
-        for bucket in np.unique(buckets[~is_token]):
+        for bucket in np.unique(buckets):
             rows = np.flatnonzero(buckets == bucket)
             if bucket < len(_WIDTHS):
                 ids = self._merge_in_matrix(symbols.take(rows), _WIDTHS[bucket])
             else:
-                lists = [self._merge_by_heap(piece.tobytes()) for piece in pieces.take(rows)]
+                lists = [self._merge_by_heap(row.tobytes()) for row in stretches.take(rows)]
                 ids = Ragged.of_lengths(np.concatenate(lists), [len(row) for row in lists])
-            merged[Ragged.of_ranges(pieces.offsets[rows], ids.lengths).values] = ids.values
-        return pieces.holding(merged.astype("<u4")).where(merged != _PADDING).spell(numbers)
-
-    def decode(self, ids: Ragged) -> Ragged:
-        """The bytes that each row of ids stands for. Unknown ids stand for nothing."""
-        return self._tokens.spell(ids.where(ids.values < len(self._tokens)))
+            merged[Ragged.of_ranges(stretches.offsets[rows], ids.lengths).values] = ids.values
+        return stretches.holding(merged).where(merged != _PADDING)
 
     def _merge_in_matrix(self, pieces: Ragged, width: int) -> Ragged:
         # A column of padding on either side gives every symbol two neighbours.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from bidlens.llm.batches import annotate
 from bidlens.llm.ragged import Ragged
-from bidlens.llm.vocabulary import NO_MERGE, PairRanks, PreTokenizer
+from bidlens.llm.vocabulary import NO_MERGE, PairRanks, PreTokenizer, Seams
 
 
 def _byte_spellings() -> list[str]:
@@ -56,9 +56,7 @@ class TokenCounter:
         self._pair_ranks = PairRanks(left, right, np.arange(len(merges)))
         byte_of = {spelling: byte for byte, spelling in enumerate(_byte_spellings())}
         self._byte_ids = np.array([ids[spelling] for spelling in byte_of], np.int32)
-        self._joinable = np.zeros((256, 256), bool)
-        for a, b in pairs:
-            self._joinable[byte_of[a[-1]], byte_of[b[0]]] = True
+        self._seams = Seams((byte_of[a[-1]], byte_of[b[0]]) for a, b in pairs)
         added = sorted((token["content"] for token in definition["added_tokens"]), key=len)
         self._added = "|".join(map(re.escape, reversed(added)))
         self._pre_tokenizer = PreTokenizer()
@@ -74,13 +72,9 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         pieces, numbers = self._pre_tokenizer.split(texts)
-        # No token spans two bytes that no merge joins, so the stretches between such seams merge
-        # on their own. A huge pre-token would otherwise be passed over once for every rank in it.
-        seams = pieces.firsts() | ~self._joinable[np.roll(pieces.values, 1), pieces.values]
-        starts = np.flatnonzero(seams)
-        stretches = Ragged(self._byte_ids[pieces.values], np.append(starts, len(seams)))
-        by_piece = np.searchsorted(starts, pieces.offsets)
-        counts = Ragged(self._surviving_symbols(stretches), by_piece).reduce()
+        stretches, by_piece = self._seams.cut(pieces)
+        symbols = stretches.holding(self._byte_ids[stretches.values])
+        counts = Ragged(self._surviving_symbols(symbols), by_piece).reduce()
         return numbers.holding(counts[numbers.values]).reduce()
 
     def _surviving_symbols(self, pieces: Ragged) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,26 @@ class PreTokenizer:
         return opens
 
 
+class Seams:
+    """The places inside a pre-token where two bytes meet that no merge ever joins.
+
+    No token spans a seam, so the stretches between seams can be merged on their own. That keeps the
+    work on a huge pre-token, such as a text without spaces, near that on ordinary words.
+    """
+
+    def __init__(self, joined_bytes: Iterable[tuple[int, int]]) -> None:
+        self._is_seam = np.ones((256, 256), bool)
+        for pair in set(joined_bytes):
+            self._is_seam[pair] = False
+
+    def cut(self, pieces: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The bytes of the stretches, and where each piece's stretches begin among them."""
+        opens = pieces.firsts() | self._is_seam[np.roll(pieces.values, 1), pieces.values]
+        starts = np.flatnonzero(opens)
+        stretches = Ragged(pieces.values, np.append(starts, len(opens)))
+        return stretches, np.searchsorted(starts, pieces.offsets)
+
+
 class PairRanks:
     """An open-addressing hash table from pairs of symbols to merge ranks, probed by the array."""
 

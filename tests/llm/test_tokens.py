@@ -35,6 +35,13 @@ def counters():
     return path, token_counts.TokenCounter(path), lambda text: len(library.encode(text).ids)
 
 
+@pytest.fixture(params=[ascii_letters, digits, punctuation, "ACGT", "中文字のはé"], ids=range(5))
+def unspaced(request):
+    """Texts that are each one run of random characters of one class."""
+    text = "".join(np.random.default_rng(0).choice(list(request.param), 100_000))
+    return [text, "", text[:99]]
+
+
 @given(texts=TEXT_LISTS)
 def test_any_texts_get_the_ids_of_tiktoken(encoders, texts):
     _, vocabulary, expected = encoders
@@ -43,6 +50,12 @@ def test_any_texts_get_the_ids_of_tiktoken(encoders, texts):
     assert [row.tobytes().decode() for row in vocabulary.decode(ids)] == texts
 
 
+def test_huge_pre_tokens_get_the_ids_of_tiktoken(encoders, unspaced):
+    _, vocabulary, expected = encoders
+    ids = vocabulary.encode(pa.array(unspaced))
+    assert [row.tolist() for row in ids] == list(map(expected, unspaced))
+
+
 def test_odd_texts_survive_encoding_and_decoding(spark, encoders):
     path, _, expected = encoders
     coded = byte_bpe.decode(byte_bpe.encode(documents(spark, ODD_TEXTS), path), path)
@@ -71,12 +84,9 @@ def test_odd_texts_are_counted_whole(spark, counters):
         assert (row.n_bytes, row.n_tokens) == (len(text.encode()), expected(text))
 
 
-@pytest.mark.parametrize("alphabet", [ascii_letters, digits, punctuation, "ACGT", "中文字のはé"])
-def test_one_huge_pre_token_gets_the_count_of_the_library(counters, alphabet):
+def test_huge_pre_tokens_get_the_counts_of_the_library(counters, unspaced):
     _, counter, expected = counters
-    text = "".join(np.random.default_rng(0).choice(list(alphabet), 100_000))
-    texts = [text, "", text[:99]]
-    assert counter.count(pa.array(texts)).tolist() == list(map(expected, texts))
+    assert counter.count(pa.array(unspaced)).tolist() == list(map(expected, unspaced))
 
 
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, counters):
