@@ -71,27 +71,34 @@ def _rough_scores(
     return scores
 
 
-def _contenders(windows: Ragged, starts: Ragged, slack: np.ndarray, k: int) -> Ragged:
-    """By query, the rows whose score in ``windows`` is within its ``slack`` of the ``k`` best."""
+def _contenders(
+    windows: Ragged, starts: Ragged, floors: np.ndarray, slack: np.ndarray, k: int
+) -> Ragged:
+    """By query, the rows that come within ``slack`` of both its floor and its ``k`` best."""
     by_query = Ragged(windows.values, windows.offsets[starts.offsets])
-    floors = [np.partition(own, -k)[-k] if len(own) > k else -np.inf for own in by_query]
-    slots = np.flatnonzero(windows.values >= np.repeat(floors - slack, by_query.lengths))
+    kth = [np.partition(own, -k)[-k] if len(own) > k else -np.inf for own in by_query]
+    needed = np.maximum(kth, floors) - slack
+    slots = np.flatnonzero(windows.values >= needed.repeat(by_query.lengths))
     window = np.searchsorted(windows.offsets, slots, "right") - 1
     rows = starts.values[window] + slots - windows.offsets[window]
     return Ragged(rows, np.searchsorted(slots, by_query.offsets))
 
 
 def _best(asks: pa.Table, rows: pa.Table, starts: Ragged, ends: np.ndarray, k: int) -> pa.Table:
-    """For each of the ``asks``, the ``k`` best ``rows`` in its windows, which must not overlap."""
+    """For each of the ``asks``, the ``k`` best ``rows`` in its windows that reach its ``floor``.
+
+    The windows of one query must not overlap.
+    """
     queries, vectors, ids = _matrix(asks["vector"]), _matrix(rows["vector"]), rows["id"].to_numpy()
     sizes, found = starts.holding(ends - starts.values), []
+    floors = asks["floor"].fill_null(-np.inf).to_numpy()
     # A matrix product rounds differently from place to place, so all near ties are scored again.
     slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
     axes = list(zip(queries.T.copy(), vectors.T.copy()))
     for first, last in cut_by_size(sizes.reduce(), _CANDIDATES_AT_ONCE):
         some = np.arange(first, last)
         rough = _rough_scores(queries[some], vectors, starts.take(some), sizes.take(some).values)
-        close = _contenders(rough, starts.take(some), slack[some], k)
+        close = _contenders(rough, starts.take(some), floors[some], slack[some], k)
         asker, row = first + close.owners(), close.values
         scores = sum(of_queries[asker] * of_rows[row] for of_queries, of_rows in axes)
         best = np.lexsort((ids[row], -scores, asker))[close.places() < k]
@@ -125,6 +132,10 @@ def _points(rows: DataFrame, asks: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _without_floors(points: DataFrame) -> DataFrame:
+    return points.withColumn("floor", F.lit(None).cast("double"))
+
+
 def _keys(points: DataFrame, count: int, probes: int, sample_rows: int, seed: int) -> DataFrame:
     """On each curve, one key for every row and ``probes`` keys for every query."""
     rows = points.where(~F.col("is_query"))
@@ -177,7 +188,7 @@ def _reach_for(
 ) -> _Reach:
     """The fewest rows to read for ``trials`` queries to find ``recall`` of their best."""
     is_query = F.col("is_query")
-    asks = points.where(is_query).orderBy(F.xxhash64("id")).limit(trials).toArrow()
+    asks = _without_floors(points).where(is_query).orderBy(F.xxhash64("id")).limit(trials).toArrow()
     from_first_row = Ragged.of_lengths(np.zeros(len(asks), int), np.ones(len(asks), int))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +234,8 @@ def _score_cell(cell: pa.Table, k: int, window: int) -> pa.Table:
     return _best(asks, rows, by_query.holding(starts), ends, k)
 
 
-def _search(points: DataFrame, places: DataFrame, k: int, reach: _Reach) -> DataFrame:
-    """Each query's ``k`` best rows in every block that one of its windows touches.
+def _cells(places: DataFrame, reach: _Reach) -> DataFrame:
+    """Each ``block`` of consecutive rows, together with the queries whose windows touch it.
 
     A block with too many visitors is copied, once for each party of them.
     """
@@ -236,7 +247,9 @@ def _search(points: DataFrame, places: DataFrame, k: int, reach: _Reach) -> Data
         .groupBy(*block, "is_query", "id")
         .agg(F.sort_array(F.collect_list(place)).alias("origins"))
     )
-    crowds = visits.groupBy(block).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parties"))
+    crowds = materialize(
+        visits.groupBy(block).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parties"))
+    )
     asks = attach(visits, crowds, block).withColumn("party", F.pmod(F.xxhash64("id"), parties))
     rows = (
         places.where(~F.col("is_query"))
@@ -244,13 +257,26 @@ def _search(points: DataFrame, places: DataFrame, k: int, reach: _Reach) -> Data
         .join(crowds, block)
         .withColumn("party", F.explode(F.sequence(F.lit(0), parties - 1)))
     )
-    return (
-        asks.unionByName(rows, allowMissingColumns=True)
-        .drop("parties", "probe")
-        .join(points, ["is_query", "id"])
-        .groupBy(*block, "party")
-        .applyInArrow(lambda cell: _score_cell(cell, k, reach.window), _SCORED)
-    )
+    return asks.unionByName(rows, allowMissingColumns=True).drop("parties", "probe")
+
+
+def _search(points: DataFrame, places: DataFrame, k: int, reach: _Reach) -> DataFrame:
+    """Scored rows among which are the ``k`` best in all the windows of each query.
+
+    The first curve gives a query ``k`` rows, and no row below the worst of them can win. With that
+    floor each other curve passes on about ``k`` rows, however many blocks the windows touch.
+    """
+    cells, point = _cells(places, reach), ["is_query", "id"]
+
+    def scored(curves: Column, floored: DataFrame) -> DataFrame:
+        groups = cells.where(curves).join(floored, point).groupBy("curve", "block", "party")
+        return groups.applyInArrow(lambda cell: _score_cell(cell, k, reach.window), _SCORED)
+
+    is_first = F.col("curve") == 0
+    first = materialize(_top(scored(is_first, _without_floors(points)), "asker", k))
+    floors = first.where(F.col("rank") == k).select(F.lit(True), "asker", "score")
+    others = scored(~is_first, points.join(floors.toDF(*point, "floor"), point, "left"))
+    return first.drop("rank").union(others)
 
 
 def nearest_neighbours(

@@ -70,6 +70,23 @@ def test_tight_clusters_need_one_short_window(spark):
     assert recall >= 0.9 and reach.probes == 1 and reach.window <= 8
 
 
+def test_smaller_blocks_change_no_answer_and_pass_on_few_more_rows(spark):
+    vectors = np.random.default_rng(0).normal(size=(1000, 24))
+    rows = table(spark, enumerate(vectors.tolist()), FIELDS)
+    search, passed_on = neighbours._search, []
+
+    def counted(*arguments):
+        passed_on.append((scored := search(*arguments)).count())
+        return scored
+
+    def answers(block_rows):
+        with patch.multiple(neighbours, BLOCK_ROWS=block_rows, _search=counted):
+            return sorted(values(neighbours.nearest_neighbours(rows, rows.where("vec_id < 100"))))
+
+    assert answers(1000) == answers(50)
+    assert passed_on[1] < 2.5 * passed_on[0]
+
+
 def test_recall_holds_beyond_the_sample_with_unequal_norms_and_many_copies(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(30, 24))[random.integers(30, size=3000)]
