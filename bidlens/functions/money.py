@@ -26,6 +26,17 @@ def cost_of(count_bids: Column, bid_cost: Decimal | float | str) -> Column:
     return (count_bids * F.lit(Decimal(str(bid_cost)))).cast(MONEY_TOTAL)
 
 
+def cent_word(amount: Column) -> Column:
+    """Number of the group of 64 consecutive amounts that holds a whole number of cents."""
+    return F.shiftright(amount, 6)
+
+
+def cent_bit(amount: Column) -> Column:
+    """The bit that stands for a whole number of cents within its :func:`cent_word`."""
+    position = amount.bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+
 def price_word(price: str) -> Column:
     """Number of the group of 64 consecutive prices that holds the named price column.
 
@@ -33,10 +44,9 @@ def price_word(price: str) -> Column:
     and ``bit_count`` counts exactly. An auction's prices are dense, so far less is shuffled than
     for a distinct count.
     """
-    return F.shiftright(cents(price), 6)
+    return cent_word(cents(price))
 
 
 def price_bit(price: str) -> Column:
     """The bit that stands for the named price column within its :func:`price_word`."""
-    position = cents(price).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return cent_bit(cents(price))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.money import cents, from_cents, price_bit, price_word
+from bidlens.functions.money import cent_bit, cent_word, cents, from_cents, price_bit, price_word
 from bidlens.functions.stats import all_equal
 from bidlens.functions.times import seconds_between
 from bidlens.operators.ordering import BlockedOrdering, Ordering, counter_block, in_order
@@ -44,25 +44,47 @@ def audit_missing_bids(auctions: DataFrame, raw_bids: DataFrame) -> DataFrame:
     )
 
 
+def _price_runs(steps: DataFrame) -> DataFrame:
+    """Each auction's runs of consecutive cents, from ``step`` to ``last_step``, cut every 64 cents.
+
+    The cents are packed into words of bits where they are read, so only the words are shuffled.
+    """
+    step, bits = F.col("step"), F.col("bits")
+    words = steps.groupBy("auction_id", cent_word(step).alias("word")).agg(
+        F.bit_or(cent_bit(step)).alias("bits")
+    )
+
+    def steps_without(neighbours: Column) -> Column:
+        edges = bits.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.lit(list(range(64))), lambda place: F.getbit(edges, place) == 1)
+        return F.transform(places, lambda place: F.col("word") * 64 + place)
+
+    runs = F.arrays_zip(
+        steps_without(F.shiftleft(bits, 1)), steps_without(F.shiftrightunsigned(bits, 1))
+    )
+    return words.select("auction_id", F.inline(runs).alias("step", "last_step"))
+
+
 def missing_bid_ranges(auctions: DataFrame, raw_bids: DataFrame) -> DataFrame:
     """The runs of prices up to the winning price that were never captured.
 
-    Gaps are read off between neighbouring captured prices, with one cent above the winning price
-    standing in as a last neighbour, so the expected prices are never listed one by one.
+    Gaps are read off between neighbouring runs of captured prices, with one cent above the winning
+    price standing in as a last neighbour, so prices are never listed or sorted one by one.
     """
     ends = materialize(auctions.select("auction_id", (cents("win_price") + 1).alias("end")))
     steps = raw_bids.select("auction_id", cents("price").alias("step")).union(ends)
     step = F.col("step")
+    runs = materialize(_price_runs(steps.where(step > 0)))
     first, last = F.zeroifnull("step_before") + 1, step - 1
 
     def find_gaps(rows: DataFrame, by_auction: Ordering) -> DataFrame:
-        gaps = by_auction.lagged(rows.distinct(), step_before=("step", 1)).where(first <= last)
+        gaps = by_auction.lagged(rows, step_before=("last_step", 1)).where(first <= last)
         return by_auction.joined(gaps, ends).where(step <= F.col("end"))
 
     by_step = BlockedOrdering(["auction_id"], ["step"], counter_block(step))
     at_start, at_end = first == 1, step == F.col("end")
     place = F.when(at_start & at_end, "whole").when(at_start, "start").when(at_end, "end")
-    return in_order(steps.where(step > 0), by_step, find_gaps).select(
+    return in_order(runs, by_step, find_gaps).select(
         "auction_id",
         from_cents(first).alias("first_price"),
         from_cents(last).alias("last_price"),

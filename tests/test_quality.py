@@ -1,5 +1,7 @@
 """Cleaning and auditing the stored tables, worked out by hand."""
 
+from unittest.mock import patch
+
 import pytest
 
 from bidlens.operators import audits, cleaning
@@ -58,6 +60,18 @@ def test_missed_bids_are_counted_and_located(spark, either_path):
     ]
 
 
+def test_gaps_are_found_without_ordering_every_price(spark, either_path):
+    gaps = [(63, 64), (127, 127), (192, 192), (300, 520), (639, 639)]
+    missed = {cents for first, last in gaps for cents in range(first, last + 1)}
+    bids = frame(spark, "bid_history", [bid(cents) for cents in set(range(700)) - missed] * 2)
+    auctions = frame(spark, "auction", [auction(win_price=money(639))])
+    with patch.object(audits, "in_order", wraps=audits.in_order) as in_order:
+        ranges = audits.missing_bid_ranges(auctions, bids).orderBy("first_price")
+    assert values(ranges, "first_price", "last_price") == [tuple(map(money, gap)) for gap in gaps]
+    assert values(ranges, "gap_place") == ["middle"] * 4 + ["end"]
+    assert in_order.call_args.args[0].count() < 20
+
+
 def test_key_audit_follows_its_parameters(spark):
     bids = frame(spark, "bid_history", [bid(1, None), bid(1, None), bid(2, ""), bid(3, None)])
     report = audits.key_audit(bids, "bids", key=["bidder"], required=["bidder"])
