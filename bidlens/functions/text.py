@@ -45,7 +45,8 @@ def countdown_seconds(text: Column) -> Column:
     hours, minutes, seconds = (
         F.regexp_extract(text, _COUNTDOWN, part).try_cast("int").cast("long") for part in (1, 2, 3)
     )
-    return (hours * 3600 + minutes * 60 + seconds).try_cast("int")
+    # A cast that fails costs far more than the extra match.
+    return F.when(text.rlike(_COUNTDOWN), (hours * 3600 + minutes * 60 + seconds).try_cast("int"))
 
 
 def clock_time(text: Column) -> Column:
@@ -73,6 +74,11 @@ def link_pieces(link: Column) -> Column:
     )
 
 
+def is_auction_link(link: Column) -> Column:
+    """Whether :func:`link_pieces` accepts ``link``, found without cutting it into pieces."""
+    return link.rlike(r"\A[^-]*+-[0-9]+[^-]{2}-[^-]++-")
+
+
 def reversed_number(digits: Column) -> Column:
     """The number read backwards, so ``123450`` gives ``54321``. Any length is accepted."""
     backwards = F.reverse(F.btrim(digits, F.lit("0")))

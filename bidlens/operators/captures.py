@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.functions.text import link_pieces
+from bidlens.functions.text import is_auction_link, link_pieces
 from bidlens.operators.ordering import (
     BlockedOrdering,
     OrderedStep,
@@ -48,17 +48,29 @@ def previous_timer(pages: DataFrame, by_capture: Ordering) -> DataFrame:
     """The live pages, each with the timer of the live page before it as ``seconds_remaining``.
 
     A bid resets the countdown before it shows in the table, so the earlier timer is the one that
-    tells how late the bid came. ``previous_seq`` is the number of that earlier page.
+    tells how late the bid came. ``previous_seq`` is the number of that earlier page, and
+    ``previous_prices`` are the prices on it.
     """
-    live = pages.where(F.col("phase") == "live")
-    return by_capture.lagged(live, seconds_remaining=("timer", 1), previous_seq=("snapshot_seq", 1))
+    live = pages.where(F.col("phase") == "live").withColumn("prices", F.col("bids.price"))
+    return by_capture.lagged(
+        live,
+        seconds_remaining=("timer", 1),
+        previous_seq=("snapshot_seq", 1),
+        previous_prices=("prices", 1),
+    ).drop("prices")
+
+
+def new_sightings(live_pages: DataFrame) -> DataFrame:
+    """One row per bid whose price the live page before did not show. Most rows of a page repeat."""
+    was_shown = F.array_contains("previous_prices", F.col("price")).eqNullSafe(True)
+    sightings = live_pages.select("*", F.inline("bids"))
+    return sightings.where(~was_shown).drop("bids", "previous_prices")
 
 
 def first_seen_bids(live_pages: DataFrame, by_capture: Ordering) -> DataFrame:
     """The first sighting of each price, numbered from 0 with a page's bottom row first."""
     by_sighting = by_capture.then_by(F.desc("row_pos"))
-    sightings = live_pages.select("*", F.inline("bids")).drop("bids")
-    firsts = first_by(sightings, [*CAPTURE_KEY, "price"], by_sighting.order)
+    firsts = first_by(new_sightings(live_pages), [*CAPTURE_KEY, "price"], by_sighting.order)
     return by_sighting.numbered(firsts, "bid_number", start=0)
 
 
@@ -72,7 +84,7 @@ def first_sightings(facts: DataFrame) -> DataFrame:
             .transform(first_seen_bids, by_capture)
         )
 
-    usable = facts.where(link_pieces(F.col("auction_link")).isNotNull()).drop("outcome")
+    usable = facts.where(is_auction_link(F.col("auction_link"))).drop("outcome")
     return in_page_order(usable, rebuild)
 
 
@@ -81,13 +93,23 @@ def capture_bids(facts: DataFrame) -> DataFrame:
     return with_link_pieces(first_sightings(facts)).select(CAPTURED_BIDS.names)
 
 
+def _distinct_sightings(facts: DataFrame, by_capture: Ordering) -> DataFrame:
+    """Each way in which a capture's pages show a bid up to the close, with its earliest time."""
+    return (
+        until_close(facts, by_capture)
+        .select("*", F.inline("bids"))
+        .groupBy(*CAPTURE_KEY, "price", "bidder", "bid_method", "lock_state")
+        .agg(F.min("retrieval_time").alias("retrieval_time"))
+    )
+
+
 def shown_bids(facts: DataFrame) -> DataFrame:
     """One sighting of every price that any page up to a capture's close shows, without a timer.
 
     A sighting that names the bidder is preferred, and then the earliest.
     """
-    usable = facts.where(link_pieces(F.col("auction_link")).isNotNull())
-    sightings = with_link_pieces(in_page_order(usable, until_close)).select("*", F.inline("bids"))
+    usable = facts.where(is_auction_link(F.col("auction_link")))
+    sightings = with_link_pieces(in_page_order(usable, _distinct_sightings))
     details = map(F.asc_nulls_last, ["retrieval_time", "bidder", "bid_method", "lock_state"])
     unknown = dict.fromkeys(["bid_number", "seconds_remaining"], F.lit(None).cast("int"))
     bids = sightings.withColumns(unknown).select(BID_HISTORY.names)

@@ -16,7 +16,7 @@ from bidlens.functions.times import date_of
 from bidlens.operators.bidders import bid_activity, user_summary
 from bidlens.operators.cleaning import clean_bids
 from bidlens.operators.skew import attach
-from bidlens.schemas import BID_HISTORY
+from bidlens.schemas import BID_HISTORY, BID_KEY
 from bidlens.sources.scratch import materialize
 from bidlens.sources.store import Table
 
@@ -31,15 +31,25 @@ def of_auctions(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return attach(rows, ids, ["auction_id"], "left_semi")
 
 
+def _store_merged(target: Table, stored: DataFrame, incoming: DataFrame) -> None:
+    merged = clean_bids(stored.select(BID_HISTORY.names).union(incoming.select(BID_HISTORY.names)))
+    dated = merged.withColumn("bid_date", date_of("retrieval_time"))
+    target.upsert(dated, incoming.select("auction_id"))
+
+
 def merge_bids(target: Table, incoming: DataFrame) -> None:
     """Merge raw bids into a cleaned table keyed by ``auction_id``, renumbering their auctions.
 
     ``bid_date`` is filled in for targets that have such a column.
     """
-    affected = incoming.select("auction_id")
-    stored = target.lookup(affected).select(BID_HISTORY.names)
-    merged = clean_bids(stored.union(incoming.select(BID_HISTORY.names)))
-    target.upsert(merged.withColumn("bid_date", date_of("retrieval_time")), affected)
+    _store_merged(target, target.lookup(incoming.select("auction_id")), incoming)
+
+
+def insert_bids(target: Table, incoming: DataFrame) -> None:
+    """Like :func:`merge_bids`, but a bid that the table holds already is never replaced."""
+    stored = target.lookup(incoming.select("auction_id"))
+    lacking = materialize(incoming.join(stored, BID_KEY, "left_anti"))
+    _store_merged(target, of_auctions(stored, auction_ids(lacking)), lacking)
 
 
 def with_merge_action(

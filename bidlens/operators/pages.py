@@ -5,9 +5,10 @@ Each page is parsed once, where it is scanned. Only the few values found on it a
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,12 +40,16 @@ def _extract(
     arrow_type = to_arrow_type(found_type)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One reader serves all batches, so the layouts that it has learned last for the whole task.
+        waiting: deque[pa.Array] = deque()
+        columns = (waiting.popleft() for _ in repeat(None))
+        results = read(html.as_py() or "" for column in columns for html in column)
         for batch in batches:
-            results = read(html.as_py() or "" for html in batch["html"])
+            waiting.append(batch["html"])
             # Short slices keep few Python objects alive, which spares the garbage collector.
             for start in range(0, batch.num_rows, _PAGES_PER_SLICE):
-                found = pa.array(islice(results, _PAGES_PER_SLICE), arrow_type)
                 part = batch.slice(start, _PAGES_PER_SLICE).select(kept)
+                found = pa.array(islice(results, part.num_rows), arrow_type)
                 yield part.append_column("found", found)
 
     schema = schema_of(pages.select(kept).schema, found=found_type)

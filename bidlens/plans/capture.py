@@ -20,6 +20,7 @@ from bidlens.schemas import (
     TEXT,
     schema_of,
 )
+from bidlens.session import concurrently
 from bidlens.sources.archive import Sinks, SinkSettings
 from bidlens.sources.partitions import BY_LINK, WHOLE
 from bidlens.sources.scratch import materialize
@@ -103,15 +104,19 @@ def backfill_missed_bids(
     facts = materialize(pages.page_facts(_pages(spark, data_dir), None, closing_bids=True))
     on_top = F.filter("bids", lambda bid: bid.row_pos < pages.VISIBLE_ROWS)
     captured = materialize(captures.capture_bids(facts.withColumn("bids", on_top)))
-    known = read_table(spark, data_dir, "bid_history").union(captured.select(BID_HISTORY.names))
+    stored = read_table(spark, data_dir, "bid_history")
+    known = stored.union(captured.select(BID_HISTORY.names))
     target = Table(spark, f"{output_folder(spark, output)}/repaired_bids", BID_HISTORY)
-    target.or_create(lambda: cleaning.clean_bids(known))
 
-    shown = materialize(captures.shown_bids(facts))
-    watched = merging.auction_ids(shown)
-    known_prices = merging.of_auctions(known, watched).select(BID_KEY).distinct()
-    recovered = materialize(shown.join(known_prices, BID_KEY, "left_anti"))
-    merging.merge_bids(target, recovered.join(target.lookup(watched), BID_KEY, "left_anti"))
+    def recover() -> DataFrame:
+        overlooked = materialize(captures.shown_bids(facts).join(captured, BID_KEY, "left_anti"))
+        nearby = merging.of_auctions(stored, merging.auction_ids(overlooked))
+        return materialize(overlooked.join(nearby.select(BID_KEY).distinct(), BID_KEY, "left_anti"))
+
+    _, recovered = concurrently(
+        spark, lambda: target.or_create(lambda: cleaning.clean_bids(known)), recover
+    )
+    merging.insert_bids(target, recovered)
     return target.lookup(recovered.select(BID_KEY))
 
 

@@ -197,6 +197,17 @@ def test_bids_far_down_or_on_closing_pages_are_recovered(spark, tmp_path, output
     assert Table(spark, f"{output}/repaired_bids").read().count() == 12
 
 
+def test_a_repair_looks_up_the_table_twice_and_keeps_what_it_holds(spark, tmp_path, output):
+    table = Table(spark, f"{output}/repaired_bids", BID_HISTORY)
+    table.replace(frame(spark, "bid_history", [bid(2, "held", 99, seconds_remaining=None)]))
+    polled = [page(0, PENDING_HTML + live_html(0, [2, 1]))]
+    data_dir = write_tables(tmp_path, auction_pages=polled, bid_history=[])
+    with patch.object(Table, "lookup", autospec=True, side_effect=Table.lookup) as lookup:
+        capture.backfill_missed_bids(spark, data_dir, output)
+    assert sorted(values(table.read(), "bid_number", "bidder")) == [(0, "al"), (1, "held")]
+    assert lookup.call_count == 2
+
+
 def test_an_auction_row_never_precedes_its_bids(spark, awkward_dir, output):
     with stopped_before_commit("bid_history"):
         archive.archive_write(spark, awkward_dir, output)

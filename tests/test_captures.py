@@ -14,6 +14,17 @@ def facts(spark):
     return lambda rows: materialize(pages.page_facts(frame(spark, "auction_pages", rows)))
 
 
+def test_one_reader_serves_all_batches_of_a_task(spark):
+    count, tasks = 25_000, spark.sparkContext.defaultParallelism
+    polled = spark.range(0, count * tasks, 1, tasks).selectExpr("id", "string(id) AS html")
+
+    def read(htmls):
+        return ([place, int(html)] for place, html in enumerate(htmls))
+
+    found = pages._extract(polled, ["id"], read, "array<long>")
+    assert found.where(f"found = array(id % {count}, id)").count() == count * tasks
+
+
 def test_one_capture_from_first_poll_to_close(facts, either_path):
     htmls = [
         live_html(9, [2, 1]),

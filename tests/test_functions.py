@@ -30,6 +30,14 @@ def test_shown_money(spark):
     check(spark, text.shown_money, readable | dict.fromkeys(unreadable))
 
 
+def test_links_are_accepted_exactly_if_they_can_be_split(spark):
+    good = ["a-1US-C7-ring", "-123-C-", "a-1😀😀-C7-b-c", "a\n-1\n\n-\n-"]
+    bad = ["a-1US-C7", "a-US-C7-b", "a-12-C7-b", "a-1US--b", "a-b-1US-C7-c", "a-1xUS-C-b", ""]
+    cases = dict.fromkeys(good, True) | dict.fromkeys([*bad, "a-1😀-C7-b", "a-١US-C7-b"], False)
+    check(spark, text.is_auction_link, cases)
+    check(spark, lambda link: text.link_pieces(link).isNotNull(), cases)
+
+
 def test_countdown_seconds(spark):
     readable = {"01:02:03": 3723, "00:99:00": 5940, " 0:0:7\n": 7}
     unreadable = ["Ended", "02:03", "1:2:3:4", "0:-1:0", "0: 1:0", "999999:00:00", "", None]
