@@ -11,7 +11,7 @@ from bidlens.functions.money import cost_of
 from bidlens.functions.times import MINUTE, date_of, period_index, seconds_between, week_start
 from bidlens.operators.cleaning import details_through, in_bid_order
 from bidlens.operators.ordering import Ordering, sum_of
-from bidlens.operators.skew import attach
+from bidlens.operators.skew import attach, per_key
 from bidlens.rules import AUTOMATIC_BID, BID_COST
 from bidlens.schemas import BID_KEY, MONEY_TOTAL
 from bidlens.sources.scratch import materialize
@@ -164,13 +164,49 @@ def bidder_auction_results(
     )
 
 
+def _numbered_by_visit(visits: DataFrame, max_pause: int) -> DataFrame:
+    """Add each visit's ``session_no`` by going through all visits of its bidder in order."""
+    in_time = Window.partitionBy("bidder").orderBy("first_at")
+    latest = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    # Visits without a time come first and make up one sitting.
+    continues = F.when(F.isnull("first_at"), F.row_number().over(in_time) > 1).otherwise(
+        seconds_between(latest, "first_at") <= max_pause
+    )
+    marked = visits.withColumn("opens", F.when(continues, 0).otherwise(1))
+    return marked.withColumn("session_no", F.sum("opens").over(in_time).cast("int"))
+
+
+def _numbered_by_period(visits: DataFrame, max_pause: int) -> DataFrame:
+    """Add each visit's ``session_no`` by going through one row for each period of its bidder."""
+    slot = ["bidder", "period"]
+    in_time = Window.partitionBy("bidder").orderBy("period")
+    continues = seconds_between(F.lag("last_at").over(in_time), "first_at") <= max_pause
+    numbers = (
+        visits.groupBy(slot)
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .withColumn("opens", F.when(continues, 0).otherwise(1))
+        .select(*slot, F.sum("opens").over(in_time).cast("int").alias("session_no"))
+    )
+    return attach(visits, numbers, slot)
+
+
+def _sittings(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("bidder", "session_no").agg(
+        F.min("first_at").alias("session_start"),
+        F.max("last_at").alias("session_end"),
+        seconds_between(F.min("first_at"), F.max("last_at")).alias("duration_seconds"),
+        F.sum("bids").alias("count_bids"),
+        F.count_distinct("auction_id").alias("count_auctions"),
+    )
+
+
 def bidder_sessions(bids: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
     """Each bidder's sittings: stretches of bids with no pause above ``max_pause`` seconds.
 
-    No sitting can end inside a period as short as the pause, so bids are first reduced to one row
-    per period. A bidder's window then grows with elapsed time, not with their number of bids.
+    No sitting can end inside a period as short as the pause, so bids are first reduced to visits,
+    one per period and auction. An ordinary bidder's visits are shuffled once. A hot bidder's
+    window holds one row per period, so it grows with elapsed time, not with their number of bids.
     """
-    slot = ["bidder", "period"]
     visits = materialize(
         named(bids)
         .groupBy("bidder", period_index("retrieval_time", max_pause).alias("period"), "auction_id")
@@ -180,24 +216,11 @@ def bidder_sessions(bids: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
             F.count("*").alias("bids"),
         )
     )
-    in_time = Window.partitionBy("bidder").orderBy("period")
-    continues = seconds_between(F.lag("last_at").over(in_time), "first_at") <= max_pause
-    numbers = (
-        visits.groupBy(slot)
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens", F.when(continues, 0).otherwise(1))
-        .select(*slot, F.sum("opens").over(in_time).cast("int").alias("session_no"))
-    )
-    return (
-        attach(visits, numbers, slot)
-        .groupBy("bidder", "session_no")
-        .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
-            seconds_between(F.min("first_at"), F.max("last_at")).alias("duration_seconds"),
-            F.sum("bids").alias("count_bids"),
-            F.count_distinct("auction_id").alias("count_auctions"),
-        )
+    return per_key(
+        visits,
+        ["bidder"],
+        lambda ordinary: _sittings(_numbered_by_visit(ordinary, max_pause)),
+        lambda hot: _sittings(_numbered_by_period(hot, max_pause)),
     )
 
 

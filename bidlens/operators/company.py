@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.operators.bidders import named
@@ -13,45 +13,101 @@ from bidlens.sources.scratch import materialize
 
 # An auction with more regular bidders than this is crowded, and is cut into tiles of this size.
 TILE_SIZE = 256
+# About how many meetings one task counts, and the most of one bidder's that are counted together.
+MEETINGS_PER_TASK = 1_000_000
 
 _PAIR = ["bidder_a", "bidder_b"]
 
 
-def _regular_entries(bids: DataFrame, min_auctions: int) -> DataFrame:
-    """Who took part where, for bidders with enough auctions, with both sides' counts."""
-    entries = materialize(named(bids).select("auction_id", "bidder").distinct())
+def _regulars(entries: DataFrame, min_auctions: int) -> DataFrame:
+    """The bidders with enough ``auctions``, each with a ``number`` to stand for their name."""
     counts = entries.groupBy("bidder").agg(F.count("*").alias("auctions"))
-    regulars = attach(entries, counts.where(F.col("auctions") >= min_auctions), ["bidder"])
-    crowds = regulars.groupBy("auction_id").agg(F.count("*").alias("crowd"))
-    return materialize(attach(regulars, crowds, ["auction_id"]))
+    regulars = counts.where(F.col("auctions") >= min_auctions)
+    # Storing the numbers is what keeps them the same for every later step.
+    return materialize(regulars.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _meetings(entries: DataFrame, tile_size: int, min_jaccard: Fraction) -> DataFrame:
-    """Count the auctions of ``entries`` in which two bidders met, one pair of tiles at a time.
+def _regular_entries(entries: DataFrame, regulars: DataFrame) -> DataFrame:
+    """Where the ``regulars`` took part, with both sides' counts."""
+    known = attach(entries, regulars, ["bidder"])
+    crowds = known.groupBy("auction_id").agg(F.count("*").alias("crowd"))
+    return materialize(attach(known, crowds, ["auction_id"]))
 
-    ``unseen`` bounds their further meetings in held auctions. Everyone holds back in the same
-    order, so those all lie among one bidder's held auctions and the other's crowded ones.
+
+def _partner_lists(entries: DataFrame, tile_size: int, min_jaccard: Fraction) -> DataFrame:
+    """Each entry with the numbers of the busier ``partners`` met there, one row for every tile.
+
+    Partners with too many auctions to reach ``min_jaccard`` with the entry's bidder are left out.
     """
     tiles = F.ceil(F.col("crowd") / tile_size)
+    tile_pair = ["auction_id", "tile_a", "tile_b"]
+    auctions, number = F.col("auctions"), F.col("number")
 
     def side(own: str, other: str) -> DataFrame:
         return entries.select(
-            "auction_id",
-            F.pmod(F.xxhash64("bidder"), tiles).alias(f"tile_{own}"),
+            "*",
+            F.pmod(F.xxhash64(number), tiles).alias(f"tile_{own}"),
             F.explode(F.sequence(F.lit(0), tiles - 1)).alias(f"tile_{other}"),
-            *[F.col(name).alias(f"{name}_{own}") for name in ("bidder", "auctions", "held")],
         )
 
-    counts = ("auctions_a", "auctions_b")
-    alike_in_size = (
-        F.least(*counts) * min_jaccard.denominator >= F.greatest(*counts) * min_jaccard.numerator
-    )
+    def is_partner(other: Column) -> Column:
+        wins_tie = (other.auctions == auctions) & (other.number > number)
+        alike_in_size = auctions * min_jaccard.denominator >= other.auctions * min_jaccard.numerator
+        return ((other.auctions > auctions) | wins_tie) & alike_in_size
+
+    field = F.collect_list(F.struct(auctions, number)).alias("field")
     return (
         side("a", "b")
-        .join(side("b", "a").hint("merge"), ["auction_id", "tile_a", "tile_b"])
-        .where((F.col("bidder_a") < F.col("bidder_b")) & alike_in_size)
-        .groupBy(*_PAIR, *counts, F.least("held_a", "held_b").alias("unseen"))
+        .join(side("b", "a").groupBy(tile_pair).agg(field).hint("merge"), tile_pair)
+        .select(*entries.columns, F.filter("field", is_partner)["number"].alias("partners"))
+    )
+
+
+def _meetings(lists: DataFrame, min_shared: int, tasks: int) -> DataFrame:
+    """Count how often each ``number`` lists a ``partner``, for pairs that may reach ``min_shared``.
+
+    The lists travel whole to their bidder's task, so the many pairs that meet only once or twice
+    are dropped there and never shuffled as rows. A very busy bidder is counted in several parts.
+    """
+    pair = ["number", "partner", "held"]
+    parts = F.ceil(F.col("auctions") * TILE_SIZE / MEETINGS_PER_TASK)
+    may_qualify = F.col("shared_auctions") + F.col("held") >= min_shared
+    return (
+        lists.withColumn("part", F.when(parts > 1, F.pmod(F.xxhash64("auction_id"), parts)))
+        .repartition(tasks, "number", "part")
+        .withColumn("partner", F.explode("partners"))
+        .groupBy(*pair, "part")
         .agg(F.count("*").alias("shared_auctions"))
+        .where(may_qualify | F.isnotnull("part"))
+        .groupBy(pair)
+        .agg(F.sum("shared_auctions").alias("shared_auctions"))
+        .where(may_qualify)
+    )
+
+
+def _counting_tasks(entries: DataFrame) -> int:
+    """Enough tasks for the meetings of ``entries``, which are far larger counted than listed."""
+    meetings = (entries.select(F.sum("crowd")).first()[0] or 0) // 2
+    return max(meetings // MEETINGS_PER_TASK, entries.sparkSession.sparkContext.defaultParallelism)
+
+
+def _named_pairs(meetings: DataFrame, regulars: DataFrame) -> DataFrame:
+    """The ``meetings`` with both bidders' names and counts, the smaller name first.
+
+    ``unseen`` bounds their further meetings in held auctions. Everyone holds back in the same
+    order, so those all lie among one bidder's held auctions and the other's crowded ones.
+    """
+    details = regulars.select("number", F.struct("bidder", "auctions", "held"))
+    for end in ("number", "partner"):
+        meetings = attach(meetings, details.toDF(end, f"of_{end}"), [end])
+    first, second = F.least("of_number", "of_partner"), F.greatest("of_number", "of_partner")
+    return meetings.select(
+        first.bidder.alias("bidder_a"),
+        second.bidder.alias("bidder_b"),
+        first.auctions.alias("auctions_a"),
+        second.auctions.alias("auctions_b"),
+        F.least(first.held, second.held).alias("unseen"),
+        "shared_auctions",
     )
 
 
@@ -80,24 +136,28 @@ def co_bidding_pairs(
     Whatever is still paired is cut into tiles, so no task sees more than one pair of tiles per key.
     """
     threshold = Fraction(str(min_jaccard))
-    entries = _regular_entries(bids, min_shared)
+    everyone = materialize(named(bids).select("auction_id", "bidder").distinct())
+    regulars = _regulars(everyone, min_shared)
+    entries = _regular_entries(everyone, regulars)
     crowded = entries.where(F.col("crowd") > tile_size)
     most_crowded = Window.partitionBy("bidder").orderBy(F.desc("crowd"), "auction_id")
-    held = (
+    held = materialize(
         crowded.withColumn("place", F.row_number().over(most_crowded))
         .where(F.col("place") < min_shared)
         .groupBy("bidder")
         .agg(F.collect_list("auction_id").alias("held_auctions"))
     )
     is_held = F.array_contains("held_auctions", F.col("auction_id")).eqNullSafe(True)
-    paired = (
-        attach(entries, held, ["bidder"], "left")
-        .where(~is_held)
-        .withColumn("held", F.zeroifnull(F.array_size("held_auctions")))
-    )
+
+    def with_held(rows: DataFrame) -> DataFrame:
+        count_held = F.zeroifnull(F.array_size("held_auctions"))
+        return attach(rows, held, ["bidder"], "left").withColumn("held", count_held)
+
+    lists = _partner_lists(with_held(entries).where(~is_held), tile_size, threshold)
+    meetings = _meetings(lists, min_shared, _counting_tasks(entries))
     shared = F.col("shared_auctions")
     candidates = materialize(
-        _meetings(paired, tile_size, threshold).where(shared + F.col("unseen") >= min_shared)
+        _named_pairs(meetings, with_held(regulars)).where(shared + F.col("unseen") >= min_shared)
     )
     either = F.col("auctions_a") + F.col("auctions_b") - shared
     return (

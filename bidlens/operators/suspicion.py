@@ -51,10 +51,11 @@ def _stamina(bids: DataFrame) -> DataFrame:
         .groupBy("bidder")
         .agg(F.sum("count_bids").alias("count_bids"), F.max("duration_seconds").alias("longest"))
     )
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("retrieval_time"))
     days = (
         named(bids)
         .groupBy("bidder", date_of("retrieval_time"))
-        .agg(F.count_distinct(F.hour("retrieval_time")).alias("hours"))
+        .agg(F.zeroifnull(F.bit_count(F.bit_or(hour_bit))).alias("hours"))
         .groupBy("bidder")
         .agg(F.avg("hours").alias("hours_per_day"))
     )
@@ -97,7 +98,7 @@ def suspicious_bidder_scores(auctions: DataFrame, raw_bids: DataFrame) -> DataFr
     Signals combine like independent chances, each worth at most 0.8: one extreme signal gives a
     high score, and several moderate ones add up.
     """
-    bids = materialize(bid_responses(raw_bids))
+    bids = materialize(bid_responses(raw_bids).drop("price", "is_bid_back"))
     signals = [_stamina(bids), _timing(bids), _winnings(auctions, bids), _company(bids)]
     scores = {signal: F.col(f"{signal}_score") for signal in SIGNALS}
     innocence = prod(1 - 0.8 * score for score in scores.values())

@@ -36,6 +36,11 @@ def test_captures_are_rebuilt_in_one_shuffle(spark, awkward_dir, plan_of):
     assert count("Exchange", plan_of(captures.capture_bids(facts))) == 1
 
 
+def test_sittings_are_numbered_and_totalled_in_one_shuffle(spark, awkward_dir, plan_of):
+    sessions = bidders.bidder_sessions(read_table(spark, awkward_dir, "bid_history"))
+    assert count("Exchange", plan_of(sessions)) == 1
+
+
 def test_spreading_does_not_run_a_shuffle_to_count_its_partitions(spark):
     failing = spark.range(5).selectExpr("raise_error('was run') AS id").repartition(2)
     assert skew.spread(failing) is failing
