@@ -16,6 +16,9 @@ from bidlens.operators.rivalry import answers
 from bidlens.operators.skew import attach
 from bidlens.sources.scratch import iterate, materialize
 
+# About the most edges of one bidder that share a row. A hub gets as many rows as it needs.
+EDGES_PER_ROW = 2_048
+
 _RANK_ITERATIONS_PER_WRITE = 5
 # The node that stands for all bidders who were never outbid.
 _POOL = -1
@@ -33,21 +36,25 @@ def _nodes(edges: DataFrame, **totals: str) -> DataFrame:
     return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _rank_flows(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
-    """What an iteration sends to each node: a ``share`` of one score plus a fixed ``base``."""
+def _rank_flows(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Each ``source`` with lists of its ``targets`` and their ``weights``, out of its ``total``."""
     sources = nodes.select("bidder", F.col("node").alias("source"), "times_outbid")
-    targets = nodes.select(F.col("bidder").alias("rival"), "node", "pooled_node")
-    along_edges = attach(attach(edges, sources, ["bidder"]), targets, ["rival"]).select(
-        "source",
-        "node",
-        "pooled_node",
-        (damping * F.col("weight") / F.col("times_outbid")).alias("share"),
-        F.lit(0.0).alias("base"),
+    targets = nodes.select(F.col("bidder").alias("rival"), "node")
+    along_edges = attach(attach(edges, targets, ["rival"]), sources, ["bidder"]).select(
+        "source", F.col("times_outbid").alias("total"), "node", "weight"
     )
-    from_pool = targets.select(
-        F.lit(_POOL), "node", "pooled_node", F.lit(damping / size), F.lit((1 - damping) / size)
+    from_pool = targets.select(F.lit(_POOL), F.lit(size), "node", F.lit(1))
+    parts = F.ceil(F.least("total", F.lit(size)) / EDGES_PER_ROW)
+    return (
+        along_edges.union(from_pool)
+        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
+        # Lists begun ahead of the shuffle would mostly hold a single edge.
+        .repartition("source", "part")
+        .groupBy("source", "part", "total")
+        .agg(F.collect_list(F.struct("node", "weight")).alias("edges"))
+        .select("source", "total", "edges.node", "edges.weight")
+        .toDF("source", "total", "targets", "weights")
     )
-    return along_edges.union(from_pool)
 
 
 def bidder_rank(raw_bids: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -55,6 +62,7 @@ def bidder_rank(raw_bids: DataFrame, iterations: int = 20, damping: float = 0.85
 
     Bidders who were never outbid pass their weight evenly to everyone. Until the last iteration
     they are pooled in one node (Ipsen and Selee, 2007), so an iteration is one join and one sum.
+    The edges are kept in lists, so the join handles about one row per bidder, not one per edge.
     """
     if iterations < 1:
         raise ValueError("PageRank needs at least one iteration")
@@ -62,17 +70,24 @@ def bidder_rank(raw_bids: DataFrame, iterations: int = 20, damping: float = 0.85
     edges = materialize(
         answers(raw_bids).groupBy("bidder", "rival").agg(F.count("bidder").alias("weight"))
     )
+    # The pooled nodes are numbered downwards from the pool, so a number alone tells them apart.
+    node = F.col("node")
     nodes = _nodes(edges, outbids="rival", times_outbid="bidder").withColumn(
-        "pooled_node", F.when(F.col("times_outbid") > 0, F.col("node")).otherwise(_POOL)
+        "node", F.when(F.col("times_outbid") > 0, node).otherwise(_POOL - node)
     )
+    pooled_node = F.greatest(node, F.lit(_POOL)).alias("node")
     size = max(nodes.count(), 1)
-    flows = materialize(_rank_flows(named(edges), nodes, size, damping))
-    scores = nodes.groupBy("pooled_node").agg((F.count("*") / size).alias("score"))
-    received = F.sum(F.col("share") * F.zeroifnull("score") + F.col("base"))
+    flows = materialize(_rank_flows(named(edges), nodes, size))
+    scores = nodes.groupBy(pooled_node).agg((F.count("*") / size).alias("score"))
+    restart = F.when(F.col("source") == _POOL, 1 - damping).otherwise(0.0)
+    per_weight = (damping * F.zeroifnull("score") + restart) / F.col("total")
+    received = F.sum(F.col("per_weight") * F.get("weights", "place"))
     for iteration in range(1, iterations + 1):
         scores = (
             attach(flows, scores.toDF("source", "score"), ["source"], "left")
-            .groupBy("node" if iteration == iterations else "pooled_node")
+            .withColumn("per_weight", per_weight)
+            .select("per_weight", "weights", F.posexplode("targets").alias("place", "node"))
+            .groupBy(node if iteration == iterations else pooled_node)
             .agg(received.alias("score"))
         )
         if iteration % _RANK_ITERATIONS_PER_WRITE == 0:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
@@ -61,6 +62,28 @@ def test_rank_spreads_the_weight_of_bidders_who_were_never_outbid(spark):
     assert values(ranks, "score") == pytest.approx([floor, floor + 0.85 / 3, floor])
 
 
+def test_rank_joins_one_row_per_bidder_in_an_iteration(spark):
+    bids = turns(spark, "".join(a + b for a, b in combinations("abcdefgh", 2)))
+    with patch.object(ratings, "attach", wraps=ratings.attach) as attach:
+        ratings.bidder_rank(bids, iterations=1)
+    assert attach.call_args.args[0].count() == 8 + 1
+
+
+def test_rank_is_exact_when_a_hub_fills_several_rows(spark):
+    names = "abacadaeafabcbx-ay-z"
+    nodes = set(names) - {"-"}
+    edges = [edge for edge in zip(names, names[1:]) if "-" not in edge]
+    rivals = {node: [b for a, b in edges if a == node] or list(nodes) for node in nodes}
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(3):
+        sent = [(b, scores[a] / len(rivals[a])) for a in nodes for b in rivals[a]]
+        received = {node: sum(share for b, share in sent if b == node) for node in nodes}
+        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
+    with patch.object(ratings, "EDGES_PER_ROW", 2):
+        ranks = ratings.bidder_rank(turns(spark, names), iterations=3)
+    assert dict(values(ranks, "bidder", "score")) == pytest.approx(scores, rel=1e-12)
+
+
 def test_a_winner_is_rated_without_any_captured_bid(spark):
     lots = frame(spark, "auction", [auction(winner="w")])
     rated = ratings.bidder_strength(lots, turns(spark, "aba?"), iterations=1)
